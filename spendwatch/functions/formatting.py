@@ -23,7 +23,10 @@ MODERATE_SCORE = -0.4
 
 def fixed(value: Column, decimals: int) -> Column:
     """The nearest double printed without commas, rounded by binary value, exact ties to even."""
-    return F.call_function("format_number", value.cast("double"), F.lit("0." + "0" * decimals))
+    # Java takes the smallest half, such as 0.0005, for an exact tie although no double is.
+    half, value = float(f"5e-{decimals + 1}"), value.cast("double")
+    value = F.when(F.abs(value) == half, F.signum(value) * round(half, decimals)).otherwise(value)
+    return F.call_function("format_number", value, F.lit("0." + "0" * decimals))
 
 
 def money_text(amount: Column) -> Column:

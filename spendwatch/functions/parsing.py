@@ -36,11 +36,12 @@ WHITE_SPACE = (
     "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
+_PADDING = r"\p{IsWhite_Space}*+"
 _DIGITS = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 # Only short exponents reach the cast, which would otherwise build powers of ten without bound.
-_NUMBER = rf"^{_DIGITS}(?:[eE][+-]?0*[0-9]{{1,4}})?\z"
-_VANISHING = rf"^(?:{_DIGITS}[eE]-0*+[0-9]{{5,}}|[+-]?(?:0+\.?0*|\.0+)[eE]\+?[0-9]+)\z"
-_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T]|\z)"
+_NUMBER = rf"{_DIGITS}(?:[eE][+-]?0*[0-9]{{1,4}})?"
+_VANISHING = rf"(?:{_DIGITS}[eE]-0*+[0-9]{{5,}}|[+-]?(?:0+\.?0*|\.0+)[eE]\+?[0-9]+)"
+_DATE = rf"^{_PADDING}(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?:[ T]|{_PADDING}\z)"
 
 
 def field(name: str) -> Column:
@@ -55,35 +56,39 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def parse_money(text: Column | str) -> Column:
-    """A plain or exponent number in cents, halves rounded away from zero."""
-    return _parse_decimal(text, MONEY)
+def parse_money(name: str) -> Column:
+    """The raw column `name` as a plain or exponent number in cents, halves away from zero."""
+    return _parse_decimal(name, MONEY)
 
 
-def parse_integer(text: Column | str) -> Column:
+def parse_integer(name: str) -> Column:
     """The whole part of a number, so that `2023.0` is 2023; null beyond the range of an int."""
-    return _parse_decimal(text, "decimal(38,27)").try_cast("int")
+    return _parse_decimal(name, "decimal(38,27)").try_cast("int")
 
 
-def parse_date(text: Column | str) -> Column:
-    """A calendar day written `YYYY-MM-DD`. A time after it is ignored."""
-    stripped = strip(text)
-    return F.when(stripped.rlike(_DATE), stripped.substr(1, 10).try_cast("date"))
+def parse_date(name: str) -> Column:
+    """The raw column `name` as a calendar day written `YYYY-MM-DD`. A time after it is ignored."""
+    day = F.ltrim(name, F.lit(WHITE_SPACE)).substr(1, 10)
+    return F.when(F.col(name).rlike(_DATE), day.try_cast("date"))
 
 
-def is_below(text: Column | str, dollars: int) -> Column:
+def is_below(name: str, dollars: int) -> Column:
     """Whether the amount is under a positive whole number of dollars before rounding.
 
     Null for junk. An amount that rounds up to the limit, such as 0.995, is under it. Its digits
     tell: they start with those of the limit less one cent, however long or shifted they are.
     """
-    just_under = strip(text).rlike(rf"^\+?[0.]*{'[.]?'.join(str(dollars * 100 - 1))}")
-    return parse_money(text) < F.when(just_under, F.expr(f"{dollars}.01")).otherwise(dollars)
-
-
-def _parse_decimal(text: Column | str, kind: str) -> Column:
-    stripped = strip(text)
-    return F.coalesce(
-        F.when(stripped.rlike(_NUMBER), stripped.try_cast(kind)),
-        F.when(stripped.rlike(_VANISHING), F.lit(0).cast(kind)),
+    digits = "[.]?".join(str(dollars * 100 - 1))
+    just_under = F.col(name).rlike(rf"^{_PADDING}\+?[0.]*{digits}")
+    return parse_money(name) < F.when(just_under, F.expr(f"{dollars}.01")).otherwise(dollars)
+
+
+def _parse_decimal(name: str, kind: str) -> Column:
+    """Nearly every value takes the first branch, which needs no stripping."""
+    text = F.col(name)
+    return (
+        F.when(text.rlike(rf"^{_DIGITS}\z"), text)
+        .when(text.rlike(rf"^{_PADDING}{_VANISHING}{_PADDING}\z"), "0")
+        .when(text.rlike(rf"^{_PADDING}{_NUMBER}{_PADDING}\z"), strip(text))
+        .try_cast(kind)
     )

@@ -23,7 +23,9 @@ def is_real_vendor() -> Column:
     return F.expr("is_synthetic IS NOT TRUE")
 
 
-def is_yearend(day: str = "award_day_of_year", days: tuple[int, int] = rules.YEAREND_DAYS) -> Column:
+def is_yearend(
+    day: str = "award_day_of_year", days: tuple[int, int] = rules.YEAREND_DAYS
+) -> Column:
     """The day of the year lies in the last month of the fiscal year."""
     return F.col(day).between(*days).eqNullSafe(True)
 

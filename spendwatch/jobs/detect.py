@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendwatch import rules
-from spendwatch.jobs.ids import FLAG_IDS, reserve_ids
-from spendwatch.operators import evaluation, feedback, flags, summaries, tuning
+from spendwatch.jobs.ids import FLAG_IDS, reserve_shift
+from spendwatch.operators import evaluation, feedback, flags, summaries, tuning, zscores
 from spendwatch.operators.features import FEATURE_INPUTS, FEATURES, Scaler
 from spendwatch.operators.model import Model, fit_and_score, flag_below, score_cutoff
 from spendwatch.operators.star import Star
 from spendwatch.operators.vendor_names import with_name_similarity
-from spendwatch.schema import AMOUNT, FLAGS, ZSCORE, Table
+from spendwatch.schema import AMOUNT, CATEGORY, FLAGS, ZSCORE, Table
 from spendwatch.sources import scratch
 from spendwatch.sources.store import Change, Snapshot, Store
 
@@ -52,6 +52,7 @@ def detect(
     tune: bool = False,
     zscore_threshold: float = rules.ZSCORE_THRESHOLD,
     compare_names: bool = False,
+    score_labelled: bool = False,
     seed: int = rules.SEED,
 ) -> Detection:
     """Score, evaluate and explain, and replace the flags of `version` with the result.
@@ -62,13 +63,20 @@ def detect(
         contamination: The share of real records that the forest flags.
         tune: Use instead the contamination that best finds the injected anomalies.
         compare_names: Give the forest the vendor's name similarity as a sixth feature.
+        score_labelled: Give injected records a z-score against the real statistics. By default
+            they have none, which hides them from that detector and understates both recalls.
     """
     star = Star.read(store)
     carried = ("vendor_id", "contract_id", "synthetic_anomaly_type", *flags.EXPLANATION_INPUTS)
-    usable = model_input(star, *carried)
+    if score_labelled:
+        unscored = model_input(star, CATEGORY, *carried).drop(*zscores.ZSCORE_COLUMNS)
+        usable = zscores.score_against(unscored, star.baselines, "record_id")
+    else:
+        usable = model_input(star, *carried)
     features = FEATURES
     if compare_names:
-        usable, features = with_name_similarity(usable, star.vendors), (*FEATURES, "name_similarity")
+        usable = with_name_similarity(usable, star.vendors)
+        features = (*FEATURES, "name_similarity")
     model, scored = fit_and_score(usable, features, seed)
 
     reports = {}
@@ -93,6 +101,18 @@ def detect(
     return Detection(contamination, verdicts, stored_reports)
 
 
+def retune(store: Snapshot, events: DataFrame | None = None) -> DataFrame:
+    """Search for settings that reach the actionability target; see `tuning.tune_on_verdicts`.
+
+    Uses the verdicts stored with the flags, and those in any feedback `events` not applied yet.
+    """
+    judged = store.read(FLAGS)
+    if events is not None:
+        judged = feedback.with_verdicts(judged, feedback.latest_verdicts(events))
+    _, scored = fit_and_score(model_input(Star.read(store)).where("NOT labelled"))
+    return tuning.tune_on_verdicts(scored, judged)
+
+
 def model_input(star: Star, *columns: str) -> DataFrame:
     """The usable records with what the model needs, and any further `columns`."""
     needed = dict.fromkeys(("record_id", "labelled", AMOUNT, *FEATURE_INPUTS, *columns))
@@ -101,7 +121,7 @@ def model_input(star: Star, *columns: str) -> DataFrame:
 
 def train(star: Star, models: Store, version: str = rules.CURRENT_VERSION) -> None:
     """Fit a model on the real records and save it in `models`, without scoring anything."""
-    model = Model.fit(scratch.checkpoint(model_input(star).where("NOT labelled")))
+    model = Model.fit(scratch.stage(model_input(star).where("NOT labelled")))
     with models.change() as change:
         save_model(change, model, version)
 
@@ -134,16 +154,17 @@ def replace_flags(
     it can be applied again. Other versions' flags stay as they are.
     """
     stored = change.read(FLAGS)
-    shift = reserve_ids(change, FLAG_IDS, explained, "record_id")
+    shift = reserve_shift(change, FLAG_IDS, explained, "record_id")
     part = f"version {version}"
     if part not in change.parts(FLAGS):
         # Separate the versions once. Later runs then rewrite only their own part.
         change.replace(FLAGS, stored.where(~F.col("model_version").eqNullSafe(version)))
 
-    earlier = flags.of_version(stored, version).groupBy("record_id").agg(F.max("flag_id").alias("id"))
+    replaced = flags.of_version(stored, version)
+    earlier = replaced.groupBy("record_id").agg(F.max("flag_id").alias("earlier_id"))
     rows = explained.join(earlier, "record_id", "left").withColumns(
         {
-            "flag_id": F.expr(f"nvl(id, record_id + {shift})"),
+            "flag_id": F.expr(f"nvl(earlier_id, record_id + {shift})"),
             "isolation_forest_score": F.col("if_score"),
             "isolation_forest_flagged": F.col("if_flagged"),
             "zscore_deviation": F.col(ZSCORE),

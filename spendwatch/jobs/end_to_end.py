@@ -8,7 +8,6 @@ from spendwatch import rules
 from spendwatch.jobs import load, publish
 from spendwatch.jobs.detect import Detection, detect
 from spendwatch.operators.flags import of_version
-from spendwatch.operators.frames import side_by_side
 from spendwatch.operators.review import flag_details
 from spendwatch.operators.star import Star
 from spendwatch.schema import FLAGS
@@ -34,10 +33,7 @@ def flag_and_publish(
     """Run detection, verify that every new flag can be shown, and register the views."""
     detection = detect(store, version, contamination)
     flags = of_version(store.read(FLAGS), version)
-    shown = flag_details(Star.read(store), flags, "flag_id")
-    counts = side_by_side(flags.selectExpr("count(*) AS flags"), shown.selectExpr("count(*) AS shown"))
-    stored, reached = counts.first()
-    if reached != stored:
-        raise RuntimeError(f"{stored - reached} flags do not reach their record, vendor and contract")
+    if lost := flags.count() - flag_details(Star.read(store), flags, "flag_id").count():
+        raise RuntimeError(f"{lost} flags do not reach their record, vendor and contract")
     publish.register_views(store, version)
     return detection

@@ -40,7 +40,7 @@ def inject_value_outliers(
 ) -> DataFrame:
     """Append labelled records with inflated amounts, and return them."""
     categorized = star.records if CATEGORY in star.records.columns else star.with_contract(CATEGORY)
-    first_id = _reserve(change, profile.max_outliers)
+    first_id = reserve_ids(change, ROW_IDS, profile.max_outliers)
     outliers = injection.value_outliers(categorized, first_id, profile, seed)
     _append_labelled(change, outliers)
     return outliers
@@ -50,7 +50,7 @@ def inject_vendor_duplicates(
     change: Change, star: Star, profile: injection.Profile = injection.FULL
 ) -> DataFrame:
     """Append synthetic near copies of vendors with one labelled record each, and return them."""
-    first_id = _reserve(change, profile.max_duplicates)
+    first_id = reserve_ids(change, ROW_IDS, profile.max_duplicates)
     copies = injection.vendor_duplicates(star.records, star.vendors, first_id, profile)
     copies = scratch.checkpoint(copies)
     change.append(VENDORS, VENDORS.conform(copies.withColumn("vendor_frequency", F.lit(0))))
@@ -71,10 +71,6 @@ def inject_anomalies(
         change.notes.setdefault("injections", []).append(name)
 
 
-def _reserve(change: Change, count: int) -> int:
-    return reserve_ids(change, ROW_IDS, change.spark.range(count, numPartitions=1), "id")
-
-
 def _append_labelled(change: Change, records: DataFrame) -> None:
     """Labelled records have no z-score and affect no other's, so stored figures stay current."""
     unscored = records.withColumns(dict.fromkeys(ZSCORE_COLUMNS, F.lit(None)))

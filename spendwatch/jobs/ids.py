@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from spendwatch.operators.frames import side_by_side
+from spendwatch.operators.frames import union_all
 from spendwatch.schema import AUDIT_LOG, CONTRACTS, FLAGS, RECORDS, VENDORS
 from spendwatch.sources.store import Change
 
@@ -26,22 +26,28 @@ _USED_IN = {
 }
 
 
-def reserve_ids(change: Change, sequence: str, rows: DataFrame, column: str) -> int:
-    """Return a shift that turns every value of `column` in `rows` into an unused id.
+def reserve_ids(change: Change, sequence: str, count: int) -> int:
+    """Take `count` consecutive unused ids and return the first.
 
     The stored tables are scanned only the first time; after that the store notes the last id.
     """
-    figures = [rows.selectExpr(f"min({column}) AS low", f"max({column}) AS high", "0L AS last")]
     if sequence not in change.notes:
-        used = _USED_IN[sequence].items()
-        figures += [
-            change.read(table).selectExpr(f"max({ids}) AS last")
-            for table, ids in used
-            if change.parts(table)
-        ]
-    low, high, last = side_by_side(*figures).collect()[0]
-    last = change.notes.setdefault(sequence, last)
-    if low is None:
-        return last
-    change.notes[sequence] = last + high - low + 1
-    return last + 1 - low
+        change.notes[sequence] = _highest_id(change, sequence)
+    first = change.notes[sequence] + 1
+    change.notes[sequence] += count
+    return first
+
+
+def reserve_shift(change: Change, sequence: str, rows: DataFrame, column: str) -> int:
+    """Return a number that, added to any value of `column` in `rows`, gives an unused id."""
+    low, high = rows.selectExpr(f"nvl(min({column}), 0)", f"nvl(max({column}), -1)").first()
+    return reserve_ids(change, sequence, high - low + 1) - low
+
+
+def _highest_id(change: Change, sequence: str) -> int:
+    used = [
+        change.read(table).selectExpr(f"{ids} AS id")
+        for table, ids in _USED_IN[sequence].items()
+        if change.parts(table)
+    ]
+    return union_all(used).selectExpr("greatest(max(id), 0)").first()[0] if used else 0

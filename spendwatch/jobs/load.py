@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendwatch import rules
 from spendwatch.jobs.enrich import inject_anomalies
-from spendwatch.jobs.ids import ROW_IDS, reserve_ids
+from spendwatch.jobs.ids import ROW_IDS, reserve_shift
 from spendwatch.operators import cleaning, injection, inserts
 from spendwatch.operators.frames import side_by_side, union_all
 from spendwatch.operators.quality import table_counts
@@ -39,9 +39,8 @@ def load_full(
         numbered: Take the order of the actions from the files' own `row_seq` column.
     """
     files = csv_records.find_files(store.spark, paths)
-    records = csv_records.read_records(store.spark, files)
-    actions = award_csv.to_actions(records, award_csv.file_headers(records), numbered)
-    return load_delivery(store, scratch.stage(actions), batch or _batch_name(files))
+    actions = scratch.stage(award_csv.read_actions(store.spark, files, numbered))
+    return load_delivery(store, actions, batch or _batch_name(files))
 
 
 def load_sample_file(store: Store, path: object, rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -135,7 +134,7 @@ def new_rows(
     gets a record from every file it occurs in.
     """
     stored = Star.read(change)
-    shift = reserve_ids(change, ROW_IDS, actions, "row_seq")
+    shift = reserve_shift(change, ROW_IDS, actions, "row_seq")
     clean = cleaning.clean_actions(actions, scope=["source_file"] if per_file else [])
     matched = scratch.stage(inserts.match_contracts(clean, stored.contracts, shift, per_file))
 
@@ -150,7 +149,7 @@ def new_rows(
 
 
 def append_rows(change: Change, added: Star) -> None:
-    """Append `new_rows` without rewriting stored ones. The derived figures lapse until a refresh."""
+    """Append `new_rows` without rewriting stored ones. Derived figures lapse until a refresh."""
     change.append(VENDORS, added.vendors)
     change.append(CONTRACTS, added.contracts)
     change.append(RECORDS, added.records.drop(*RECORDS.derived))
@@ -159,7 +158,7 @@ def append_rows(change: Change, added: Star) -> None:
 def insert_vendors(store: Store, actions: DataFrame, batch: str) -> None:
     """Add only the unseen vendors of a delivery."""
     with store.change() as change:
-        shift = reserve_ids(change, ROW_IDS, actions, "row_seq")
+        shift = reserve_shift(change, ROW_IDS, actions, "row_seq")
         vendors = inserts.new_vendors(cleaning.clean_actions(actions), store.read(VENDORS), shift)
         change.append(VENDORS, _in_batch(VENDORS, vendors, batch))
 
@@ -167,7 +166,7 @@ def insert_vendors(store: Store, actions: DataFrame, batch: str) -> None:
 def insert_contracts(store: Store, actions: DataFrame, batch: str) -> None:
     """Add only the unseen awards of a delivery."""
     with store.change() as change:
-        shift = reserve_ids(change, ROW_IDS, actions, "row_seq")
+        shift = reserve_shift(change, ROW_IDS, actions, "row_seq")
         clean = cleaning.clean_actions(actions)
         matched = inserts.match_contracts(clean, store.read(CONTRACTS), shift)
         change.append(CONTRACTS, _in_batch(CONTRACTS, inserts.new_contracts(matched), batch))

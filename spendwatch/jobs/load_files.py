@@ -52,7 +52,8 @@ def load_files(store: Store, folder: object, files_per_change: int = FILES_PER_C
     finished = {row.file_name for row in loaded.take(len(files))}
     pending = [file for file in files if file.name not in finished]
     for start in range(0, len(pending), files_per_change):
-        _load_together(store, pending[start : start + files_per_change])
+        with scratch.temporary_stages():
+            _load_together(store, pending[start : start + files_per_change])
     enrich.refresh(store)
     report = listed.join(store.read(FILE_LEDGER), "file_name", "left")
     return report.fillna("failed", "status").fillna(0)
@@ -81,7 +82,10 @@ def _load_together(store: Store, files: Sequence[Location]) -> None:
 
 
 def _ledger_rows(headers: DataFrame, counted: dict[str, DataFrame]) -> DataFrame:
-    marks = (rows.selectExpr("source_file AS file_name", f"1 AS {name}") for name, rows in counted.items())
+    marks = (
+        rows.selectExpr("source_file AS file_name", f"1 AS {name}")
+        for name, rows in counted.items()
+    )
     counts = (
         union_all([headers.select("file_name"), *marks])
         .groupBy("file_name")

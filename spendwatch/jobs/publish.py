@@ -78,8 +78,8 @@ def validate(
     """
     report = quality.acceptance_checks(Star.read(store), store.read(FLAGS), version, criteria)
     if absent := _absent_names(store):
-        failures = as_rows({"name": f"has_{name}", "observed": 0.0, "passed": False} for name in absent)
-        report = report.union(store.spark.range(1).select(failures))
+        failures = ({"check": f"has_{name}", "observed": 0.0, "passed": False} for name in absent)
+        report = report.union(store.spark.range(1).select(as_rows(failures)))
     with output.change() as change:
         change.replace(VALIDATION_REPORT, report)
     return output.read(VALIDATION_REPORT)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendwatch.jobs.ids import LOG_IDS, reserve_ids
+from spendwatch.jobs.ids import LOG_IDS, reserve_shift
 from spendwatch.operators import audit, feedback
 from spendwatch.operators.frames import union_all
 from spendwatch.schema import AUDIT_LOG, FEEDBACK_EVENTS, FLAGS, Table
@@ -38,7 +38,7 @@ def append_audit(store: Store, feedback_events: DataFrame, access_events: DataFr
 
 def _append_entries(change: Change, entries: DataFrame) -> None:
     fresh = audit.unlogged(entries, change.read(AUDIT_LOG))
-    shift = reserve_ids(change, LOG_IDS, fresh, "position")
+    shift = reserve_shift(change, LOG_IDS, fresh, "position")
     numbered = fresh.withColumn("log_id", F.col("position") + shift)
     # An event without a time stays undated: the time of this run would be a false record.
     change.append(AUDIT_LOG, AUDIT_LOG.conform(numbered, fill_defaults=False))

@@ -26,7 +26,7 @@ def largest_categories(
 
     `vendor_id` and `contract_id` are those of the category's first record.
     """
-    rows = scratch.checkpoint(
+    rows = scratch.stage(
         _priced(categorized).selectExpr(CATEGORY, "amount", "record_id", "vendor_id", "contract_id")
     )
     sizes = rows.groupBy(CATEGORY).agg(
@@ -43,7 +43,8 @@ def largest_categories(
 
     position = F.lit(None).cast("int")
     for row in largest.take(limit):
-        position = F.when(F.col(CATEGORY).eqNullSafe(row[CATEGORY]), row.position).otherwise(position)
+        in_category = F.col(CATEGORY).eqNullSafe(row[CATEGORY])
+        position = F.when(in_category, row.position).otherwise(position)
     tails = exact_quantiles_by(rows.where(position.isNotNull()), position, "amount", [TAIL])
     by_position = F.lit([tails[at].quantile(TAIL) for at in sorted(tails)]).cast("array<double>")
     return largest.withColumn("p99_value", F.element_at(by_position, F.col("position")))

@@ -23,7 +23,7 @@ from spendwatch.functions.parsing import (
 from spendwatch.operators.joins import lookup
 from spendwatch.operators.quantiles import nth_smallest
 from spendwatch.operators.ranking import first_per_group, number_rows
-from spendwatch.schema import AMOUNT, CATEGORY, KEY_LENGTH, TEXT_LENGTH
+from spendwatch.schema import AMOUNT, CATEGORY, KEY_LENGTH, REQUIRED_AWARD_FIELDS, TEXT_LENGTH
 
 AWARD_KEY = "contract_award_unique_key"
 AMOUNT_FIELDS = (AMOUNT, "current_total_value_of_award", "potential_total_value_of_award")
@@ -177,20 +177,14 @@ def first_per_chunk(actions: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFra
     A loader that reads files in chunks and forgets awards between them produces records at this
     grain. Invalid rows count towards a chunk's length.
     """
-    narrow = actions.select(
-        "source_file",
-        "row_seq",
-        F.when(is_valid(), award_id()).alias("award_id"),
-        parse_money(AMOUNT).alias("amount"),
-    )
-    chunk_no = F.expr(f"(position - 1) DIV {chunk_rows} + 1").alias("chunk_no")
+    needed = actions.selectExpr("source_file", "row_seq", *REQUIRED_AWARD_FIELDS)
+    chunk_no = F.expr(f"(position - 1) DIV {chunk_rows} + 1 AS chunk_no")
     return (
-        number_rows(narrow, ["row_seq"], within="source_file")
-        .where("award_id IS NOT NULL")
+        valid_actions(number_rows(needed, ["row_seq"], within="source_file"))
         .groupBy("source_file", chunk_no, "award_id")
         .agg(
             F.min("row_seq").alias("row_seq"),
-            F.min_by("amount", "row_seq").alias("amount"),
+            F.min_by(parse_money(AMOUNT), "row_seq").alias("amount"),
             F.count("*").alias("valid_actions"),
         )
     )

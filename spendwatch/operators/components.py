@@ -4,16 +4,27 @@ See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE
 step every node merges into the neighbour that comes first in a fresh pseudo-random order. That
 removes a constant share of the nodes in expectation, so even a long chain takes a logarithmic
 number of steps, each on a smaller graph. No step gathers a node's neighbours in one place.
+
+To save steps, all nodes that are connected within one Arrow batch of edges count as neighbours.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendwatch.operators.joins import lookup
 from spendwatch.sources import scratch
 
+# Tasks receive this module's helpers as code, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as two bigint columns.
@@ -22,13 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     one of the component's nodes, the same for all of them.
     """
     edges = scratch.stage(edges.toDF("a", "b").where("a <> b"))
-    if edges.isEmpty():
-        return edges.toDF("node", "component")
-
-    merges: list[DataFrame] = []
-    while not merges or not edges.isEmpty():
+    merges = [scratch.checkpoint(_choose_targets(edges, step=0))]
+    while not (edges := scratch.stage(_contract(edges, merges[-1]))).isEmpty():
         merges.append(scratch.checkpoint(_choose_targets(edges, step=len(merges))))
-        edges = scratch.stage(_contract(edges, merges[-1]))
 
     labels = merges.pop()
     while merges:
@@ -39,9 +46,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_targets(edges: DataFrame, step: int) -> DataFrame:
-    choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
-    first = F.min_by("choice", F.xxhash64(F.lit(step), "choice"))
-    return choices.groupBy("node").agg(first.alias("component"))
+    # The hash of one bigint is a permutation, so no two nodes share a rank.
+    ranked = edges.selectExpr("a", "b", f"xxhash64({step}, a)", f"xxhash64({step}, b)")
+    choices = ranked.mapInArrow(_first_connected, "node bigint, choice bigint, rank bigint")
+    return choices.groupBy("node").agg(F.min_by("choice", "rank").alias("component"))
+
+
+def _first_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a batch, the lowest-ranked node that the batch's edges connect it to."""
+    for batch in batches:
+        a, b, rank_a, rank_b = (column.to_numpy() for column in batch.columns)
+        unique = np.unique(np.r_[rank_a, rank_b], return_index=True, return_inverse=True)
+        ranks, nodes, ends = unique[0], np.r_[a, b][unique[1]], unique[2].reshape(2, -1)
+        # Nodes are numbered by rank. Hook each edge's higher root to its lower, then flatten.
+        root = np.arange(len(nodes))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "choice": nodes[root], "rank": ranks[root]})
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:

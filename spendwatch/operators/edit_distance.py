@@ -67,7 +67,6 @@ def close_texts(
     distance = F.levenshtein("text", "other_text", MAX_DISTANCE)
     return (
         candidates.where("id <> other_id")
-        .distinct()
         .withColumn("distance", distance)
         .where("distance > 0")
         .selectExpr(

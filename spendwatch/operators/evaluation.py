@@ -70,7 +70,9 @@ def _stored_verdicts(population: DataFrame, flags: DataFrame) -> DataFrame:
 
 
 def _totals(population: DataFrame) -> DataFrame:
-    return population.selectExpr("count(*) AS total_records", "count_if(labelled) AS total_labelled")
+    return population.selectExpr(
+        "count(*) AS total_records", "count_if(labelled) AS total_labelled"
+    )
 
 
 def _hits(verdicts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

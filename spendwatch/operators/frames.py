@@ -16,7 +16,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def side_by_side(*summaries: DataFrame) -> DataFrame:
     """The columns of several one-row frames as one row. Needs no join."""
-    stacked = union_all(summaries)
+    stacked = union_all(summaries).coalesce(1)
     return stacked.selectExpr(*(f"max(`{name}`) AS `{name}`" for name in stacked.columns))
 
 
@@ -33,7 +33,7 @@ def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a checkpointed frame before work that is costly per row.
+    """Give every core a share of a stored or checkpointed frame before work that is costly per row.
 
     A frame that already has enough partitions, as any large one does, is not shuffled.
     """

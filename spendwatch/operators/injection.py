@@ -137,7 +137,8 @@ def vendor_duplicates(
         .agg(F.count("*").alias("records"), F.min("record_id").alias("record_id"))
     )
     originals = vendors.where(is_real_vendor()).select("vendor_id", "recipient_name", "state")
-    busiest = top(originals.join(activity, "vendor_id"), profile.vendors, F.desc("records"), "vendor_id")
+    active = originals.join(activity, "vendor_id")
+    busiest = top(active, profile.vendors, F.desc("records"), "vendor_id")
     repeated = [column for column in ("contract_id", AMOUNT, CATEGORY) if column in records.columns]
     name = F.col("recipient_name")
     variants = F.array(*(respelling.apply(name) for respelling in profile.respellings))

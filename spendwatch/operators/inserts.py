@@ -26,7 +26,8 @@ def new_vendors(
 ) -> DataFrame:
     """One vendor for each name that is not stored yet, from the first action with that name."""
     firsts = first_per_group(clean, ["recipient_name"], *order)
-    return firsts.join(vendors, "recipient_name", "left_anti").selectExpr(
+    known = vendors.select("recipient_name").distinct()
+    return firsts.join(known, "recipient_name", "left_anti").selectExpr(
         f"row_seq + {id_shift} AS vendor_id",
         "recipient_name",
         f"left(recipient_name_raw, {TEXT_LENGTH}) AS recipient_name_raw",
@@ -96,7 +97,9 @@ def new_contracts(matched: DataFrame) -> DataFrame:
     )
 
 
-def new_records(matched: DataFrame, id_shift: int = 0, source: str = rules.FEED_SOURCE) -> DataFrame:
+def new_records(
+    matched: DataFrame, id_shift: int = 0, source: str = rules.FEED_SOURCE
+) -> DataFrame:
     """One real record for each action that has been matched to a vendor and a contract."""
     return matched.selectExpr(
         f"row_seq + {id_shift} AS record_id",

@@ -41,8 +41,12 @@ def lookup(
         keys_like: A frame with the keys of `rows` that is cheaper to sample.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if (_measured_bytes(table) if measure else _estimated_bytes(table)) <= limit:
+    small = _fits(table, limit) if measure else _estimated_bytes(table) <= limit
+    if small:
         return _join(rows, F.broadcast(table), [key], how, null_safe)
+    if measure:
+        # Otherwise Spark might still broadcast it, on the estimate that was just proven wrong.
+        table = table.hint("merge")
     sampled = rows if keys_like is None else keys_like
     may_skew = not sampled.isStreaming and _estimated_bytes(sampled) > limit
     hot = hot_key_hashes(sampled, key) if may_skew else []
@@ -67,7 +71,9 @@ def hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
     return [row.hash for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
-def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, null_safe: bool):
+def _join(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, null_safe: bool
+) -> DataFrame:
     if not null_safe:
         return left.join(right, keys, how)
     twins = {key: f"_right_{key}" for key in keys}
@@ -79,7 +85,12 @@ def _estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _measured_bytes(frame: DataFrame) -> int:
-    texts = (name for name, kind in frame.dtypes if kind in ("string", "binary"))
-    widths = [str(8 * len(frame.columns)), *(f"nvl(octet_length(`{name}`), 0)" for name in texts)]
-    return frame.selectExpr(f"nvl(sum({' + '.join(widths)}), 0)").collect()[0][0]
+def _fits(frame: DataFrame, limit: int) -> bool:
+    """Whether the rows take at most `limit` bytes. Reading stops once there are too many to fit."""
+    if limit < 0:
+        return False
+    fixed = 8 * (len(frame.columns) + 1)
+    texts = (f"nvl(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string")
+    widths = frame.selectExpr(f"{' + '.join([str(fixed), *texts])} AS width")
+    counted = widths.coalesce(1).limit(limit // fixed + 1)
+    return counted.selectExpr(f"nvl(sum(width), 0) <= {limit}").collect()[0][0]

@@ -48,12 +48,12 @@ def fit_and_score(
 ) -> tuple[Model, DataFrame]:
     """Fit on the rows that are not `labelled`; return the model and all rows with `if_score`.
 
-    Input and scores are each checkpointed, so pass only the columns that will be used.
+    Input and scores are each staged, so pass only the columns that will be used.
     """
-    usable = scratch.checkpoint(usable)
+    usable = scratch.stage(usable)
     model = Model.fit(usable.where("NOT labelled"), features, seed)
     scored = model.score(spread(usable)).selectExpr(*usable.columns, "if_score")
-    return model, scratch.checkpoint(scored)
+    return model, scratch.stage(scored)
 
 
 def score_cutoff(

@@ -59,7 +59,8 @@ def estimated_percentiles(spending: DataFrame) -> DataFrame:
     """The `PERCENTILES` from a one-pass sketch, and the exact maximum as percentile 100."""
     amount = F.col(AMOUNT).cast("double")
     sketched = F.percentile_approx(amount, [p / 100 for p in PERCENTILES], SKETCH_ACCURACY)
-    estimates = F.map_from_arrays(F.lit([*PERCENTILES, 100]), F.array_append(sketched, F.max(amount)))
+    with_maximum = F.array_append(sketched, F.max(amount))
+    estimates = F.map_from_arrays(F.lit([*PERCENTILES, 100]), with_maximum)
     return (
         spending.agg(F.count("*").alias("records"), estimates.alias("estimates"))
         .selectExpr("records", "explode(estimates) AS (percentile, estimate)")
@@ -96,8 +97,8 @@ def amount_densities(records: DataFrame) -> DataFrame:
 
 def label_counts(records: DataFrame) -> DataFrame:
     """The injected `records` with a positive amount, counted by anomaly type."""
-    typed = records.where(is_labelled()).where(f"{AMOUNT} > 0 AND synthetic_anomaly_type IS NOT NULL")
-    return _count_by(typed, "synthetic_anomaly_type")
+    typed = records.where(f"{AMOUNT} > 0 AND synthetic_anomaly_type IS NOT NULL")
+    return _count_by(typed.where(is_labelled()), "synthetic_anomaly_type")
 
 
 def zscore_histogram(

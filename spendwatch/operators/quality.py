@@ -108,11 +108,11 @@ def orphans(star: Star, flags: DataFrame) -> DataFrame:
             .selectExpr(f"'{name}' AS check_name", f"{row_id} AS row_id", f"{key} AS missing_id")
         )
 
-    records = star.records
+    records, vendors, contracts = star.records, star.vendors, star.contracts
     return union_all(
         [
-            dangling("record_without_vendor", records, "record_id", star.vendors, "vendor_id"),
-            dangling("record_without_contract", records, "record_id", star.contracts, "contract_id"),
+            dangling("record_without_vendor", records, "record_id", vendors, "vendor_id"),
+            dangling("record_without_contract", records, "record_id", contracts, "contract_id"),
             dangling("flag_without_record", flags, "flag_id", records, "record_id"),
         ]
     )
@@ -155,14 +155,16 @@ def flag_rates(
 
 def coverage(star: Star, flags: DataFrame) -> DataFrame:
     """One row: the real records that reach a vendor and a contract, and what hangs on them."""
-    reached = scratch.checkpoint(
+    reached = scratch.stage(
         star.details().where(is_real()).selectExpr("record_id", "vendor_id", "contract_id")
     )
-    flagged = lookup(flags, reached.select("record_id"), "record_id", row_id="flag_id", measure=True)
+    flagged = lookup(flags, reached.select("record_id"), "record_id", row_id="flag_id")
     return side_by_side(
         reached.selectExpr("count(*) AS record_count", "count(DISTINCT vendor_id) AS vendor_count"),
         reached.selectExpr("count(DISTINCT contract_id) AS contract_count"),
-        flagged.selectExpr("count(*) AS flag_count", "count(DISTINCT flag_type) AS flag_type_count"),
+        flagged.selectExpr(
+            "count(*) AS flag_count", "count(DISTINCT flag_type) AS flag_type_count"
+        ),
     )
 
 
@@ -214,7 +216,7 @@ def acceptance_checks(
         flags_per_record(flags, version).selectExpr("count_if(flags > 1) AS twice_flagged_records"),
     )
     rate = ratio_or_zero(F.col("real_flags"), F.expr("records - labelled_records"))
-    checks = ", ".join(f"('{name}', double({name}), {name} {test})" for name, test in criteria.items())
+    checks = (f"('{name}', double({name}), {name} {test})" for name, test in criteria.items())
     return figures.withColumn("flag_rate", rate).selectExpr(
-        f"inline(array({checks})) AS (check_name, observed, passed)"
+        f"inline(array({', '.join(checks)})) AS (check_name, observed, passed)"
     )

@@ -67,14 +67,13 @@ QUEUE_COLUMNS = tuple(name for name in DETAIL_COLUMNS if name not in _NOT_IN_QUE
 def flag_details(star: Star, flags: DataFrame, *columns: str) -> DataFrame:
     """`columns` of each flag whose record, vendor and contract exist.
 
-    The joins start from the flags, which are a few percent of the records. In the result
-    `is_synthetic_anomaly` is the flag's and `synthetic_anomaly_type` the record's.
+    Only the flagged records, a few percent of all, are joined to the dimensions, each once however
+    often it is flagged. A column that both the flag and its record have is the flag's.
     """
-    label = "is_synthetic_anomaly"
-    flags = flags.drop("synthetic_anomaly_type").withColumnRenamed(label, "flag_label")
-    flagged = lookup(flags, star.records, "record_id", row_id="flag_id")
-    details = star.details(*columns, rows=flagged, row_id="flag_id")
-    return details.withColumn(label, F.col("flag_label")).selectExpr(*columns)
+    flagged = star.records.join(flags.select("record_id").distinct(), "record_id", "left_semi")
+    of_record = [name for name in columns if name not in flags.columns]
+    details = star.details(*of_record, rows=flagged).selectExpr("record_id", *of_record)
+    return lookup(flags, details, "record_id", row_id="flag_id").selectExpr(*columns)
 
 
 def flagged_contracts(star: Star, flags: DataFrame) -> DataFrame:

@@ -35,16 +35,13 @@ class Star:
     def read(cls, store: Snapshot) -> Star:
         return cls(store.read(RECORDS), store.read(VENDORS), store.read(CONTRACTS))
 
-    def details(
-        self, *columns: str, rows: DataFrame | None = None, row_id: str = "record_id"
-    ) -> DataFrame:
+    def details(self, *columns: str, rows: DataFrame | None = None) -> DataFrame:
         """The records whose vendor and contract exist, with `columns` added.
 
         Args:
             columns: Vendor columns, contract columns, `vendor_frequency` or z-score columns.
-            rows: A selection of `records`, or a join with them, to use instead of all. Derived
-                figures still describe the whole store.
-            row_id: The column that is unique in `rows`.
+            rows: A selection of `records` to use instead of all. Derived figures still describe
+                the whole store.
         """
         rows = self.records if rows is None else rows
         wants_zscore = ZSCORE not in rows.columns and any(c in ZSCORE_COLUMNS for c in columns)
@@ -56,11 +53,8 @@ class Star:
         if not set(of_vendor) <= set(vendors.columns):
             vendors = self.vendors_with_frequency()
         vendors = vendors.selectExpr("vendor_id", *of_vendor)
-        joined = self.with_contract(*of_contract, rows=rows, row_id=row_id)
-        joined = lookup(joined, vendors, "vendor_id", row_id=row_id, keys_like=rows)
-        if wants_zscore:
-            return zscores.score_where(joined, _SCORED, self.baselines, row_id)
-        return joined
+        joined = self._join(self.with_contract(*of_contract, rows=rows), vendors, "vendor_id")
+        return zscores.score_where(joined, _SCORED, self.baselines) if wants_zscore else joined
 
     def usable(self, *columns: str) -> DataFrame:
         """`details` of the records that detection judges: those with a positive amount."""
@@ -71,13 +65,10 @@ class Star:
         """The `usable` records without the injected ones."""
         return self.usable(*columns).where(is_real())
 
-    def with_contract(
-        self, *columns: str, rows: DataFrame | None = None, row_id: str = "record_id"
-    ) -> DataFrame:
+    def with_contract(self, *columns: str, rows: DataFrame | None = None) -> DataFrame:
         """The records whose contract exists, with the contract's `columns` added."""
         rows = (self.records if rows is None else rows).drop(CATEGORY)
-        contracts = self.contracts.selectExpr("contract_id", *columns)
-        return lookup(rows, contracts, "contract_id", row_id=row_id)
+        return self._join(rows, self.contracts.selectExpr("contract_id", *columns), "contract_id")
 
     @cached_property
     def baselines(self) -> DataFrame:
@@ -105,10 +96,13 @@ class Star:
         """
         categories = self.contracts.selectExpr("contract_id", CATEGORY, "true AS has_contract")
         stored = self.records.drop(*RECORDS.derived)
-        rows = lookup(stored, categories, "contract_id", row_id="record_id", how="left")
+        rows = self._join(stored, categories, "contract_id", how="left")
         if added is not None:
             rows = rows.unionByName(added.withColumn("has_contract", F.lit(True)))
         scored = f"has_contract AND {_SCORED}"
         baselines = zscores.category_baselines(rows.where(scored))
-        rows = zscores.score_where(rows, scored, baselines, "record_id")
+        rows = zscores.score_where(rows, scored, baselines)
         return rows.selectExpr(*stored.columns, *RECORDS.derived)
+
+    def _join(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        return lookup(rows, table, key, row_id="record_id", how=how, keys_like=self.records)

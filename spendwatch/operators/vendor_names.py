@@ -80,7 +80,7 @@ def with_name_similarity(records: DataFrame, vendors: DataFrame) -> DataFrame:
 
 
 def name_clusters(vendors: DataFrame) -> DataFrame:
-    """`vendor_id` and `cluster_id` of each vendor that is similar to another, checkpointed.
+    """Id, name and `cluster_id` of each vendor that is similar to another, checkpointed.
 
     A cluster holds all vendors linked by a chain of similar names, and is named by its lowest id.
     """
@@ -93,8 +93,7 @@ def name_clusters(vendors: DataFrame) -> DataFrame:
         .where("lowest IS NOT NULL OR vendors > 1")
         .selectExpr("text", "nvl(lowest, id) AS cluster_id")
     )
-    members = _to_vendors(named, scratch.checkpoint(per_text))
-    return scratch.checkpoint(members.select("vendor_id", "cluster_id"))
+    return scratch.checkpoint(_to_vendors(named, scratch.checkpoint(per_text)))
 
 
 def cluster_spending(vendors: DataFrame, records: DataFrame) -> DataFrame:
@@ -124,9 +123,7 @@ def cluster_spending(vendors: DataFrame, records: DataFrame) -> DataFrame:
 def awards_under_variants(star: Star, min_contracts: int = 3, min_names: int = 2) -> DataFrame:
     """Months in which one cluster won several contracts under several spellings of its name."""
     month = ["fiscal_year", "award_month"]
-    spellings = scratch.checkpoint(
-        name_clusters(star.vendors).join(star.vendors.select("vendor_id", "recipient_name"), "vendor_id")
-    )
+    spellings = name_clusters(star.vendors)
     real = star.records.where(is_real()).where(f"{AMOUNT} > 0")
     clustered = lookup(real, spellings, "vendor_id", row_id="record_id", measure=True)
     return (

@@ -46,7 +46,7 @@ def score_against(rows: DataFrame, baselines: DataFrame, row_id: str) -> DataFra
     )
 
 
-def score_where(rows: DataFrame, condition: str, baselines: DataFrame, row_id: str) -> DataFrame:
-    """`score_against` for the rows that meet the SQL `condition`; null for the others."""
+def score_where(records: DataFrame, condition: str, baselines: DataFrame) -> DataFrame:
+    """`score_against` for the records that meet the SQL `condition`; null for the others."""
     masked = {name: F.expr(f"IF({condition}, {name}, NULL)") for name in ZSCORE_COLUMNS}
-    return score_against(rows, baselines, row_id).withColumns(masked)
+    return score_against(records, baselines, "record_id").withColumns(masked)

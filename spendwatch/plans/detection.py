@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendwatch import rules
 from spendwatch.functions.predicates import is_yearend
 from spendwatch.jobs import detect, end_to_end, load
-from spendwatch.operators import evaluation, feedback, flags, tuning
+from spendwatch.operators import evaluation, flags, tuning
 from spendwatch.operators.features import FEATURES, Scaler, median_day, with_features
 from spendwatch.operators.model import fit_and_score, flag_below, score_cutoff
 from spendwatch.operators.review import flag_details
@@ -23,6 +23,7 @@ from spendwatch.plans.inputs import (
 )
 from spendwatch.schema import AMOUNT, AWARD_ACTIONS, FEEDBACK_EVENTS, FLAGS, ZSCORE
 from spendwatch.sources import scratch
+from spendwatch.sources.store import Store
 
 _RECORD = ("record_id", "labelled")
 
@@ -76,10 +77,8 @@ def tune_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def tune_on_false_positives(spark: SparkSession, folder: str) -> DataFrame:
     """Tighten both detectors on analysts' verdicts, stored and new, towards 85% actionable."""
-    star, stored = read_flagged(spark, folder)
-    verdicts = feedback.latest_verdicts(read_table(spark, folder, FEEDBACK_EVENTS))
-    _, scored = fit_and_score(detect.model_input(star).where("NOT labelled"))
-    return tuning.tune_on_verdicts(scored, feedback.with_verdicts(stored, verdicts))
+    store = Store.open(spark, folder)
+    return detect.retune(store, store.read(FEEDBACK_EVENTS))
 
 
 def run_detection(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,8 +137,9 @@ def classify_flags(spark: SparkSession, folder: str) -> DataFrame:
 def explain_flags(spark: SparkSession, folder: str) -> DataFrame:
     """A fresh explanation with up to three risk factors for each scored current flag."""
     star, stored = read_flagged(spark, folder)
-    current = flags.of_version(stored, rules.CURRENT_VERSION)
-    current = current.withColumnRenamed("isolation_forest_score", "if_score")
+    current = flags.of_version(stored, rules.CURRENT_VERSION).selectExpr(
+        "flag_id", "record_id", "isolation_forest_score AS if_score"
+    )
     inputs = (AMOUNT, "if_score", "synthetic_anomaly_type", *flags.EXPLANATION_INPUTS)
     details = flag_details(star, current, "flag_id", "record_id", *inputs)
     return flags.explain(details.where(f"{AMOUNT} > 0 AND if_score IS NOT NULL")).drop(*inputs)

@@ -46,15 +46,15 @@ def stream_category_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_price_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The arriving actions whose amount is an outlier against the stored category statistics."""
-    output = scratch_store(spark)
-    scoring.raise_price_alerts(_feed(spark, folder, AWARD_ACTIONS), read_star(spark, folder), output)
+    output, star = scratch_store(spark), read_star(spark, folder)
+    scoring.raise_price_alerts(_feed(spark, folder, AWARD_ACTIONS), star, output)
     return output.read(scoring.PRICE_ALERTS)
 
 
 def stream_forest_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Every arriving valid action scored by a forest trained on the store."""
-    output = scratch_store(spark)
-    scoring.score_arrivals(_feed(spark, folder, AWARD_ACTIONS), read_star(spark, folder), output)
+    output, star = scratch_store(spark), read_star(spark, folder)
+    scoring.score_arrivals(_feed(spark, folder, AWARD_ACTIONS), star, output)
     return output.read(scoring.ACTION_SCORES)
 
 

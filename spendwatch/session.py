@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat the same few hundred generated classes; the default cache holds 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -6,7 +6,7 @@ first record is its header, and columns are bound by exact name to that header a
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,10 @@ from spendwatch.operators.ranking import number_rows
 from spendwatch.schema import AWARD_FIELDS, REQUIRED_AWARD_FIELDS
 from spendwatch.sources import scratch
 from spendwatch.sources.csv_records import OPENED_FIELD, find_files, read_records
+from spendwatch.sources.files import Location
 
 _BOUND = (*AWARD_FIELDS, "row_seq")
+_IS_DATA = "line_no > header_line AND line_text <> ''"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _COMMA_AND_FIELD = rf',((?:{OPENED_FIELD}"?+)?+[^,]*+)'
 _UNQUOTED = """IF(startswith({0}, '"'), replace(substr({0}, 2, length({0}) - 2), '""', '"'), {0})"""
@@ -27,9 +29,17 @@ _UNQUOTED = """IF(startswith({0}, '"'), replace(substr({0}, 2, length({0}) - 2),
 def read_award_files(spark: SparkSession, paths: Iterable[object]) -> DataFrame:
     """`file_name`, `row_no` from 1 within the file, and the award fields of files or folders."""
     records = read_records(spark, find_files(spark, paths))
-    actions = to_actions(records, file_headers(records))
-    numbered = number_rows(actions, ["row_seq"], within="source_file", name="row_no")
-    return numbered.selectExpr("source_file AS file_name", "row_no", *AWARD_FIELDS)
+    data = _data_records(records, file_headers(records))
+    numbered = number_rows(data, ["line_no"], within="file_name", name="row_no")
+    return _with_fields(numbered).selectExpr("file_name", "row_no", *AWARD_FIELDS)
+
+
+def read_actions(
+    spark: SparkSession, files: Sequence[Location], numbered: bool = False
+) -> DataFrame:
+    """The records of `files` as raw award actions; see `to_actions`."""
+    records = read_records(spark, files)
+    return to_actions(records, file_headers(records), numbered)
 
 
 def file_headers(records: DataFrame) -> DataFrame:
@@ -62,26 +72,15 @@ def to_actions(records: DataFrame, headers: DataFrame, numbered: bool = False) -
         numbered: The files state the order of the actions in a unique `row_seq` column, as an
             unsorted export must. Otherwise the order is that of the lines.
     """
-    picked = (f"get(fields, positions[{at}]) AS {name}" for at, name in enumerate(_BOUND))
     stated = "nvl(bigint(row_seq), raise_error('a record of ' || file_name || ' has no row_seq'))"
-    return (
-        _with_header(records, headers)
-        .where("line_no > header_line AND line_text <> ''")
-        .withColumn("fields", _split("line_text"))
-        .selectExpr("line_no", "file_name", *picked)
-        .selectExpr("line_no", "file_name", *(f"{_UNQUOTED.format(x)} AS {x}" for x in _BOUND))
-        .withColumns({name: field(name) for name in AWARD_FIELDS})
-        .selectExpr(
-            f"{stated if numbered else 'line_no'} AS row_seq",
-            "file_name AS source_file",
-            *AWARD_FIELDS,
-        )
+    return _with_fields(_data_records(records, headers)).selectExpr(
+        f"{stated if numbered else 'line_no'} AS row_seq", "file_name AS source_file", *AWARD_FIELDS
     )
 
 
 def check_files(records: DataFrame) -> DataFrame:
     """Per file: its header, how many records are empty, short or long, and which loads it fits."""
-    width = F.when(F.expr("line_no > header_line AND line_text <> ''"), F.size(_split("line_text")))
+    width = F.when(F.expr(_IS_DATA), F.size(_split("line_text")))
     return (
         _with_header(records, file_headers(records))
         .withColumn("width", width)
@@ -105,6 +104,21 @@ def _with_header(records: DataFrame, headers: DataFrame) -> DataFrame:
     return lookup(records, headers, "file_name", row_id="line_no", measure=True)
 
 
+def _data_records(records: DataFrame, headers: DataFrame) -> DataFrame:
+    data = _with_header(records, headers).where(_IS_DATA)
+    return data.selectExpr(*records.columns, "positions")
+
+
+def _with_fields(data: DataFrame) -> DataFrame:
+    picked = (f"get(fields, positions[{at}]) AS {name}" for at, name in enumerate(_BOUND))
+    return (
+        data.withColumn("fields", _split("line_text"))
+        .selectExpr(*data.columns, *picked)
+        .selectExpr(*data.columns, *(f"{_UNQUOTED.format(name)} AS {name}" for name in _BOUND))
+        .withColumns({name: field(name) for name in AWARD_FIELDS})
+    )
+
+
 def _split(record: Column | str) -> Column:
     """The fields of a record, with their quotes still on."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_AND_FIELD), 1)

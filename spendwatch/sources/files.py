@@ -64,6 +64,10 @@ class Location:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(f"cannot move {self} to {target}")
 
+    def remove(self) -> None:
+        """Delete this folder. Only for one that the caller has itself created."""
+        self._system.delete(self._path, True)
+
 
 def literal_glob(path: str) -> str:
     """Escape `path` for readers that treat every path as a glob pattern."""

@@ -4,9 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendwatch.sources.files import Location
+
+_staged: ContextVar[list[Location] | None] = ContextVar("staged", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's own folder under `spark.checkpoint.dir`.
@@ -42,4 +49,22 @@ def stage(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = new_folder(spark, "stage")
     frame.write.parquet(folder)
+    if (staged := _staged.get()) is not None:
+        staged.append(Location(spark, folder))
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove the folders that `stage` creates within the block when the block ends.
+
+    No frame that depends on one of them may be used afterwards.
+    """
+    staged: list[Location] = []
+    token = _staged.set(staged)
+    try:
+        yield
+    finally:
+        _staged.reset(token)
+        for folder in staged:
+            folder.remove()

@@ -6,18 +6,30 @@ tables, not in a state store: it never expires, and a repeat may come months lat
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendwatch.functions.parsing import parse_money
 from spendwatch.jobs import enrich, load
 from spendwatch.operators import cleaning
 from spendwatch.operators.inserts import FILE_ORDER
+from spendwatch.operators.joins import lookup
 from spendwatch.operators.ranking import first_per_group
-from spendwatch.schema import AMOUNT, CATEGORY, MONEY, MONEY_TOTAL, RECORDS, Table
-from spendwatch.sources import scratch
+from spendwatch.schema import (
+    AMOUNT,
+    AWARD_ACTIONS,
+    CATEGORY,
+    MONEY,
+    MONEY_TOTAL,
+    RECORDS,
+    Table,
+    ddl,
+)
+from spendwatch.sources import award_csv, csv_records, scratch
+from spendwatch.sources.files import Location
 from spendwatch.sources.store import Change, Snapshot, Store
 from spendwatch.streaming.batches import drain_into, unseen
 
@@ -37,6 +49,24 @@ CATEGORY_MOMENTS = Table(
 )
 
 
+def land_files(spark: SparkSession, paths: Iterable[object], landing: object) -> None:
+    """Put CSV files that are not there yet into the Parquet folder that the streams watch.
+
+    Their `row_seq` continues after that of the files landed before.
+    """
+    actions = award_csv.read_actions(spark, csv_records.find_files(spark, paths))
+    if Location(spark, landing).exists():
+        landed = spark.read.schema(ddl(AWARD_ACTIONS.columns)).parquet(str(landing))
+        last = landed.agg(F.max("row_seq")).first()[0] or 0
+        names = scratch.checkpoint(landed.selectExpr("source_file", "true AS landed").distinct())
+        actions = (
+            lookup(actions, names, "source_file", row_id="row_seq", how="left", measure=True)
+            .where("landed IS NULL")
+            .withColumn("row_seq", F.col("row_seq") + last)
+        )
+    AWARD_ACTIONS.conform(actions).write.mode("append").parquet(str(landing))
+
+
 def load_stream(actions: DataFrame, store: Store) -> None:
     """Load arriving files, each as a batch of its own, then refresh the derived figures.
 
@@ -45,7 +75,7 @@ def load_stream(actions: DataFrame, store: Store) -> None:
 
     def append(change: Change, batch: DataFrame) -> None:
         added = load.new_rows(change, batch, "stream", per_file=True)
-        records = unseen(added.records, change.read(RECORDS), "source_file", "contract_id")
+        records = unseen(added.records, change, RECORDS, "source_file", "contract_id")
         load.append_rows(change, replace(added, records=records))
 
     drain_into(actions, store, "load", append)

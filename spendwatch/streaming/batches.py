@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spendwatch.schema import Table, ddl
+from spendwatch.sources import scratch
 from spendwatch.sources.files import Location, literal_glob
 from spendwatch.sources.store import Change, Store
 
@@ -47,18 +48,21 @@ def drain_into(
         query = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         if store.notes.get("streams", {}).get(name) == [query, number]:
             return
-        with store.change() as change:
+        with scratch.temporary_stages(), store.change() as change:
             apply(change, batch)
             change.notes.setdefault("streams", {})[name] = [query, number]
 
     drain(stream.writeStream.foreachBatch(apply_once), store, name)
 
 
-def unseen(batch: DataFrame, seen: DataFrame, *key: str) -> DataFrame:
-    """The rows of `batch` whose `key` is not in `seen`. The key must be unique in `batch`.
+def unseen(batch: DataFrame, change: Change, table: Table, *key: str) -> DataFrame:
+    """The rows of `batch` whose `key` is not in `table`. The key must be unique in `batch`.
 
-    Only the batch's range of the first key column is read from `seen`, so with keys that rise
+    Only the batch's range of the first key column is read from the table, so with keys that rise
     over time Parquet statistics skip most of the history.
     """
+    if not change.parts(table):
+        return batch
     low, high = batch.agg(F.min(key[0]), F.max(key[0])).first()
-    return batch.join(seen.where(F.col(key[0]).between(low, high)), list(key), "left_anti")
+    seen = change.read(table).where(F.col(key[0]).between(low, high))
+    return batch.join(seen, list(key), "left_anti")

@@ -59,7 +59,7 @@ def track_denials(events: DataFrame, output: Store) -> None:
     )
 
     def update(change: Change, batch: DataFrame) -> None:
-        fresh = scratch.checkpoint(unseen(batch.distinct(), change.read(COUNTED_DENIALS), "event_id"))
+        fresh = scratch.checkpoint(unseen(batch.distinct(), change, COUNTED_DENIALS, "event_id"))
         hours = change.read(HOURLY_DENIALS).unionByName(fresh.drop("event_id"))
         totals = (F.sum(name).alias(name) for name in ("failed_logins", "refused_pages"))
         change.append(COUNTED_DENIALS, fresh.select("event_id"))

@@ -19,7 +19,7 @@ from spendwatch.operators.ranking import first_per_group
 from spendwatch.operators.star import Star
 from spendwatch.schema import AMOUNT, CATEGORY, MONEY, ZSCORE, Table
 from spendwatch.sources.store import Change, Store
-from spendwatch.streaming.batches import drain, drain_into
+from spendwatch.streaming.batches import drain, drain_into, unseen
 
 ALERT_BASELINES = Table("alert_baselines")
 PRICE_ALERTS = Table(
@@ -76,7 +76,8 @@ def score_arrivals(
     baselines, vendors = output.read(MODEL_BASELINES), output.read(MODEL_VENDORS)
 
     def score(change: Change, batch: DataFrame) -> None:
-        rows = cleaning.typed_actions(cleaning.valid_actions(spread(batch)))
+        fresh = unseen(spread(batch), change, ACTION_SCORES, "row_seq")
+        rows = cleaning.typed_actions(cleaning.valid_actions(fresh))
         rows = lookup(rows, vendors, "recipient_name", row_id="row_seq", how="left")
         rows = zscores.score_against(rows, baselines, "row_seq")
         change.append(ACTION_SCORES, ACTION_SCORES.conform(flag_below(model.score(rows), cutoff)))

@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import pytest
 
-from spendwatch.operators import joins
 from spendwatch.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
-from tests.support import given_tables, settings
+from tests.support import given_tables, large_table_paths
 
 
 @pytest.fixture(scope="session")
 def spark():
-    local = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    local = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs run fastest in little memory and without the optimising compiler.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn384m -XX:MetaspaceSize=512m"
+        " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     session = build_session("local[*]", local)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -38,16 +44,6 @@ def empty(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small tables take the paths of large ones: no broadcasts, and salted hot keys.
-
-    The session also gets a time zone with clock changes, which must not matter.
-    """
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 0.5)
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
-        "spark.sql.session.timeZone": "America/New_York",
-    }
-    with settings(spark, large):
+def as_if_large(spark):
+    with large_table_paths(spark):
         yield

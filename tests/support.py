@@ -9,12 +9,14 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from spendwatch.operators import joins
 from spendwatch.schema import AWARD_FIELDS, Table
 
 _ARROW_TYPES = {
@@ -138,6 +140,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def large_table_paths(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of large ones: no broadcasts, and salted hot keys.
+
+    The session also gets a time zone with clock changes, which must not matter.
+    """
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    with settings(spark, large), mock.patch.object(joins, "SAMPLE_FRACTION", 0.5):
+        yield
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)

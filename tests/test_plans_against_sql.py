@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import importlib
 import inspect
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, large_table_paths, run_sql
 
-AREAS = ("loading", "enrichment", "detection", "review", "profiling", "quality", "vendors", "streams")
+AREAS = "loading enrichment detection review profiling quality vendors streams".split()
 
 # Ids and random draws that a job may choose freely. Their properties are tested with the jobs.
 FREE_COLUMNS = {
@@ -29,24 +31,31 @@ def queries_with_sql():
         statements = vars(importlib.import_module(f"spendwatch.plans.{area}_sql"))
         for name, query in inspect.getmembers(plans, inspect.isfunction):
             if name.upper() in statements:
-                yield pytest.param(query, statements[name.upper()], id=name)
+                yield name, (query, statements[name.upper()])
 
 
-def compare(spark, folder, query, sql):
-    result = query(spark, folder).toArrow()
-    free = FREE_COLUMNS.get(query.__name__, [])
-    if free:
-        assert len(result[free[0]].drop_null().unique()) == result.num_rows
-    assert_same_rows(result.drop_columns(free), run_sql(folder, sql), query.__name__ in ORDERED)
+QUERIES = dict(queries_with_sql())
+
 
+@pytest.fixture(scope="module", params=["given", "awkward", "empty"])
+def results(request, spark):
+    """Both results of each selected query. They run side by side, as none can fill the cores."""
+    folder = request.getfixturevalue(request.param)
+    tests = (item for item in request.session.items if item.module is request.module)
+    names = {test.callspec.params["name"] for test in tests}
 
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-class TestAgainstSql:
-    def test_on_the_given_tables(self, spark, given, query, sql):
-        compare(spark, given, query, sql)
+    def run(query, sql):
+        return query(spark, folder).toArrow(), run_sql(folder, sql)
 
-    def test_on_awkward_tables_without_broadcasts(self, spark, awkward, as_if_large, query, sql):
-        compare(spark, awkward, query, sql)
+    paths = large_table_paths(spark) if request.param == "awkward" else nullcontext()
+    with paths, ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, *QUERIES[name]) for name in sorted(names, reverse=True)}
 
-    def test_on_empty_tables(self, spark, empty, query, sql):
-        compare(spark, empty, query, sql)
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_equals_its_sql(results, name):
+    result, wanted = results[name].result()
+    free = FREE_COLUMNS.get(name, [])
+    if free:
+        assert len(result[free[0]].drop_null().unique()) == result.num_rows
+    assert_same_rows(result.drop_columns(free), wanted, ordered=name in ORDERED)
