@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from spendwatch.schema import MONEY_TOTAL
 
-# A true half that floating-point noise left a hair short must still round up.
-_HALF = 0.5 + 1e-9
+# A true half that floating-point noise left a hair short must still round away from zero.
+_ABSOLUTE_NOISE = 1e-9
+_RELATIVE_NOISE = 1e-15
 
 
 def round_double(value: Column, decimals: int) -> Column:
     """Round a double, halves away from zero, without `round`'s detour through text per row."""
     scale = 10.0**decimals
-    return (value * scale + F.signum(value) * _HALF).cast("bigint") / scale
+    nudged = value * (scale + scale * _RELATIVE_NOISE) + F.signum(value) * _ABSOLUTE_NOISE
+    # Adding zero turns -0.0 into 0.0.
+    return F.rint(nudged) / scale + 0.0
 
 
 def rounded_ratio(numerator: Column, denominator: Column, decimals: int) -> Column:

@@ -68,8 +68,9 @@ def parse_integer(name: str) -> Column:
 
 def parse_date(name: str) -> Column:
     """The raw column `name` as a calendar day written `YYYY-MM-DD`. A time after it is ignored."""
-    day = F.ltrim(name, F.lit(WHITE_SPACE)).substr(1, 10)
-    return F.when(F.col(name).rlike(_DATE), day.try_cast("date"))
+    text = F.col(name)
+    day = F.when(F.octet_length(text) == 10, text).otherwise(strip(text).substr(1, 10))
+    return F.when(text.rlike(_DATE), day.try_cast("date"))
 
 
 def is_below(name: str, dollars: int) -> Column:

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from spendwatch import rules
 from spendwatch.jobs.ids import FLAG_IDS, reserve_shift
-from spendwatch.operators import evaluation, feedback, flags, summaries, tuning, zscores
-from spendwatch.operators.features import FEATURE_INPUTS, FEATURES, Scaler
+from spendwatch.operators import evaluation, feedback, flags, summaries, tuning
+from spendwatch.operators.features import FEATURES, Scaler, model_input
 from spendwatch.operators.model import Model, fit_and_score, flag_below, score_cutoff
 from spendwatch.operators.star import Star
 from spendwatch.operators.vendor_names import with_name_similarity
-from spendwatch.schema import AMOUNT, CATEGORY, FLAGS, ZSCORE, Table
+from spendwatch.schema import FLAGS, ZSCORE, Table
 from spendwatch.sources import scratch
 from spendwatch.sources.store import Change, Snapshot, Store
 
@@ -68,11 +68,7 @@ def detect(
     """
     star = Star.read(store)
     carried = ("vendor_id", "contract_id", "synthetic_anomaly_type", *flags.EXPLANATION_INPUTS)
-    if score_labelled:
-        unscored = model_input(star, CATEGORY, *carried).drop(*zscores.ZSCORE_COLUMNS)
-        usable = zscores.score_against(unscored, star.baselines, "record_id")
-    else:
-        usable = model_input(star, *carried)
+    usable = model_input(star, *carried, score_labelled=score_labelled)
     features = FEATURES
     if compare_names:
         usable = with_name_similarity(usable, star.vendors)
@@ -113,12 +109,6 @@ def retune(store: Snapshot, events: DataFrame | None = None) -> DataFrame:
     return tuning.tune_on_verdicts(scored, judged)
 
 
-def model_input(star: Star, *columns: str) -> DataFrame:
-    """The usable records with what the model needs, and any further `columns`."""
-    needed = dict.fromkeys(("record_id", "labelled", AMOUNT, *FEATURE_INPUTS, *columns))
-    return star.usable(*needed).selectExpr(*needed)
-
-
 def train(star: Star, models: Store, version: str = rules.CURRENT_VERSION) -> None:
     """Fit a model on the real records and save it in `models`, without scoring anything."""
     model = Model.fit(scratch.stage(model_input(star).where("NOT labelled")))
@@ -167,7 +157,7 @@ def replace_flags(
             "flag_id": F.expr(f"nvl(earlier_id, record_id + {shift})"),
             "isolation_forest_score": F.col("if_score"),
             "isolation_forest_flagged": F.col("if_flagged"),
-            "zscore_deviation": F.col(ZSCORE),
+            "zscore_deviation": F.col(ZSCORE).try_cast(FLAGS.columns["zscore_deviation"]),
             "risk_factor_explanation": F.col("explanation"),
             "contamination_threshold": F.lit(contamination),
             "model_version": F.lit(version),

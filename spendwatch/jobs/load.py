@@ -142,7 +142,7 @@ def new_rows(
     vendors = scratch.checkpoint(inserts.new_vendors(matched, stored.vendors, shift, order))
     keyed = inserts.match_vendors(matched, union_all([stored.vendors, vendors]))
     return Star(
-        _in_batch(RECORDS, inserts.new_records(keyed, shift, source), batch),
+        _in_batch(RECORDS, scratch.stage(inserts.new_records(keyed, shift, source)), batch),
         _in_batch(VENDORS, vendors, batch),
         _in_batch(CONTRACTS, inserts.new_contracts(matched), batch),
     )
@@ -185,4 +185,4 @@ def _in_batch(table: Table, rows: DataFrame, batch: str) -> DataFrame:
 
 def _batch_name(files: Sequence[Location]) -> str:
     names = "\n".join(file.name for file in files)
-    return f"{files[0].name}-{hashlib.sha256(names.encode()).hexdigest()[:12]}"
+    return f"files-{hashlib.sha256(names.encode()).hexdigest()[:12]}"

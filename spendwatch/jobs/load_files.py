@@ -45,8 +45,6 @@ def load_files(store: Store, folder: object, files_per_change: int = FILES_PER_C
     with far fewer Spark jobs, and is the most work that a stop can cost.
     """
     files = csv_records.find_files(store.spark, [folder])
-    if not files:
-        raise FileNotFoundError(f"there are no files in {folder}")
     listed = _names(store.spark, files)
     loaded = store.read(FILE_LEDGER).join(listed, "file_name", "left_semi")
     finished = {row.file_name for row in loaded.take(len(files))}
@@ -96,4 +94,5 @@ def _ledger_rows(headers: DataFrame, counted: dict[str, DataFrame]) -> DataFrame
 
 
 def _names(spark: SparkSession, files: Sequence[Location]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"file_name": [file.name for file in files]}))
+    names = pa.array([file.name for file in files], pa.string())
+    return spark.createDataFrame(pa.table({"file_name": names}))

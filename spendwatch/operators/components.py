@@ -69,7 +69,7 @@ def _first_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     moved = lookup(edges, merges.toDF("a", "new_a"), "a", row_id="b")
-    moved = lookup(moved, merges.toDF("b", "new_b"), "b", row_id="a", keys_like=edges)
+    moved = lookup(moved, merges.toDF("b", "new_b"), "b", row_id="a", frequency=edges)
     return (
         moved.where("new_a <> new_b")
         .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")

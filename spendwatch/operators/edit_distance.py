@@ -23,7 +23,7 @@ from spendwatch.sources import scratch
 
 MAX_DISTANCE = 2
 SEGMENTS = 6
-MAX_BLOCK = 64
+MAX_BLOCK = 32
 
 # For a text longer than its partner by 0, 1 or 2 characters: how far the stretch between two
 # edited segments can have moved.
@@ -47,20 +47,18 @@ def close_texts(
         `id_a` below `id_b`, `distance`, and `similarity`: 1 - distance / the longer length.
     """
     entries = _block_entries(spread(texts.select("id", "text")))
-    shared = (
+    shared = scratch.checkpoint(
         entries.groupBy("block")
-        .agg(
-            (F.count("*") > max_block).alias("crowded"),
-            F.expr("bool_or(home) AND min(id) < max(id)").alias("shared"),
-        )
+        .agg(F.expr("count(*) AS size"), F.expr("bool_or(home) AND min(id) < max(id) AS shared"))
         .where("shared")
         .drop("shared")
     )
-    members = lookup(entries, scratch.checkpoint(shared), "block", row_id="id", measure=True)
-    members = scratch.checkpoint(members)
+    members = scratch.checkpoint(
+        lookup(entries, shared, "block", row_id="id", measure=True, frequency="size")
+    )
 
-    candidates = _block_pairs(members.where("NOT crowded"))
-    crowded = members.where("crowded")
+    candidates = _block_pairs(members.where(f"size <= {max_block}"))
+    crowded = members.where(f"size > {max_block}").drop("size")
     if not crowded.isEmpty():
         candidates = candidates.unionByName(_pattern_pairs(_patterns(crowded), every_pair))
 
@@ -122,17 +120,18 @@ def _patterns(members: DataFrame) -> DataFrame:
     Slot 2k is the gap after k characters and slot 2k + 1 the character that follows it. Edits
     are never needed in the head and tail that a whole block shares, so those get no wildcards.
     """
-    margins = (
+    margins = scratch.checkpoint(
         members.groupBy("block")
         .agg(
+            F.count("*").alias("size"),
             _shared_head(F.col("text")).alias("head"),
             _shared_head(F.reverse("text")).alias("tail"),
             F.min(F.length("text")).alias("shortest"),
         )
-        .selectExpr("block", "head", "least(tail, shortest - head) AS tail")
+        .selectExpr("block", "size", "head", "least(tail, shortest - head) AS tail")
     )
     spans = (
-        lookup(members, scratch.checkpoint(margins), "block", row_id="id", measure=True)
+        lookup(members, margins, "block", row_id="id", measure=True, frequency="size")
         .groupBy("id", "text")
         .agg(F.min("head").alias("head"), F.min("tail").alias("tail"))
     )
@@ -163,11 +162,11 @@ def _pattern_pairs(patterns: DataFrame, every_pair: bool) -> DataFrame:
         patterns.groupBy("pattern")
         .agg(F.count("*").alias("size"), F.expr("max((length(text), id, text))").alias("hub"))
         .where("size > 1")
-        .selectExpr("pattern", "hub.id AS other_id", "hub.text AS other_text")
+        .selectExpr("pattern", "size", "hub.id AS other_id", "hub.text AS other_text")
     )
-    pairs = lookup(patterns, scratch.stage(hubs), "pattern", row_id="id")
+    pairs = lookup(patterns, scratch.stage(hubs), "pattern", row_id="id", frequency="size")
     if every_pair:
         members = scratch.stage(pairs.select("pattern", "id", "text"))
         others = members.toDF("pattern", "other_id", "other_text")
         pairs = lookup(spread(members), others, "pattern", row_id="id").where("id < other_id")
-    return pairs.drop("pattern")
+    return pairs.drop("pattern", "size")

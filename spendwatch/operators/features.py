@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from spendwatch.functions.predicates import is_yearend
 from spendwatch.operators.quantiles import exact_quantiles
-from spendwatch.schema import AMOUNT, ZSCORE
+from spendwatch.operators.star import Star
+from spendwatch.operators.zscores import ZSCORE_COLUMNS, score_against
+from spendwatch.schema import AMOUNT, CATEGORY, ZSCORE
 
 FEATURES = ("log_amount", "zscore", "log_vendor_freq", "day_of_year", "is_yearend")
 
@@ -18,6 +20,19 @@ FEATURES = ("log_amount", "zscore", "log_vendor_freq", "day_of_year", "is_yearen
 FEATURE_INPUTS = (ZSCORE, "vendor_frequency", "award_day_of_year")
 
 
+def model_input(star: Star, *columns: str, score_labelled: bool = False) -> DataFrame:
+    """The usable records with what the features are made of, and any further `columns`.
+
+    With `score_labelled`, injected records get a z-score against the real statistics too.
+    """
+    needed = dict.fromkeys(("record_id", "labelled", AMOUNT, *FEATURE_INPUTS, *columns))
+    if not score_labelled:
+        return star.usable(*needed).selectExpr(*needed)
+    unscored = star.usable(CATEGORY, *(name for name in needed if name not in ZSCORE_COLUMNS))
+    scored = score_against(unscored.drop(*ZSCORE_COLUMNS), star.baselines, "record_id")
+    return scored.selectExpr(*needed)
+
+
 def median_day(training: DataFrame) -> float:
     """The day of the year that stands in for a missing one: the median, or 0 without any."""
     days = exact_quantiles(training, "award_day_of_year", [0.5])

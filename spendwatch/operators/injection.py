@@ -49,6 +49,7 @@ class Profile:
         categories: Inflate this many of the largest categories that have `min_records`.
         draws: Inflated amounts per category; `shared_draws` gives all the same multipliers.
         vendors: Copy this many of the busiest vendors, once for each of the `respellings`.
+        tie_break: The column that decides between equally busy vendors.
         cut_long_names: Cut a copy's name to the stored length instead of skipping the copy.
     """
 
@@ -58,6 +59,7 @@ class Profile:
     shared_draws: bool
     vendors: int
     respellings: tuple[Respelling, ...]
+    tie_break: str
     cut_long_names: bool
 
     @property
@@ -80,6 +82,7 @@ FULL = Profile(
         Respelling("INC", "INC."),
         Respelling("CORP", "CORP."),
     ),
+    tie_break="vendor_id",
     cut_long_names=True,
 )
 
@@ -90,6 +93,7 @@ SAMPLE = Profile(
     shared_draws=False,
     vendors=3,
     respellings=(Respelling("LLC", "L.L.C.", " II"), Respelling("INC", "INC.", " CO")),
+    tie_break="recipient_name",
     cut_long_names=False,
 )
 
@@ -138,7 +142,7 @@ def vendor_duplicates(
     )
     originals = vendors.where(is_real_vendor()).select("vendor_id", "recipient_name", "state")
     active = originals.join(activity, "vendor_id")
-    busiest = top(active, profile.vendors, F.desc("records"), "vendor_id")
+    busiest = top(active, profile.vendors, F.desc("records"), profile.tie_break)
     repeated = [column for column in ("contract_id", AMOUNT, CATEGORY) if column in records.columns]
     name = F.col("recipient_name")
     variants = F.array(*(respelling.apply(name) for respelling in profile.respellings))

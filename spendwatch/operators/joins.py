@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key that is not among the MAX_HOT_KEYS most frequent holds under 1/MAX_HOT_KEYS of the rows.
@@ -22,14 +24,13 @@ def lookup(
     how: str = "inner",
     null_safe: bool = False,
     measure: bool = False,
-    keys_like: DataFrame | None = None,
+    frequency: str | DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be heavily skewed, to `table`.
 
     `table` is broadcast if it is within the session's broadcast threshold. Otherwise the join
-    shuffles, and each hot key is salted: its rows are dealt over many shards, and its row of
-    `table` is copied to each of them. Other keys are not copied. A stream cannot be sampled for
-    hot keys and is left to adaptive execution.
+    shuffles, and each hot key is salted: its rows are dealt over shards in proportion to their
+    number, and its row of `table` is copied to each shard. Other keys are not copied.
 
     Args:
         row_id: A column of `rows` that differs between the rows of one key. It decides the
@@ -38,37 +39,51 @@ def lookup(
         null_safe: Let a null key match a null key.
         measure: Scan `table` for its size instead of trusting the optimizer's estimate. Meant
             for checkpoints, which are quick to scan and whose estimates can be far off.
-        keys_like: A frame with the keys of `rows` that is cheaper to sample.
+        frequency: Where to learn which keys are hot: a column of `table` that counts each key's
+            rows, or a frame to sample. By default `rows` is sampled. This only steers how the
+            work is spread; it never changes the result.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     small = _fits(table, limit) if measure else _estimated_bytes(table) <= limit
     if small:
         return _join(rows, F.broadcast(table), [key], how, null_safe)
+
+    if isinstance(frequency, str):
+        hot = _hot_keys(table.select(key, frequency))
+    else:
+        sampled = rows if frequency is None else frequency
+        hot = _hot_keys(_sample_counts(sampled, key)) if _estimated_bytes(sampled) > limit else {}
     if measure:
         # Otherwise Spark might still broadcast it, on the estimate that was just proven wrong.
         table = table.hint("merge")
-    sampled = rows if keys_like is None else keys_like
-    may_skew = not sampled.isStreaming and _estimated_bytes(sampled) > limit
-    hot = hot_key_hashes(sampled, key) if may_skew else []
     if not hot:
         return _join(rows, table, [key], how, null_safe)
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = f"xxhash64(`{key}`) IN ({', '.join(f'{value}L' for value in hot)})"
-    shards = F.expr(f"IF({is_hot}, {partitions * SHARDS_PER_PARTITION}, 1)")
+    shards = _shards(key, hot, partitions * SHARDS_PER_PARTITION)
     dealt = rows.withColumn("_shard", F.pmod(F.hash(row_id), shards))
     copied = table.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     return _join(dealt, copied, [key, "_shard"], how, null_safe).drop("_shard")
 
 
-def hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
-    """The `xxhash64` of the most frequent keys, null included, judged from a sample.
+def _sample_counts(rows: DataFrame, key: str) -> DataFrame:
+    sample = rows.select(key).sample(SAMPLE_FRACTION, seed=0)
+    return sample.groupBy(key).agg(F.count("*") / SAMPLE_FRACTION)
 
-    The sample only steers how work is spread; it never changes a result.
-    """
-    counts = rows.select(F.xxhash64(key).alias("hash")).sample(SAMPLE_FRACTION, seed=0)
-    frequent = counts.groupBy("hash").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
-    return [row.hash for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+
+def _hot_keys(counts: DataFrame) -> dict[int, float]:
+    """The row counts of the most frequent keys by their hash, which null has too."""
+    hashed = counts.toDF("key", "rows").selectExpr("xxhash64(key)", "rows")
+    frequent = hashed.where(F.col("rows") >= MIN_SAMPLED_ROWS / SAMPLE_FRACTION)
+    return dict(frequent.orderBy(F.desc("rows")).take(MAX_HOT_KEYS))
+
+
+def _shards(key: str, hot: dict[int, float], total: int) -> Column:
+    """The number of shards of a key: its part of `total` if it is hot, else 1."""
+    rows_per_shard = sum(hot.values()) / total
+    listed = ", ".join(f"{hashed}L" for hashed in hot)
+    parts = ", ".join(f"{hashed}L, {math.ceil(n / rows_per_shard)}" for hashed, n in hot.items())
+    return F.expr(f"IF(xxhash64(`{key}`) IN ({listed}), map({parts})[xxhash64(`{key}`)], 1)")
 
 
 def _join(

@@ -15,7 +15,19 @@ from spendwatch.operators.flags import flags_per_record
 from spendwatch.operators.frames import as_rows, side_by_side, union_all, with_totals
 from spendwatch.operators.joins import lookup
 from spendwatch.operators.star import Star
-from spendwatch.schema import AMOUNT, AUDIT_LOG, FLAGS, RECORDS, VENDORS, ZSCORE, Table
+from spendwatch.schema import (
+    AGENCY_LENGTH,
+    AMOUNT,
+    AUDIT_LOG,
+    CONTRACTS,
+    FLAGS,
+    KEY_LENGTH,
+    RECORDS,
+    TEXT_LENGTH,
+    VENDORS,
+    ZSCORE,
+    Table,
+)
 from spendwatch.sources import scratch
 
 # A detector that flags less than the first share or more than the second is miscalibrated.
@@ -38,6 +50,19 @@ ACCEPTANCE = {
     "flag_rate": "BETWEEN {} AND {}".format(*FLAG_RATE_RANGE),
 }
 
+# The longest text that each column may hold. A table's first column is its primary key.
+MAX_LENGTHS = {
+    VENDORS: {"recipient_name": TEXT_LENGTH, "recipient_name_raw": TEXT_LENGTH},
+    CONTRACTS: {
+        **dict.fromkeys(("award_id", "piid", "contract_type"), KEY_LENGTH),
+        **dict.fromkeys(("awarding_agency", "funding_agency"), AGENCY_LENGTH),
+        "naics_description": TEXT_LENGTH,
+    },
+    FLAGS: dict.fromkeys(
+        ("risk_factor_explanation", "risk_factor_1", "risk_factor_2", "risk_factor_3"), TEXT_LENGTH
+    ),
+}
+
 
 class Rule(NamedTuple):
     """A constraint on a column: where it is `broken`, among the rows it `applies` to."""
@@ -55,6 +80,10 @@ class Rule(NamedTuple):
     def domain(cls, column: str, allowed: tuple[str, ...]) -> Rule:
         return cls(column, "domain", ~F.col(column).isin(*allowed))
 
+    @classmethod
+    def max_length(cls, column: str, length: int) -> Rule:
+        return cls(column, "max_length", F.length(column) > length)
+
 
 def check_rules(table: Table, rows: DataFrame, *checks: Rule) -> DataFrame:
     """The rows checked and the violations of each rule, counted in one scan."""
@@ -97,6 +126,23 @@ def column_checks(star: Star, flags: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def constraint_checks(table: Table, rows: DataFrame) -> DataFrame:
+    """Violations of what the jobs take for granted in a stored table, as `check_rules` lists them.
+
+    The primary key is unique, no id is null, text fits its column, and a stored vendor frequency
+    is not negative. Worth running on tables that another tool has written.
+    """
+    key = next(iter(table.columns))
+    ids = [key, *{RECORDS: ["vendor_id", "contract_id"], FLAGS: ["record_id"]}.get(table, [])]
+    checks = [Rule.not_null(column) for column in ids]
+    checks += [Rule.max_length(*limit) for limit in MAX_LENGTHS.get(table, {}).items()]
+    if "vendor_frequency" in rows.columns:
+        checks.append(Rule("vendor_frequency", "not_negative", F.col("vendor_frequency") < 0))
+    repeats = f"count({key}) - count(DISTINCT {key})"
+    unique = rows.selectExpr(f"'{table.name}'", f"'{key}'", "'unique'", "count(*)", repeats)
+    return check_rules(table, rows, *checks).union(unique)
+
+
 def orphans(star: Star, flags: DataFrame) -> DataFrame:
     """One row per id that leads nowhere: `check_name`, `row_id` and `missing_id`."""
 
@@ -169,14 +215,15 @@ def coverage(star: Star, flags: DataFrame) -> DataFrame:
 
 
 def table_counts(star: Star) -> DataFrame:
-    """One row of counts that describe a loaded store with current z-scores."""
-    kind = F.col("synthetic_anomaly_type")
+    """One row of counts that describe a loaded store: its size, labels and z-scores."""
+    kind = F.when(is_labelled(), F.col("synthetic_anomaly_type"))
+    records = star.records if ZSCORE in star.records.columns else star.records_with_zscores()
     return side_by_side(
         star.vendors.agg(
             F.count("*").alias("vendors"), F.count_if(is_real_vendor()).alias("real_vendors")
         ),
         star.contracts.selectExpr("count(*) AS contracts"),
-        star.records.agg(
+        records.agg(
             F.count("*").alias("records"),
             F.count_if(is_real()).alias("real_records"),
             F.count_if(kind == rules.VALUE_OUTLIER).alias("value_outliers"),

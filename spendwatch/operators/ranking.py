@@ -51,11 +51,11 @@ def number_rows(
         .withColumns({"_partition": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     ).withColumn("_slice", F.concat_ws(":", "_partition", "_group"))
 
-    so_far = F.sum("size").over(Window.partitionBy("_group").orderBy("first_id"))
-    shifts = (
+    so_far = F.sum("_size").over(Window.partitionBy("_group").orderBy("first_id"))
+    shifts = scratch.checkpoint(
         sliced.groupBy("_group", "_slice")
-        .agg(F.count("*").alias("size"), F.min("_id").alias("first_id"))
-        .select("_slice", (so_far - F.expr("size + first_id - 1")).alias("_shift"))
+        .agg(F.count("*").alias("_size"), F.min("_id").alias("first_id"))
+        .select("_slice", "_size", (so_far - F.expr("_size + first_id - 1")).alias("_shift"))
     )
-    numbered = lookup(sliced, scratch.checkpoint(shifts), "_slice", row_id="_id", measure=True)
+    numbered = lookup(sliced, shifts, "_slice", row_id="_id", measure=True, frequency="_size")
     return numbered.select(*rows.columns, F.expr("_id + _shift").alias(name))

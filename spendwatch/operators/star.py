@@ -73,8 +73,7 @@ class Star:
     @cached_property
     def baselines(self) -> DataFrame:
         """Category statistics of the real records, zero and negative amounts included."""
-        rows = self.records.where(_SCORED)
-        return zscores.category_baselines(self.with_contract(CATEGORY, rows=rows))
+        return zscores.category_baselines(self._categorized().where("is_scored"))
 
     def vendors_with_frequency(self) -> DataFrame:
         """Every vendor with a freshly counted `vendor_frequency`: its number of real records."""
@@ -92,17 +91,23 @@ class Star:
 
         Args:
             added: Further records to score along. They carry their category already, which
-                spares a first load any join with the contracts.
+                spares a load any join with the contracts.
         """
-        categories = self.contracts.selectExpr("contract_id", CATEGORY, "true AS has_contract")
-        stored = self.records.drop(*RECORDS.derived)
-        rows = self._join(stored, categories, "contract_id", how="left")
+        rows = self._categorized()
         if added is not None:
-            rows = rows.unionByName(added.withColumn("has_contract", F.lit(True)))
-        scored = f"has_contract AND {_SCORED}"
-        baselines = zscores.category_baselines(rows.where(scored))
-        rows = zscores.score_where(rows, scored, baselines)
-        return rows.selectExpr(*stored.columns, *RECORDS.derived)
+            rows = rows.unionByName(added.withColumn("is_scored", F.expr(_SCORED)))
+        baselines = zscores.category_baselines(rows.where("is_scored"))
+        own = (name for name in self.records.columns if name not in RECORDS.derived)
+        return zscores.score_where(rows, "is_scored", baselines).selectExpr(*own, *RECORDS.derived)
+
+    def _categorized(self) -> DataFrame:
+        """Every record with its category and `is_scored`. Stored ones cannot go out of date."""
+        if ZSCORE in self.records.columns:
+            marked = self.records.withColumn("is_scored", F.col(ZSCORE).isNotNull())
+            return marked.drop(*ZSCORE_COLUMNS)
+        categories = self.contracts.selectExpr("contract_id", CATEGORY, "true AS is_scored")
+        joined = self._join(self.records, categories, "contract_id", how="left")
+        return joined.withColumn("is_scored", F.expr(f"is_scored AND {_SCORED}"))
 
     def _join(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        return lookup(rows, table, key, row_id="record_id", how=how, keys_like=self.records)
+        return lookup(rows, table, key, row_id="record_id", how=how, frequency=self.records)

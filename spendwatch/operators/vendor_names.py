@@ -116,8 +116,9 @@ def cluster_spending(vendors: DataFrame, records: DataFrame) -> DataFrame:
         )
     )
     totals = scratch.checkpoint(totals)
-    joined = lookup(members, totals, "cluster_id", row_id="vendor_id", measure=True)
-    return joined.selectExpr("vendor_id", *totals.columns)
+    return lookup(
+        members, totals, "cluster_id", row_id="vendor_id", measure=True, frequency="cluster_size"
+    ).selectExpr("vendor_id", *totals.columns)
 
 
 def awards_under_variants(star: Star, min_contracts: int = 3, min_names: int = 2) -> DataFrame:

@@ -28,6 +28,7 @@ def category_baselines(rows: DataFrame) -> DataFrame:
         rows.where(F.col(AMOUNT).isNotNull())
         .groupBy(CATEGORY)
         .agg(
+            F.count("*").alias("baseline_records"),
             F.expr(f"double(sum({AMOUNT}) / count(*)) AS baseline_mean"),
             deviation.alias("baseline_std"),
             rounded_mean(AMOUNT, 2).cast("double").alias("category_mean"),
@@ -39,11 +40,18 @@ def category_baselines(rows: DataFrame) -> DataFrame:
 def score_against(rows: DataFrame, baselines: DataFrame, row_id: str) -> DataFrame:
     """Add the `ZSCORE_COLUMNS`. The z-score has 4 decimals, and is 0 where nothing varies."""
     distance = F.expr(f"nvl(try_divide({AMOUNT} - baseline_mean, baseline_std), 0)")
-    return (
-        lookup(rows, baselines, CATEGORY, row_id=row_id, how="left", null_safe=True, measure=True)
-        .withColumn(ZSCORE, round_double(distance, 4))
-        .drop("baseline_mean", "baseline_std")
+    compared = lookup(
+        rows,
+        baselines,
+        CATEGORY,
+        row_id=row_id,
+        how="left",
+        null_safe=True,
+        measure=True,
+        frequency="baseline_records",
     )
+    scored = compared.withColumn(ZSCORE, round_double(distance, 4))
+    return scored.drop("baseline_records", "baseline_mean", "baseline_std")
 
 
 def score_where(records: DataFrame, condition: str, baselines: DataFrame) -> DataFrame:

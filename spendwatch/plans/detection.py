@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendwatch import rules
-from spendwatch.functions.predicates import is_yearend
+from spendwatch.functions.predicates import is_outlier, is_yearend
 from spendwatch.jobs import detect, end_to_end, load
 from spendwatch.operators import evaluation, flags, tuning
-from spendwatch.operators.features import FEATURES, Scaler, median_day, with_features
+from spendwatch.operators.features import FEATURES, Scaler, median_day, model_input, with_features
 from spendwatch.operators.model import fit_and_score, flag_below, score_cutoff
 from spendwatch.operators.review import flag_details
 from spendwatch.operators.star import Star
@@ -32,12 +32,12 @@ def engineer_features(spark: SparkSession, folder: str) -> DataFrame:
     """The five model features of every usable record, with gaps filled."""
     star = read_star(spark, folder)
     fill_day = median_day(star.real_spending("award_day_of_year"))
-    return with_features(detect.model_input(star), fill_day).selectExpr(*_RECORD, *FEATURES)
+    return with_features(model_input(star), fill_day).selectExpr(*_RECORD, *FEATURES)
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     """The features scaled to zero mean and unit spread over the real records."""
-    usable = scratch.checkpoint(detect.model_input(read_star(spark, folder)))
+    usable = scratch.checkpoint(model_input(read_star(spark, folder)))
     described = with_features(usable, median_day(usable.where("NOT labelled")))
     scaler = Scaler.fit(described.where("NOT labelled"))
     return described.where(F.lit(scaler.rows > 0)).selectExpr(*_RECORD, *scaler.expressions())
@@ -63,7 +63,7 @@ def approx_contamination_flags(spark: SparkSession, folder: str) -> DataFrame:
 def detect_with_name_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """Forest verdicts with the vendor's similarity to another vendor's name as a sixth feature."""
     star = read_star(spark, folder)
-    usable = with_name_similarity(detect.model_input(star, "vendor_id"), star.vendors)
+    usable = with_name_similarity(model_input(star, "vendor_id"), star.vendors)
     _, scored = fit_and_score(usable, (*FEATURES, "name_similarity"))
     verdicts = flag_below(scored, score_cutoff(scored))
     return verdicts.selectExpr(*_RECORD, "name_similarity", "if_score", "if_flagged")
@@ -71,7 +71,7 @@ def detect_with_name_similarity(spark: SparkSession, folder: str) -> DataFrame:
 
 def tune_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Fifteen contamination levels compared by F1 on the injected anomalies, the best marked."""
-    _, scored = fit_and_score(detect.model_input(read_star(spark, folder)))
+    _, scored = fit_and_score(model_input(read_star(spark, folder)))
     return tuning.tune_contamination(scored)[1]
 
 
@@ -175,6 +175,13 @@ def evaluate_detectors(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.evaluate_versions(star.usable(), stored)
 
 
+def detector_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision, recall and F1 of today's detectors, the injected records having z-scores too."""
+    _, scored = fit_and_score(model_input(read_star(spark, folder), score_labelled=True))
+    verdicts = flag_below(scored, score_cutoff(scored))
+    return evaluation.evaluate_run(verdicts.withColumn("zscore_flagged", is_outlier(ZSCORE)))
+
+
 def detection_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per detector of the current version: real records flagged and injected anomalies found."""
     star, stored = read_flagged(spark, folder)
@@ -187,6 +194,6 @@ def compare_model_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _forest_verdicts(star: Star, exact: bool) -> DataFrame:
-    _, scored = fit_and_score(detect.model_input(star))
+    _, scored = fit_and_score(model_input(star))
     verdicts = flag_below(scored, score_cutoff(scored, exact=exact))
     return verdicts.selectExpr(*_RECORD, "if_score", "cutoff", "if_flagged")

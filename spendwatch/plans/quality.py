@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendwatch.jobs import publish
 from spendwatch.operators import quality
-from spendwatch.plans.inputs import read_flagged, read_table, scratch_branch, scratch_store
-from spendwatch.schema import AUDIT_LOG
+from spendwatch.operators.frames import union_all
+from spendwatch.plans.inputs import (
+    read_flagged,
+    read_star,
+    read_table,
+    scratch_branch,
+    scratch_store,
+)
+from spendwatch.schema import AUDIT_LOG, STORED_TABLES
 from spendwatch.sources.store import Store
 
 
@@ -36,6 +43,17 @@ def column_checks(spark: SparkSession, folder: str) -> DataFrame:
     return quality.column_checks(*read_flagged(spark, folder), read_table(spark, folder, AUDIT_LOG))
 
 
+def constraint_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated primary keys, null ids and overlong text in the five stored tables."""
+    store = Store.open(spark, folder)
+    return union_all(quality.constraint_checks(table, store.read(table)) for table in STORED_TABLES)
+
+
+def store_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts that close a load: rows per table, injected, scored and high-priced records."""
+    return quality.table_counts(read_star(spark, folder))
+
+
 def flag_rate_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each model version flags between 1% and 10% of the real records."""
     star, flags = read_flagged(spark, folder)

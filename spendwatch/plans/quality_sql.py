@@ -1,6 +1,6 @@
 """The results of `quality`, stated in DuckDB SQL."""
 
-from spendwatch.plans.common_sql import REAL
+from spendwatch.plans.common_sql import REAL, STORE
 
 _DEFAULTED = {
     "vendor_dim": "country is_synthetic created_at",
@@ -112,6 +112,58 @@ FROM procurement_records WHERE {REAL}
     for table, column, rule, violation in _COLUMN_RULES
 )
 
+# Per table: the id columns, the primary key first, and the text columns by their length limit.
+_CONSTRAINTS = {
+    "vendor_dim": ("vendor_id", {500: "recipient_name recipient_name_raw"}),
+    "contract_dim": (
+        "contract_id",
+        {
+            200: "award_id piid contract_type",
+            300: "awarding_agency funding_agency",
+            500: "naics_description",
+        },
+    ),
+    "procurement_records": ("record_id vendor_id contract_id", {}),
+    "anomaly_flags": (
+        "flag_id record_id",
+        {500: "risk_factor_explanation risk_factor_1 risk_factor_2 risk_factor_3"},
+    ),
+    "audit_log": ("log_id", {}),
+}
+
+
+def _constraint_counts(table: str, ids: str, limits: dict[int, str]) -> str:
+    key = ids.split()[0]
+    counts = [(key, "unique", f"count({key}) - count(DISTINCT {key})")]
+    counts += [(name, "not_null", f"count(*) - count({name})") for name in ids.split()]
+    for limit, names in limits.items():
+        too_long = "count(*) FILTER (length({}) > {})".format
+        counts += [(name, "max_length", too_long(name, limit)) for name in names.split()]
+    return " UNION ALL ".join(
+        f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule,
+            count(*) AS rows_checked, {count} AS violations FROM {table}"""
+        for column, rule, count in counts
+    )
+
+
+CONSTRAINT_CHECKS = " UNION ALL ".join(
+    _constraint_counts(table, *constraints) for table, constraints in _CONSTRAINTS.items()
+)
+
+STORE_COUNTS = f"""
+WITH {STORE}
+SELECT (SELECT count(*) FROM vendor_dim) AS vendors,
+       (SELECT count(*) FROM vendor_dim WHERE is_synthetic IS NOT TRUE) AS real_vendors,
+       (SELECT count(*) FROM contract_dim) AS contracts,
+       count(*) AS records, count(*) FILTER (NOT labelled) AS real_records,
+       count(*) FILTER (labelled AND synthetic_anomaly_type = 'value_outlier_lognormal')
+           AS value_outliers,
+       count(*) FILTER (labelled AND synthetic_anomaly_type = 'vendor_duplicate_perturbation')
+           AS vendor_duplicates,
+       count(zscore) AS scored_records, count(*) FILTER (zscore > 3) AS price_outliers
+FROM enriched
+"""
+
 FLAG_RATE_CHECK = f"""
 SELECT *, coalesce(real_flags / nullif(real_records, 0), 0) AS flag_rate,
        flag_rate BETWEEN 0.01 AND 0.10 AS in_range

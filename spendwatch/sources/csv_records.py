@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendwatch.operators.joins import lookup
+from spendwatch.schema import AWARD_CSV_RECORDS
 from spendwatch.sources import scratch
 from spendwatch.sources.files import Location, literal_glob
 
@@ -44,15 +45,15 @@ _PLACED = pa.schema(
 
 def find_files(spark: SparkSession, paths: Iterable[object]) -> list[Location]:
     """The given files, and the files in the given folders by name. Absent ones are skipped."""
-    files = []
-    for path in paths:
-        location = Location(spark, path)
-        if location.is_folder():
-            files += location.entries()
-        elif location.exists():
-            files.append(location)
+    present = []
+    for location in (Location(spark, path) for path in paths):
+        if location.exists():
+            present.append(location)
         else:
             log.warning("Skipping %s: no such file", location)
+    if not present:
+        raise FileNotFoundError("none of the given files exists")
+    files = [file for at in present for file in (at.entries() if at.is_folder() else [at])]
     repeated = [name for name, count in Counter(file.name for file in files).items() if count > 1]
     if repeated:
         raise ValueError(f"the files of a delivery need different names: {repeated}")
@@ -66,7 +67,7 @@ def read_records(spark: SparkSession, files: Sequence[Location]) -> DataFrame:
     `line_text`, the record without its final line break.
     """
     if not files:
-        raise FileNotFoundError("there are no files to read")
+        return AWARD_CSV_RECORDS.conform(spark.range(0))
     lines = scratch.stage(_read_lines(spark, files))
     splits = spark.createDataFrame(_place_splits(_summarize_splits(lines), files))
     placed = lookup(lines, splits, "split", row_id="line").selectExpr(

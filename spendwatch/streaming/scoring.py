@@ -11,7 +11,7 @@ from spendwatch import rules
 from spendwatch.functions.predicates import is_outlier
 from spendwatch.jobs import detect
 from spendwatch.operators import cleaning, zscores
-from spendwatch.operators.features import FEATURES
+from spendwatch.operators.features import FEATURES, model_input
 from spendwatch.operators.frames import spread
 from spendwatch.operators.joins import lookup
 from spendwatch.operators.model import fit_and_score, flag_below, score_cutoff
@@ -86,7 +86,7 @@ def score_arrivals(
 
 
 def _train(star: Star, output: Store, contamination: float) -> None:
-    model, scored = fit_and_score(detect.model_input(star).where("NOT labelled"))
+    model, scored = fit_and_score(model_input(star).where("NOT labelled"))
     by_name = first_per_group(star.vendors_with_frequency(), ["recipient_name"], "vendor_id")
     with output.change() as change:
         detect.save_model(change, model, STREAM_MODEL)

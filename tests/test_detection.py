@@ -11,7 +11,16 @@ from spendwatch.jobs import detect, review
 from spendwatch.operators import flags, tuning
 from spendwatch.operators.features import FEATURES
 from spendwatch.operators.star import Star
-from spendwatch.plans import detection, detection_sql, streams, streams_sql, vendors_sql
+from spendwatch.plans import (
+    common_sql,
+    detection,
+    detection_sql,
+    enrichment_sql,
+    streams,
+    streams_sql,
+    vendors_sql,
+)
+from spendwatch.plans.common_sql import DELIVERY, baselines
 from spendwatch.schema import FEEDBACK_EVENTS, FLAGS, ZSCORE
 from spendwatch.sources.store import Store
 from tests.plain_forest import assert_like_a_plain_forest
@@ -123,6 +132,44 @@ def test_only_flagged_records_are_typed_and_explained(spark, folder, features, s
     assert verdicts.explanation[verdicts.zscore_flagged].str.startswith("Contract value").all()
 
 
+def test_fresh_metrics_count_injected_outliers_by_their_zscore(spark, folder, features):
+    judged = by_record(run_sql(folder, enrichment_sql.ZSCORE_LABELLED_RECORDS))
+    found = judged.detected[judged.index.isin(features.index)].sum()
+    metrics = detection.detector_metrics(spark, folder).toPandas().set_index("detector")
+    assert metrics.loc["zscore", "flags"] == found + (features.zscore.abs() > 3).sum()
+    assert metrics.loc["zscore", "recall"] == found / features.labelled.sum()
+    false_alarms = metrics.loc["forest", "flags"] - metrics.loc["forest", "true_positives"]
+    assert false_alarms == pytest.approx(0.05 * (~features.labelled).sum(), abs=2)
+
+
+def test_a_raw_delivery_ends_as_verdicts_on_its_awards(spark, folder):
+    described = f"""
+        WITH {DELIVERY}
+        SELECT award_id, recipient_name, amount, ln(1 + amount::DOUBLE) AS log_amount,
+               {common_sql.ZSCORE} AS zscore,
+               ln(1 + count(*) OVER (PARTITION BY recipient_name)) AS log_vendor_freq,
+               coalesce(award_day_of_year, median(award_day_of_year) OVER ()) AS day_of_year,
+               (day_of_year BETWEEN 243 AND 273)::DOUBLE AS is_yearend,
+               is_yearend = 1 AND action_date IS NOT NULL AS yearend
+        FROM clean c JOIN {baselines("clean")} b ON b.naics_code IS NOT DISTINCT FROM c.naics_code
+    """
+    awards = by_record(run_sql(folder, described), "award_id")
+    verdicts = by_record(detection.awards_to_flags(spark, folder).toArrow(), "award_id")
+    exact = ["recipient_name", "amount", "zscore", "yearend"]
+    assert verdicts[exact].equals(awards[exact])
+    assert_like_a_plain_forest(verdicts.if_score, awards[COLUMNS], awards[COLUMNS])
+    assert_flags_below_quantile(verdicts.assign(labelled=False))
+    kinds = {
+        (True, True): "price_outlier_yearend",
+        (True, False): "price_outlier",
+        (False, True): "yearend_cluster",
+        (False, False): "isolation_forest",
+    }
+    for row in verdicts.itertuples():
+        kind = kinds[abs(row.zscore) > 3, row.yearend]
+        assert row.flag_type == (kind if row.if_flagged or row.zscore_flagged else None)
+
+
 class TestDetectionJob:
     @pytest.fixture
     def store(self, spark, awkward, tmp_path):

@@ -85,6 +85,11 @@ def test_doubles_round_half_away_from_zero(spark):
     assert str(rounded[-1]) == "0.0"
 
 
+def test_rounding_does_not_overflow(spark):
+    cases = {-1.5e18: pytest.approx(-1.5e18), None: None}
+    assert_cases(spark, lambda value: arithmetic.round_double(value, 4), cases, "double")
+
+
 def test_equal_values_have_no_deviation_however_they_are_partitioned(spark):
     values = spark.range(0, 1003, numPartitions=7).selectExpr("0.1d + 19.89d AS value")
     assert values.agg(arithmetic.sample_deviation("value")).first()[0] == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from spendwatch.jobs import enrich, load, load_files
 from spendwatch.operators import cleaning, quality
 from spendwatch.operators.star import Star
-from spendwatch.plans import enrichment, loading
+from spendwatch.plans import enrichment, loading, loading_sql
 from spendwatch.schema import (
     AMOUNT,
     AWARD_ACTIONS,
@@ -23,7 +24,7 @@ from spendwatch.schema import (
     ZSCORE,
 )
 from spendwatch.sources.store import Store
-from tests.support import action, frame, rows_of, write_csv
+from tests.support import action, assert_same_rows, frame, rows_of, run_sql, write_csv
 
 
 @pytest.fixture
@@ -130,6 +131,12 @@ class TestSampleLoad:
         assert Counter(rows_of(store.read(RECORDS), "dataset_source"))["award feed (trial)",] == 12
         assert set(rows_of(store.read(CONTRACTS), "award_month", "fiscal_year")) == {(None, 2023)}
 
+    def test_equally_busy_vendors_are_chosen_by_name(self, spark, store):
+        actions = [action(n, name, recipient_name=name) for n, name in enumerate("DCBA")]
+        load.load_sample(store, frame(spark, AWARD_ACTIONS, actions))
+        copied = store.read(VENDORS).where("is_synthetic").select("recipient_name_raw").distinct()
+        assert rows_of(copied) == [("A",), ("B",), ("C",)]
+
     def test_an_absent_file_or_required_column_is_an_error(self, store, tmp_path):
         with pytest.raises(FileNotFoundError):
             load.load_sample_file(store, tmp_path / "a.csv")
@@ -181,6 +188,11 @@ class TestMerge:
         load.merge_delivery(stocked, stocked.read(AWARD_ACTIONS), "october")
         assert contents(stocked) == merged
 
+    def test_an_enriched_store_merges_like_a_plain_one(self, spark, stocked, awkward):
+        enrich.refresh(stocked)
+        merged = loading.merge_awards_into_store(spark, str(stocked.folder))
+        assert_same_rows(merged.toArrow(), run_sql(awkward, loading_sql.MERGE_AWARDS_INTO_STORE))
+
     def test_orphans_do_not_adopt_new_rows(self, stocked):
         orphans = rows_of(quality.orphans(Star.read(stocked), stocked.read(FLAGS)))
         load.load_delivery(stocked, stocked.read(AWARD_ACTIONS), "october")
@@ -228,4 +240,6 @@ class TestInjection:
         assert [rows[: len(old)] for rows, old in zip(after, before)] == before
         assert [len(rows) - len(old) for rows, old in zip(after, before)] == [2, 0, 42]
         assert all(len({row[0] for row in rows}) == len(rows) for rows in after)
-        assert rows_of(Star.read(stocked).records_with_zscores()) == after[2]
+        star = Star.read(stocked)
+        afresh = replace(star, records=star.records.drop(*RECORDS.derived))
+        assert rows_of(afresh.records_with_zscores()) == after[2]

@@ -8,6 +8,7 @@ import pytest
 
 from spendwatch.jobs import publish, reports, review
 from spendwatch.operators import audit
+from spendwatch.operators.quality import constraint_checks
 from spendwatch.operators.review import review_queue
 from spendwatch.operators.star import Star
 from spendwatch.plans import profiling_sql, review_sql
@@ -111,6 +112,19 @@ def test_validation_reports_absent_tables_and_columns(spark, tmp_path, output):
     assert report.count() == 13 + len(absent)
 
 
+def test_planted_constraint_violations_are_found(spark):
+    rows = [{"vendor_id": 1}, {"vendor_id": 1, "recipient_name": "𠮷" * 500}, {"vendor_id": 1}]
+    rows += [{"vendor_id": None, "recipient_name": "X" * 501}]
+    vendors = frame(spark, VENDORS, rows).selectExpr("*", "-vendor_id AS vendor_frequency")
+    broken = constraint_checks(VENDORS, vendors).where("violations > 0")
+    assert rows_of(broken, "column_name", "rule", "violations") == [
+        ("recipient_name", "max_length", 1),
+        ("vendor_frequency", "not_negative", 3),
+        ("vendor_id", "not_null", 1),
+        ("vendor_id", "unique", 2),
+    ]
+
+
 def test_the_dashboard_can_be_refreshed_in_place(store, output, awkward):
     for _ in range(2):
         reports.refresh_dashboard(store, output)
