@@ -23,7 +23,9 @@ from spendwatch.schema import (
     ddl,
 )
 from spendwatch.session import build_session
-from spendwatch.sources import award_csv, csv_records, scratch
+from spendwatch.sources import award_csv, scratch
+from spendwatch.sources.csv_files import find_files
+from spendwatch.sources.csv_records import read_records
 from spendwatch.sources.store import Store
 from spendwatch.streaming import awards, events, scoring
 from spendwatch.streaming.batches import arrivals
@@ -127,7 +129,7 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 @command("check-files", "paths")
 def _check_files(spark: SparkSession, args: Arguments) -> None:
     """Check the headers and record shapes of award files."""
-    records = csv_records.read_records(spark, csv_records.find_files(spark, args.paths))
+    records = read_records(spark, [file.location for file in find_files(spark, args.paths)])
     _show(award_csv.check_files(records).orderBy("file_name"))
 
 
@@ -160,7 +162,7 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
 @command("quarantine", "output", "paths", "--numbered")
 def _quarantine(spark: SparkSession, args: Arguments) -> None:
     """Write the actions that a load would skip, with the reasons."""
-    rejected = load.quarantine(_read_actions(spark, args), Store(spark, args.output))
+    rejected = load.quarantine(scratch.stage(_read_actions(spark, args)), Store(spark, args.output))
     _show(rejected.groupBy("reason").count())
 
 
@@ -285,17 +287,17 @@ def _land(spark: SparkSession, args: Arguments) -> None:
     awards.land_files(spark, args.paths, args.landing)
 
 
-@command("stream-load", "landing", "store", "--files-per-batch")
+@command("stream-load", "landing", "store")
 def _stream_load(spark: SparkSession, args: Arguments) -> None:
     """Load the award actions that have arrived since the last run."""
-    awards.load_stream(_arrivals(spark, args, AWARD_ACTIONS), Store(spark, args.store))
+    awards.load_stream(arrivals(spark, args.landing, AWARD_ACTIONS), Store(spark, args.store))
 
 
-@command("stream-categories", "landing", "output", "--files-per-batch")
+@command("stream-categories", "landing", "output")
 def _stream_categories(spark: SparkSession, args: Arguments) -> None:
     """Update the running amount statistics per category."""
     output = Store(spark, args.output)
-    awards.track_categories(_arrivals(spark, args, AWARD_ACTIONS), output)
+    awards.track_categories(arrivals(spark, args.landing, AWARD_ACTIONS), output)
     _show(awards.category_statistics(output).orderBy("awards", ascending=False))
 
 
@@ -338,8 +340,7 @@ def _contamination(store: Store, args: Arguments) -> float:
 
 
 def _read_actions(spark: SparkSession, args: Arguments) -> DataFrame:
-    files = csv_records.find_files(spark, args.paths)
-    return scratch.stage(award_csv.read_actions(spark, files, args.numbered))
+    return award_csv.read_actions(spark, find_files(spark, args.paths), args.numbered)
 
 
 def _read_feed(spark: SparkSession, path: str, feed: Table) -> DataFrame:

@@ -97,6 +97,7 @@ def detect(
     return Detection(contamination, verdicts, stored_reports)
 
 
+@scratch.temporary_stages()
 def retune(store: Snapshot, events: DataFrame | None = None) -> DataFrame:
     """Search for settings that reach the actionability target; see `tuning.tune_on_verdicts`.
 
@@ -109,6 +110,7 @@ def retune(store: Snapshot, events: DataFrame | None = None) -> DataFrame:
     return tuning.tune_on_verdicts(scored, judged)
 
 
+@scratch.temporary_stages()
 def train(star: Star, models: Store, version: str = rules.CURRENT_VERSION) -> None:
     """Fit a model on the real records and save it in `models`, without scoring anything."""
     model = Model.fit(scratch.stage(model_input(star).where("NOT labelled")))
@@ -167,5 +169,5 @@ def replace_flags(
 
 
 def _write_for_version(change: Change, table: Table, rows: DataFrame, version: str) -> None:
-    labelled = rows.select(F.lit(version).alias("model_version"), "*")
-    change.append(table, labelled, part=f"version {version}")
+    versioned = rows.select(F.lit(version).alias("model_version"), "*")
+    change.append(table, versioned, part=f"version {version}")

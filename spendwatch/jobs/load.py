@@ -14,10 +14,19 @@ from spendwatch.jobs.enrich import inject_anomalies
 from spendwatch.jobs.ids import ROW_IDS, reserve_shift
 from spendwatch.operators import cleaning, injection, inserts
 from spendwatch.operators.frames import side_by_side, union_all
+from spendwatch.operators.joins import narrow_to
 from spendwatch.operators.quality import table_counts
 from spendwatch.operators.star import Star
-from spendwatch.schema import CONTRACTS, RECORDS, REQUIRED_AWARD_FIELDS, VENDORS, Table
-from spendwatch.sources import award_csv, csv_records, scratch
+from spendwatch.schema import (
+    AWARD_FIELDS,
+    CONTRACTS,
+    RECORDS,
+    REQUIRED_AWARD_FIELDS,
+    VENDORS,
+    Table,
+)
+from spendwatch.sources import award_csv, scratch
+from spendwatch.sources.csv_files import CsvFile, find_files
 from spendwatch.sources.files import Location
 from spendwatch.sources.store import Change, Store
 
@@ -28,6 +37,7 @@ SAMPLE_ROWS = 50_000
 REJECTED_ACTIONS = Table("rejected_actions")
 
 
+@scratch.temporary_stages()
 def load_full(
     store: Store, paths: Iterable[object], batch: str | None = None, numbered: bool = False
 ) -> DataFrame:
@@ -35,30 +45,30 @@ def load_full(
 
     Args:
         batch: The name under which the store remembers this load; by default derived from the
-            names of the files.
+            names and sizes of the files. A finished batch is not read again.
         numbered: Take the order of the actions from the files' own `row_seq` column.
     """
-    files = csv_records.find_files(store.spark, paths)
-    actions = scratch.stage(award_csv.read_actions(store.spark, files, numbered))
-    return load_delivery(store, actions, batch or _batch_name(files))
+    files = find_files(store.spark, paths)
+    batch = batch or _batch_name(files)
+    if not _is_loaded(store, batch):
+        merge_delivery(store, award_csv.read_actions(store.spark, files, numbered), batch)
+    return _inject_and_report(store, batch, injection.FULL)
 
 
+@scratch.temporary_stages()
 def load_sample_file(store: Store, path: object, rows: int = SAMPLE_ROWS) -> DataFrame:
     """`load_sample` for one CSV file, which must exist but may lack the optional columns."""
-    file = Location(store.spark, path)
-    if not file.exists() or file.is_folder():
-        raise FileNotFoundError(f"no such file: {file}")
-    records = csv_records.read_records(store.spark, [file])
-    headers = award_csv.file_headers(records)
-    header = headers.first()
-    absent = set(header.absent_columns if header else REQUIRED_AWARD_FIELDS)
-    if lacking := absent.intersection(REQUIRED_AWARD_FIELDS):
-        raise ValueError(f"{file} lacks the required columns {sorted(lacking)}")
-
-    actions = scratch.stage(award_csv.to_actions(records, headers))
-    if absent:
-        log.warning("%s lacks the optional columns %s", file, sorted(absent))
-    if "recipient_name_raw" in absent:
+    location = Location(store.spark, path)
+    if not location.exists() or location.is_folder():
+        raise FileNotFoundError(f"no such file: {location}")
+    file = CsvFile.inspect(location)
+    if lacking := file.lacks(REQUIRED_AWARD_FIELDS):
+        raise ValueError(f"{file.name} lacks the required columns {lacking}")
+    if lacking := file.lacks(AWARD_FIELDS):
+        log.warning("%s lacks the optional columns %s", file.name, lacking)
+
+    actions = award_csv.read_leading_actions(store.spark, file, rows)
+    if "recipient_name_raw" in lacking:
         actions = actions.withColumn("recipient_name_raw", cleaning.vendor_name())
     return load_sample(store, actions, rows, f"{_batch_name([file])}-first-{rows}")
 
@@ -84,19 +94,10 @@ def load_delivery(
     actions read, loaded and skipped, and the table counts read back from the store.
     """
     merge_delivery(store, actions, batch, source)
-    inject_anomalies(store, batch, profile)
-
-    star = Star.read(store)
-    report = side_by_side(
-        actions.selectExpr("count(*) AS rows_read"),
-        star.records.agg(F.count_if(F.col("load_batch") == batch).alias("rows_loaded")),
-        table_counts(star),
-    )
-    report = scratch.checkpoint(report.selectExpr("*", "rows_read - rows_loaded AS rows_skipped"))
-    log.info("Loaded batch %s: %s", batch, report.first().asDict())
-    return report
+    return _inject_and_report(store, batch, profile)
 
 
+@scratch.temporary_stages()
 def merge_delivery(
     store: Store, actions: DataFrame, batch: str, source: str = rules.FEED_SOURCE
 ) -> None:
@@ -104,8 +105,7 @@ def merge_delivery(
 
     Frequencies and z-scores of old and new rows are rewritten in the same change.
     """
-    if batch in store.notes.get("batches", []):
-        log.info("Batch %s is loaded already", batch)
+    if _is_loaded(store, batch):
         return
     stored = Star.read(store)
     with store.change() as change:
@@ -118,7 +118,7 @@ def merge_delivery(
         change.append(CONTRACTS, added.contracts)
         change.replace(VENDORS, merged.vendors_with_frequency())
         change.replace(RECORDS, stored.records_with_zscores(added.records))
-        change.notes.setdefault("batches", []).append(batch)
+        change.notes.setdefault("batches", {})[batch] = {"rows_read": actions.count()}
 
 
 def new_rows(
@@ -133,14 +133,15 @@ def new_rows(
     With `per_file`, the result is that of loading the files one after another by name: an award
     gets a record from every file it occurs in.
     """
-    stored = Star.read(change)
     shift = reserve_shift(change, ROW_IDS, actions, "row_seq")
     clean = cleaning.clean_actions(actions, scope=["source_file"] if per_file else [])
-    matched = scratch.stage(inserts.match_contracts(clean, stored.contracts, shift, per_file))
+    contracts = _stored_contracts(change, actions)
+    matched = scratch.stage(inserts.match_contracts(clean, contracts, shift, per_file))
 
+    known = _stored_vendors(change, actions)
     order = inserts.FILE_ORDER if per_file else inserts.DELIVERY_ORDER
-    vendors = scratch.checkpoint(inserts.new_vendors(matched, stored.vendors, shift, order))
-    keyed = inserts.match_vendors(matched, union_all([stored.vendors, vendors]))
+    vendors = scratch.checkpoint(inserts.new_vendors(matched, known, shift, order))
+    keyed = inserts.match_vendors(matched, union_all([known, vendors]))
     return Star(
         _in_batch(RECORDS, scratch.stage(inserts.new_records(keyed, shift, source)), batch),
         _in_batch(VENDORS, vendors, batch),
@@ -159,7 +160,8 @@ def insert_vendors(store: Store, actions: DataFrame, batch: str) -> None:
     """Add only the unseen vendors of a delivery."""
     with store.change() as change:
         shift = reserve_shift(change, ROW_IDS, actions, "row_seq")
-        vendors = inserts.new_vendors(cleaning.clean_actions(actions), store.read(VENDORS), shift)
+        clean = cleaning.clean_actions(actions)
+        vendors = inserts.new_vendors(clean, _stored_vendors(change, actions), shift)
         change.append(VENDORS, _in_batch(VENDORS, vendors, batch))
 
 
@@ -168,7 +170,7 @@ def insert_contracts(store: Store, actions: DataFrame, batch: str) -> None:
     with store.change() as change:
         shift = reserve_shift(change, ROW_IDS, actions, "row_seq")
         clean = cleaning.clean_actions(actions)
-        matched = inserts.match_contracts(clean, store.read(CONTRACTS), shift)
+        matched = inserts.match_contracts(clean, _stored_contracts(change, actions), shift)
         change.append(CONTRACTS, _in_batch(CONTRACTS, inserts.new_contracts(matched), batch))
 
 
@@ -179,10 +181,38 @@ def quarantine(actions: DataFrame, output: Store) -> DataFrame:
     return output.read(REJECTED_ACTIONS)
 
 
+def _is_loaded(store: Store, batch: str) -> bool:
+    loaded = batch in store.notes.get("batches", {})
+    if loaded:
+        log.info("Batch %s is loaded already", batch)
+    return loaded
+
+
+def _inject_and_report(store: Store, batch: str, profile: injection.Profile) -> DataFrame:
+    inject_anomalies(store, batch, profile)
+    star = Star.read(store)
+    read = F.lit(store.notes["batches"][batch]["rows_read"]).cast("bigint")
+    loaded = F.count_if(F.col("load_batch") == batch)
+    of_batch = star.records.agg(
+        read.alias("rows_read"), loaded.alias("rows_loaded"), (read - loaded).alias("rows_skipped")
+    )
+    report = scratch.checkpoint(side_by_side(of_batch, table_counts(star)))
+    log.info("Batch %s: %s", batch, report.first().asDict())
+    return report
+
+
+def _stored_vendors(change: Change, actions: DataFrame) -> DataFrame:
+    return narrow_to(change.read(VENDORS), "recipient_name", actions, cleaning.vendor_name())
+
+
+def _stored_contracts(change: Change, actions: DataFrame) -> DataFrame:
+    return narrow_to(change.read(CONTRACTS), "award_id", actions, cleaning.award_id())
+
+
 def _in_batch(table: Table, rows: DataFrame, batch: str) -> DataFrame:
     return table.conform(rows.withColumn("load_batch", F.lit(batch)))
 
 
-def _batch_name(files: Sequence[Location]) -> str:
-    names = "\n".join(file.name for file in files)
-    return f"files-{hashlib.sha256(names.encode()).hexdigest()[:12]}"
+def _batch_name(files: Sequence[CsvFile]) -> str:
+    listing = "\n".join(f"{file.name} {file.size}" for file in files)
+    return f"files-{hashlib.sha256(listing.encode()).hexdigest()[:12]}"

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from spendwatch.jobs import enrich, load
 from spendwatch.operators.frames import union_all
-from spendwatch.schema import Table
-from spendwatch.sources import award_csv, csv_records, scratch
-from spendwatch.sources.files import Location
+from spendwatch.schema import AWARD_FIELDS, Table
+from spendwatch.sources import award_csv, scratch
+from spendwatch.sources.csv_files import CsvFile, find_files
 from spendwatch.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -44,29 +44,28 @@ def load_files(store: Store, folder: object, files_per_change: int = FILES_PER_C
     Files are processed `files_per_change` at a time. That gives the same tables as one at a time
     with far fewer Spark jobs, and is the most work that a stop can cost.
     """
-    files = csv_records.find_files(store.spark, [folder])
+    files = find_files(store.spark, [folder])
     listed = _names(store.spark, files)
     loaded = store.read(FILE_LEDGER).join(listed, "file_name", "left_semi")
     finished = {row.file_name for row in loaded.take(len(files))}
-    pending = [file for file in files if file.name not in finished]
+    pending = [file for file in files if file.name not in finished and _is_usable(file)]
     for start in range(0, len(pending), files_per_change):
-        with scratch.temporary_stages():
-            _load_together(store, pending[start : start + files_per_change])
+        _load_together(store, pending[start : start + files_per_change])
     enrich.refresh(store)
     report = listed.join(store.read(FILE_LEDGER), "file_name", "left")
     return report.fillna("failed", "status").fillna(0)
 
 
-def _load_together(store: Store, files: Sequence[Location]) -> None:
-    records = csv_records.read_records(store.spark, files)
-    headers = award_csv.file_headers(records)
-    absent = {row.file_name: row.absent_columns for row in headers.take(len(files))}
-    for file in files:
-        if lacking := absent.get(file.name, "a header"):
-            log.error("Cannot load %s: it lacks %s", file, lacking)
+def _is_usable(file: CsvFile) -> bool:
+    lacking = file.lacks(AWARD_FIELDS)
+    if lacking:
+        log.error("Cannot load %s: it lacks %s", file.name, lacking if file.header else "a header")
+    return not lacking
 
-    usable = headers.where("size(absent_columns) = 0")
-    actions = scratch.stage(award_csv.to_actions(records, usable))
+
+@scratch.temporary_stages()
+def _load_together(store: Store, files: Sequence[CsvFile]) -> None:
+    actions = award_csv.read_actions(store.spark, files)
     with store.change() as change:
         added = load.new_rows(change, actions, f"files-from-{files[0].name}", per_file=True)
         load.append_rows(change, added)
@@ -76,16 +75,16 @@ def _load_together(store: Store, files: Sequence[Location]) -> None:
             "new_contracts": added.contracts,
             "new_vendors": added.vendors,
         }
-        change.append(FILE_LEDGER, _ledger_rows(usable, counted))
+        change.append(FILE_LEDGER, _ledger_rows(_names(store.spark, files), counted))
 
 
-def _ledger_rows(headers: DataFrame, counted: dict[str, DataFrame]) -> DataFrame:
+def _ledger_rows(names: DataFrame, counted: dict[str, DataFrame]) -> DataFrame:
     marks = (
         rows.selectExpr("source_file AS file_name", f"1 AS {name}")
         for name, rows in counted.items()
     )
     counts = (
-        union_all([headers.select("file_name"), *marks])
+        union_all([names, *marks])
         .groupBy("file_name")
         .agg(*(F.count(name).alias(name) for name in counted))
         .selectExpr("*", "'loaded' AS status", "rows_read - records_loaded AS rows_skipped")
@@ -93,6 +92,6 @@ def _ledger_rows(headers: DataFrame, counted: dict[str, DataFrame]) -> DataFrame
     return FILE_LEDGER.conform(counts)
 
 
-def _names(spark: SparkSession, files: Sequence[Location]) -> DataFrame:
+def _names(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
     names = pa.array([file.name for file in files], pa.string())
     return spark.createDataFrame(pa.table({"file_name": names}))

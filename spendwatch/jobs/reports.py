@@ -37,6 +37,7 @@ def refresh_dashboard(
     return output.read(OVERVIEW)
 
 
+@scratch.temporary_stages()
 def profile_spending(store: Snapshot, output: Store) -> DataFrame:
     """Publish the profile of amounts, z-scores, vendors, timing and agencies.
 

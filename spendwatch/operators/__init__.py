@@ -1 +1 @@
-"""DataFrame transformations. None of them reads or writes a store."""
+"""DataFrame transformations. None of them changes a store."""

@@ -19,6 +19,7 @@ MIN_RECORDS = 100
 TAIL = 0.99
 
 
+@scratch.temporary_stages()
 def largest_categories(
     categorized: DataFrame, limit: int = 10, min_records: int = MIN_RECORDS
 ) -> DataFrame:

@@ -29,10 +29,15 @@ MAX_BLOCK = 32
 # edited segments can have moved.
 _SHIFTS = {0: (0, -1, 1), 1: (0, 1), 2: (1,)}
 
+# `text` with a wildcard, U+0000, in slot `a` and, unless that is null, in the later slot `b`.
+# Slot 2k is the gap after k characters, and slot 2k + 1 the character that follows the gap.
+_PATTERN = """concat_ws(chr(0),
+                        substr(text, 1, a DIV 2),
+                        substr(text, 1 + (a + 1) DIV 2, b DIV 2 - (a + 1) DIV 2),
+                        substr(text, 1 + (nvl(b, a) + 1) DIV 2))"""
 
-def close_texts(
-    texts: DataFrame, every_pair: bool = True, max_block: int = MAX_BLOCK
-) -> DataFrame:
+
+def close_texts(texts: DataFrame, every_pair: bool = True, max_block: int = MAX_BLOCK) -> DataFrame:
     """Pairs of texts at a Levenshtein distance of 1 or 2, counted in code points.
 
     Args:
@@ -46,26 +51,19 @@ def close_texts(
     Returns:
         `id_a` below `id_b`, `distance`, and `similarity`: 1 - distance / the longer length.
     """
-    entries = _block_entries(spread(texts.select("id", "text")))
-    shared = scratch.checkpoint(
-        entries.groupBy("block")
-        .agg(F.expr("count(*) AS size"), F.expr("bool_or(home) AND min(id) < max(id) AS shared"))
-        .where("shared")
-        .drop("shared")
-    )
-    members = scratch.checkpoint(
-        lookup(entries, shared, "block", row_id="id", measure=True, frequency="size")
-    )
-
+    texts = texts.select("id", "text")
+    members = _members(_block_entries(spread(texts)), texts)
     candidates = _block_pairs(members.where(f"size <= {max_block}"))
     crowded = members.where(f"size > {max_block}").drop("size")
     if not crowded.isEmpty():
-        candidates = candidates.unionByName(_pattern_pairs(_patterns(crowded), every_pair))
+        sharing = _members(_pattern_entries(crowded), texts)
+        patterns = sharing.selectExpr(f"{_PATTERN} AS pattern", "id", "text")
+        pair_up = _matching_pairs if every_pair else _pairs_with_longest
+        candidates = candidates.unionByName(pair_up(patterns).select(candidates.columns))
 
-    distance = F.levenshtein("text", "other_text", MAX_DISTANCE)
     return (
         candidates.where("id <> other_id")
-        .withColumn("distance", distance)
+        .withColumn("distance", F.levenshtein("text", "other_text", MAX_DISTANCE))
         .where("distance > 0")
         .selectExpr(
             "least(id, other_id) AS id_a",
@@ -99,7 +97,6 @@ def _block_entries(texts: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "id",
-            "text",
             "surplus = 0 AND shift = 0 AS home",
             """xxhash64(size, first, second,
                         substr(text, 1, head_end),
@@ -109,19 +106,14 @@ def _block_entries(texts: DataFrame) -> DataFrame:
     )
 
 
-def _block_pairs(members: DataFrame) -> DataFrame:
-    hosts = members.where("home").selectExpr("block", "id AS other_id", "text AS other_text")
-    return members.join(hosts, "block").select("id", "text", "other_id", "other_text")
-
+def _pattern_entries(crowded: DataFrame) -> DataFrame:
+    """Each member of a crowded block in one new block for each of its patterns.
 
-def _patterns(members: DataFrame) -> DataFrame:
-    """Each member of a crowded block with one and with two wildcards in it.
-
-    Slot 2k is the gap after k characters and slot 2k + 1 the character that follows it. Edits
-    are never needed in the head and tail that a whole block shares, so those get no wildcards.
+    Edits are never needed in the head and tail that a whole block shares, so those get no
+    wildcards.
     """
     margins = scratch.checkpoint(
-        members.groupBy("block")
+        crowded.groupBy("block")
         .agg(
             F.count("*").alias("size"),
             _shared_head(F.col("text")).alias("head"),
@@ -130,24 +122,17 @@ def _patterns(members: DataFrame) -> DataFrame:
         )
         .selectExpr("block", "size", "head", "least(tail, shortest - head) AS tail")
     )
-    spans = (
-        lookup(members, margins, "block", row_id="id", measure=True, frequency="size")
+    spans = scratch.checkpoint(
+        lookup(crowded, margins, "block", row_id="id", measure=True, frequency="size")
         .groupBy("id", "text")
-        .agg(F.min("head").alias("head"), F.min("tail").alias("tail"))
+        .agg(F.expr("2 * min(head) AS first"), F.expr("2 * (length(text) - min(tail)) AS last"))
     )
-    one = spread(scratch.checkpoint(spans)).selectExpr(
-        "id",
-        "text",
-        "2 * (length(text) - tail) AS last_slot",
-        "explode(sequence(2 * head, 2 * (length(text) - tail))) AS a",
+    return (
+        spread(spans)
+        .withColumn("a", F.expr("explode(sequence(first, last))"))
+        .withColumn("b", F.expr("explode(array_append(sequence(a + a % 2, last), NULL))"))
+        .selectExpr("id", "a", "b", "true AS home", f"xxhash64({_PATTERN}) AS block")
     )
-    two = one.selectExpr("*", "explode(sequence(a + a % 2, last_slot)) AS b")
-    before = "substr(text, 1, a DIV 2)"
-    between = "substr(text, 1 + (a + 1) DIV 2, b DIV 2 - (a + 1) DIV 2)"
-    after = "substr(text, 1 + ({} + 1) DIV 2)".format
-    return one.selectExpr(
-        "id", "text", f"concat_ws(chr(0), {before}, {after('a')}) AS pattern"
-    ).union(two.selectExpr("id", "text", f"concat_ws(chr(0), {before}, {between}, {after('b')})"))
 
 
 def _shared_head(text: Column) -> Column:
@@ -157,16 +142,37 @@ def _shared_head(text: Column) -> Column:
     return F.size(F.filter(lengths, lambda n: F.left(least, n) == F.left(greatest, n)))
 
 
-def _pattern_pairs(patterns: DataFrame, every_pair: bool) -> DataFrame:
-    hubs = (
+def _members(entries: DataFrame, texts: DataFrame) -> DataFrame:
+    """The entries of blocks in which a text at home meets another, with text and block `size`.
+
+    Nearly all entries are alone in their block, so they travel without their text.
+    """
+    shared = scratch.checkpoint(
+        entries.groupBy("block")
+        .agg(F.expr("count(*) AS size"), F.expr("bool_or(home) AND min(id) < max(id) AS shared"))
+        .where("shared")
+        .drop("shared")
+    )
+    members = lookup(entries, shared, "block", row_id="id", measure=True, frequency="size")
+    return scratch.checkpoint(members.join(texts, "id"))
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    hosts = members.where("home").selectExpr("block", "id AS other_id", "text AS other_text")
+    once = members.join(hosts, "block").where("NOT home OR id < other_id")
+    return once.select("id", "text", "other_id", "other_text")
+
+
+def _matching_pairs(patterns: DataFrame) -> DataFrame:
+    others = patterns.toDF("pattern", "other_id", "other_text")
+    pairs = lookup(spread(patterns), others, "pattern", row_id="id", measure=True)
+    return pairs.where("id < other_id")
+
+
+def _pairs_with_longest(patterns: DataFrame) -> DataFrame:
+    longest = scratch.checkpoint(
         patterns.groupBy("pattern")
-        .agg(F.count("*").alias("size"), F.expr("max((length(text), id, text))").alias("hub"))
-        .where("size > 1")
-        .selectExpr("pattern", "size", "hub.id AS other_id", "hub.text AS other_text")
+        .agg(F.expr("count(*) AS size"), F.expr("max((length(text), id, text)) AS longest"))
+        .selectExpr("pattern", "size", "longest.id AS other_id", "longest.text AS other_text")
     )
-    pairs = lookup(patterns, scratch.stage(hubs), "pattern", row_id="id", frequency="size")
-    if every_pair:
-        members = scratch.stage(pairs.select("pattern", "id", "text"))
-        others = members.toDF("pattern", "other_id", "other_text")
-        pairs = lookup(spread(members), others, "pattern", row_id="id").where("id < other_id")
-    return pairs.drop("pattern", "size")
+    return lookup(patterns, longest, "pattern", row_id="id", measure=True, frequency="size")

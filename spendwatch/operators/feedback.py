@@ -25,7 +25,13 @@ def latest_verdicts(events: DataFrame) -> DataFrame:
 
 
 def with_verdicts(flags: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """All flags with `latest_verdicts` applied. `feedback_event_id` names the deciding event."""
+    """All flags with `latest_verdicts` applied. `feedback_event_id` names the deciding event.
+
+    A verdict that an event set before yields only to a later event, so it does not matter how
+    the events are divided over runs. Any other stored verdict always yields.
+    """
+    later = "(submitted_at AS t, event_id AS n) > (feedback_timestamp AS t, feedback_event_id AS n)"
+    wins = f"event_id IS NOT NULL AND (feedback_event_id IS NULL OR {later})"
     replacements = {
         "analyst_feedback": "feedback",
         "feedback_timestamp": "submitted_at",
@@ -33,9 +39,7 @@ def with_verdicts(flags: DataFrame, verdicts: DataFrame) -> DataFrame:
         "feedback_event_id": "event_id",
     }
     columns = (
-        f"IF(event_id IS NULL, {name}, {replacements[name]}) AS {name}"
-        if name in replacements
-        else name
+        f"IF({wins}, {replacements[name]}, {name}) AS {name}" if name in replacements else name
         for name in flags.columns
     )
     return flags.join(verdicts, "flag_id", "left").selectExpr(*columns)

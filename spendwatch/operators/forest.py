@@ -146,7 +146,10 @@ def _relative_path_length(
     for offsets, splits, lengths in zip(feature * count, split, length):
         node = np.ones(count, np.intp)
         for _ in range(len(splits).bit_length() - 2):
-            right = values.take(offsets.take(node) + row) > splits.take(node)
-            node += node + right
+            # No index is out of range; `wrap` only spares the bounds check.
+            tested = values.take(offsets.take(node, mode="wrap") + row, mode="wrap")
+            right = tested > splits.take(node, mode="wrap")
+            node += node
+            node += right
         total += lengths.take(node)
     return total

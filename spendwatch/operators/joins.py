@@ -43,7 +43,7 @@ def lookup(
             rows, or a frame to sample. By default `rows` is sampled. This only steers how the
             work is spread; it never changes the result.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = _broadcast_limit(rows)
     small = _fits(table, limit) if measure else _estimated_bytes(table) <= limit
     if small:
         return _join(rows, F.broadcast(table), [key], how, null_safe)
@@ -66,6 +66,21 @@ def lookup(
     return _join(dealt, copied, [key, "_shard"], how, null_safe).drop("_shard")
 
 
+def narrow_to(table: DataFrame, key: str, batch: DataFrame, batch_key: Column | str) -> DataFrame:
+    """`table` without most rows whose `key` is not in `batch`, if that is cheap to arrange.
+
+    When a small batch meets a large table, broadcasting the hashes of its keys lets the scan drop
+    what the following join or aggregate would otherwise shuffle. No matching row is ever dropped.
+    """
+    limit = _broadcast_limit(table)
+    if _estimated_bytes(table) <= limit:
+        return table
+    hashes = batch.select(F.xxhash64(batch_key).alias("_hash"))
+    if not _fits(hashes, limit):
+        return table
+    return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
+
+
 def _sample_counts(rows: DataFrame, key: str) -> DataFrame:
     sample = rows.select(key).sample(SAMPLE_FRACTION, seed=0)
     return sample.groupBy(key).agg(F.count("*") / SAMPLE_FRACTION)
@@ -96,6 +111,10 @@ def _join(
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def _broadcast_limit(frame: DataFrame) -> int:
+    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

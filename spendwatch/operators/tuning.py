@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spendwatch import rules
@@ -27,6 +27,10 @@ STRICTER_CONTAMINATIONS = (0.05, 0.04, 0.03, 0.02, 0.01)
 STRICTER_THRESHOLDS = (3.0, 3.5, 4.0, 4.5, 5.0, 6.0, 8.0, 10.0)
 MIN_REVIEWED = 30
 
+_BY_FOREST = "forest > notches[0]"
+_BY_ZSCORE = "zscore > notches[1]"
+_REVIEWED = "is_actionable IS NOT NULL"
+
 
 def tune_contamination(
     scored: DataFrame, candidates: Sequence[float] = CANDIDATES
@@ -67,9 +71,9 @@ def tune_on_verdicts(
     """Tighten the detectors step by step until analysts would find enough flags actionable.
 
     A record's verdict is the latest one given on any of its `flags`. Starting from the default
-    settings, each step tightens one detector by a notch: the one that leaves the smaller share
-    of false positives among the reviewed records still flagged. The search ends at the target,
-    at the strictest settings, or before fewer than `min_reviewed` verdicts would remain.
+    settings, each step tightens by a notch the detector with the greater share of false positives
+    among its reviewed flags. Once that one can go no further, the other is tightened for as long
+    as it helps. No step may leave fewer than `min_reviewed` verdicts to judge by.
 
     Returns one row per step. `is_chosen` marks the one with the best rate, and
     `actionable_kept_pct` shows what it costs: the share of step 0's actionable flags that remain.
@@ -116,12 +120,7 @@ def _outcomes_by_setting(real: DataFrame, verdicts: DataFrame, target_pct: float
         for forest, zscore in product(range(len(cutoffs)), range(len(STRICTER_THRESHOLDS)))
     )
     setting = ["notches", "contamination", "cutoff", "zscore_threshold"]
-
-    def flagged(condition: str):
-        survives = "(forest > notches[0] OR zscore > notches[1])"
-        return F.expr(f"sum(IF({survives} AND {condition}, count, 0))")
-
-    reviewed, actionable = flagged("is_actionable IS NOT NULL"), flagged("is_actionable")
+    reviewed, actionable = _flagged(_REVIEWED), _flagged("is_actionable")
     rate = rounded_percent(actionable, reviewed, 1)
     return (
         real.selectExpr("record_id", f"{forest_survived} AS forest", f"{zscore_survived} AS zscore")
@@ -131,23 +130,38 @@ def _outcomes_by_setting(real: DataFrame, verdicts: DataFrame, target_pct: float
         .selectExpr("*", f"inline(array({settings})) AS ({', '.join(setting)})")
         .groupBy(*setting)
         .agg(
-            flagged("true").alias("flags"),
+            _flagged("true").alias("flags"),
             reviewed.alias("reviewed"),
             actionable.alias("actionable"),
-            flagged("NOT is_actionable").alias("false_positives"),
+            _flagged("NOT is_actionable").alias("false_positives"),
+            _false_positive_pct(_BY_FOREST).alias("forest_false_pct"),
+            _false_positive_pct(_BY_ZSCORE).alias("zscore_false_pct"),
             rate.alias("actionability_rate_pct"),
             (rate >= target_pct).eqNullSafe(True).alias("target_met"),
         )
     )
 
 
+def _flagged(condition: str, by: str = f"{_BY_FOREST} OR {_BY_ZSCORE}") -> Column:
+    return F.expr(f"sum(IF(({by}) AND {condition}, count, 0))")
+
+
+def _false_positive_pct(by: str) -> Column:
+    return percent(_flagged("NOT is_actionable", by), _flagged(_REVIEWED, by))
+
+
 def _tighten(outcomes: dict[tuple[int, int], Row], min_reviewed: int) -> list[Row]:
+    backed = {at: row for at, row in outcomes.items() if row.reviewed >= max(min_reviewed, 1)}
     path = [outcomes[0, 0]]
-    while not path[-1].target_met:
-        forest, zscore = path[-1].notches
-        moves = (outcomes.get((forest + 1, zscore)), outcomes.get((forest, zscore + 1)))
-        backed = [move for move in moves if move and move.reviewed >= max(min_reviewed, 1)]
-        if not backed:
+    while not (now := path[-1]).target_met:
+        forest, zscore = now.notches
+        for_worse, for_other = backed.get((forest + 1, zscore)), backed.get((forest, zscore + 1))
+        if (now.zscore_false_pct or 0) > (now.forest_false_pct or 0):
+            for_worse, for_other = for_other, for_worse
+        if for_worse:
+            path.append(for_worse)
+        elif for_other and for_other.actionability_rate_pct > now.actionability_rate_pct:
+            path.append(for_other)
+        else:
             break
-        path.append(min(backed, key=lambda move: move.false_positives / move.reviewed))
     return path

@@ -30,15 +30,12 @@ _RECORD = ("record_id", "labelled")
 
 def engineer_features(spark: SparkSession, folder: str) -> DataFrame:
     """The five model features of every usable record, with gaps filled."""
-    star = read_star(spark, folder)
-    fill_day = median_day(star.real_spending("award_day_of_year"))
-    return with_features(model_input(star), fill_day).selectExpr(*_RECORD, *FEATURES)
+    return _described(read_star(spark, folder)).selectExpr(*_RECORD, *FEATURES)
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     """The features scaled to zero mean and unit spread over the real records."""
-    usable = scratch.checkpoint(model_input(read_star(spark, folder)))
-    described = with_features(usable, median_day(usable.where("NOT labelled")))
+    described = _described(read_star(spark, folder))
     scaler = Scaler.fit(described.where("NOT labelled"))
     return described.where(F.lit(scaler.rows > 0)).selectExpr(*_RECORD, *scaler.expressions())
 
@@ -193,6 +190,11 @@ def compare_model_versions(spark: SparkSession, folder: str) -> DataFrame:
     return flags.compare_versions(read_table(spark, folder, FLAGS))
 
 
+def _described(star: Star) -> DataFrame:
+    usable = scratch.checkpoint(model_input(star))
+    return with_features(usable, median_day(usable.where("NOT labelled")))
+
+
 def _forest_verdicts(star: Star, exact: bool) -> DataFrame:
     _, scored = fit_and_score(model_input(star))
     verdicts = flag_below(scored, score_cutoff(scored, exact=exact))

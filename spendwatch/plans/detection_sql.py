@@ -1,6 +1,6 @@
 """The results of `detection` that involve no forest, stated in DuckDB SQL."""
 
-from spendwatch.plans.common_sql import STORE
+from spendwatch.plans.common_sql import DELIVERY, STORE, ZSCORE, baselines
 
 _FEATURES = f"""
 {STORE},
@@ -16,6 +16,17 @@ features AS (
 
 ENGINEER_FEATURES = f"WITH {_FEATURES} SELECT * FROM features"
 
+DELIVERY_FEATURES = f"""
+WITH {DELIVERY}
+SELECT award_id, recipient_name, amount, ln(1 + amount::DOUBLE) AS log_amount,
+       {ZSCORE} AS zscore,
+       ln(1 + count(*) OVER (PARTITION BY recipient_name)) AS log_vendor_freq,
+       coalesce(award_day_of_year, median(award_day_of_year) OVER ()) AS day_of_year,
+       (day_of_year BETWEEN 243 AND 273)::DOUBLE AS is_yearend,
+       is_yearend = 1 AND action_date IS NOT NULL AS yearend
+FROM clean c JOIN {baselines("clean")} b ON b.naics_code IS NOT DISTINCT FROM c.naics_code
+"""
+
 _STANDARDIZED = ", ".join(
     f"""({name} - (SELECT avg({name}) FROM training))
         / (SELECT if(min({name}) < max({name}), stddev_pop({name}), 1) FROM training) AS {name}"""

@@ -89,6 +89,10 @@ FROM (
 ) WHERE value IS NOT NULL
 """
 
+DISTINCT_AGENCIES = """
+SELECT DISTINCT awarding_agency FROM contract_dim WHERE awarding_agency IS NOT NULL
+"""
+
 FLAG_REPORT = f"""
 WITH {_DETAILS}
 SELECT flag_id, coalesce(left(recipient_name, 50), 'N/A') AS vendor,

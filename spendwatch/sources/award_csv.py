@@ -1,23 +1,38 @@
 """Award CSV files with differing headers as one table of named text columns.
 
-The functions that take `records` expect the layout of `csv_records.read_records`. Each file's
-first record is its header, and columns are bound by exact name to that header alone.
+Columns are bound by exact name to each file's own header, to the first if a name repeats.
+Missing tokens, absent columns and the end of a short record give nulls. Empty records and surplus
+fields are ignored, and nothing is stripped or converted.
+
+Quoted fields may hold line breaks, so Spark's CSV reader needs one task per file. It is by far
+the faster way and reads every file of ordinary size. A file that would keep its task busy for
+too long goes through `csv_records`, which splits it, and so does one with mixed line breaks.
 """
 
 from __future__ import annotations
 
+import logging
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from spendwatch.functions.parsing import field
+from spendwatch.operators.frames import union_all
 from spendwatch.operators.joins import lookup
 from spendwatch.operators.ranking import number_rows
-from spendwatch.schema import AWARD_FIELDS, REQUIRED_AWARD_FIELDS
+from spendwatch.schema import AWARD_ACTIONS, AWARD_FIELDS, REQUIRED_AWARD_FIELDS
 from spendwatch.sources import scratch
-from spendwatch.sources.csv_records import OPENED_FIELD, find_files, read_records
-from spendwatch.sources.files import Location
+from spendwatch.sources.csv_files import CsvFile, find_files
+from spendwatch.sources.csv_records import OPENED_FIELD, read_records
+from spendwatch.sources.files import literal_glob
+
+log = logging.getLogger(__name__)
+
+MAX_BYTES_PER_TASK = 1 << 30
 
 _BOUND = (*AWARD_FIELDS, "row_seq")
 _IS_DATA = "line_no > header_line AND line_text <> ''"
@@ -28,61 +43,54 @@ _UNQUOTED = """IF(startswith({0}, '"'), replace(substr({0}, 2, length({0}) - 2),
 
 def read_award_files(spark: SparkSession, paths: Iterable[object]) -> DataFrame:
     """`file_name`, `row_no` from 1 within the file, and the award fields of files or folders."""
-    records = read_records(spark, find_files(spark, paths))
-    data = _data_records(records, file_headers(records))
-    numbered = number_rows(data, ["line_no"], within="file_name", name="row_no")
-    return _with_fields(numbered).selectExpr("file_name", "row_no", *AWARD_FIELDS)
+    actions = read_actions(spark, find_files(spark, paths))
+    numbered = number_rows(actions, ["row_seq"], within="source_file", name="row_no")
+    return numbered.selectExpr("source_file AS file_name", "row_no", *AWARD_FIELDS)
 
 
 def read_actions(
-    spark: SparkSession, files: Sequence[Location], numbered: bool = False
+    spark: SparkSession, files: Sequence[CsvFile], numbered: bool = False
 ) -> DataFrame:
-    """The records of `files` as raw award actions; see `to_actions`."""
-    records = read_records(spark, files)
-    return to_actions(records, file_headers(records), numbered)
-
-
-def file_headers(records: DataFrame) -> DataFrame:
-    """One row per file, checkpointed: where its header puts each column, and which it lacks."""
-    header = F.min_by("line_text", "line_no")
-    return scratch.checkpoint(
-        records.groupBy("file_name")
-        .agg(
-            F.min("line_no").alias("header_line"),
-            _split(F.regexp_replace(header, f"^{_BYTE_ORDER_MARK}", "")).alias("quoted"),
-        )
-        .withColumn("names", F.expr(f"transform(quoted, name -> {_UNQUOTED.format('name')})"))
-        .selectExpr(
-            "file_name",
-            "header_line",
-            "size(names) AS header_fields",
-            f"transform(array{_BOUND}, name -> int(array_position(names, name)) - 1) AS positions",
-            f"sort_array(array_except(array{AWARD_FIELDS}, names)) AS absent_columns",
-        )
-    )
-
-
-def to_actions(records: DataFrame, headers: DataFrame, numbered: bool = False) -> DataFrame:
-    """The non-empty records of the files in `headers` as raw award actions.
-
-    Missing tokens, absent columns and the end of a short record give nulls. Surplus fields are
-    ignored, and nothing is stripped or converted.
+    """The records of `files` as raw award actions, parsed once and staged.
 
     Args:
         numbered: The files state the order of the actions in a unique `row_seq` column, as an
-            unsorted export must. Otherwise the order is that of the lines.
+            unsorted export must. Otherwise `row_seq` follows the files and their lines.
     """
-    stated = "nvl(bigint(row_seq), raise_error('a record of ' || file_name || ' has no row_seq'))"
-    return _with_fields(_data_records(records, headers)).selectExpr(
-        f"{stated if numbered else 'line_no'} AS row_seq", "file_name AS source_file", *AWARD_FIELDS
-    )
+    alike, to_split = defaultdict(list), []
+    for file in (file for file in files if file.size):
+        if not file.header:
+            raise ValueError(f"cannot read {file.location}")
+        if lacking := file.lacks(AWARD_FIELDS):
+            log.warning("%s lacks the columns %s", file.name, lacking)
+        if _needs_splitting(file):
+            to_split.append(file)
+        else:
+            alike[file.header, file.line_breaks].append(file)
+
+    parts = [_read_whole(spark, group) for group in alike.values()]
+    if to_split:
+        parts.append(_read_split(spark, to_split))
+    if not parts:
+        return AWARD_ACTIONS.conform(spark.range(0))
+    return _as_actions(union_all(parts), files, numbered)
+
+
+def read_leading_actions(spark: SparkSession, file: CsvFile, rows: int) -> DataFrame:
+    """At least the first `rows` actions of one file, without reading the rest if possible."""
+    if len(file.line_breaks) > 1:
+        return read_actions(spark, [file])
+    return _as_actions(_read_whole(spark, [file]).limit(rows), [file], numbered=False)
 
 
 def check_files(records: DataFrame) -> DataFrame:
-    """Per file: its header, how many records are empty, short or long, and which loads it fits."""
+    """Per file: its header, how many records are empty, short or long, and which loads it fits.
+
+    `records` has the layout of `csv_records.read_records`.
+    """
     width = F.when(F.expr(_IS_DATA), F.size(_split("line_text")))
     return (
-        _with_header(records, file_headers(records))
+        _with_header(records)
         .withColumn("width", width)
         .groupBy("file_name", "header_fields", "absent_columns")
         .agg(
@@ -100,23 +108,85 @@ def check_files(records: DataFrame) -> DataFrame:
     )
 
 
-def _with_header(records: DataFrame, headers: DataFrame) -> DataFrame:
-    return lookup(records, headers, "file_name", row_id="line_no", measure=True)
-
-
-def _data_records(records: DataFrame, headers: DataFrame) -> DataFrame:
-    data = _with_header(records, headers).where(_IS_DATA)
-    return data.selectExpr(*records.columns, "positions")
+def _needs_splitting(file: CsvFile) -> bool:
+    # A file without line feeds offers nowhere to split.
+    too_large = file.size > MAX_BYTES_PER_TASK and file.line_breaks != {"\r"}
+    return too_large or file.in_parts or len(file.line_breaks) > 1
+
+
+def _read_whole(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    """`file_name`, `line_no` and the bound fields of files that have the same header."""
+    header, (line_break,) = files[0].header, files[0].line_breaks
+    # Spark wants names that differ by more than case, and warns of any that are not the header's.
+    folded = [name.lower() for name in header]
+    unique = (x if folded.index(x.lower()) == at else f"{x} #{at}" for at, x in enumerate(header))
+    rows = spark.read.csv(
+        [literal_glob(str(file.location)) for file in files],
+        StructType([StructField(name, StringType()) for name in unique]),
+        header=True,
+        escape='"',
+        charToEscapeQuoteEscaping='"',
+        multiLine=True,
+        lineSep=line_break,
+    )
+    rows = rows.selectExpr("_metadata.file_name", "*")
+    return rows.toDF("encoded_name", *(f"_{at}" for at in range(len(header)))).selectExpr(
+        "url_decode(replace(encoded_name, '+', '%2B')) AS file_name",
+        "monotonically_increasing_id() AS line_no",
+        *(f"{f'_{header.index(x)}' if x in header else 'string(NULL)'} AS {x}" for x in _BOUND),
+    )
 
 
-def _with_fields(data: DataFrame) -> DataFrame:
+def _read_split(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    """The same as `_read_whole`, for files of any size and with any headers."""
     picked = (f"get(fields, positions[{at}]) AS {name}" for at, name in enumerate(_BOUND))
     return (
-        data.withColumn("fields", _split("line_text"))
-        .selectExpr(*data.columns, *picked)
-        .selectExpr(*data.columns, *(f"{_UNQUOTED.format(name)} AS {name}" for name in _BOUND))
-        .withColumns({name: field(name) for name in AWARD_FIELDS})
+        _with_header(read_records(spark, [file.location for file in files]))
+        .where(_IS_DATA)
+        .withColumn("fields", _split("line_text"))
+        .selectExpr("file_name", "line_no", *picked)
+        .selectExpr("file_name", "line_no", *(f"{_UNQUOTED.format(x)} AS {x}" for x in _BOUND))
+    )
+
+
+def _as_actions(rows: DataFrame, files: Sequence[CsvFile], numbered: bool) -> DataFrame:
+    rows = scratch.stage(rows.withColumns({name: field(name) for name in AWARD_FIELDS}))
+    if numbered:
+        order = "nvl(bigint(row_seq), raise_error(file_name || ' has a record without row_seq'))"
+    else:
+        rows = lookup(rows, _line_shifts(rows, files), "file_name", row_id="line_no")
+        order = "line_no + shift"
+    return rows.selectExpr(f"{order} AS row_seq", "file_name AS source_file", *AWARD_FIELDS)
+
+
+def _line_shifts(rows: DataFrame, files: Sequence[CsvFile]) -> DataFrame:
+    """For each file, what to add to its line numbers so that they follow the previous file's."""
+    spans = rows.groupBy("file_name").agg(F.min("line_no"), F.max("line_no")).take(len(files))
+    order = {file.name: number for number, file in enumerate(files)}
+    shifts, last = {}, 0
+    for name, low, high in sorted(spans, key=lambda span: order[span.file_name]):
+        shifts[name] = last + 1 - low
+        last = high + shifts[name]
+    names, values = pa.array([*shifts], pa.string()), pa.array([*shifts.values()], pa.int64())
+    return rows.sparkSession.createDataFrame(pa.table({"file_name": names, "shift": values}))
+
+
+def _with_header(records: DataFrame) -> DataFrame:
+    """`records` with what their file's header says: where each column is, and which it lacks."""
+    header = F.regexp_replace(F.min_by("line_text", "line_no"), f"^{_BYTE_ORDER_MARK}", "")
+    headers = scratch.checkpoint(
+        records.groupBy("file_name")
+        .agg(F.min("line_no").alias("header_line"), _split(header).alias("quoted"))
+        .withColumn("names", F.expr(f"transform(quoted, name -> {_UNQUOTED.format('name')})"))
+        .selectExpr(
+            "file_name",
+            "header_line",
+            "size(names) AS header_fields",
+            f"transform(array{_BOUND}, name -> int(array_position(names, name)) - 1) AS positions",
+            f"sort_array(array_except(array{AWARD_FIELDS}, names)) AS absent_columns",
+        )
     )
+    return lookup(records, headers, "file_name", row_id="line_no", measure=True)
 
 
 def _split(record: Column | str) -> Column:

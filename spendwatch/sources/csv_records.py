@@ -4,16 +4,11 @@ Quoted fields may hold line breaks, and for such files Spark's CSV reader uses o
 Here the files are read as plain lines, which splits freely. Each split reports what it does to
 the state "inside a quoted field", which tells the state at the start of every split. Lines that
 finish a record of an earlier split move to that split, and then each split is joined up alone.
-
-Within a delivery folder, a subfolder counts as one file that was written in parts. The parts
-follow each other by name, and only the first has the header.
 """
 
 from __future__ import annotations
 
-import logging
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import groupby
 from urllib.parse import unquote
 
@@ -26,8 +21,6 @@ from spendwatch.schema import AWARD_CSV_RECORDS
 from spendwatch.sources import scratch
 from spendwatch.sources.files import Location, literal_glob
 
-log = logging.getLogger(__name__)
-
 # A quote that is never closed would make the rest of a file one record. It is cut up instead.
 MAX_RECORD_LINES = 10_000
 
@@ -43,25 +36,8 @@ _PLACED = pa.schema(
 )
 
 
-def find_files(spark: SparkSession, paths: Iterable[object]) -> list[Location]:
-    """The given files, and the files in the given folders by name. Absent ones are skipped."""
-    present = []
-    for location in (Location(spark, path) for path in paths):
-        if location.exists():
-            present.append(location)
-        else:
-            log.warning("Skipping %s: no such file", location)
-    if not present:
-        raise FileNotFoundError("none of the given files exists")
-    files = [file for at in present for file in (at.entries() if at.is_folder() else [at])]
-    repeated = [name for name, count in Counter(file.name for file in files).items() if count > 1]
-    if repeated:
-        raise ValueError(f"the files of a delivery need different names: {repeated}")
-    return files
-
-
 def read_records(spark: SparkSession, files: Sequence[Location]) -> DataFrame:
-    """One row per record of the UTF-8 `files`, headers included.
+    """One row per record of the UTF-8 `files`, headers included. A folder is one file in parts.
 
     Returns `file_name`, `line_no`, which rises through all files in the order given, and
     `line_text`, the record without its final line break.
@@ -132,7 +108,9 @@ def _place_splits(summaries: list[Row], files: Sequence[Location]) -> pa.Table:
             end = split.first_line + split.lines
             closes = split.first_close is not None
             inside = inside and (closes or split.lines <= MAX_RECORD_LINES)
-            own_from = split.first_line if not inside else split.first_close + 1 if closes else end
+            own_from = split.first_line
+            if inside:
+                own_from = split.first_close + 1 if closes else end
             index, shift = len(placed), next_line_no - split.first_line
             placed.append((split.split, files[number].name, index, owner, own_from, shift))
             if own_from < end:

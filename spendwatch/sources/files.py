@@ -33,6 +33,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def entries(self) -> list[Location]:
         """What lies directly in this folder, by name, without what Spark treats as hidden."""
         names = sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
@@ -51,6 +55,17 @@ class Location:
         finally:
             stream.close()
 
+    def read_start(self, length: int) -> bytes:
+        """The first `length` bytes, after decompressing a file whose name calls for it."""
+        factory = getattr(self._spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = factory(self._system.getConf()).getCodec(self._path)
+        stream = self._system.open(self._path)
+        try:
+            stream = stream if codec is None else codec.createInputStream(stream)
+            return bytes(stream.readNBytes(length))
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         """Create this file. An existing file is never replaced."""
         stream = self._system.create(self._path, False)

@@ -56,7 +56,7 @@ def stage(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def temporary_stages() -> Iterator[None]:
-    """Remove the folders that `stage` creates within the block when the block ends.
+    """Remove the folders that `stage` creates within a block or a decorated function, at its end.
 
     No frame that depends on one of them may be used afterwards.
     """

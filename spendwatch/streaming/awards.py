@@ -12,11 +12,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendwatch.functions.parsing import parse_money
 from spendwatch.jobs import enrich, load
 from spendwatch.operators import cleaning
 from spendwatch.operators.inserts import FILE_ORDER
-from spendwatch.operators.joins import lookup
+from spendwatch.operators.joins import lookup, narrow_to
 from spendwatch.operators.ranking import first_per_group
 from spendwatch.schema import (
     AMOUNT,
@@ -28,7 +27,8 @@ from spendwatch.schema import (
     Table,
     ddl,
 )
-from spendwatch.sources import award_csv, csv_records, scratch
+from spendwatch.sources import award_csv, scratch
+from spendwatch.sources.csv_files import find_files
 from spendwatch.sources.files import Location
 from spendwatch.sources.store import Change, Snapshot, Store
 from spendwatch.streaming.batches import drain_into, unseen
@@ -52,9 +52,10 @@ CATEGORY_MOMENTS = Table(
 def land_files(spark: SparkSession, paths: Iterable[object], landing: object) -> None:
     """Put CSV files that are not there yet into the Parquet folder that the streams watch.
 
-    Their `row_seq` continues after that of the files landed before.
+    Their `row_seq` continues after that of the files landed before. A CSV file may become
+    several Parquet files, so land between the runs of a stream, not during one.
     """
-    actions = award_csv.read_actions(spark, csv_records.find_files(spark, paths))
+    actions = award_csv.read_actions(spark, find_files(spark, paths))
     if Location(spark, landing).exists():
         landed = spark.read.schema(ddl(AWARD_ACTIONS.columns)).parquet(str(landing))
         last = landed.agg(F.max("row_seq")).first()[0] or 0
@@ -84,19 +85,18 @@ def load_stream(actions: DataFrame, store: Store) -> None:
 
 def track_categories(actions: DataFrame, store: Store) -> None:
     """Keep amount statistics per category, counting each award once by its first valid action."""
+    typed = cleaning.typed_actions(cleaning.valid_actions(actions))
+    needed = typed.selectExpr("award_id", *FILE_ORDER, CATEGORY, f"{AMOUNT} AS amount")
 
     def update(change: Change, batch: DataFrame) -> None:
-        firsts = first_per_group(cleaning.valid_actions(batch), ["award_id"], *FILE_ORDER)
-        fresh = scratch.checkpoint(
-            firsts.join(change.read(COUNTED_AWARDS), "award_id", "left_anti").select(
-                "award_id", cleaning.category().alias(CATEGORY), parse_money(AMOUNT).alias("amount")
-            )
-        )
+        firsts = first_per_group(batch, ["award_id"], *FILE_ORDER).drop(*FILE_ORDER)
+        counted = narrow_to(change.read(COUNTED_AWARDS), "award_id", batch, "award_id")
+        fresh = scratch.checkpoint(firsts.join(counted, "award_id", "left_anti"))
         moments = change.read(CATEGORY_MOMENTS).union(_moments(fresh))
         change.append(COUNTED_AWARDS, fresh.select("award_id"))
         change.replace(CATEGORY_MOMENTS, _merge_moments(moments))
 
-    drain_into(actions, store, "categories", update)
+    drain_into(needed, store, "categories", update)
 
 
 def category_statistics(store: Snapshot) -> DataFrame:

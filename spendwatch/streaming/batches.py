@@ -41,7 +41,8 @@ def drain_into(
     """`drain`, making one change to the store per micro-batch.
 
     The batch's number is published with its change. A batch that Spark replays because it
-    stopped just after that is recognised and skipped.
+    stopped just after that is recognised and skipped. Columns are not pruned across this call,
+    so select those that `apply` needs beforehand.
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:

@@ -13,11 +13,12 @@ from spendwatch.jobs import detect
 from spendwatch.operators import cleaning, zscores
 from spendwatch.operators.features import FEATURES, model_input
 from spendwatch.operators.frames import spread
-from spendwatch.operators.joins import lookup
+from spendwatch.operators.joins import lookup, narrow_to
 from spendwatch.operators.model import fit_and_score, flag_below, score_cutoff
 from spendwatch.operators.ranking import first_per_group
 from spendwatch.operators.star import Star
 from spendwatch.schema import AMOUNT, CATEGORY, MONEY, ZSCORE, Table
+from spendwatch.sources import scratch
 from spendwatch.sources.store import Change, Store
 from spendwatch.streaming.batches import drain, drain_into, unseen
 
@@ -76,15 +77,18 @@ def score_arrivals(
     baselines, vendors = output.read(MODEL_BASELINES), output.read(MODEL_VENDORS)
 
     def score(change: Change, batch: DataFrame) -> None:
-        fresh = unseen(spread(batch), change, ACTION_SCORES, "row_seq")
-        rows = cleaning.typed_actions(cleaning.valid_actions(fresh))
-        rows = lookup(rows, vendors, "recipient_name", row_id="row_seq", how="left")
+        rows = spread(scratch.stage(unseen(batch, change, ACTION_SCORES, "row_seq")))
+        known = narrow_to(vendors, "recipient_name", rows, "recipient_name")
+        rows = lookup(rows, known, "recipient_name", row_id="row_seq", how="left")
         rows = zscores.score_against(rows, baselines, "row_seq")
         change.append(ACTION_SCORES, ACTION_SCORES.conform(flag_below(model.score(rows), cutoff)))
 
-    drain_into(actions, output, "scores", score)
+    typed = cleaning.typed_actions(cleaning.valid_actions(actions))
+    needed = typed.selectExpr("row_seq", "recipient_name", CATEGORY, AMOUNT, "award_day_of_year")
+    drain_into(needed, output, "scores", score)
 
 
+@scratch.temporary_stages()
 def _train(star: Star, output: Store, contamination: float) -> None:
     model, scored = fit_and_score(model_input(star).where("NOT labelled"))
     by_name = first_per_group(star.vendors_with_frequency(), ["recipient_name"], "vendor_id")

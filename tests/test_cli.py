@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -12,6 +13,30 @@ from spendwatch.schema import ACCESS_EVENTS, AUDIT_LOG, FEEDBACK_EVENTS, FLAGS
 from spendwatch.sources.store import Store
 from tests.support import action, write_csv, write_table
 
+# Command lines that do not depend on each other, and a folder that each must leave in {out}.
+STANDALONE = {
+    "publish {out}": "audit_log",
+    "check-files {files}": "",
+    "load {out} {files} --batch first": "procurement_records",
+    "load-sample {out} {files}/a.csv --rows 2": "procurement_records",
+    "load-files {out} {files}": "file_ledger",
+    "merge {store} october {files} --into {out}": "contract_dim",
+    "quarantine {out} {files}": "rejected_actions",
+    "inject {out} trial": "vendor_dim",
+    "retune {store}": "",
+    "search {store} marine": "",
+    "dashboard {store} {out}": "review_queue",
+    "profile {store} {out}": "key_findings",
+    "export {store} {out}": "flags",
+    "land {out}/landing {files}": "landing",
+    "stream-load {store}/award_actions.parquet {out}": "procurement_records",
+    "stream-categories {store}/award_actions.parquet {out}": "category_moments",
+    "stream-alerts {store}/award_actions.parquet {store} {out}": "price_alerts.parquet",
+    "stream-scores {store}/award_actions.parquet {store} {out}": "action_scores",
+    "stream-actionability {store}/feedback_events.parquet {store} {out}": "live_actionability",
+    "stream-denials {store}/access_events.parquet {out} --files-per-batch 1": "hourly_denials",
+}
+
 
 def run(*arguments) -> int:
     return cli.main([str(argument) for argument in arguments])
@@ -75,3 +100,23 @@ def test_the_queue_is_filtered_and_says_what_a_flag_means(work, capsys):
     shown = capsys.readouterr().out
     assert (shown.count("Navy"), shown.count("Army")) == (100, 0)
     assert "not evidence of fraud" in shown
+
+
+@pytest.fixture(scope="module")
+def standalone_runs(spark, awkward, tmp_path_factory):
+    files = tmp_path_factory.mktemp("files")
+    write_csv(files / "a.csv", [action(n, f"K{n % 3}") for n in range(5)])
+    runs = {}
+    with ThreadPoolExecutor(6) as pool:
+        for line in STANDALONE:
+            out = tmp_path_factory.mktemp("out")
+            words = (word.format(store=awkward, files=files, out=out) for word in line.split())
+            runs[line] = out, pool.submit(run, *words)
+    return runs
+
+
+@pytest.mark.parametrize("line", STANDALONE, ids=lambda line: line.split()[0])
+def test_every_other_command_runs(standalone_runs, line):
+    out, status = standalone_runs[line]
+    assert status.result() == 0
+    assert (out / STANDALONE[line]).is_dir()

@@ -10,10 +10,12 @@ import random
 import pytest
 
 from spendwatch.functions.parsing import MISSING_TOKENS
+from spendwatch.operators.cleaning import valid_actions
 from spendwatch.plans import loading
 from spendwatch.schema import AWARD_FIELDS, REQUIRED_AWARD_FIELDS
 from spendwatch.sources import award_csv, csv_records
-from tests.support import rows_of, run_sql, settings
+from spendwatch.sources.csv_files import find_files
+from tests.support import physical_plan, rows_of, run_sql, settings, write_csv
 
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 FIELDS = [
@@ -41,12 +43,23 @@ def random_file(seed: int, header: list[str], line_break: str = "\n") -> str:
 
 
 def read_texts(spark, paths):
-    records = csv_records.read_records(spark, csv_records.find_files(spark, paths))
+    records = csv_records.read_records(spark, [file.location for file in find_files(spark, paths)])
     return [row[1:] for row in rows_of(records, "line_no", "file_name", "line_text")]
 
 
-@pytest.mark.parametrize("split_bytes", [157, 2**27], ids=["tiny splits", "whole files"])
-def test_files_with_differing_headers_read_like_the_csv_module(spark, tmp_path, split_bytes):
+@pytest.mark.parametrize(
+    ("task_bytes", "split_bytes"),
+    [
+        pytest.param(2**30, 2**27, id="built-in reader"),
+        pytest.param(0, 2**27, id="one split per file"),
+        pytest.param(0, 157, id="tiny splits"),
+        pytest.param(10_000, 4000, id="both readers"),
+    ],
+)
+def test_files_with_differing_headers_read_like_the_csv_module(
+    spark, tmp_path, monkeypatch, task_bytes, split_bytes
+):
+    monkeypatch.setattr(award_csv, "MAX_BYTES_PER_TASK", task_bytes)
     few = ["naics_code", "spare", "recipient_name", "naics_code", "Award_Type", " action_date"]
     files = {
         "1 plain+.csv": random_file(1, list(AWARD_FIELDS)),
@@ -54,6 +67,8 @@ def test_files_with_differing_headers_read_like_the_csv_module(spark, tmp_path,
         "3 é#.csv": BOM + random_file(3, [f'"{name}"' for name in few]),
         "4 long.csv": 'recipient_name,naics_code\n"' + "line\n" * 300 + '",1\nlast,2\n',
         "5 header only.csv": ",".join(AWARD_FIELDS),
+        "6 like the first.csv": random_file(6, list(AWARD_FIELDS)) + '\n \n""\n#,x\n',
+        "7 odd names.csv": random_file(7, ["NAICS_CODE", "", "a.b`", "naics_code", "file_name"]),
     }
     for name, text in files.items():
         (tmp_path / name).write_bytes(text.encode())
@@ -62,6 +77,27 @@ def test_files_with_differing_headers_read_like_the_csv_module(spark, tmp_path,
     assert rows == [row for name, text in files.items() for row in expected_rows(name, text)]
 
 
+@pytest.mark.parametrize("task_bytes", [2**30, 0], ids=["built-in reader", "split reader"])
+def test_any_text_survives_a_round_trip(spark, tmp_path, monkeypatch, task_bytes):
+    monkeypatch.setattr(award_csv, "MAX_BYTES_PER_TASK", task_bytes)
+    draw, characters = random.Random(0), 'a "",,\n\r\\#\t\0\x85' + BOM
+    rows = [
+        {name: "".join(draw.choices(characters, k=draw.randint(1, 5))) for name in AWARD_FIELDS}
+        for _ in range(2000)
+    ]
+    read = award_csv.read_award_files(spark, [write_csv(tmp_path / "a.csv", rows)])
+    assert [row[2:] for row in rows_of(read)] == [tuple(row.values()) for row in rows]
+
+
+def test_any_mix_of_line_breaks(spark, tmp_path):
+    mixes = {"a": ("\r\n", "\n", "\r\n"), "b": ("\n", "\r\n", "\n"), "c": ("\r",) * 3}
+    mixes["d"] = ("\n", "\n", "\r\n")
+    for name, breaks in mixes.items():
+        (tmp_path / name).write_bytes("naics_code{}1{}2{}".format(*breaks).encode())
+    read = award_csv.read_award_files(spark, [tmp_path])
+    assert rows_of(read, "file_name", "naics_code") == [(name, n) for name in mixes for n in "12"]
+
+
 def test_files_keep_the_given_order_and_absent_ones_are_skipped(spark, tmp_path, caplog):
     (tmp_path / "a.csv").write_text("h\n1\n")
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"h\n2\n"))
@@ -69,6 +105,8 @@ def test_files_keep_the_given_order_and_absent_ones_are_skipped(spark, tmp_path,
     wanted = [("b.csv.gz", "h"), ("b.csv.gz", "2"), ("a.csv", "h"), ("a.csv", "1")]
     assert read_texts(spark, paths) == wanted
     assert "absent.csv" in caplog.text
+    actions = award_csv.read_actions(spark, find_files(spark, paths))
+    assert rows_of(actions, "row_seq", "source_file") == [(1, "b.csv.gz"), (2, "a.csv")]
 
 
 def test_a_subfolder_is_one_file_in_parts(spark, tmp_path):
@@ -86,6 +124,12 @@ def test_an_unclosed_quote_neither_reaches_the_next_file_nor_fills_a_task(spark,
     assert max(text.count("\n") for _, text in records) < csv_records.MAX_RECORD_LINES
 
 
+def test_filters_on_the_fields_do_not_split_a_record_again(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(random_file(1, list(AWARD_FIELDS)))
+    actions = award_csv.read_actions(spark, find_files(spark, [tmp_path]))
+    assert physical_plan(valid_actions(actions)).count("regexp_extract_all") <= 1
+
+
 def test_deliveries_without_files_or_with_clashing_names_are_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         award_csv.read_award_files(spark, [tmp_path / "absent.csv"])
@@ -94,6 +138,12 @@ def test_deliveries_without_files_or_with_clashing_names_are_refused(spark, tmp_
         award_csv.read_award_files(spark, [tmp_path, tmp_path / "a.csv"])
 
 
+def test_an_unreadable_file_is_not_passed_over_in_silence(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_text("not compressed")
+    with pytest.raises(ValueError, match="cannot read"):
+        award_csv.read_award_files(spark, [tmp_path])
+
+
 def test_file_checks_on_the_given_tables(spark, given):
     by_file = "SELECT file_name, list(line_text ORDER BY line_no) FROM award_csv_lines GROUP BY 1"
     wanted = []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import numpy as np
@@ -9,24 +10,36 @@ import pytest
 
 from spendwatch.jobs import detect, review
 from spendwatch.operators import flags, tuning
-from spendwatch.operators.features import FEATURES
+from spendwatch.operators.features import FEATURES, model_input
 from spendwatch.operators.star import Star
 from spendwatch.plans import (
-    common_sql,
     detection,
     detection_sql,
     enrichment_sql,
+    review_sql,
     streams,
     streams_sql,
     vendors_sql,
 )
-from spendwatch.plans.common_sql import DELIVERY, baselines
 from spendwatch.schema import FEEDBACK_EVENTS, FLAGS, ZSCORE
 from spendwatch.sources.store import Store
 from tests.plain_forest import assert_like_a_plain_forest
 from tests.support import assert_same_rows, frame, rows_of, run_sql, settings, tuples
 
 COLUMNS = list(FEATURES)
+FOREST_QUERIES = (
+    detection.awards_to_flags,
+    detection.run_detection_tuned,
+    detection.run_detection,
+    detection.detect_with_name_similarity,
+    detection.tune_on_false_positives,
+    detection.tune_contamination,
+    detection.detector_metrics,
+    detection.forest_scores,
+    detection.approx_contamination_flags,
+    detection.forest_fit,
+    streams.stream_forest_scoring,
+)
 
 
 def by_record(table, key="record_id"):
@@ -49,11 +62,19 @@ def features(folder):
 
 
 @pytest.fixture(scope="module")
-def scores(spark, folder):
-    return by_record(detection.forest_scores(spark, folder).toArrow())
+def result(spark, folder):
+    """Gives the result of one of the `FOREST_QUERIES`, which run side by side."""
+    with ThreadPoolExecutor(6) as pool:
+        runs = {query: pool.submit(query, spark, folder) for query in FOREST_QUERIES}
+    return lambda query: runs[query].result()
+
+
+@pytest.fixture(scope="module")
+def scores(result):
+    return by_record(result(detection.forest_scores).toArrow())
 
 
-def test_scores_are_those_of_an_isolation_forest(scores, features):
+def test_scores_are_those_of_an_isolation_forest(features, scores):
     assert scores.labelled.equals(features.labelled)
     real = features[~features.labelled]
     assert_like_a_plain_forest(scores.if_score, real[COLUMNS], features[COLUMNS])
@@ -65,17 +86,17 @@ def test_scores_do_not_depend_on_the_partitioning(spark, folder, scores, as_if_l
         assert by_record(detection.forest_scores(spark, folder).toArrow()).equals(scores)
 
 
-def test_a_reloaded_model_gives_the_same_scores(spark, folder, scores, tmp_path):
+def test_a_reloaded_model_gives_the_same_scores(spark, result, folder, scores, tmp_path):
     star = Star.read(Store.open(spark, folder))
     detect.train(star, Store(spark, tmp_path))
     reloaded = detect.load_model(Store.open(spark, tmp_path))
-    rescored = by_record(reloaded.score(detect.model_input(star)).toArrow())
+    rescored = by_record(reloaded.score(model_input(star)).toArrow())
     assert rescored.if_score.equals(scores.if_score)
-    assert rows_of(detection.forest_fit(spark, folder)) == rows_of(reloaded.nodes)
+    assert rows_of(result(detection.forest_fit)) == rows_of(reloaded.nodes)
 
 
-def test_the_estimated_cutoff_is_close_in_rank(spark, folder, scores):
-    estimated = by_record(detection.approx_contamination_flags(spark, folder).toArrow())
+def test_the_estimated_cutoff_is_close_in_rank(result, scores):
+    estimated = by_record(result(detection.approx_contamination_flags).toArrow())
     (cutoff,) = estimated.cutoff.unique()
     real = scores.if_score[~scores.labelled]
     assert (real < cutoff).sum() <= 0.051 * len(real) + 1
@@ -83,8 +104,8 @@ def test_the_estimated_cutoff_is_close_in_rank(spark, folder, scores):
     assert estimated.if_flagged.equals(scores.if_score < cutoff)
 
 
-def test_name_similarity_is_a_sixth_feature(spark, folder, features):
-    verdicts = detection.detect_with_name_similarity(spark, folder).toArrow()
+def test_name_similarity_is_a_sixth_feature(result, folder, features):
+    verdicts = result(detection.detect_with_name_similarity).toArrow()
     similarity = run_sql(folder, vendors_sql.RECORD_NAME_SIMILARITY)
     assert_same_rows(verdicts.select(similarity.column_names), similarity)
     verdicts = by_record(verdicts)
@@ -93,8 +114,8 @@ def test_name_similarity_is_a_sixth_feature(spark, folder, features):
     assert_flags_below_quantile(verdicts)
 
 
-def test_arriving_actions_are_scored_by_the_stores_forest(spark, folder, features, scores):
-    scored = streams.stream_forest_scoring(spark, folder).toArrow()
+def test_arriving_actions_are_scored_by_the_stores_forest(result, folder, features, scores):
+    scored = result(streams.stream_forest_scoring).toArrow()
     described = run_sql(folder, streams_sql.ARRIVAL_FEATURES)
     assert_same_rows(scored.select(described.column_names), described)
     scored = by_record(scored, "row_seq")
@@ -104,7 +125,7 @@ def test_arriving_actions_are_scored_by_the_stores_forest(spark, folder, feature
     assert scored.if_flagged.equals(scored.if_score < scored.cutoff)
 
 
-def test_tuning_picks_the_best_eligible_candidate(spark, folder, scores):
+def test_tuning_picks_the_best_eligible_candidate(result, scores):
     candidates = []
     for percent in range(1, 16):
         flagged = scores.if_score < np.quantile(scores.if_score[~scores.labelled], percent / 100)
@@ -113,16 +134,16 @@ def test_tuning_picks_the_best_eligible_candidate(spark, folder, scores):
         candidates.append((Decimal(percent) / 100, flagged.sum(), found, f1, flagged.mean()))
     best = max((row for row in candidates if row[4] < 0.10), key=lambda row: row[3])[0]
 
-    report = detection.tune_contamination(spark, folder)
+    report = result(detection.tune_contamination)
     figures = ("contamination", "flags", "true_positives", "f1", "flag_rate", "is_best")
     assert rows_of(report, *figures) == [(*row, row[0] == best) for row in candidates]
-    tuned = by_record(detection.run_detection_tuned(spark, folder).toArrow())
+    tuned = by_record(result(detection.run_detection_tuned).toArrow())
     assert set(tuned.contamination) == {best}
     assert_flags_below_quantile(tuned, float(best))
 
 
-def test_only_flagged_records_are_typed_and_explained(spark, folder, features, scores):
-    verdicts = by_record(detection.run_detection(spark, folder).toArrow())
+def test_only_flagged_records_are_typed_and_explained(result, features, scores):
+    verdicts = by_record(result(detection.run_detection).toArrow())
     assert verdicts[["if_score", "if_flagged"]].equals(scores[["if_score", "if_flagged"]])
     assert verdicts.zscore.equals(features.zscore.mask(features.labelled))
     assert verdicts.zscore_flagged.equals(features.zscore.abs() > 3)
@@ -132,29 +153,19 @@ def test_only_flagged_records_are_typed_and_explained(spark, folder, features, s
     assert verdicts.explanation[verdicts.zscore_flagged].str.startswith("Contract value").all()
 
 
-def test_fresh_metrics_count_injected_outliers_by_their_zscore(spark, folder, features):
+def test_fresh_metrics_count_injected_outliers_by_their_zscore(result, folder, features):
     judged = by_record(run_sql(folder, enrichment_sql.ZSCORE_LABELLED_RECORDS))
     found = judged.detected[judged.index.isin(features.index)].sum()
-    metrics = detection.detector_metrics(spark, folder).toPandas().set_index("detector")
+    metrics = result(detection.detector_metrics).toPandas().set_index("detector")
     assert metrics.loc["zscore", "flags"] == found + (features.zscore.abs() > 3).sum()
     assert metrics.loc["zscore", "recall"] == found / features.labelled.sum()
     false_alarms = metrics.loc["forest", "flags"] - metrics.loc["forest", "true_positives"]
     assert false_alarms == pytest.approx(0.05 * (~features.labelled).sum(), abs=2)
 
 
-def test_a_raw_delivery_ends_as_verdicts_on_its_awards(spark, folder):
-    described = f"""
-        WITH {DELIVERY}
-        SELECT award_id, recipient_name, amount, ln(1 + amount::DOUBLE) AS log_amount,
-               {common_sql.ZSCORE} AS zscore,
-               ln(1 + count(*) OVER (PARTITION BY recipient_name)) AS log_vendor_freq,
-               coalesce(award_day_of_year, median(award_day_of_year) OVER ()) AS day_of_year,
-               (day_of_year BETWEEN 243 AND 273)::DOUBLE AS is_yearend,
-               is_yearend = 1 AND action_date IS NOT NULL AS yearend
-        FROM clean c JOIN {baselines("clean")} b ON b.naics_code IS NOT DISTINCT FROM c.naics_code
-    """
-    awards = by_record(run_sql(folder, described), "award_id")
-    verdicts = by_record(detection.awards_to_flags(spark, folder).toArrow(), "award_id")
+def test_a_raw_delivery_ends_as_verdicts_on_its_awards(result, folder):
+    awards = by_record(run_sql(folder, detection_sql.DELIVERY_FEATURES), "award_id")
+    verdicts = by_record(result(detection.awards_to_flags).toArrow(), "award_id")
     exact = ["recipient_name", "amount", "zscore", "yearend"]
     assert verdicts[exact].equals(awards[exact])
     assert_like_a_plain_forest(verdicts.if_score, awards[COLUMNS], awards[COLUMNS])
@@ -170,6 +181,25 @@ def test_a_raw_delivery_ends_as_verdicts_on_its_awards(spark, folder):
         assert row.flag_type == (kind if row.if_flagged or row.zscore_flagged else None)
 
 
+def test_each_retuning_step_counts_the_verdicts_on_its_flags(result, folder, features, scores):
+    judged = run_sql(folder, review_sql.APPLY_FEEDBACK).to_pandas()
+    decided = judged[judged.analyst_feedback.isin(["actionable", "not_actionable"])]
+    in_order = decided.sort_values(["feedback_timestamp", "flag_id"], na_position="first")
+    verdicts = in_order.groupby("record_id").analyst_feedback.last()
+    real = features[~features.labelled].join(scores.if_score).join(verdicts)
+
+    steps = result(detection.tune_on_false_positives).collect()
+    for step in steps:
+        cutoff = np.quantile(real.if_score, float(step.contamination))
+        flagged = real[(real.if_score < cutoff) | (real.zscore.abs() > step.zscore_threshold)]
+        said = flagged.analyst_feedback
+        counts = (len(flagged), said.count(), (said == "not_actionable").sum())
+        assert (step.flags, step.reviewed, step.false_positives) == counts
+    assert not any(step.target_met for step in steps[:-1])
+    (chosen,) = (step for step in steps if step.is_chosen)
+    assert chosen.actionability_rate_pct == max(step.actionability_rate_pct for step in steps)
+
+
 class TestDetectionJob:
     @pytest.fixture
     def store(self, spark, awkward, tmp_path):

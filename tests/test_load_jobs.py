@@ -23,8 +23,9 @@ from spendwatch.schema import (
     VENDORS,
     ZSCORE,
 )
+from spendwatch.sources import award_csv
 from spendwatch.sources.store import Store
-from tests.support import action, assert_same_rows, frame, rows_of, run_sql, write_csv
+from tests.support import action, assert_same_rows, frame, rows_of, run_sql, settings, write_csv
 
 
 @pytest.fixture
@@ -42,7 +43,7 @@ def contents(store):
 
 
 def stop(*_):
-    raise KeyboardInterrupt
+    raise InterruptedError
 
 
 def test_the_first_valid_action_wins_even_after_an_invalid_one(spark):
@@ -106,12 +107,13 @@ class TestFullLoad:
                 assert table.columns.items() <= set(spark.read.parquet(part).dtypes)
 
     def test_a_rerun_after_a_stop_duplicates_nothing(self, spark, store, files, monkeypatch):
-        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(enrich, "inject_vendor_duplicates", stop)
             load.load_full(store, files)
         resumed = Store.open(spark, store.folder)
         assert load.load_full(resumed, files).first().records == 132
         finished = contents(resumed)
+        monkeypatch.setattr(award_csv, "read_actions", stop)
         load.load_full(resumed, files)
         assert contents(resumed) == finished
 
@@ -151,6 +153,7 @@ class TestFileByFileLoad:
         ("3.csv", "loaded", 0, 0, 0, 0, 0),
         ("4.csv", "loaded", 2, 0, 2, 1, 1),
         ("5.csv", "failed", 0, 0, 0, 0, 0),
+        ("6.csv.gz", "failed", 0, 0, 0, 0, 0),
     ]
 
     @pytest.fixture
@@ -162,6 +165,7 @@ class TestFileByFileLoad:
         again = action(0, "A", "400", recipient_name="Zenith", naics_code="999999")
         write_csv(folder / "4.csv", [again, action(0, "C")])
         (folder / "5.csv").touch()
+        (folder / "6.csv.gz").write_text("made up for the test, and not compressed")
         return folder
 
     def test_unusable_files_are_logged_and_passed_over(self, store, folder, caplog):
@@ -172,11 +176,11 @@ class TestFileByFileLoad:
 
     def test_a_restart_keeps_finished_files(self, spark, store, folder, monkeypatch):
         appends = iter([load.append_rows, stop])
-        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(load, "append_rows", lambda *args: next(appends)(*args))
             load_files.load_files(store, folder, files_per_change=2)
         resumed = Store.open(spark, store.folder)
-        assert rows_of(resumed.read(load_files.FILE_LEDGER)) == self.REPORT[:1]
+        assert rows_of(resumed.read(load_files.FILE_LEDGER)) == [self.REPORT[0], self.REPORT[2]]
         assert rows_of(load_files.load_files(resumed, folder)) == self.REPORT
         assert resumed.read(RECORDS).count() == 4
 
@@ -193,6 +197,19 @@ class TestMerge:
         merged = loading.merge_awards_into_store(spark, str(stocked.folder))
         assert_same_rows(merged.toArrow(), run_sql(awkward, loading_sql.MERGE_AWARDS_INTO_STORE))
 
+    def test_a_small_delivery_finds_its_keys_in_a_narrowed_store(self, spark, given, tmp_path):
+        origin = Store.open(spark, given)
+        few = origin.read(AWARD_ACTIONS).where("row_seq <= 100")
+
+        def merge(folder):
+            store = origin.branch(folder)
+            load.merge_delivery(store, few, "few")
+            return rows_of(store.read(RECORDS), "record_id", "vendor_id", "contract_id")
+
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2000"}):
+            narrowed = merge(tmp_path / "narrowed")
+        assert narrowed == merge(tmp_path / "whole")
+
     def test_orphans_do_not_adopt_new_rows(self, stocked):
         orphans = rows_of(quality.orphans(Star.read(stocked), stocked.read(FLAGS)))
         load.load_delivery(stocked, stocked.read(AWARD_ACTIONS), "october")

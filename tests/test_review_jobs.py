@@ -52,6 +52,14 @@ def test_feedback_and_audit_jobs_never_log_an_event_twice(store, awkward):
     assert audited + len(refused) == events.distinct().count()
 
 
+def test_a_late_event_in_a_later_run_does_not_undo_a_newer_verdict(store, awkward):
+    events = store.read(FEEDBACK_EVENTS)
+    for part in ("event_id > 200", "event_id <= 200"):
+        review.apply_feedback(store, events.where(part))
+    wanted = run_sql(awkward, review_sql.APPLY_FEEDBACK).drop_columns("updated")
+    assert_same_rows(store.read(FLAGS).select(wanted.column_names).toArrow(), wanted)
+
+
 def test_a_stop_before_the_audit_leaves_the_flags_as_they_were(spark, store, monkeypatch):
     review.apply_feedback(store, frame(spark, FEEDBACK_EVENTS, []))
     before = rows_of(store.read(FLAGS))
@@ -128,14 +136,13 @@ def test_planted_constraint_violations_are_found(spark):
 def test_the_dashboard_can_be_refreshed_in_place(store, output, awkward):
     for _ in range(2):
         reports.refresh_dashboard(store, output)
-    agencies = "SELECT DISTINCT awarding_agency FROM contract_dim WHERE awarding_agency NOT NULL"
     pages = {
         "overview": review_sql.DASHBOARD_OVERVIEW,
         "flags_by_type": review_sql.FLAGS_BY_TYPE,
         "agency_summary": review_sql.AGENCY_SUMMARY,
         "review_queue": review_sql.REVIEW_QUEUE,
         "recent_audit": review_sql.RECENT_AUDIT,
-        "agencies": agencies,
+        "agencies": review_sql.DISTINCT_AGENCIES,
     }
     for name, sql in pages.items():
         assert_same_rows(output.read(Table(name)).toArrow(), run_sql(awkward, sql))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spendwatch.operators import quantiles
 from spendwatch.operators.components import connected_components
 from spendwatch.operators.histogram import histogram
-from spendwatch.operators.joins import lookup
+from spendwatch.operators.joins import lookup, narrow_to
 from spendwatch.operators.ranking import first_per_group, number_rows
 from spendwatch.sources import scratch
 from tests.support import physical_plan, rows_of, settings, tuples
@@ -55,6 +55,11 @@ class TestLookup:
         assert ("BroadcastHashJoin" in physical_plan(joined)) == broadcast
 
 
+@pytest.mark.parametrize(("batch_rows", "kept"), [(100, 100), (1_000_000, 5_000_000)])
+def test_a_large_table_is_narrowed_by_a_small_batch_only(spark, batch_rows, kept):
+    assert narrow_to(spark.range(5_000_000), "id", spark.range(batch_rows), "id").count() == kept
+
+
 class TestRanking:
     def test_rows_are_numbered_within_groups_that_span_partitions(self, spark, as_if_large):
         draw = random.Random(0)
