@@ -13,6 +13,7 @@ from spendwatch.jobs import detect, end_to_end, enrich, load, load_files, publis
 from spendwatch.operators import audit, summaries
 from spendwatch.operators.review import review_queue
 from spendwatch.operators.star import Star
+from spendwatch.plans.catalog import QUERIES
 from spendwatch.schema import (
     ACCESS_EVENTS,
     AUDIT_LOG,
@@ -28,7 +29,7 @@ from spendwatch.sources.csv_files import find_files
 from spendwatch.sources.csv_records import read_records
 from spendwatch.sources.store import Store
 from spendwatch.streaming import awards, events, scoring
-from spendwatch.streaming.batches import arrivals
+from spendwatch.streaming.landing import arrivals, land_files
 
 log = logging.getLogger("spendwatch")
 
@@ -50,6 +51,8 @@ ARGUMENTS = {
     "access_events": dict(help="Parquet file or folder of the review application's events"),
     "term": dict(help="a piece of a vendor name"),
     "statement": dict(help="Spark SQL over the store's tables and views"),
+    "query": dict(choices=QUERIES, metavar="query", help="one of: %(choices)s"),
+    "--save": dict(help="write all rows as Parquet to this new folder instead of showing some"),
     "batch": dict(help="name under which the store remembers this step"),
     "--batch": dict(help="name under which the store remembers this load"),
     "--into": dict(help="write to this folder and leave the store untouched"),
@@ -281,10 +284,20 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
     _show(spark.sql(args.statement))
 
 
+@command("query", "query", "store", "--save")
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query on a folder of tables, which stays as it is."""
+    result = QUERIES[args.query](spark, args.store)
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        _show(result)
+
+
 @command("land", "landing", "paths")
 def _land(spark: SparkSession, args: Arguments) -> None:
     """Convert new award files into the feed that the award streams read."""
-    awards.land_files(spark, args.paths, args.landing)
+    land_files(spark, args.paths, args.landing)
 
 
 @command("stream-load", "landing", "store")

@@ -27,9 +27,9 @@ def is_yearend(
     day: str = "award_day_of_year", days: tuple[int, int] = rules.YEAREND_DAYS
 ) -> Column:
     """The day of the year lies in the last month of the fiscal year."""
-    return F.col(day).between(*days).eqNullSafe(True)
+    return F.expr(f"({day} >= {days[0]} AND {day} <= {days[1]}) IS TRUE")
 
 
 def is_outlier(zscore: str, threshold: float = rules.ZSCORE_THRESHOLD) -> Column:
     """The z-score is strictly beyond the threshold on either side."""
-    return (F.abs(zscore) > threshold).eqNullSafe(True)
+    return F.expr(f"(abs({zscore}) > {float(threshold)!r}d) IS TRUE")

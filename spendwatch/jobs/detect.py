@@ -12,7 +12,13 @@ from spendwatch import rules
 from spendwatch.jobs.ids import FLAG_IDS, reserve_shift
 from spendwatch.operators import evaluation, feedback, flags, summaries, tuning
 from spendwatch.operators.features import FEATURES, Scaler, model_input
-from spendwatch.operators.model import Model, fit_and_score, flag_below, score_cutoff
+from spendwatch.operators.model import (
+    Model,
+    check_contamination,
+    fit_and_score,
+    flag_below,
+    score_cutoff,
+)
 from spendwatch.operators.star import Star
 from spendwatch.operators.vendor_names import with_name_similarity
 from spendwatch.schema import FLAGS, ZSCORE, Table
@@ -66,6 +72,7 @@ def detect(
         score_labelled: Give injected records a z-score against the real statistics. By default
             they have none, which hides them from that detector and understates both recalls.
     """
+    check_contamination(contamination)
     star = Star.read(store)
     carried = ("vendor_id", "contract_id", "synthetic_anomaly_type", *flags.EXPLANATION_INPUTS)
     usable = model_input(star, *carried, score_labelled=score_labelled)

@@ -5,15 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendwatch.jobs import enrich, load
 from spendwatch.operators.frames import union_all
 from spendwatch.schema import AWARD_FIELDS, Table
 from spendwatch.sources import award_csv, scratch
-from spendwatch.sources.csv_files import CsvFile, find_files
+from spendwatch.sources.csv_files import CsvFile, file_names, find_files, not_listed
 from spendwatch.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -45,14 +44,12 @@ def load_files(store: Store, folder: object, files_per_change: int = FILES_PER_C
     with far fewer Spark jobs, and is the most work that a stop can cost.
     """
     files = find_files(store.spark, [folder])
-    listed = _names(store.spark, files)
-    loaded = store.read(FILE_LEDGER).join(listed, "file_name", "left_semi")
-    finished = {row.file_name for row in loaded.take(len(files))}
-    pending = [file for file in files if file.name not in finished and _is_usable(file)]
+    unloaded = not_listed(files, store.read(FILE_LEDGER).select("file_name"))
+    pending = [file for file in unloaded if _is_usable(file)]
     for start in range(0, len(pending), files_per_change):
         _load_together(store, pending[start : start + files_per_change])
     enrich.refresh(store)
-    report = listed.join(store.read(FILE_LEDGER), "file_name", "left")
+    report = file_names(store.spark, files).join(store.read(FILE_LEDGER), "file_name", "left")
     return report.fillna("failed", "status").fillna(0)
 
 
@@ -75,7 +72,7 @@ def _load_together(store: Store, files: Sequence[CsvFile]) -> None:
             "new_contracts": added.contracts,
             "new_vendors": added.vendors,
         }
-        change.append(FILE_LEDGER, _ledger_rows(_names(store.spark, files), counted))
+        change.append(FILE_LEDGER, _ledger_rows(file_names(store.spark, files), counted))
 
 
 def _ledger_rows(names: DataFrame, counted: dict[str, DataFrame]) -> DataFrame:
@@ -90,8 +87,3 @@ def _ledger_rows(names: DataFrame, counted: dict[str, DataFrame]) -> DataFrame:
         .selectExpr("*", "'loaded' AS status", "rows_read - records_loaded AS rows_skipped")
     )
     return FILE_LEDGER.conform(counts)
-
-
-def _names(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    names = pa.array([file.name for file in files], pa.string())
-    return spark.createDataFrame(pa.table({"file_name": names}))

@@ -42,11 +42,11 @@ def largest_categories(
         top(sizeable, limit, F.desc("record_count"), F.asc_nulls_last(CATEGORY))
     )
 
-    position = F.lit(None).cast("int")
-    for row in largest.take(limit):
-        in_category = F.col(CATEGORY).eqNullSafe(row[CATEGORY])
-        position = F.when(in_category, row.position).otherwise(position)
-    tails = exact_quantiles_by(rows.where(position.isNotNull()), position, "amount", [TAIL])
+    # A category's code as text that is never null.
+    code = F.expr(f"nvl('#' || {CATEGORY}, '')")
+    codes = [text for _, text in sorted(largest.select("position", code).take(limit))]
+    position = F.array_position(F.lit(codes).cast("array<string>"), code)
+    tails = exact_quantiles_by(rows.where(position > 0), position, "amount", [TAIL])
     by_position = F.lit([tails[at].quantile(TAIL) for at in sorted(tails)]).cast("array<double>")
     return largest.withColumn("p99_value", F.element_at(by_position, F.col("position")))
 

@@ -56,6 +56,12 @@ def fit_and_score(
     return model, scratch.stage(scored)
 
 
+def check_contamination(contamination: float) -> None:
+    """Refuse a share that would flag nothing, or the majority."""
+    if not 0 < contamination <= 0.5:
+        raise ValueError(f"contamination must be above 0 and at most 0.5, not {contamination}")
+
+
 def score_cutoff(
     scored: DataFrame, contamination: float = rules.DEFAULT_CONTAMINATION, exact: bool = True
 ) -> float:
@@ -63,8 +69,7 @@ def score_cutoff(
 
     With `exact` off it is estimated in a single pass, to 0.02% in rank.
     """
-    if not 0 < contamination <= 0.5:
-        raise ValueError(f"contamination must be above 0 and at most 0.5, not {contamination}")
+    check_contamination(contamination)
     real = scored.where("NOT labelled")
     if exact:
         return exact_quantiles(real, "if_score", [contamination]).quantile(contamination)

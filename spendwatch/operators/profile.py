@@ -38,8 +38,8 @@ BANDS = {
     "extreme": "z > 10",
 }
 
-# Per series of the density comparison: the quantile that caps it, and its number of bins.
-DENSITY_SERIES = {"real": (0.999, 60), "synthetic": (1.0, 20)}
+# The series of the density comparison: name, the quantile that caps it, and its number of bins.
+DENSITY_SERIES = (("real", 0.999, 60), ("synthetic", 1.0, 20))
 
 
 def amount_statistics(amounts: DataFrame) -> DataFrame:
@@ -80,19 +80,19 @@ def amount_histogram(amounts: DataFrame, cap_at: float = 0.99, bins: int = 60) -
 
 def amount_densities(records: DataFrame) -> DataFrame:
     """Density of ln(1 + amount) for the real and for the injected `records`, each of area 1."""
-    series = F.when(is_labelled(), "synthetic").otherwise("real")
+    series = is_labelled().cast("int")
     positive = records.where(f"{AMOUNT} > 0")
-    caps = [cap_at for cap_at, _ in DENSITY_SERIES.values()]
+    caps = [cap_at for _, cap_at, _ in DENSITY_SERIES]
     ranked = exact_quantiles_by(positive, series, AMOUNT, caps)
 
-    def density(name: str, cap_at: float, bins: int) -> DataFrame:
-        capped = _capped(ranked.get(name), cap_at)
+    def density(number: int, name: str, cap_at: float, bins: int) -> DataFrame:
+        capped = _capped(ranked.get(number), cap_at)
         area = F.expr("bin_high - bin_low") * (capped.count if capped else 0)
-        return _log_histogram(positive.where(series == name), capped, bins).select(
+        return _log_histogram(positive.where(series == number), capped, bins).select(
             F.lit(name).alias("series"), "*", F.try_divide("records", area).alias("density")
         )
 
-    return union_all(density(name, *settings) for name, settings in DENSITY_SERIES.items())
+    return union_all(density(number, *settings) for number, settings in enumerate(DENSITY_SERIES))
 
 
 def label_counts(records: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Callable, Hashable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
@@ -25,6 +25,8 @@ SUBCELLS = 4096
 # For the one-pass alternative, `percentile_approx`: its rank is off by at most 1 / this.
 SKETCH_ACCURACY = 5000
 
+Group = int | None
+
 
 @dataclass(frozen=True)
 class Ranked:
@@ -52,17 +54,15 @@ class Ranked:
         return Ranked(self.count, {rank: min(value, cap) for rank, value in self.values.items()})
 
 
-def exact_quantiles(
-    frame: DataFrame, column: str, probabilities: Sequence[float]
-) -> Ranked | None:
+def exact_quantiles(frame: DataFrame, column: str, probabilities: Sequence[float]) -> Ranked | None:
     """The extremes and the given quantiles of the non-null values; None if there are none."""
     return exact_quantiles_by(frame, F.lit(0), column, probabilities).get(0)
 
 
 def exact_quantiles_by(
     frame: DataFrame, group: Column, column: str, probabilities: Sequence[float]
-) -> dict[Hashable, Ranked]:
-    """`exact_quantiles` for each of a few groups. The caller must bound their number."""
+) -> dict[Group, Ranked]:
+    """`exact_quantiles` for each value of `group`, a whole number that may take only a few."""
 
     def ranks(count: int) -> Iterable[int]:
         for probability in probabilities:
@@ -81,18 +81,27 @@ def nth_smallest(frame: DataFrame, column: str, n: int) -> float | None:
 class _Cell(NamedTuple):
     """The `size` values of a group from `low` to `high`, which follow `first_rank` others."""
 
-    group: Hashable
+    group: Group
     low: float
     high: float
     size: int
     first_rank: int
 
-    def holds(self) -> Column:
-        return F.col("group").eqNullSafe(self.group) & F.col("value").between(self.low, self.high)
+    def holds(self) -> str:
+        """SQL: the row lies in this cell."""
+        group, low, high = map(_literal, (self.group, self.low, self.high))
+        return f"(`group` <=> {group} AND value >= {low} AND value <= {high})"
+
+    def subcell(self) -> str:
+        """SQL: the finer cell of a row. A small cell is cut into its single values."""
+        share = f"(value - {_literal(self.low)}) / {_literal(self.high - self.low)}"
+        return share if self.size <= SUBCELLS else f"rint({share} * {SUBCELLS})"
+
 
-    def subcell(self) -> Column:
-        share = (F.col("value") - self.low) / (self.high - self.low)
-        return share if self.size <= SUBCELLS else F.rint(share * SUBCELLS)
+def _literal(number: float | None) -> str:
+    if number is None:
+        return "NULL"
+    return f"{number}L" if isinstance(number, int) else f"{number!r}d"
 
 
 def _position(probability: float, count: int) -> Fraction:
@@ -101,21 +110,22 @@ def _position(probability: float, count: int) -> Fraction:
 
 def _order_statistics(
     frame: DataFrame, group: Column, value: Column, ranks: Callable[[int], Iterable[int]]
-) -> dict[Hashable, Ranked]:
+) -> dict[Group, Ranked]:
     values = frame.select(group.alias("group"), value.alias("value"))
     values = values.where("abs(double(value)) < double('infinity')")
-    log_cell = F.expr(f"floor(signum(value) * log1p(abs(double(value))) * {CELLS_PER_LOG_UNIT})")
+    log_cell = f"floor(signum(value) * log1p(abs(double(value))) * {CELLS_PER_LOG_UNIT})"
 
     counts, homes = {}, {}
-    for name, cells in _count_cells(values, F.col("group"), log_cell).items():
+    for name, cells in _count_cells(values, log_cell).items():
         count = counts[name] = sum(size for _, _, size in cells)
         homes.update(_locate(name, {0, count - 1, *ranks(count)}, cells, 0))
 
     while mixed := list({cell for cell in homes.values() if cell.low < cell.high}):
-        inside = [cell.holds() for cell in mixed]
-        parent = F.coalesce(*(F.when(holds, index) for index, holds in enumerate(inside)))
-        subcell = F.coalesce(*(F.when(holds, c.subcell()) for holds, c in zip(inside, mixed)))
-        for index, cells in _count_cells(values.where(parent.isNotNull()), parent, subcell).items():
+        parents = " ".join(f"WHEN {cell.holds()} THEN {at}" for at, cell in enumerate(mixed))
+        subcells = " ".join(f"WHEN {at} THEN {cell.subcell()}" for at, cell in enumerate(mixed))
+        inside = values.where(" OR ".join(cell.holds() for cell in mixed))
+        regrouped = inside.selectExpr(f"CASE {parents} END AS `group`", "value")
+        for index, cells in _count_cells(regrouped, f"CASE `group` {subcells} END").items():
             cell = mixed[index]
             wanted = [rank for (_, rank), home in homes.items() if home == cell]
             homes.update(_locate(cell.group, wanted, cells, cell.first_rank))
@@ -126,23 +136,23 @@ def _order_statistics(
     }
 
 
-def _count_cells(values: DataFrame, parent: Column, cell: Column) -> dict[Hashable, list[tuple]]:
-    """Least value, greatest value and size of the occupied cells of each parent, in order."""
+def _count_cells(values: DataFrame, cell: str) -> dict[Group, list[tuple]]:
+    """Least value, greatest value and size of the occupied cells of each group, in order."""
     counted = (
-        values.groupBy(parent.alias("parent"), cell.alias("cell"))
+        values.groupBy("group", F.expr(f"{cell} AS cell"))
         .agg(F.min("value"), F.max("value"), F.count("*"))
         .drop("cell")
         .toArrow()
     )
-    cells: dict[Hashable, list[tuple]] = {}
+    cells: dict[Group, list[tuple]] = {}
     for name, *figures in zip(*(column.to_pylist() for column in counted.columns)):
         cells.setdefault(name, []).append(tuple(figures))
     return {name: sorted(found) for name, found in cells.items()}
 
 
 def _locate(
-    group: Hashable, ranks: Iterable[int], cells: list[tuple], first_rank: int
-) -> dict[tuple[Hashable, int], _Cell]:
+    group: Group, ranks: Iterable[int], cells: list[tuple], first_rank: int
+) -> dict[tuple[Group, int], _Cell]:
     """The cell that holds each rank."""
     starts = [first_rank]
     for _, _, size in cells[:-1]:

@@ -25,7 +25,6 @@ def match_text(name: Column | str = "recipient_name") -> Column:
     return F.regexp_replace(F.upper(name), r"[^\p{L}\p{Nd}]+", "")
 
 
-@scratch.temporary_stages()
 def similar_pairs(vendors: DataFrame) -> DataFrame:
     """Every pair of similar vendors, lower id first, with `distance` and `similarity`."""
     named, texts = _match_texts(vendors)
@@ -73,7 +72,6 @@ def name_similarity(vendors: DataFrame) -> DataFrame:
     return _to_vendors(named, scratch.checkpoint(per_text)).select("vendor_id", "name_similarity")
 
 
-@scratch.temporary_stages()
 def with_name_similarity(records: DataFrame, vendors: DataFrame) -> DataFrame:
     """`records` with their vendor's `name_similarity`, 0 for a vendor similar to none."""
     similar = scratch.checkpoint(name_similarity(vendors))

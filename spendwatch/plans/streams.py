@@ -17,7 +17,7 @@ from spendwatch.schema import (
     Table,
 )
 from spendwatch.streaming import awards, events, scoring
-from spendwatch.streaming.batches import arrivals
+from spendwatch.streaming.landing import arrivals
 
 
 def stream_load_awards(spark: SparkSession, folder: str) -> DataFrame:

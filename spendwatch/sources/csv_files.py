@@ -11,12 +11,13 @@ import io
 import logging
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spendwatch.sources.files import Location
 
@@ -88,3 +89,16 @@ def find_files(spark: SparkSession, paths: Iterable[object]) -> list[CsvFile]:
         raise ValueError(f"the files of a delivery need different names: {repeated}")
     with ThreadPoolExecutor(_CONCURRENT_READS) as pool:
         return list(pool.map(CsvFile.inspect, files))
+
+
+def file_names(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    """A frame with the `file_name` of each file."""
+    names = pa.array([file.name for file in files], pa.string())
+    return spark.createDataFrame(pa.table({"file_name": names}))
+
+
+def not_listed(files: Sequence[CsvFile], names: DataFrame) -> list[CsvFile]:
+    """The files whose name does not occur in the single column of `names`."""
+    listed = names.toDF("file_name").distinct().intersect(file_names(names.sparkSession, files))
+    known = {row.file_name for row in listed.take(len(files))}
+    return [file for file in files if file.name not in known]

@@ -1,34 +1,18 @@
-"""Reading arrivals as a stream, and applying each micro-batch to a store exactly once."""
+"""Running a stream, and applying each micro-batch to a store exactly once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from spendwatch.schema import Table, ddl
+from spendwatch.schema import Table
 from spendwatch.sources import scratch
-from spendwatch.sources.files import Location, literal_glob
 from spendwatch.sources.store import Change, Store
 
 
-def arrivals(
-    spark: SparkSession, path: object, feed: Table, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that arrive at `path`, oldest first, with the feed's declared schema."""
-    location = Location(spark, path)
-    if not location.exists():
-        raise FileNotFoundError(f"nothing to stream at {location}")
-    reader = spark.readStream.schema(ddl(feed.columns))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream accepts a single file only in the form of a glob pattern.
-    parent, name = literal_glob(str(location)).rsplit("/", 1)
-    return reader.parquet(f"{parent}/{{{name}}}")
-
-
 def drain(writer: DataStreamWriter, store: Store, name: str) -> None:
     """Process everything that has arrived, keeping the stream's position in the store's folder."""
     position = f"{store.folder}/_streams/{name}"

@@ -25,6 +25,7 @@ STANDALONE = {
     "inject {out} trial": "vendor_dim",
     "retune {store}": "",
     "search {store} marine": "",
+    "query top_vendors {store} --save {out}/rows": "rows",
     "dashboard {store} {out}": "review_queue",
     "profile {store} {out}": "key_findings",
     "export {store} {out}": "flags",

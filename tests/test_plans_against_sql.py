@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import importlib
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
+from pathlib import Path
 
 import pytest
 
+from spendwatch.plans import catalog
 from tests.support import assert_same_rows, large_table_paths, run_sql
 
-AREAS = "loading enrichment detection review profiling quality vendors streams".split()
-
 # Ids and random draws that a job may choose freely. Their properties are tested with the jobs.
 FREE_COLUMNS = {
     "upsert_vendors": ["vendor_id"],
@@ -26,12 +25,10 @@ ORDERED = {"flagged_contracts", "review_queue"}
 
 
 def queries_with_sql():
-    for area in AREAS:
-        plans = importlib.import_module(f"spendwatch.plans.{area}")
-        statements = vars(importlib.import_module(f"spendwatch.plans.{area}_sql"))
-        for name, query in inspect.getmembers(plans, inspect.isfunction):
-            if name.upper() in statements:
-                yield name, (query, statements[name.upper()])
+    for name, query in catalog.QUERIES.items():
+        statements = vars(importlib.import_module(f"{query.__module__}_sql"))
+        if name.upper() in statements:
+            yield name, (query, statements[name.upper()])
 
 
 QUERIES = dict(queries_with_sql())
@@ -42,7 +39,7 @@ def results(request, spark):
     """Both results of each selected query. They run side by side, as none can fill the cores."""
     folder = request.getfixturevalue(request.param)
     tests = (item for item in request.session.items if item.module is request.module)
-    names = {test.callspec.params["name"] for test in tests}
+    names = {test.callspec.params["name"] for test in tests if "results" in test.fixturenames}
 
     def run(query, sql):
         return query(spark, folder).toArrow(), run_sql(folder, sql)
@@ -59,3 +56,9 @@ def test_query_equals_its_sql(results, name):
     if free:
         assert len(result[free[0]].drop_null().unique()) == result.num_rows
     assert_same_rows(result.drop_columns(free), wanted, ordered=name in ORDERED)
+
+
+def test_every_query_is_documented():
+    listed = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    for name, query in catalog.QUERIES.items():
+        assert f"| `{name}` | {query.__doc__} |" in listed

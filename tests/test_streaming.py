@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import shutil
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -13,11 +12,11 @@ from pyspark.errors import StreamingQueryException
 
 from spendwatch.operators.star import Star
 from spendwatch.plans import loading, streams_sql
-from spendwatch.schema import ACCESS_EVENTS, AWARD_ACTIONS, FEEDBACK_EVENTS, FLAGS, RECORDS
+from spendwatch.schema import ACCESS_EVENTS, AMOUNT, AWARD_ACTIONS, FEEDBACK_EVENTS, FLAGS, RECORDS
 from spendwatch.sources.store import Change, Store
 from spendwatch.streaming import awards, events, scoring
-from spendwatch.streaming.batches import arrivals
-from tests.support import action, assert_same_rows, rows_of, run_sql, write_csv
+from spendwatch.streaming.landing import arrivals, land_files
+from tests.support import action, assert_same_rows, rows_of, run_sql, write_csv, write_table
 
 
 class Feed:
@@ -132,12 +131,17 @@ def test_scoring_keeps_its_model_and_scores_nothing_twice(
     assert rows_of(store.read(scores)) == rows_of(at_once.read(scores))
 
 
-def test_csv_files_are_landed_once_and_in_order(spark, tmp_path):
-    write_csv(tmp_path / "in" / "1.csv", [action(0, "A"), action(0, "B")])
-    awards.land_files(spark, [tmp_path / "in"], tmp_path / "landing")
-    shutil.copy(tmp_path / "in" / "1.csv", tmp_path / "in" / "2.csv")
-    awards.land_files(spark, [tmp_path / "in"], tmp_path / "landing")
-    landed = spark.read.parquet(str(tmp_path / "landing"))
-    rows = rows_of(landed, "row_seq", "source_file", "contract_award_unique_key")
-    assert [row[1:] for row in rows] == [(name, key) for name in ("1.csv", "2.csv") for key in "AB"]
-    assert len({row[0] for row in rows}) == 4
+def test_csv_files_are_landed_once_and_reach_the_stream_in_order(spark, tmp_path):
+    landing, store = tmp_path / "landing", Store(spark, tmp_path / "store")
+    write_table(landing / "_left by a stop", AWARD_ACTIONS, [action(1, "X", source_file="2.csv")])
+    for name in ("1.csv", "2.csv", "2.csv"):
+        write_csv(tmp_path / "in" / name, [action(0, "A", "5"), action(0, "B", "7")])
+        land_files(spark, [tmp_path / "in"], landing)
+    awards.load_stream(arrivals(spark, landing, AWARD_ACTIONS), store)
+    assert rows_of(store.read(RECORDS), "row_seq", "source_file", AMOUNT) == [
+        (1, "1.csv", 5),
+        (2, "1.csv", 7),
+        (3, "2.csv", 5),
+        (4, "2.csv", 7),
+    ]
+    assert len(list(landing.glob("[!_]*"))) == 2
