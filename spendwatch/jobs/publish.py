@@ -57,10 +57,12 @@ def register_views(store: Snapshot, version: str = rules.CURRENT_VERSION) -> dic
     """Make the three reporting views queryable by name in this session, and return them."""
     star, flags = Star.read(store), store.read(FLAGS)
     agencies = summaries.agency_summary(star, flags, version)
+    rate = feedback.actionability(flags.where(is_real()))
+    counts = {verdict: f"{verdict}_count" for verdict in rules.VERDICTS}
     return _register(
         {
             "v_flagged_contracts": review.flagged_contracts(star, flags),
-            "v_actionability_rate": feedback.actionability(flags.where(is_real())),
+            "v_actionability_rate": rate.withColumnsRenamed(counts),
             "v_agency_summary": agencies.orderBy(F.desc("total_flags")),
         }
     )

@@ -71,6 +71,8 @@ def export_flags(store: Snapshot, folder: object) -> DataFrame:
     target = Location(store.spark, folder)
     if (target / "flags").exists():
         raise FileExistsError(f"{target} holds an export already")
+    if not (notice := target / "NOTICE.txt").exists():
+        notice.write_text(NOTICE)
     report = scratch.checkpoint(review.flag_report(Star.read(store), store.read(FLAGS)))
     report.write.csv(
         str(target / "flags"),
@@ -79,5 +81,4 @@ def export_flags(store: Snapshot, folder: object) -> DataFrame:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-    (target / "NOTICE.txt").write_text(NOTICE)
     return report

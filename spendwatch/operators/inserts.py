@@ -57,10 +57,11 @@ def match_contracts(
     keys = contracts.where("award_id IS NOT NULL").selectExpr(
         "award_id", "contract_id AS stored_id", f"{CATEGORY} AS stored_category"
     )
-    first_row, first_category = F.col("row_seq"), F.col(CATEGORY)
+    first_row, first_category, is_first = F.col("row_seq"), F.col(CATEGORY), F.lit(True)
     if per_file:
         award = Window.partitionBy("award_id").orderBy(*FILE_ORDER)
         first_row, first_category = F.first("row_seq").over(award), F.first(CATEGORY).over(award)
+        is_first = first_row == F.col("row_seq")
     is_stored = F.col("stored_id").isNotNull()
     return (
         clean.join(first_per_group(keys, ["award_id"], "stored_id"), "award_id", "left")
@@ -69,7 +70,7 @@ def match_contracts(
                 "contract_id": F.coalesce("stored_id", first_row + id_shift),
                 CATEGORY: F.when(is_stored, F.col("stored_category")).otherwise(first_category),
                 "is_stored": is_stored,
-                "opens_contract": ~is_stored & (first_row == F.col("row_seq")),
+                "opens_contract": ~is_stored & is_first,
             }
         )
         .drop("stored_id", "stored_category")

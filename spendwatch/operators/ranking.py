@@ -12,7 +12,10 @@ from spendwatch.sources import scratch
 
 
 def top(rows: DataFrame, limit: int, *order: Column | str) -> DataFrame:
-    """The first `limit` rows in `order`, with their `position` from 1 as the first column."""
+    """The first `limit` rows in `order`, with their `position` from 1 as the first column.
+
+    Spark warns of the window without partitions, but it only ever sees those `limit` rows.
+    """
     position = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(limit).select(position.alias("position"), "*")
 

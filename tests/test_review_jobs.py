@@ -104,6 +104,18 @@ def test_publishing_again_fills_and_duplicates_nothing(spark, store):
     assert [spark.table(name).count() for name, *_ in first] == [row[2] for row in first]
 
 
+def test_the_views_answer_sql(spark, store, awkward):
+    publish.register_views(store)
+    counts = "total_flags AS real_flags, pending_count AS pending, actionability_rate_pct"
+    for query, sql in {
+        "FROM v_flagged_contracts": review_sql.FLAGGED_CONTRACTS,
+        "FROM v_agency_summary": review_sql.AGENCY_SUMMARY,
+        f"SELECT {counts} FROM v_actionability_rate": review_sql.DASHBOARD_OVERVIEW,
+    }.items():
+        answer = spark.sql(query).toArrow()
+        assert_same_rows(answer, run_sql(awkward, sql).select(answer.column_names))
+
+
 def test_publishing_sets_up_an_empty_store(output):
     publish.publish(output)
     for table in STORED_TABLES:
