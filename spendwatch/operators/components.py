@@ -45,6 +45,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def lowest_connected(nodes: int, ends: np.ndarray) -> np.ndarray:
+    """For each node from 0, the lowest node that the 2 x n array of edges `ends` connects it to."""
+    root = np.arange(nodes)
+    # Hook each edge's higher root to its lower, then flatten.
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _choose_targets(edges: DataFrame, step: int) -> DataFrame:
     # The hash of one bigint is a permutation, so no two nodes share a rank.
     ranked = edges.selectExpr("a", "b", f"xxhash64({step}, a)", f"xxhash64({step}, b)")
@@ -58,12 +69,7 @@ def _first_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         a, b, rank_a, rank_b = (column.to_numpy() for column in batch.columns)
         unique = np.unique(np.r_[rank_a, rank_b], return_index=True, return_inverse=True)
         ranks, nodes, ends = unique[0], np.r_[a, b][unique[1]], unique[2].reshape(2, -1)
-        # Nodes are numbered by rank. Hook each edge's higher root to its lower, then flatten.
-        root = np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
+        root = lowest_connected(len(nodes), ends)
         yield pa.record_batch({"node": nodes, "choice": nodes[root], "rank": ranks[root]})
 
 
