@@ -30,8 +30,8 @@ def annotate(
 ) -> DataFrame:
     """Add the columns `fields`, which `compute` makes from one Arrow array per input.
 
-    The first input is a text or a list and never null. `compute` sees about CHUNK_LENGTH of its
-    bytes or items at a time; a longer value comes whole and alone.
+    The inputs are texts or lists, and never null. `compute` sees about CHUNK_LENGTH of their bytes
+    or items at a time; a longer row comes whole and alone.
     """
     added = StructType.fromDDL(fields)
     kept = docs.select(*map(column, carried(docs, keep, added.names))).schema
@@ -41,10 +41,8 @@ def annotate(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first = batch.column(width)
-            measure = pc.list_value_length if pa.types.is_list(first.type) else pc.binary_length
-            lengths = np.maximum(measure(first).to_numpy(), CHUNK_LENGTH // CHUNK_ROWS)
-            for part in slices(lengths, CHUNK_LENGTH):
+            lengths = sum(map(_lengths, batch.columns[width:]))
+            for part in slices(np.maximum(lengths, CHUNK_LENGTH // CHUNK_ROWS), CHUNK_LENGTH):
                 arrays = batch[part].columns
                 results = map(_as_arrow, compute(*arrays[width:]), kinds)
                 yield pa.record_batch([*arrays[:width], *results], names)
@@ -102,5 +100,10 @@ class PerWorker(Generic[Built]):
         return slot["built"]
 
 
+def _lengths(values: pa.Array) -> np.ndarray:
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    return measure(values).to_numpy().astype(np.int64)
+
+
 def _as_arrow(values: Any, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

@@ -3,11 +3,24 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendwatch.llm import bpe, mixing, quality, secret_scan, simhash, spans, token_counts
+from spendwatch.llm import (
+    bpe,
+    language,
+    minhash,
+    mixing,
+    personal_data,
+    quality,
+    secret_scan,
+    simhash,
+    spans,
+    token_counts,
+    toxicity,
+)
 from spendwatch.llm.words import word_count
 from spendwatch.operators.frames import spread
 from spendwatch.sources import scratch
@@ -76,18 +89,21 @@ def tokens_per_line(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data, or terms that would give it away."""
+    found = personal_data.sanitise(read_documents(spark, folder), keep=["doc_id"])
+    return found.select("doc_id", *_span_report("personal_data", personal_data.PATTERN_KINDS))
+
+
+def minhash_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates: chains of texts sharing 80% of their shingles."""
+    return minhash.near_duplicate_classes(read_texts(spark, folder))
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document holds secrets: counts and a checksum of pattern matches, and all spans."""
-    scanned = secret_scan.scan_secrets(read_documents(spark, folder), keep=["doc_id"])
-    found, kinds = F.col("secrets"), secret_scan.PATTERN_KINDS
-    matched = F.filter(found, lambda span: span["kind"].isin(*kinds))
-    return scanned.select(
-        "doc_id",
-        *(spans.count_kind(found, kind).alias(f"n_{kind}") for kind in kinds),
-        F.sha2(spans.listing(matched), 256).alias("base_sha256"),
-        spans.listing(found).alias("spans"),
-        spans.count_kind(found, "random").alias("n_random"),
-    )
+    """Where each document holds secrets, by their patterns or by their randomness."""
+    found = secret_scan.scan_secrets(read_documents(spark, folder), keep=["doc_id"])
+    return found.select("doc_id", *_span_report("secrets", secret_scan.PATTERN_KINDS))
 
 
 def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,3 +130,41 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality.judge(measured, quality.calibrate(measured, read_labels(spark, folder)))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a model that never saw the quarter marked `held_out`."""
+    docs = read_texts(spark, folder, "lang").withColumn("held_out", _fold(4) == 2)
+    model = language.fit(docs.where("NOT held_out"))
+    predicted = language.identify(docs, model, keep=["doc_id", "held_out"])
+    return predicted.withColumnsRenamed({"language": "lang_pred", "probability": "score"})
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity with its evidence, without the labels of the fifth `held_out`."""
+    docs = read_texts(spark, folder).withColumn("held_out", _fold(5) == 0)
+    model = toxicity.fit(docs, read_labels(spark, folder).where(_fold(5) != 0))
+    return toxicity.score(docs, model, keep=["doc_id", "held_out"]).selectExpr(
+        "doc_id",
+        "held_out",
+        "toxicity AS score",
+        "int(toxicity >= 0.5) AS predicted",
+        "array_join(toxic_terms, ',') AS evidence_terms",
+        "array_join(examples.id, ',') AS evidence_examples",
+    )
+
+
+def _fold(folds: int) -> Column:
+    """The evaluation fold of a row, which any tool can derive from its id; 0 for a null id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
+
+
+def _span_report(name: str, kinds: Sequence[str]) -> list[Column]:
+    """The number of spans of each of `kinds`, a checksum of just those, and a list of all spans."""
+    found = F.col(name)
+    of_kinds = F.filter(found, lambda span: span["kind"].isin(*kinds))
+    return [
+        *(spans.count_kind(found, kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(spans.listing(of_kinds), 256).alias("base_sha256"),
+        spans.listing(found).alias("spans"),
+    ]

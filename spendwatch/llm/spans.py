@@ -6,6 +6,7 @@ the end is excluded. All spans of a text stay in one array of its row, so nothin
 
 from __future__ import annotations
 
+import codecs
 import operator
 from collections.abc import Callable
 
@@ -16,6 +17,8 @@ SPANS = "array<struct<kind: string, start: int, end: int, value: string>>"
 # Appending to an array copies it, so running totals are built in blocks of this many.
 _BLOCK = 256
 
+Cut = Callable[[Column, Column], Column]
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once. Spark shares no subexpressions inside lambdas."""
@@ -76,16 +79,16 @@ def listing(spans: Column) -> Column:
     return F.array_join(entries, ",")
 
 
-def with_cutter(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
+def with_cutter(text: Column, body: Callable[[Cut], Column]) -> Column:
     """`body(cut)`, where `cut(start, end)` is that stretch of `text`, at the cost of its length.
 
     `substring` walks a UTF-8 string from its beginning each time, so the text is recoded with a
     fixed width first.
     """
 
-    def cut_from(wide: Column) -> Callable[[Column, Column], Column]:
+    def cut_from(wide: Column) -> Cut:
         # Decoding drops a leading byte-order mark, so each stretch is given one to lose.
-        mark = F.lit("﻿".encode("utf-32-be"))
+        mark = F.lit(codecs.BOM_UTF32_BE)
         return lambda start, end: F.decode(
             F.concat(mark, F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32"
         )
@@ -100,7 +103,7 @@ def replace(text: Column, spans: Column, substitute: Callable[[Column], Column])
     should be plain columns or bound by `let`.
     """
 
-    def rebuilt(ordered: Column, cut: Callable[[Column, Column], Column]) -> Column:
+    def rebuilt(ordered: Column, cut: Cut) -> Column:
         def piece(one: Column, reached: Column) -> Column:
             fresh = F.concat(cut(reached, one["start"]), substitute(one))
             return F.when(one["start"] >= reached, fresh)
