@@ -45,14 +45,14 @@ def load_full(
 
     Args:
         batch: The name under which the store remembers this load; by default derived from the
-            names and sizes of the files. A finished batch is not read again.
+            files' full paths, sizes and modification times. A finished batch is not read again.
         numbered: Take the order of the actions from the files' own `row_seq` column.
     """
     files = find_files(store.spark, paths)
     batch = batch or _batch_name(files)
-    if not _is_loaded(store, batch):
-        merge_delivery(store, award_csv.read_actions(store.spark, files, numbered), batch)
-    return _inject_and_report(store, batch, injection.FULL)
+    if _is_loaded(store, batch):
+        return _inject_and_report(store, batch, injection.FULL, skipped=True)
+    return load_delivery(store, award_csv.read_actions(store.spark, files, numbered), batch)
 
 
 @scratch.temporary_stages()
@@ -67,7 +67,7 @@ def load_sample_file(store: Store, path: object, rows: int = SAMPLE_ROWS) -> Dat
     if lacking := file.lacks(AWARD_FIELDS):
         log.warning("%s lacks the optional columns %s", file.name, lacking)
 
-    actions = award_csv.read_leading_actions(store.spark, file, rows)
+    actions = award_csv.read_actions(store.spark, [file])
     if "recipient_name_raw" in lacking:
         actions = actions.withColumn("recipient_name_raw", cleaning.vendor_name())
     return load_sample(store, actions, rows, f"{_batch_name([file])}-first-{rows}")
@@ -91,10 +91,13 @@ def load_delivery(
     """Merge raw actions into the store, then inject labelled anomalies.
 
     Either step is skipped if it was completed for this `batch` before. Returns one row: the
-    actions read, loaded and skipped, and the table counts read back from the store.
+    `status`, the actions that this run read, loaded and skipped, and the table counts read back
+    from the store. The status is `loaded`, or `already_loaded` with no action read.
     """
-    merge_delivery(store, actions, batch, source)
-    return _inject_and_report(store, batch, profile)
+    skipped = _is_loaded(store, batch)
+    if not skipped:
+        merge_delivery(store, actions, batch, source)
+    return _inject_and_report(store, batch, profile, skipped)
 
 
 @scratch.temporary_stages()
@@ -188,13 +191,18 @@ def _is_loaded(store: Store, batch: str) -> bool:
     return loaded
 
 
-def _inject_and_report(store: Store, batch: str, profile: injection.Profile) -> DataFrame:
+def _inject_and_report(
+    store: Store, batch: str, profile: injection.Profile, skipped: bool
+) -> DataFrame:
     inject_anomalies(store, batch, profile)
     star = Star.read(store)
-    read = F.lit(store.notes["batches"][batch]["rows_read"]).cast("bigint")
-    loaded = F.count_if(F.col("load_batch") == batch)
+    read = F.lit(0 if skipped else store.notes["batches"][batch]["rows_read"]).cast("bigint")
+    loaded = F.count_if((F.col("load_batch") == batch) & F.lit(not skipped))
     of_batch = star.records.agg(
-        read.alias("rows_read"), loaded.alias("rows_loaded"), (read - loaded).alias("rows_skipped")
+        F.lit("already_loaded" if skipped else "loaded").alias("status"),
+        read.alias("rows_read"),
+        loaded.alias("rows_loaded"),
+        (read - loaded).alias("rows_skipped"),
     )
     report = scratch.checkpoint(side_by_side(of_batch, table_counts(star)))
     log.info("Batch %s: %s", batch, report.first().asDict())
@@ -214,5 +222,5 @@ def _in_batch(table: Table, rows: DataFrame, batch: str) -> DataFrame:
 
 
 def _batch_name(files: Sequence[CsvFile]) -> str:
-    listing = "\n".join(f"{file.name} {file.size}" for file in files)
-    return f"files-{hashlib.sha256(listing.encode()).hexdigest()[:12]}"
+    listing = "\n".join(f"{file.location} {file.size} {file.modified}" for file in files)
+    return f"files-{hashlib.sha256(listing.encode()).hexdigest()[:24]}"

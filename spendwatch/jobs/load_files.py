@@ -12,7 +12,13 @@ from spendwatch.jobs import enrich, load
 from spendwatch.operators.frames import union_all
 from spendwatch.schema import AWARD_FIELDS, Table
 from spendwatch.sources import award_csv, scratch
-from spendwatch.sources.csv_files import CsvFile, file_names, find_files, not_listed
+from spendwatch.sources.csv_files import (
+    CsvFile,
+    UnreadableFile,
+    file_names,
+    find_files,
+    not_listed,
+)
 from spendwatch.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -36,9 +42,9 @@ FILE_LEDGER = Table(
 def load_files(store: Store, folder: object, files_per_change: int = FILES_PER_CHANGE) -> DataFrame:
     """Load the files of `folder` in name order, each as a batch of its own, and report on each.
 
-    A file whose header lacks an award column is logged as `failed` and the others still load. A
-    later run skips the loaded files and tries the failed ones again. Frequencies and z-scores
-    are refreshed after the last file.
+    A file that lacks an award column or cannot be read to its end is logged as `failed`. None of
+    it is loaded, and the others still are. A later run skips the loaded files and tries the failed
+    ones again. Frequencies and z-scores are refreshed after the last file.
 
     Files are processed `files_per_change` at a time. That gives the same tables as one at a time
     with far fewer Spark jobs, and is the most work that a stop can cost.
@@ -47,7 +53,7 @@ def load_files(store: Store, folder: object, files_per_change: int = FILES_PER_C
     unloaded = not_listed(files, store.read(FILE_LEDGER).select("file_name"))
     pending = [file for file in unloaded if _is_usable(file)]
     for start in range(0, len(pending), files_per_change):
-        _load_together(store, pending[start : start + files_per_change])
+        _load_readable(store, pending[start : start + files_per_change])
     enrich.refresh(store)
     report = file_names(store.spark, files).join(store.read(FILE_LEDGER), "file_name", "left")
     return report.fillna("failed", "status").fillna(0)
@@ -60,6 +66,18 @@ def _is_usable(file: CsvFile) -> bool:
     return not lacking
 
 
+def _load_readable(store: Store, files: Sequence[CsvFile]) -> None:
+    """Load `files` in order, halving the group until each unreadable one stands alone."""
+    try:
+        _load_together(store, files)
+    except UnreadableFile as error:
+        if len(files) == 1:
+            log.error("Cannot load %s: %s", files[0].name, error)
+        else:
+            _load_readable(store, files[: len(files) // 2])
+            _load_readable(store, files[len(files) // 2 :])
+
+
 @scratch.temporary_stages()
 def _load_together(store: Store, files: Sequence[CsvFile]) -> None:
     actions = award_csv.read_actions(store.spark, files)

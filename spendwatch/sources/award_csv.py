@@ -4,36 +4,28 @@ Columns are bound by exact name to each file's own header, to the first if a nam
 Missing tokens, absent columns and the end of a short record give nulls. Empty records and surplus
 fields are ignored, and nothing is stripped or converted.
 
-Quoted fields may hold line breaks, so Spark's CSV reader needs one task per file. It is by far
-the faster way and reads every file of ordinary size. A file that would keep its task busy for
-too long goes through `csv_records`, which splits it, and so does one with mixed line breaks.
+Every file, whatever its size, is cut into records by `csv_records`.
 """
 
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from spendwatch.functions.parsing import field
-from spendwatch.operators.frames import union_all
 from spendwatch.operators.joins import lookup
 from spendwatch.operators.ranking import number_rows
 from spendwatch.schema import AWARD_ACTIONS, AWARD_FIELDS, REQUIRED_AWARD_FIELDS
 from spendwatch.sources import scratch
-from spendwatch.sources.csv_files import CsvFile, find_files
+from spendwatch.sources.csv_files import CsvFile, UnreadableFile, find_files
 from spendwatch.sources.csv_records import OPENED_FIELD, read_records
-from spendwatch.sources.files import literal_glob
 
 log = logging.getLogger(__name__)
 
-MAX_BYTES_PER_TASK = 1 << 30
-
 _BOUND = (*AWARD_FIELDS, "row_seq")
 _IS_DATA = "line_no > header_line AND line_text <> ''"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -56,31 +48,19 @@ def read_actions(
     Args:
         numbered: The files state the order of the actions in a unique `row_seq` column, as an
             unsorted export must. Otherwise `row_seq` follows the files and their lines.
+
+    Raises:
+        UnreadableFile: One of the files cannot be read whole.
     """
-    alike, to_split = defaultdict(list), []
-    for file in (file for file in files if file.size):
+    files = [file for file in files if file.size]
+    for file in files:
         if not file.header:
-            raise ValueError(f"cannot read {file.location}")
+            raise UnreadableFile(f"cannot read {file.location}")
         if lacking := file.lacks(AWARD_FIELDS):
             log.warning("%s lacks the columns %s", file.name, lacking)
-        if _needs_splitting(file):
-            to_split.append(file)
-        else:
-            alike[file.header, file.line_breaks].append(file)
-
-    parts = [_read_whole(spark, group) for group in alike.values()]
-    if to_split:
-        parts.append(_read_split(spark, to_split))
-    if not parts:
+    if not files:
         return AWARD_ACTIONS.conform(spark.range(0))
-    return _as_actions(union_all(parts), files, numbered)
-
-
-def read_leading_actions(spark: SparkSession, file: CsvFile, rows: int) -> DataFrame:
-    """At least the first `rows` actions of one file, without reading the rest if possible."""
-    if len(file.line_breaks) > 1:
-        return read_actions(spark, [file])
-    return _as_actions(_read_whole(spark, [file]).limit(rows), [file], numbered=False)
+    return _as_actions(_bound_fields(read_records(spark, files)), files, numbered)
 
 
 def check_files(records: DataFrame) -> DataFrame:
@@ -108,40 +88,11 @@ def check_files(records: DataFrame) -> DataFrame:
     )
 
 
-def _needs_splitting(file: CsvFile) -> bool:
-    # A file without line feeds offers nowhere to split.
-    too_large = file.size > MAX_BYTES_PER_TASK and file.line_breaks != {"\r"}
-    return too_large or file.in_parts or len(file.line_breaks) > 1
-
-
-def _read_whole(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    """`file_name`, `line_no` and the bound fields of files that have the same header."""
-    header, (line_break,) = files[0].header, files[0].line_breaks
-    # Spark wants names that differ by more than case, and warns of any that are not the header's.
-    folded = [name.lower() for name in header]
-    unique = (x if folded.index(x.lower()) == at else f"{x} #{at}" for at, x in enumerate(header))
-    rows = spark.read.csv(
-        [literal_glob(str(file.location)) for file in files],
-        StructType([StructField(name, StringType()) for name in unique]),
-        header=True,
-        escape='"',
-        charToEscapeQuoteEscaping='"',
-        multiLine=True,
-        lineSep=line_break,
-    )
-    rows = rows.selectExpr("_metadata.file_name", "*")
-    return rows.toDF("encoded_name", *(f"_{at}" for at in range(len(header)))).selectExpr(
-        "url_decode(replace(encoded_name, '+', '%2B')) AS file_name",
-        "monotonically_increasing_id() AS line_no",
-        *(f"{f'_{header.index(x)}' if x in header else 'string(NULL)'} AS {x}" for x in _BOUND),
-    )
-
-
-def _read_split(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    """The same as `_read_whole`, for files of any size and with any headers."""
+def _bound_fields(records: DataFrame) -> DataFrame:
+    """`file_name`, `line_no` and the bound fields of the data records."""
     picked = (f"get(fields, positions[{at}]) AS {name}" for at, name in enumerate(_BOUND))
     return (
-        _with_header(read_records(spark, [file.location for file in files]))
+        _with_header(records)
         .where(_IS_DATA)
         .withColumn("fields", _split("line_text"))
         .selectExpr("file_name", "line_no", *picked)

@@ -9,7 +9,6 @@ from __future__ import annotations
 import csv
 import io
 import logging
-import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -23,9 +22,14 @@ from spendwatch.sources.files import Location
 
 log = logging.getLogger(__name__)
 
-INSPECTED_BYTES = 64 * 1024
+# A file whose header is longer than this counts as unreadable.
+MAX_HEADER_BYTES = 16 << 20
+_FIRST_READ_BYTES = 16 << 10
 _CONCURRENT_READS = 16
-_LINE_BREAK = re.compile(r"(\r\n|\r|\n)\Z")
+
+
+class UnreadableFile(ValueError):
+    """A file is corrupt, cut off or not CSV. No part of it is ever loaded."""
 
 
 @dataclass(frozen=True)
@@ -33,35 +37,31 @@ class CsvFile:
     """A UTF-8 CSV file.
 
     Attributes:
+        modified: When it, or the newest of its parts, was written, in milliseconds.
         header: The column names; empty if the file is empty or cannot be read.
-        line_breaks: How the records in the first `INSPECTED_BYTES` end. If they all end alike,
-            so must the later ones.
+        split_at: The character that ends the header. It only tells where tasks may divide the
+            file; records can end in any line break.
     """
 
     location: Location
     size: int
+    modified: int
     in_parts: bool
     header: tuple[str, ...]
-    line_breaks: frozenset[str]
+    split_at: str
 
     @classmethod
     def inspect(cls, location: Location) -> CsvFile:
         in_parts = location.is_folder()
         parts = location.entries() if in_parts else [location]
+        header, split_at = (), "\n"
         try:
-            start = next(filter(None, (part.read_start(INSPECTED_BYTES) for part in parts)), b"")
+            header, split_at = next(filter(None, map(_read_header, parts)), (header, split_at))
         except Py4JJavaError as error:
             log.warning("Cannot read %s: %s", location, error.java_exception.getMessage())
-            start = b""
-        text = start.decode("utf-8-sig", errors="replace")
-        lines = io.StringIO(text, newline="")
-        records = [(fields, lines.tell()) for fields in csv.reader(lines)]
-        header = tuple(records[0][0] or [""]) if records else ()
-        if len(start) == INSPECTED_BYTES:
-            records.pop()  # It is cut off, perhaps in the middle of its line break.
-        endings = (_LINE_BREAK.search(text, max(end - 2, 0), end) for _, end in records)
-        breaks = frozenset(ending[0] for ending in endings if ending)
-        return cls(location, location.size(), in_parts, header, breaks or frozenset("\n"))
+        except csv.Error as error:
+            log.warning("Cannot read %s: %s", location, error)
+        return cls(location, location.size(), location.modified(), in_parts, header, split_at)
 
     @property
     def name(self) -> str:
@@ -102,3 +102,18 @@ def not_listed(files: Sequence[CsvFile], names: DataFrame) -> list[CsvFile]:
     listed = names.toDF("file_name").distinct().intersect(file_names(names.sparkSession, files))
     known = {row.file_name for row in listed.take(len(files))}
     return [file for file in files if file.name not in known]
+
+
+def _read_header(part: Location) -> tuple[tuple[str, ...], str] | None:
+    """The first record and the line break character that it ends in; None for an empty file."""
+    length = _FIRST_READ_BYTES
+    while length <= MAX_HEADER_BYTES:
+        start = part.read_start(length)
+        text = start.decode("utf-8-sig", errors="replace")
+        lines = io.StringIO(text, newline="")
+        if (fields := next(csv.reader(lines), None)) is None:
+            return None
+        if lines.tell() < len(text) or len(start) < length:
+            return tuple(fields or [""]), "\r" if text[lines.tell() - 1] == "\r" else "\n"
+        length *= 4
+    raise csv.Error("the header does not end")

@@ -4,50 +4,54 @@ Quoted fields may hold line breaks, and for such files Spark's CSV reader uses o
 Here the files are read as plain lines, which splits freely. Each split reports what it does to
 the state "inside a quoted field", which tells the state at the start of every split. Lines that
 finish a record of an earlier split move to that split, and then each split is joined up alone.
+
+A record may end in CR LF, LF or CR, in any mix, and may have any number of lines.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
-from itertools import groupby
-from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
+from spendwatch.operators.frames import union_all
 from spendwatch.operators.joins import lookup
 from spendwatch.schema import AWARD_CSV_RECORDS
 from spendwatch.sources import scratch
-from spendwatch.sources.files import Location, literal_glob
-
-# A quote that is never closed would make the rest of a file one record. It is cut up instead.
-MAX_RECORD_LINES = 10_000
+from spendwatch.sources.csv_files import CsvFile, UnreadableFile
+from spendwatch.sources.files import literal_glob
 
 # A quote is special only at the start of a field. After it, doubled quotes are text.
 OPENED_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
 _ENDS_INSIDE = rf'^(?:(?:{OPENED_FIELD}"|(?!"))[^,]*+,)*+{OPENED_FIELD}\z'
+_LINE = r"[^\r\n]*+(?:\r\n?|\n)"
+_LINE_NUMBERS_PER_FILE = 1 << 40
 
-_PLACED = pa.schema(
-    {
-        **dict.fromkeys(("split", "file_name"), pa.string()),
-        **dict.fromkeys(("own_index", "earlier_owner", "own_from", "shift"), pa.int64()),
-    }
-)
 
-
-def read_records(spark: SparkSession, files: Sequence[Location]) -> DataFrame:
-    """One row per record of the UTF-8 `files`, headers included. A folder is one file in parts.
+def read_records(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    """One row per record of `files`, headers included.
 
     Returns `file_name`, `line_no`, which rises through all files in the order given, and
     `line_text`, the record without its final line break.
+
+    Raises:
+        UnreadableFile: A file cannot be read to its end, or ends inside a quoted field.
     """
     if not files:
         return AWARD_CSV_RECORDS.conform(spark.range(0))
-    lines = scratch.stage(_read_lines(spark, files))
-    splits = spark.createDataFrame(_place_splits(_summarize_splits(lines), files))
-    placed = lookup(lines, splits, "split", row_id="line").selectExpr(
-        "IF(line < own_from, earlier_owner, own_index) AS owner",
+    lines = _stage_lines(spark, files)
+    splits = scratch.checkpoint(_place_splits(_summarize_splits(lines), files))
+    if unclosed := [row.file_name for row in splits.where("unclosed").take(len(files))]:
+        raise UnreadableFile(f"cannot read {sorted(unclosed)}: a quote is never closed")
+    placed = lookup(lines, splits, "split", row_id="line", measure=True, frequency="lines")
+    placed = placed.selectExpr(
+        "IF(line < own_from, earlier_owner, first_line + shift) AS owner",
         "file_name",
         "line + shift AS line_no",
         "text",
@@ -57,25 +61,46 @@ def read_records(spark: SparkSession, files: Sequence[Location]) -> DataFrame:
     return scratch.stage(_join_lines(placed))
 
 
-def _read_lines(spark: SparkSession, files: Sequence[Location]) -> DataFrame:
-    """Lines, and whether each ends inside quotes if it starts outside (`opens`) or in (`stays`)."""
-    text = F.col("value")
-    has_quote = text.contains('"')
-    return spark.read.text([literal_glob(str(file)) for file in files], lineSep="\n").select(
-        F.expr("concat(_metadata.file_path, '#', _metadata.file_block_start) AS split"),
-        F.monotonically_increasing_id().alias("line"),
-        text.alias("text"),
-        (has_quote & text.rlike(_ENDS_INSIDE)).alias("opens"),
-        (~has_quote | F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE)).alias("stays"),
-    )
+def _stage_lines(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    alike = defaultdict(list)
+    for file in files:
+        alike[file.in_parts, file.split_at].append(literal_glob(str(file.location)))
+    try:
+        return scratch.stage(union_all(_read_lines(spark, v, *k) for k, v in alike.items()))
+    except (Py4JJavaError, PySparkException) as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+        reason = str(error).partition("FAILED_READ_FILE")[2].partition("] ")[2].splitlines()[0]
+        raise UnreadableFile(f"cannot read a file to its end. {reason}") from error
 
 
-def _summarize_splits(lines: DataFrame) -> list[Row]:
-    """What each split does to the state. A line keeps it, flips it, or resets it to a fixed one.
+def _read_lines(spark: SparkSession, paths: list[str], in_parts: bool, split_at: str) -> DataFrame:
+    """Lines with their breaks, by `split`: a part of a file, and the offset in that part.
 
-    This collects one row per split, which is no more than Spark itself holds to plan the scan.
+    `opens` and `stays` tell whether a line ends inside quotes if it starts outside, or inside.
     """
-    flips_since_reset = "size(filter(flips, at -> at > nvl(reset.line, -1)))"
+    ended, text = F.concat("value", F.lit(split_at)), F.col("text")
+    has_other_break = F.col("value").contains("\r\n".replace(split_at, ""))
+    lines = F.when(has_other_break, F.regexp_extract_all(ended, F.lit(_LINE), 0))
+    place = f"substring_index(_metadata.file_path, '/', {-2 if in_parts else -1})"
+    return (
+        spark.read.text(paths, lineSep=split_at)
+        .select(
+            F.expr(f"concat({place}, '/', _metadata.file_block_start) AS split"),
+            F.explode(lines.otherwise(F.array(ended))).alias("text"),
+        )
+        .select(
+            "*",
+            F.monotonically_increasing_id().alias("line"),
+            (text.contains('"') & text.rlike(_ENDS_INSIDE)).alias("opens"),
+            (~text.contains('"') | F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE)).alias("stays"),
+        )
+    )
+
+
+def _summarize_splits(lines: DataFrame) -> DataFrame:
+    """`opens` and `stays` of whole splits. A line keeps the state, flips it, or resets it."""
+    flipped = "(size(filter(flips, at -> at > nvl(reset.line, -1))) % 2 = 1)"
     return (
         lines.groupBy("split")
         .agg(
@@ -85,61 +110,58 @@ def _summarize_splits(lines: DataFrame) -> list[Row]:
             F.expr("max(IF(opens = stays, struct(line, opens), NULL)) AS reset"),
             F.expr("collect_list(IF(opens AND NOT stays, line, NULL)) AS flips"),
         )
-        .withColumn("flipped", F.expr(f"{flips_since_reset} % 2 = 1"))
-        .drop("flips")
-        .collect()
+        .selectExpr(
+            "* EXCEPT (reset, flips)",
+            f"nvl(reset.opens, false) <> {flipped} AS opens",
+            f"nvl(reset.opens, true) <> {flipped} AS stays",
+            "split(url_decode(replace(split, '+', '%2B')), '/') AS path",
+        )
+        .withColumn("file_name", F.col("path")[0])
     )
 
 
-def _place_splits(summaries: list[Row], files: Sequence[Location]) -> pa.Table:
-    """For each split: its file, how to number its lines, and which belong to an earlier split."""
-    file_numbers = {_plain_path(str(file)): number for number, file in enumerate(files)}
-
-    def place(split: Row) -> tuple[int, str, int]:
-        uri, offset = split.split.rsplit("#", 1)
-        path = _plain_path(unquote(uri))
-        whole_file = path if path in file_numbers else path.rsplit("/", 1)[0]
-        return file_numbers[whole_file], path, int(offset)
-
-    placed, next_line_no = [], 0
-    for number, splits in groupby(sorted(summaries, key=place), lambda split: place(split)[0]):
-        inside, owner = False, None
-        for split in splits:
-            end = split.first_line + split.lines
-            closes = split.first_close is not None
-            inside = inside and (closes or split.lines <= MAX_RECORD_LINES)
-            own_from = split.first_line
-            if inside:
-                own_from = split.first_close + 1 if closes else end
-            index, shift = len(placed), next_line_no - split.first_line
-            placed.append((split.split, files[number].name, index, owner, own_from, shift))
-            if own_from < end:
-                owner = index
-            inside = (split.reset.opens if split.reset else inside) != split.flipped
-            next_line_no += split.lines
-    return pa.Table.from_pylist([dict(zip(_PLACED.names, row)) for row in placed], _PLACED)
+def _place_splits(splits: DataFrame, files: Sequence[CsvFile]) -> DataFrame:
+    """For each split: how to number its lines, and which of them belong to an earlier split."""
+    numbers = pa.table({"file_name": [file.name for file in files], "file_no": range(len(files))})
+    numbers = splits.sparkSession.createDataFrame(numbers)
+    part, offset = F.element_at("path", -2), F.element_at("path", -1).cast("bigint")
+    in_file = Window.partitionBy("file_name").orderBy(part, offset)
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    lines_before = F.sum("lines").over(in_file) - F.col("lines")
+    own_from = F.expr("IF(inside, nvl(first_close + 1, first_line + lines), first_line)")
+    owner = F.expr("IF(own_from < first_line + lines, first_line + shift, NULL)")
+    is_last = F.lead("split").over(in_file).isNull()
+    return (
+        _with_inside(splits.join(numbers, "file_name"), in_file)
+        .withColumn("shift", lines_before + F.expr(f"file_no * {_LINE_NUMBERS_PER_FILE} - first_line"))
+        .withColumn("own_from", own_from)
+        .select(
+            *("split", "file_name", "first_line", "lines", "shift", "own_from"),
+            F.max(owner).over(earlier).alias("earlier_owner"),
+            (is_last & F.expr("IF(inside, stays, opens)")).alias("unclosed"),
+        )
+    )
 
 
-def _plain_path(path: str) -> str:
-    return path.replace(":///", ":/")
+def _with_inside(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add whether each line or split starts `inside` quotes. The first in `order` does not."""
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    last_reset = F.last(F.expr("IF(opens = stays, int(opens) + flips, NULL)"), ignorenulls=True)
+    return (
+        steps.withColumn("flips", F.expr("count_if(opens AND NOT stays)").over(earlier))
+        .withColumn("reset", last_reset.over(earlier))
+        .withColumn("inside", F.expr("(flips + nvl(reset, 0)) % 2 = 1"))
+    )
 
 
 def _join_lines(placed: DataFrame) -> DataFrame:
     """Join the lines of each record. Every `owner` starts outside quotes and ends a record."""
     lines = Window.partitionBy("owner").orderBy("line_no")
-    earlier = lines.rowsBetween(Window.unboundedPreceding, -1)
-    last_reset = F.last(F.expr("IF(opens = stays, int(opens) + flips, NULL)"), ignorenulls=True)
-    start = F.max(F.expr("IF((flips + nvl(reset, 0)) % 2 = 0, line_no, NULL)"))
-    piece = F.expr(f"start + (line_no - start) DIV {MAX_RECORD_LINES}")
+    so_far = lines.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        placed.withColumn("flips", F.expr("count_if(opens AND NOT stays)").over(earlier))
-        .withColumn("reset", last_reset.over(earlier))
-        .withColumn("start", start.over(lines.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("owner", "file_name", piece.alias("piece"))
-        .agg(F.expr(r"array_join(sort_array(collect_list((line_no, text))).text, '\n') AS text"))
-        .selectExpr(
-            "file_name",
-            "piece AS line_no",
-            r"IF(endswith(text, '\r'), left(text, length(text) - 1), text) AS line_text",
-        )
+        _with_inside(placed, lines)
+        .withColumn("start", F.max(F.expr("IF(inside, NULL, line_no)")).over(so_far))
+        .groupBy("owner", "file_name", "start")
+        .agg(F.expr("array_join(sort_array(collect_list((line_no, text))).text, '') AS text"))
+        .selectExpr("file_name", "start AS line_no", r"trim(TRAILING '\r\n' FROM text) AS line_text")
     )

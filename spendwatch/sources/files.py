@@ -37,6 +37,14 @@ class Location:
         """The bytes in this file, or in all files under this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def modified(self) -> int:
+        """When this file, or the newest entry of this folder, was written, in milliseconds."""
+        return max((e.getModificationTime() for e in self._system.listStatus(self._path)), default=0)
+
+    def set_modified(self, milliseconds: int) -> None:
+        """Date this file, where the file system allows that."""
+        self._system.setTimes(self._path, milliseconds, -1)
+
     def entries(self) -> list[Location]:
         """What lies directly in this folder, by name, without what Spark treats as hidden."""
         names = sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))

@@ -6,6 +6,7 @@ import csv
 import gzip
 import io
 import random
+from itertools import permutations
 
 import pytest
 
@@ -14,7 +15,7 @@ from spendwatch.operators.cleaning import valid_actions
 from spendwatch.plans import loading
 from spendwatch.schema import AWARD_FIELDS, REQUIRED_AWARD_FIELDS
 from spendwatch.sources import award_csv, csv_records
-from spendwatch.sources.csv_files import find_files
+from spendwatch.sources.csv_files import UnreadableFile, find_files
 from tests.support import physical_plan, rows_of, run_sql, settings, write_csv
 
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -43,23 +44,12 @@ def random_file(seed: int, header: list[str], line_break: str = "\n") -> str:
 
 
 def read_texts(spark, paths):
-    records = csv_records.read_records(spark, [file.location for file in find_files(spark, paths)])
+    records = csv_records.read_records(spark, find_files(spark, paths))
     return [row[1:] for row in rows_of(records, "line_no", "file_name", "line_text")]
 
 
-@pytest.mark.parametrize(
-    ("task_bytes", "split_bytes"),
-    [
-        pytest.param(2**30, 2**27, id="built-in reader"),
-        pytest.param(0, 2**27, id="one split per file"),
-        pytest.param(0, 157, id="tiny splits"),
-        pytest.param(10_000, 4000, id="both readers"),
-    ],
-)
-def test_files_with_differing_headers_read_like_the_csv_module(
-    spark, tmp_path, monkeypatch, task_bytes, split_bytes
-):
-    monkeypatch.setattr(award_csv, "MAX_BYTES_PER_TASK", task_bytes)
+@pytest.mark.parametrize("split_bytes", [2**27, 4000, 157])
+def test_files_with_differing_headers_read_like_the_csv_module(spark, tmp_path, split_bytes):
     few = ["naics_code", "spare", "recipient_name", "naics_code", "Award_Type", " action_date"]
     files = {
         "1 plain+.csv": random_file(1, list(AWARD_FIELDS)),
@@ -69,6 +59,7 @@ def test_files_with_differing_headers_read_like_the_csv_module(
         "5 header only.csv": ",".join(AWARD_FIELDS),
         "6 like the first.csv": random_file(6, list(AWARD_FIELDS)) + '\n \n""\n#,x\n',
         "7 odd names.csv": random_file(7, ["NAICS_CODE", "", "a.b`", "naics_code", "file_name"]),
+        "8 carriage returns.csv": random_file(8, few, "\r"),
     }
     for name, text in files.items():
         (tmp_path / name).write_bytes(text.encode())
@@ -77,9 +68,7 @@ def test_files_with_differing_headers_read_like_the_csv_module(
     assert rows == [row for name, text in files.items() for row in expected_rows(name, text)]
 
 
-@pytest.mark.parametrize("task_bytes", [2**30, 0], ids=["built-in reader", "split reader"])
-def test_any_text_survives_a_round_trip(spark, tmp_path, monkeypatch, task_bytes):
-    monkeypatch.setattr(award_csv, "MAX_BYTES_PER_TASK", task_bytes)
+def test_any_text_survives_a_round_trip(spark, tmp_path):
     draw, characters = random.Random(0), 'a "",,\n\r\\#\t\0\x85' + BOM
     rows = [
         {name: "".join(draw.choices(characters, k=draw.randint(1, 5))) for name in AWARD_FIELDS}
@@ -98,6 +87,26 @@ def test_any_mix_of_line_breaks(spark, tmp_path):
     assert rows_of(read, "file_name", "naics_code") == [(name, n) for name in mixes for n in "12"]
 
 
+def test_line_breaks_may_change_far_into_a_file(spark, tmp_path):
+    files = {}
+    for number, (early, late) in enumerate(permutations(["\r\n", "\n", "\r"], 2)):
+        records = (f"vendor number {n},{n}{early if n < 4000 else late}" for n in range(5000))
+        files[f"{number}.csv"] = f"recipient_name,naics_code{early}{''.join(records)}"
+        (tmp_path / f"{number}.csv").write_bytes(files[f"{number}.csv"].encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+        rows = rows_of(award_csv.read_award_files(spark, [tmp_path]))
+    assert rows == [row for name, text in files.items() for row in expected_rows(name, text)]
+
+
+def test_neither_a_record_nor_a_header_is_cut_for_its_length(spark, tmp_path):
+    header = "recipient_name," + "spare," * 20_000 + "naics_code\n"
+    text = header + '"' + "line\n" * 10_500 + '",' + "," * 20_000 + "1\nlast\n"
+    (tmp_path / "a.csv").write_text(text)
+    assert find_files(spark, [tmp_path])[0].lacks(["naics_code"]) == []
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        assert rows_of(award_csv.read_award_files(spark, [tmp_path])) == expected_rows("a.csv", text)
+
+
 def test_files_keep_the_given_order_and_absent_ones_are_skipped(spark, tmp_path, caplog):
     (tmp_path / "a.csv").write_text("h\n1\n")
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"h\n2\n"))
@@ -116,12 +125,11 @@ def test_a_subfolder_is_one_file_in_parts(spark, tmp_path):
     assert read_texts(spark, [tmp_path]) == [("a.csv", text) for text in ("h", '"1\n2"', "3")]
 
 
-def test_an_unclosed_quote_neither_reaches_the_next_file_nor_fills_a_task(spark, tmp_path):
+def test_an_unclosed_quote_fails_its_file_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text('h\n"never closed\n' + "x\n" * 25_000)
-    (tmp_path / "b.csv").write_text("h\n1\n")
-    records = read_texts(spark, [tmp_path])
-    assert records[-2:] == [("b.csv", "h"), ("b.csv", "1")]
-    assert max(text.count("\n") for _, text in records) < csv_records.MAX_RECORD_LINES
+    (tmp_path / "b.csv").write_text('h\n"1"\n')
+    with pytest.raises(UnreadableFile, match=r"\['a.csv'\]: a quote is never closed"):
+        read_texts(spark, [tmp_path])
 
 
 def test_filters_on_the_fields_do_not_split_a_record_again(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from collections import Counter
 from dataclasses import replace
 from decimal import Decimal
@@ -79,6 +80,7 @@ class TestFullLoad:
 
     def test_files_become_an_enriched_star_with_labelled_anomalies(self, spark, store, files):
         assert load.load_full(store, files).first().asDict() == {
+            "status": "loaded",
             "rows_read": 122,
             "rows_loaded": 120,
             "rows_skipped": 2,
@@ -114,9 +116,15 @@ class TestFullLoad:
         assert load.load_full(resumed, files).first().records == 132
         finished = contents(resumed)
         monkeypatch.setattr(award_csv, "read_actions", stop)
-        load.load_full(resumed, files)
+        assert load.load_full(resumed, files).first()[:4] == ("already_loaded", 0, 0, 0)
         assert contents(resumed) == finished
 
+    def test_deliveries_with_equal_names_and_sizes_both_load(self, store, tmp_path):
+        for month in ("jan", "feb"):
+            file = write_csv(tmp_path / month / "awards.csv", [action(0, month)])
+            assert load.load_full(store, [file]).first()[:3] == ("loaded", 1, 1)
+        assert rows_of(store.read(CONTRACTS), "award_id") == [("feb",), ("jan",)]
+
 
 class TestSampleLoad:
     def test_optional_columns_may_be_absent(self, store, tmp_path):
@@ -174,6 +182,22 @@ class TestFileByFileLoad:
         assert rows_of(store.read(RECORDS), ZSCORE) == [(-0.5,)] * 3 + [(1.5,)]
         assert rows_of(store.read(VENDORS), "vendor_frequency") == [(1,), (3,)]
 
+    def test_files_that_fail_while_being_read_are_left_out_whole(self, store, tmp_path):
+        folder = tmp_path / "files"
+        long = write_csv(tmp_path / "long.csv", [action(n, f"K{n}") for n in range(20_000)])
+        write_csv(folder / "a.csv", [action(0, "A")])
+        # Both faults are made up for the test: a download that broke off, and a stray quote.
+        (folder / "b.csv.gz").write_bytes(gzip.compress(long.read_bytes())[:30_000])
+        write_csv(folder / "c.csv", [action(0, "A"), action(0, "C")])
+        (folder / "d.csv").write_bytes(long.read_bytes() + b'"')
+        assert rows_of(load_files.load_files(store, folder)) == [
+            ("a.csv", "loaded", 1, 0, 1, 1, 1),
+            ("b.csv.gz", "failed", 0, 0, 0, 0, 0),
+            ("c.csv", "loaded", 2, 0, 2, 1, 0),
+            ("d.csv", "failed", 0, 0, 0, 0, 0),
+        ]
+        assert store.read(RECORDS).count() == 3
+
     def test_a_restart_keeps_finished_files(self, spark, store, folder, monkeypatch):
         appends = iter([load.append_rows, stop])
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
