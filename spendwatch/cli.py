@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spendwatch import rules
+from spendwatch.functions.parsing import DATE_FORMATS
 from spendwatch.jobs import detect, end_to_end, enrich, load, load_files, publish, reports, review
 from spendwatch.operators import audit, summaries
 from spendwatch.operators.review import review_queue
@@ -57,6 +58,9 @@ ARGUMENTS = {
     "--batch": dict(help="name under which the store remembers this load"),
     "--into": dict(help="write to this folder and leave the store untouched"),
     "--numbered": dict(action="store_true", help="order actions by the files' row_seq column"),
+    "--date-formats": dict(
+        nargs="+", default=(), choices=DATE_FORMATS, help="formats to accept besides YYYY-MM-DD"
+    ),
     "--rows": dict(type=int, default=load.SAMPLE_ROWS, help="rows to take (%(default)s)"),
     "--version": dict(default=rules.CURRENT_VERSION, help="model version (%(default)s)"),
     "--contamination": dict(
@@ -115,12 +119,12 @@ def command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("run", "store", "paths", "--version", "--contamination")
+@command("run", "store", "paths", "--version", "--contamination", "--date-formats")
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Load award files, inject test anomalies, detect, and verify the flags."""
     store = Store(spark, args.store)
-    contamination = _contamination(store, args)
-    _show_reports(end_to_end.files_to_flags(store, args.paths, args.version, contamination))
+    settings = (args.version, _contamination(store, args), args.date_formats)
+    _show_reports(end_to_end.files_to_flags(store, args.paths, *settings))
 
 
 @command("publish", "store")
@@ -136,30 +140,34 @@ def _check_files(spark: SparkSession, args: Arguments) -> None:
     _show(award_csv.check_files(records).orderBy("file_name"))
 
 
-@command("load", "store", "paths", "--batch", "--numbered")
+@command("load", "store", "paths", "--batch", "--numbered", "--date-formats")
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load award files as one batch and inject test anomalies."""
-    _show(load.load_full(Store(spark, args.store), args.paths, args.batch, args.numbered))
+    store = Store(spark, args.store)
+    _show(load.load_full(store, args.paths, args.batch, args.numbered, args.date_formats))
 
 
-@command("load-sample", "store", "file", "--rows")
+@command("load-sample", "store", "file", "--rows", "--date-formats")
 def _load_sample(spark: SparkSession, args: Arguments) -> None:
     """Try the load on the first rows of one file."""
-    _show(load.load_sample_file(Store(spark, args.store), args.file, args.rows))
+    _show(load.load_sample_file(Store(spark, args.store), args.file, args.rows, args.date_formats))
 
 
-@command("load-files", "store", "folder")
+@command("load-files", "store", "folder", "--date-formats")
 def _load_files(spark: SparkSession, args: Arguments) -> None:
     """Load the new files of a folder one by one, passing over unusable ones."""
-    _show(load_files.load_files(Store(spark, args.store), args.folder).orderBy("file_name"))
+    store = Store(spark, args.store)
+    report = load_files.load_files(store, args.folder, date_formats=args.date_formats)
+    _show(report.orderBy("file_name"))
 
 
-@command("merge", "store", "batch", "paths", "--into", "--numbered")
+@command("merge", "store", "batch", "paths", "--into", "--numbered", "--date-formats")
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge a further delivery into a store and refresh frequencies and z-scores."""
     store = Store.open(spark, args.store)
     target = store.branch(args.into) if args.into else store
-    load.merge_delivery(target, _read_actions(spark, args), args.batch)
+    actions = _read_actions(spark, args)
+    load.merge_delivery(target, actions, args.batch, date_formats=args.date_formats)
 
 
 @command("quarantine", "output", "paths", "--numbered")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,6 +45,12 @@ _NUMBER = rf"{_DIGITS}(?:[eE][+-]?0*[0-9]{{1,4}})?"
 _VANISHING = rf"(?:{_DIGITS}[eE]-0*+[0-9]{{5,}}|[+-]?(?:0+\.?0*|\.0+)[eE]\+?[0-9]+)"
 _DATE = rf"^{_PADDING}(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?:[ T]|{_PADDING}\z)"
 
+# Date formats that are read on request: a pattern, and its groups for year, month and day.
+DATE_FORMATS = {
+    "month_first": ("([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})", (3, 1, 2)),
+    "compact": ("(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})", (1, 2, 3)),
+}
+
 
 def field(name: str) -> Column:
     """The raw column `name`, null where it holds a missing token."""
@@ -66,11 +74,25 @@ def parse_integer(name: str) -> Column:
     return _parse_decimal(name, "decimal(38,27)").try_cast("int")
 
 
-def parse_date(name: str) -> Column:
-    """The raw column `name` as a calendar day written `YYYY-MM-DD`. A time after it is ignored."""
+def parse_date(name: str, further_formats: Sequence[str] = ()) -> Column:
+    """The raw column `name` as a calendar day. A time after it is ignored.
+
+    The day is written `YYYY-MM-DD`, or in one of the named `DATE_FORMATS`.
+    """
     text = F.col(name)
     day = F.when(F.octet_length(text) == 10, text).otherwise(strip(text).substr(1, 10))
-    return F.when(text.rlike(_DATE), day.try_cast("date"))
+    iso = F.when(text.rlike(_DATE), day.try_cast("date"))
+    return F.coalesce(iso, *(parse_date_as(name, other) for other in further_formats))
+
+
+def parse_date_as(name: str, date_format: str) -> Column:
+    """The raw column `name` as a calendar day written in just one of the `DATE_FORMATS`."""
+    if date_format not in DATE_FORMATS:
+        raise ValueError(f"unknown date format {date_format!r}; choose from {list(DATE_FORMATS)}")
+    pattern, groups = DATE_FORMATS[date_format]
+    whole = rf"(?s)^{_PADDING}{pattern}(?:[ T].*+|{_PADDING})\z"
+    reordered = F.regexp_replace(name, whole, "-".join(f"${group}" for group in groups))
+    return F.when(F.col(name).rlike(whole), reordered.try_cast("date"))
 
 
 def is_below(name: str, dollars: int) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from spendwatch import rules
 from spendwatch.jobs import load, publish
@@ -19,9 +19,10 @@ def files_to_flags(
     paths: Iterable[object],
     version: str = rules.CURRENT_VERSION,
     contamination: float = rules.DEFAULT_CONTAMINATION,
+    date_formats: Sequence[str] = (),
 ) -> Detection:
     """Load and inject, then `flag_and_publish`. After a stop, a finished load is not repeated."""
-    load.load_full(store, paths)
+    load.load_full(store, paths, date_formats=date_formats)
     return flag_and_publish(store, version, contamination)
 
 

@@ -40,8 +40,16 @@ def reserve_ids(change: Change, sequence: str, count: int) -> int:
 
 def reserve_shift(change: Change, sequence: str, rows: DataFrame, column: str) -> int:
     """Return a number that, added to any value of `column` in `rows`, gives an unused id."""
-    low, high = rows.selectExpr(f"nvl(min({column}), 0)", f"nvl(max({column}), -1)").first()
-    return reserve_ids(change, sequence, high - low + 1) - low
+    return reserve_and_count(change, sequence, rows, column)[0]
+
+
+def reserve_and_count(
+    change: Change, sequence: str, rows: DataFrame, column: str
+) -> tuple[int, int]:
+    """`reserve_shift`, and the number of rows, which the same pass finds."""
+    bounds = (f"nvl(min({column}), 0)", f"nvl(max({column}), -1)", "count(*)")
+    low, high, count = rows.selectExpr(*bounds).first()
+    return reserve_ids(change, sequence, high - low + 1) - low, count
 
 
 def _highest_id(change: Change, sequence: str) -> int:

@@ -1,4 +1,7 @@
-"""Loading a delivery of award actions into a store as one named batch."""
+"""Loading a delivery of award actions into a store as one named batch.
+
+Every entry point reads ISO dates, and those of `parsing.DATE_FORMATS` named in `date_formats`.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spendwatch import rules
 from spendwatch.jobs.enrich import inject_anomalies
-from spendwatch.jobs.ids import ROW_IDS, reserve_shift
+from spendwatch.jobs.ids import ROW_IDS, reserve_and_count
 from spendwatch.operators import cleaning, injection, inserts
 from spendwatch.operators.frames import side_by_side, union_all
 from spendwatch.operators.joins import narrow_to
@@ -39,7 +42,11 @@ REJECTED_ACTIONS = Table("rejected_actions")
 
 @scratch.temporary_stages()
 def load_full(
-    store: Store, paths: Iterable[object], batch: str | None = None, numbered: bool = False
+    store: Store,
+    paths: Iterable[object],
+    batch: str | None = None,
+    numbered: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """`load_delivery` for CSV files or folders, in the order given. Absent files are skipped.
 
@@ -52,11 +59,14 @@ def load_full(
     batch = batch or _batch_name(files)
     if _is_loaded(store, batch):
         return _inject_and_report(store, batch, injection.FULL, skipped=True)
-    return load_delivery(store, award_csv.read_actions(store.spark, files, numbered), batch)
+    actions = award_csv.read_actions(store.spark, files, numbered)
+    return load_delivery(store, actions, batch, date_formats=date_formats)
 
 
 @scratch.temporary_stages()
-def load_sample_file(store: Store, path: object, rows: int = SAMPLE_ROWS) -> DataFrame:
+def load_sample_file(
+    store: Store, path: object, rows: int = SAMPLE_ROWS, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """`load_sample` for one CSV file, which must exist but may lack the optional columns."""
     location = Location(store.spark, path)
     if not location.exists() or location.is_folder():
@@ -70,15 +80,19 @@ def load_sample_file(store: Store, path: object, rows: int = SAMPLE_ROWS) -> Dat
     actions = award_csv.read_actions(store.spark, [file])
     if "recipient_name_raw" in lacking:
         actions = actions.withColumn("recipient_name_raw", cleaning.vendor_name())
-    return load_sample(store, actions, rows, f"{_batch_name([file])}-first-{rows}")
+    return load_sample(store, actions, rows, f"{_batch_name([file])}-first-{rows}", date_formats)
 
 
 def load_sample(
-    store: Store, actions: DataFrame, rows: int = SAMPLE_ROWS, batch: str = "sample"
+    store: Store,
+    actions: DataFrame,
+    rows: int = SAMPLE_ROWS,
+    batch: str = "sample",
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """A trial `load_delivery` of the first `rows` of the first file, with a smaller injection."""
     sample = cleaning.leading_actions(actions, rows)
-    return load_delivery(store, sample, batch, rules.SAMPLE_SOURCE, injection.SAMPLE)
+    return load_delivery(store, sample, batch, rules.SAMPLE_SOURCE, injection.SAMPLE, date_formats)
 
 
 def load_delivery(
@@ -87,6 +101,7 @@ def load_delivery(
     batch: str,
     source: str = rules.FEED_SOURCE,
     profile: injection.Profile = injection.FULL,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Merge raw actions into the store, then inject labelled anomalies.
 
@@ -96,13 +111,17 @@ def load_delivery(
     """
     skipped = _is_loaded(store, batch)
     if not skipped:
-        merge_delivery(store, actions, batch, source)
+        merge_delivery(store, actions, batch, source, date_formats)
     return _inject_and_report(store, batch, profile, skipped)
 
 
 @scratch.temporary_stages()
 def merge_delivery(
-    store: Store, actions: DataFrame, batch: str, source: str = rules.FEED_SOURCE
+    store: Store,
+    actions: DataFrame,
+    batch: str,
+    source: str = rules.FEED_SOURCE,
+    date_formats: Sequence[str] = (),
 ) -> None:
     """Add one record per award and any unseen vendors and contracts, once for each `batch`.
 
@@ -112,7 +131,9 @@ def merge_delivery(
         return
     stored = Star.read(store)
     with store.change() as change:
-        added = new_rows(change, actions, batch, source)
+        shift, rows_read = reserve_and_count(change, ROW_IDS, actions, "row_seq")
+        matched = _matched(change, actions, rows_read, shift, False, date_formats)
+        added = _as_rows(change, matched, shift, batch, source, inserts.DELIVERY_ORDER)
         merged = Star(
             union_all([stored.records, added.records]),
             union_all([stored.vendors, added.vendors]),
@@ -121,7 +142,7 @@ def merge_delivery(
         change.append(CONTRACTS, added.contracts)
         change.replace(VENDORS, merged.vendors_with_frequency())
         change.replace(RECORDS, stored.records_with_zscores(added.records))
-        change.notes.setdefault("batches", {})[batch] = {"rows_read": actions.count()}
+        change.notes.setdefault("batches", {})[batch] = {"rows_read": rows_read}
 
 
 def new_rows(
@@ -130,26 +151,17 @@ def new_rows(
     batch: str,
     source: str = rules.FEED_SOURCE,
     per_file: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> Star:
     """The rows that raw `actions` add to each table, with their ids reserved but not yet written.
 
     With `per_file`, the result is that of loading the files one after another by name: an award
     gets a record from every file it occurs in.
     """
-    shift = reserve_shift(change, ROW_IDS, actions, "row_seq")
-    clean = cleaning.clean_actions(actions, scope=["source_file"] if per_file else [])
-    contracts = _stored_contracts(change, actions)
-    matched = scratch.stage(inserts.match_contracts(clean, contracts, shift, per_file))
-
-    known = _stored_vendors(change, actions)
+    shift, rows_read = reserve_and_count(change, ROW_IDS, actions, "row_seq")
+    matched = _matched(change, actions, rows_read, shift, per_file, date_formats)
     order = inserts.FILE_ORDER if per_file else inserts.DELIVERY_ORDER
-    vendors = scratch.checkpoint(inserts.new_vendors(matched, known, shift, order))
-    keyed = inserts.match_vendors(matched, union_all([known, vendors]))
-    return Star(
-        _in_batch(RECORDS, scratch.stage(inserts.new_records(keyed, shift, source)), batch),
-        _in_batch(VENDORS, vendors, batch),
-        _in_batch(CONTRACTS, inserts.new_contracts(matched), batch),
-    )
+    return _as_rows(change, matched, shift, batch, source, order)
 
 
 def append_rows(change: Change, added: Star) -> None:
@@ -162,19 +174,26 @@ def append_rows(change: Change, added: Star) -> None:
 def insert_vendors(store: Store, actions: DataFrame, batch: str) -> None:
     """Add only the unseen vendors of a delivery."""
     with store.change() as change:
-        shift = reserve_shift(change, ROW_IDS, actions, "row_seq")
-        clean = cleaning.clean_actions(actions)
-        vendors = inserts.new_vendors(clean, _stored_vendors(change, actions), shift)
-        change.append(VENDORS, _in_batch(VENDORS, vendors, batch))
+        shift, rows = reserve_and_count(change, ROW_IDS, actions, "row_seq")
+        name = cleaning.vendor_name()
+        known = narrow_to(change.read(VENDORS), "recipient_name", actions, name, rows)
+        vendors = inserts.new_vendors(cleaning.clean_actions(actions), known, shift)
+        change.append(VENDORS, in_batch(VENDORS, vendors, batch))
 
 
-def insert_contracts(store: Store, actions: DataFrame, batch: str) -> None:
+def insert_contracts(
+    store: Store, actions: DataFrame, batch: str, date_formats: Sequence[str] = ()
+) -> None:
     """Add only the unseen awards of a delivery."""
     with store.change() as change:
-        shift = reserve_shift(change, ROW_IDS, actions, "row_seq")
-        clean = cleaning.clean_actions(actions)
-        matched = inserts.match_contracts(clean, _stored_contracts(change, actions), shift)
-        change.append(CONTRACTS, _in_batch(CONTRACTS, inserts.new_contracts(matched), batch))
+        shift, rows = reserve_and_count(change, ROW_IDS, actions, "row_seq")
+        matched = _matched(change, actions, rows, shift, False, date_formats)
+        change.append(CONTRACTS, in_batch(CONTRACTS, inserts.new_contracts(matched), batch))
+
+
+def in_batch(table: Table, rows: DataFrame, batch: str) -> DataFrame:
+    """`rows` as rows of `table` that were added by `batch`."""
+    return table.conform(rows.withColumn("load_batch", F.lit(batch)))
 
 
 def quarantine(actions: DataFrame, output: Store) -> DataFrame:
@@ -209,16 +228,32 @@ def _inject_and_report(
     return report
 
 
-def _stored_vendors(change: Change, actions: DataFrame) -> DataFrame:
-    return narrow_to(change.read(VENDORS), "recipient_name", actions, cleaning.vendor_name())
-
-
-def _stored_contracts(change: Change, actions: DataFrame) -> DataFrame:
-    return narrow_to(change.read(CONTRACTS), "award_id", actions, cleaning.award_id())
+def _matched(
+    change: Change,
+    actions: DataFrame,
+    rows: int,
+    shift: int,
+    per_file: bool,
+    date_formats: Sequence[str],
+) -> DataFrame:
+    """The clean actions, each with the id of its stored or future contract."""
+    clean = cleaning.clean_actions(actions, ["source_file"] if per_file else [], date_formats)
+    contracts = narrow_to(change.read(CONTRACTS), "award_id", actions, cleaning.award_id(), rows)
+    return inserts.match_contracts(clean, contracts, shift, per_file)
 
 
-def _in_batch(table: Table, rows: DataFrame, batch: str) -> DataFrame:
-    return table.conform(rows.withColumn("load_batch", F.lit(batch)))
+def _as_rows(
+    change: Change, matched: DataFrame, shift: int, batch: str, source: str, order: Sequence[str]
+) -> Star:
+    matched = scratch.stage(matched)
+    known = narrow_to(change.read(VENDORS), "recipient_name", matched, "recipient_name")
+    vendors = scratch.checkpoint(inserts.new_vendors(matched, known, shift, order))
+    keyed = inserts.match_vendors(matched, union_all([known, vendors]))
+    return Star(
+        in_batch(RECORDS, scratch.stage(inserts.new_records(keyed, shift, source)), batch),
+        in_batch(VENDORS, vendors, batch),
+        in_batch(CONTRACTS, inserts.new_contracts(matched), batch),
+    )
 
 
 def _batch_name(files: Sequence[CsvFile]) -> str:

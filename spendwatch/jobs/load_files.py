@@ -39,7 +39,12 @@ FILE_LEDGER = Table(
 )
 
 
-def load_files(store: Store, folder: object, files_per_change: int = FILES_PER_CHANGE) -> DataFrame:
+def load_files(
+    store: Store,
+    folder: object,
+    files_per_change: int = FILES_PER_CHANGE,
+    date_formats: Sequence[str] = (),
+) -> DataFrame:
     """Load the files of `folder` in name order, each as a batch of its own, and report on each.
 
     A file that lacks an award column or cannot be read to its end is logged as `failed`. None of
@@ -53,7 +58,7 @@ def load_files(store: Store, folder: object, files_per_change: int = FILES_PER_C
     unloaded = not_listed(files, store.read(FILE_LEDGER).select("file_name"))
     pending = [file for file in unloaded if _is_usable(file)]
     for start in range(0, len(pending), files_per_change):
-        _load_readable(store, pending[start : start + files_per_change])
+        _load_readable(store, pending[start : start + files_per_change], date_formats)
     enrich.refresh(store)
     report = file_names(store.spark, files).join(store.read(FILE_LEDGER), "file_name", "left")
     return report.fillna("failed", "status").fillna(0)
@@ -66,23 +71,24 @@ def _is_usable(file: CsvFile) -> bool:
     return not lacking
 
 
-def _load_readable(store: Store, files: Sequence[CsvFile]) -> None:
+def _load_readable(store: Store, files: Sequence[CsvFile], date_formats: Sequence[str]) -> None:
     """Load `files` in order, halving the group until each unreadable one stands alone."""
     try:
-        _load_together(store, files)
+        _load_together(store, files, date_formats)
     except UnreadableFile as error:
         if len(files) == 1:
             log.error("Cannot load %s: %s", files[0].name, error)
         else:
-            _load_readable(store, files[: len(files) // 2])
-            _load_readable(store, files[len(files) // 2 :])
+            _load_readable(store, files[: len(files) // 2], date_formats)
+            _load_readable(store, files[len(files) // 2 :], date_formats)
 
 
 @scratch.temporary_stages()
-def _load_together(store: Store, files: Sequence[CsvFile]) -> None:
+def _load_together(store: Store, files: Sequence[CsvFile], date_formats: Sequence[str]) -> None:
     actions = award_csv.read_actions(store.spark, files)
     with store.change() as change:
-        added = load.new_rows(change, actions, f"files-from-{files[0].name}", per_file=True)
+        batch = f"files-from-{files[0].name}"
+        added = load.new_rows(change, actions, batch, per_file=True, date_formats=date_formats)
         load.append_rows(change, added)
         counted = {
             "rows_read": actions,

@@ -16,6 +16,7 @@ from spendwatch.functions.parsing import (
     field,
     is_below,
     parse_date,
+    parse_date_as,
     parse_integer,
     parse_money,
     strip,
@@ -116,9 +117,18 @@ def normalize_text(actions: DataFrame) -> DataFrame:
     )
 
 
-def parse_dates(actions: DataFrame) -> DataFrame:
-    """Turn the three date fields into dates."""
-    return actions.withColumns({name: parse_date(name) for name in DATE_FIELDS})
+def parse_dates(actions: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Turn the three date fields into dates, written the ISO way or in one of `date_formats`."""
+    return actions.withColumns({name: parse_date(name, date_formats) for name in DATE_FIELDS})
+
+
+def date_format_of(name: str, date_formats: Sequence[str] = ()) -> Column:
+    """How a raw date is written: `iso`, one of `date_formats`, `missing` or `junk`."""
+    return F.coalesce(
+        F.when(parse_date(name).isNotNull(), "iso"),
+        *(F.when(parse_date_as(name, other).isNotNull(), other) for other in date_formats),
+        F.when(field(name).isNull(), "missing").otherwise("junk"),
+    )
 
 
 def with_calendar(dated: DataFrame, default_year: int = rules.DEFAULT_FISCAL_YEAR) -> DataFrame:
@@ -133,20 +143,22 @@ def with_calendar(dated: DataFrame, default_year: int = rules.DEFAULT_FISCAL_YEA
     )
 
 
-def typed_actions(valid: DataFrame) -> DataFrame:
+def typed_actions(valid: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Valid actions with every field parsed and normalised: the `CLEAN_COLUMNS`."""
     return (
         valid.transform(parse_amounts)
         .transform(normalize_text)
-        .transform(parse_dates)
+        .transform(parse_dates, date_formats)
         .transform(with_calendar)
         .selectExpr(*CLEAN_COLUMNS)
     )
 
 
-def clean_actions(actions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def clean_actions(
+    actions: DataFrame, scope: Sequence[str] = (), date_formats: Sequence[str] = ()
+) -> DataFrame:
     """One typed row per award (and per value of `scope`), from its first valid action."""
-    return typed_actions(first_per_award(valid_actions(actions), scope))
+    return typed_actions(first_per_award(valid_actions(actions), scope), date_formats)
 
 
 def rejected_actions(actions: DataFrame) -> DataFrame:

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from spendwatch.functions.predicates import is_yearend
 from spendwatch.operators.quantiles import exact_quantiles
 from spendwatch.operators.star import Star
-from spendwatch.operators.zscores import ZSCORE_COLUMNS, score_against
-from spendwatch.schema import AMOUNT, CATEGORY, ZSCORE
+from spendwatch.schema import AMOUNT, ZSCORE
 
 FEATURES = ("log_amount", "zscore", "log_vendor_freq", "day_of_year", "is_yearend")
 
@@ -26,11 +25,7 @@ def model_input(star: Star, *columns: str, score_labelled: bool = False) -> Data
     With `score_labelled`, injected records get a z-score against the real statistics too.
     """
     needed = dict.fromkeys(("record_id", "labelled", AMOUNT, *FEATURE_INPUTS, *columns))
-    if not score_labelled:
-        return star.usable(*needed).selectExpr(*needed)
-    unscored = star.usable(CATEGORY, *(name for name in needed if name not in ZSCORE_COLUMNS))
-    scored = score_against(unscored.drop(*ZSCORE_COLUMNS), star.baselines, "record_id")
-    return scored.selectExpr(*needed)
+    return star.usable(*needed, score_labelled=score_labelled).selectExpr(*needed)
 
 
 def median_day(training: DataFrame) -> float:

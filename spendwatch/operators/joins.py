@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import re
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A key that is not among the MAX_HOT_KEYS most frequent holds under 1/MAX_HOT_KEYS of the rows.
@@ -15,6 +17,29 @@ MIN_SAMPLED_ROWS = 10
 SHARDS_PER_PARTITION = 4
 
 
+class HotKeys:
+    """The most frequent values in some columns of `rows`, found in one pass when first needed."""
+
+    def __init__(self, rows: DataFrame, *keys: str) -> None:
+        self._rows, self._keys = rows, keys
+
+    def of(self, key: str) -> dict[int, float]:
+        """The estimated row counts of a column's hot values, by their hash."""
+        return self._by_key[self._keys.index(key)]
+
+    @cached_property
+    def _by_key(self) -> list[dict[int, float]]:
+        if is_small(self._rows):
+            return [{} for _ in self._keys]
+        sample = self._rows.select(*self._keys).sample(SAMPLE_FRACTION, seed=0)
+        hashes = sample.select(F.posexplode(F.array(*map(F.xxhash64, self._keys))))
+        counts = hashes.groupBy("pos", "col").agg((F.count("*") / SAMPLE_FRACTION).alias("rows"))
+        rank = F.row_number().over(Window.partitionBy("pos").orderBy(F.desc("rows")))
+        hot = counts.where(_is_frequent()).withColumn("rank", rank)
+        hot = hot.where(f"rank <= {MAX_HOT_KEYS}").collect()
+        return [{x.col: x.rows for x in hot if x.pos == at} for at in range(len(self._keys))]
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -24,7 +49,7 @@ def lookup(
     how: str = "inner",
     null_safe: bool = False,
     measure: bool = False,
-    frequency: str | DataFrame | None = None,
+    frequency: str | DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be heavily skewed, to `table`.
 
@@ -40,19 +65,18 @@ def lookup(
         measure: Scan `table` for its size instead of trusting the optimizer's estimate. Meant
             for checkpoints, which are quick to scan and whose estimates can be far off.
         frequency: Where to learn which keys are hot: a column of `table` that counts each key's
-            rows, or a frame to sample. By default `rows` is sampled. This only steers how the
-            work is spread; it never changes the result.
+            rows, a frame to sample, or `HotKeys`. By default `rows` is sampled. This only steers
+            how the work is spread; it never changes the result.
     """
-    limit = _broadcast_limit(rows)
-    small = _fits(table, limit) if measure else _estimated_bytes(table) <= limit
-    if small:
+    if _fits(table, _broadcast_limit(table)) if measure else is_small(table):
         return _join(rows, F.broadcast(table), [key], how, null_safe)
 
     if isinstance(frequency, str):
         hot = _hot_keys(table.select(key, frequency))
+    elif isinstance(frequency, HotKeys):
+        hot = frequency.of(key)
     else:
-        sampled = rows if frequency is None else frequency
-        hot = _hot_keys(_sample_counts(sampled, key)) if _estimated_bytes(sampled) > limit else {}
+        hot = HotKeys(rows if frequency is None else frequency, key).of(key)
     if measure:
         # Otherwise Spark might still broadcast it, on the estimate that was just proven wrong.
         table = table.hint("merge")
@@ -66,31 +90,40 @@ def lookup(
     return _join(dealt, copied, [key, "_shard"], how, null_safe).drop("_shard")
 
 
-def narrow_to(table: DataFrame, key: str, batch: DataFrame, batch_key: Column | str) -> DataFrame:
+def is_small(table: DataFrame) -> bool:
+    """Whether the optimizer's estimate of `table` is within the session's broadcast threshold."""
+    return _estimated_bytes(table) <= _broadcast_limit(table)
+
+
+def narrow_to(
+    table: DataFrame,
+    key: str,
+    batch: DataFrame,
+    batch_key: Column | str,
+    batch_rows: int | None = None,
+) -> DataFrame:
     """`table` without most rows whose `key` is not in `batch`, if that is cheap to arrange.
 
     When a small batch meets a large table, broadcasting the hashes of its keys lets the scan drop
     what the following join or aggregate would otherwise shuffle. No matching row is ever dropped.
+    Passing `batch_rows` spares the batch a scan for its size.
     """
-    limit = _broadcast_limit(table)
-    if _estimated_bytes(table) <= limit:
+    if is_small(table):
         return table
-    hashes = batch.select(F.xxhash64(batch_key).alias("_hash"))
-    if not _fits(hashes, limit):
+    hashes, limit = batch.select(F.xxhash64(batch_key).alias("_hash")), _broadcast_limit(table)
+    if not (_fits(hashes, limit) if batch_rows is None else 16 * batch_rows <= limit):
         return table
     return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
 
 
-def _sample_counts(rows: DataFrame, key: str) -> DataFrame:
-    sample = rows.select(key).sample(SAMPLE_FRACTION, seed=0)
-    return sample.groupBy(key).agg(F.count("*") / SAMPLE_FRACTION)
-
-
 def _hot_keys(counts: DataFrame) -> dict[int, float]:
     """The row counts of the most frequent keys by their hash, which null has too."""
     hashed = counts.toDF("key", "rows").selectExpr("xxhash64(key)", "rows")
-    frequent = hashed.where(F.col("rows") >= MIN_SAMPLED_ROWS / SAMPLE_FRACTION)
-    return dict(frequent.orderBy(F.desc("rows")).take(MAX_HOT_KEYS))
+    return dict(hashed.where(_is_frequent()).orderBy(F.desc("rows")).take(MAX_HOT_KEYS))
+
+
+def _is_frequent() -> Column:
+    return F.col("rows") >= MIN_SAMPLED_ROWS / SAMPLE_FRACTION
 
 
 def _shards(key: str, hot: dict[int, float], total: int) -> Column:
@@ -112,7 +145,9 @@ def _join(
 
 
 def _broadcast_limit(frame: DataFrame) -> int:
-    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    setting = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ("", *"kmgtp").index(unit)
 
 
 def _estimated_bytes(frame: DataFrame) -> int:

@@ -50,10 +50,10 @@ def fit_and_score(
 
     Input and scores are each staged, so pass only the columns that will be used.
     """
-    usable = scratch.stage(usable)
-    model = Model.fit(usable.where("NOT labelled"), features, seed)
-    scored = model.score(spread(usable)).selectExpr(*usable.columns, "if_score")
-    return model, scratch.stage(scored)
+    with scratch.staged(usable) as rows:
+        model = Model.fit(rows.where("NOT labelled"), features, seed)
+        scored = model.score(spread(rows)).selectExpr(*rows.columns, "if_score")
+        return model, scratch.stage(scored)
 
 
 def check_contamination(contamination: float) -> None:

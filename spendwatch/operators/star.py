@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from spendwatch.functions.predicates import is_labelled, is_real
 from spendwatch.operators import zscores
-from spendwatch.operators.joins import lookup
+from spendwatch.operators.joins import HotKeys, is_small, lookup
 from spendwatch.operators.zscores import ZSCORE_COLUMNS
 from spendwatch.schema import AMOUNT, CATEGORY, CONTRACTS, RECORDS, VENDORS, ZSCORE
+from spendwatch.sources import scratch
 from spendwatch.sources.store import Snapshot
 
 # Records that enter their category's statistics and get a z-score, given that they have a contract.
@@ -44,22 +46,24 @@ class Star:
                 the whole store.
         """
         rows = self.records if rows is None else rows
-        wants_zscore = ZSCORE not in rows.columns and any(c in ZSCORE_COLUMNS for c in columns)
-        wanted = set(columns) - set(RECORDS.columns) | ({CATEGORY} if wants_zscore else set())
-        of_contract = [name for name in CONTRACTS.columns if name in wanted]
-        of_vendor = [name for name in (*VENDORS.columns, *VENDORS.derived) if name in wanted]
-
-        vendors = self.vendors
-        if not set(of_vendor) <= set(vendors.columns):
-            vendors = self.vendors_with_frequency()
-        vendors = vendors.selectExpr("vendor_id", *of_vendor)
-        joined = self._join(self.with_contract(*of_contract, rows=rows), vendors, "vendor_id")
-        return zscores.score_where(joined, _SCORED, self.baselines) if wants_zscore else joined
-
-    def usable(self, *columns: str) -> DataFrame:
-        """`details` of the records that detection judges: those with a positive amount."""
-        rows = self.records.where(f"{AMOUNT} > 0").withColumn("labelled", is_labelled())
-        return self.details(*columns, rows=rows)
+        fresh = _lacks_zscore(rows, columns)
+        joined = self.with_contract(*_of_contract(columns, fresh), rows=rows)
+        joined = self._with_vendor(joined, columns)
+        return zscores.score_where(joined, _SCORED, self.baselines) if fresh else joined
+
+    def usable(self, *columns: str, score_labelled: bool = False) -> DataFrame:
+        """`details` of the records that detection judges: those with a positive amount.
+
+        With `score_labelled`, injected records get a z-score against the real statistics too.
+        """
+        rows, positive = self.records.withColumn("labelled", is_labelled()), f"{AMOUNT} > 0"
+        if not (score_labelled or _lacks_zscore(rows, columns)):
+            return self.details(*columns, rows=rows.where(positive))
+        joined = self.with_contract(*_of_contract(columns, True), rows=rows.drop(*ZSCORE_COLUMNS))
+        joined = self._joined_once(joined)
+        baselines = zscores.category_baselines(joined.where(_SCORED))
+        named = self._with_vendor(joined.where(positive), columns)
+        return zscores.score_where(named, "true" if score_labelled else _SCORED, baselines)
 
     def real_spending(self, *columns: str) -> DataFrame:
         """The `usable` records without the injected ones."""
@@ -94,6 +98,8 @@ class Star:
                 spares a load any join with the contracts.
         """
         rows = self._categorized()
+        if ZSCORE not in self.records.columns:
+            rows = self._joined_once(rows)
         if added is not None:
             rows = rows.unionByName(added.withColumn("is_scored", F.expr(_SCORED)))
         baselines = zscores.category_baselines(rows.where("is_scored"))
@@ -109,5 +115,29 @@ class Star:
         joined = self._join(self.records, categories, "contract_id", how="left")
         return joined.withColumn("is_scored", F.expr(f"is_scored AND {_SCORED}"))
 
+    def _joined_once(self, joined: DataFrame) -> DataFrame:
+        """Stage a join with the contracts that baselines and scores both need, if it shuffles."""
+        return joined if is_small(self.contracts) else scratch.stage(joined)
+
+    def _with_vendor(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        known = (*VENDORS.columns, *VENDORS.derived)
+        wanted = [name for name in known if name in columns and name not in RECORDS.columns]
+        stored = set(wanted) <= set(self.vendors.columns)
+        vendors = self.vendors if stored else self.vendors_with_frequency()
+        return self._join(rows, vendors.selectExpr("vendor_id", *wanted), "vendor_id")
+
     def _join(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        return lookup(rows, table, key, row_id="record_id", how=how, frequency=self.records)
+        return lookup(rows, table, key, row_id="record_id", how=how, frequency=self._hot_keys)
+
+    @cached_property
+    def _hot_keys(self) -> HotKeys:
+        return HotKeys(self.records, "vendor_id", "contract_id")
+
+
+def _lacks_zscore(rows: DataFrame, columns: Sequence[str]) -> bool:
+    return ZSCORE not in rows.columns and any(name in ZSCORE_COLUMNS for name in columns)
+
+
+def _of_contract(columns: Sequence[str], with_category: bool) -> list[str]:
+    wanted = set(columns) - set(RECORDS.columns) | ({CATEGORY} if with_category else set())
+    return [name for name in CONTRACTS.columns if name in wanted]

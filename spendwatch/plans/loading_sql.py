@@ -1,6 +1,15 @@
 """The results of `loading`, stated in DuckDB SQL. Freely chosen ids are left out."""
 
-from spendwatch.plans.common_sql import DELIVERY, REAL, ZSCORE, baselines, number, present
+from spendwatch.plans.common_sql import (
+    DELIVERY,
+    REAL,
+    ZSCORE,
+    baselines,
+    day,
+    number,
+    present,
+    stripped,
+)
 
 NULL_HEAVY_COLUMNS = f"""
 WITH counts AS (
@@ -156,3 +165,34 @@ SELECT (SELECT count(*) FROM taken) AS rows_read, count(*) AS real_records,
        count(*) FILTER ({ZSCORE} > 3) AS price_outliers
 FROM kept JOIN {baselines("kept")} b ON b.naics_code IS NOT DISTINCT FROM kept.naics_code
 """
+
+
+def _readings(name: str) -> list[str]:
+    """The raw field read as an ISO, a month-first and a compact date."""
+    shapes = {"%m/%d/%Y": "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "%Y%m%d": "[0-9]{8}"}
+    others = (
+        f"try_strptime(regexp_extract({stripped(name)}, '^({shape})([ T]|$)', 1), '{layout}')::DATE"
+        for layout, shape in shapes.items()
+    )
+    return [day(name), *(f"(CASE WHEN year({other}) > 0 THEN {other} END)" for other in others)]
+
+
+def _any_day(name: str) -> str:
+    return f"coalesce({', '.join(_readings(f'a.{name}'))}) AS {name}"
+
+
+_ISO, _MONTH_FIRST, _COMPACT = _readings("a.action_date")
+
+PARSE_AWARD_DATES = f"""
+SELECT *, dayofyear(action_date)::INT AS award_day_of_year, month(action_date)::INT AS award_month,
+       coalesce(award_day_of_year BETWEEN 243 AND 273, false) AS yearend
+FROM (
+    SELECT row_seq, {_any_day("action_date")}, {_any_day("period_of_performance_start_date")},
+           {_any_day("period_of_performance_current_end_date")},
+           CASE WHEN {_ISO} IS NOT NULL THEN 'iso'
+                WHEN {_MONTH_FIRST} IS NOT NULL THEN 'month_first'
+                WHEN {_COMPACT} IS NOT NULL THEN 'compact'
+                WHEN {present("a.action_date")} IS NULL THEN 'missing'
+                ELSE 'junk' END AS action_date_format
+    FROM award_actions a)
+"""

@@ -46,12 +46,10 @@ def stage(frame: DataFrame) -> DataFrame:
     Slower to write than a checkpoint, but later passes read only the columns they need and
     the optimizer learns the true size.
     """
-    spark = frame.sparkSession
-    folder = new_folder(spark, "stage")
-    frame.write.parquet(folder)
-    if (staged := _staged.get()) is not None:
-        staged.append(Location(spark, folder))
-    return spark.read.schema(frame.schema).parquet(folder)
+    folder = new_folder(frame.sparkSession, "stage")
+    if (temporary := _staged.get()) is not None:
+        temporary.append(Location(frame.sparkSession, folder))
+    return _through_parquet(frame, folder)
 
 
 @contextmanager
@@ -60,11 +58,26 @@ def temporary_stages() -> Iterator[None]:
 
     No frame that depends on one of them may be used afterwards.
     """
-    staged: list[Location] = []
-    token = _staged.set(staged)
+    folders: list[Location] = []
+    token = _staged.set(folders)
     try:
         yield
     finally:
         _staged.reset(token)
-        for folder in staged:
+        for folder in folders:
             folder.remove()
+
+
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """`stage` for the length of a block. Other stages made within the block are not affected."""
+    folder = Location(frame.sparkSession, new_folder(frame.sparkSession, "stage"))
+    try:
+        yield _through_parquet(frame, str(folder))
+    finally:
+        folder.remove()
+
+
+def _through_parquet(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

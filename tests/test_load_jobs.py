@@ -70,6 +70,22 @@ def test_chunks_count_invalid_rows_and_start_again_in_each_file(spark):
     ]
 
 
+def test_further_date_formats_are_read_only_on_request(spark, tmp_path):
+    days = {"2023-09-28": 271, " 09/28/2023 1:05": 271, "3/4/2023": 63, "20240229T10": 60}
+    days |= dict.fromkeys(["28/09/2023", "9/28/23", "2/30/2023", "202309281", "00000101", "NA"])
+    actions = [action(n, f"K{n}", action_date=written) for n, written in enumerate(days)]
+    file = write_csv(tmp_path / "a.csv", actions)
+    for formats, wanted in (([], [271] + [None] * 9), (["month_first", "compact"], days.values())):
+        store = Store(spark, tmp_path / f"store {len(formats)}")
+        load.load_full(store, [file], date_formats=formats)
+        stored = rows_of(store.read(CONTRACTS), "award_id", "award_day_of_year")
+        assert [day for _, day in stored] == list(wanted)
+
+    write_table(tmp_path, AWARD_ACTIONS, actions)
+    parsed = loading.parse_award_dates(spark, str(tmp_path)).toArrow()
+    assert_same_rows(parsed, run_sql(tmp_path, loading_sql.PARSE_AWARD_DATES))
+
+
 class TestFullLoad:
     @pytest.fixture
     def files(self, tmp_path):
