@@ -74,7 +74,7 @@ ARGUMENTS = {
     "--tune": dict(action="store_true", help="choose the contamination by the injected anomalies"),
     "--compare-names": dict(action="store_true", help="use vendor name similarity as a feature"),
     "--score-labelled": dict(action="store_true", help="give injected records a z-score too"),
-    "--apply": dict(action="store_true", help="run detection with the chosen settings"),
+    "--apply": dict(action="store_true", help="detect with the chosen settings, keeping verdicts"),
     "--agency": dict(help="only this awarding agency"),
     "--flag-type": dict(help="only this flag type"),
     "--max-score": dict(type=float, help="only forest scores at or below this"),
@@ -183,6 +183,13 @@ def _inject(spark: SparkSession, args: Arguments) -> None:
     enrich.inject_anomalies(Store.open(spark, args.store), args.batch)
 
 
+@command("remove-injected", "store")
+def _remove_injected(spark: SparkSession, args: Arguments) -> None:
+    """Take the test anomalies and their flags out of a store."""
+    _, report = enrich.remove_injected(Store.open(spark, args.store))
+    _show(report)
+
+
 @command(
     "detect",
     "store",
@@ -218,6 +225,7 @@ def _retune(spark: SparkSession, args: Arguments) -> None:
         chosen = steps.where("is_chosen").first()
         contamination, threshold = float(chosen.contamination), chosen.zscore_threshold
         _show_reports(detect.detect(store, args.version, contamination, zscore_threshold=threshold))
+        review.reapply_verdicts(store, args.version)
 
 
 @command("validate", "store", "output", "--version")
@@ -252,6 +260,13 @@ def _feedback(spark: SparkSession, args: Arguments) -> None:
     review.apply_feedback(Store.open(spark, args.store), verdicts)
 
 
+@command("reapply", "store", "--version")
+def _reapply(spark: SparkSession, args: Arguments) -> None:
+    """Give the records that a new detection run flagged again their last verdicts back."""
+    outcomes = review.reapply_verdicts(Store.open(spark, args.store), args.version)
+    _show(outcomes.groupBy("status").count())
+
+
 @command("audit", "store", "feedback_events", "access_events")
 def _audit(spark: SparkSession, args: Arguments) -> None:
     """Append verdicts, denials and setting changes to the audit log."""
@@ -281,6 +296,12 @@ def _export(spark: SparkSession, args: Arguments) -> None:
     reports.export_flags(Store.open(spark, args.store), args.output)
 
 
+@command("cards", "store", "output", "--agency", "--flag-type")
+def _cards(spark: SparkSession, args: Arguments) -> None:
+    """Export the full review cards as CSV."""
+    reports.export_cards(Store.open(spark, args.store), args.output, args.agency, args.flag_type)
+
+
 @command("sql", "store", "statement", "--version")
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Query a store's tables and views by name."""

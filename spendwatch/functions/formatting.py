@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spendwatch import rules
+
 NOT_AVAILABLE = "N/A"
 
 # Display names of the flag types.
@@ -66,6 +68,11 @@ def type_label(flag_type: Column) -> Column:
     return F.coalesce(F.try_element_at(labels, flag_type), flag_type)
 
 
+def review_state(verdict: Column) -> Column:
+    """`Pending`, `Actionable` or `Not Actionable`; null for anything but the exact verdicts."""
+    return F.when(verdict.isin(*rules.VERDICTS), F.initcap(F.translate(verdict, "_", " ")))
+
+
 def or_not_available(text: Column) -> Column:
     """`text`, or `N/A` for null."""
     return F.coalesce(text, F.lit(NOT_AVAILABLE))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendwatch import rules
+from spendwatch.jobs import versions
 from spendwatch.jobs.ids import FLAG_IDS, reserve_shift
 from spendwatch.operators import evaluation, feedback, flags, summaries, tuning
 from spendwatch.operators.features import FEATURES, Scaler, model_input
@@ -150,16 +151,19 @@ def replace_flags(
     """Make the classified and explained records the only flags of `version`, all pending.
 
     A record that the version had flagged before keeps its `flag_id`, so that feedback events on
-    it can be applied again. Other versions' flags stay as they are.
+    it still count. The replaced flags' verdicts are kept for `review.reapply_verdicts`. Other
+    versions' flags stay as they are.
     """
     stored = change.read(FLAGS)
     shift = reserve_shift(change, FLAG_IDS, explained, "record_id")
-    part = f"version {version}"
-    if part not in change.parts(FLAGS):
-        # Separate the versions once. Later runs then rewrite only their own part.
-        change.replace(FLAGS, stored.where(~F.col("model_version").eqNullSafe(version)))
+    part = versions.part_of(version)
+    if mixed := versions.mixed_parts(change):
+        others = stored.where(~F.col("model_version").eqNullSafe(version))
+        change.regroup(FLAGS, mixed, others, versions.own_part())
 
     replaced = flags.of_version(stored, version)
+    kept = flags.of_version(change.read(versions.KEPT_VERDICTS), version)
+    change.append(versions.KEPT_VERDICTS, feedback.verdicts_by_record(replaced, kept), part)
     earlier = replaced.groupBy("record_id").agg(F.max("flag_id").alias("earlier_id"))
     rows = explained.join(earlier, "record_id", "left").withColumns(
         {
@@ -175,6 +179,13 @@ def replace_flags(
     change.append(FLAGS, FLAGS.conform(rows), part)
 
 
+def reclassify(store: Store) -> None:
+    """Replace the current flags without a new forest: by its stored verdicts and new z-scores."""
+    flagged = scratch.checkpoint(flags.reclassify(Star.read(store), store.read(FLAGS)))
+    with store.change() as change:
+        replace_flags(change, flags.explain(flagged))
+
+
 def _write_for_version(change: Change, table: Table, rows: DataFrame, version: str) -> None:
     versioned = rows.select(F.lit(version).alias("model_version"), "*")
     change.append(table, versioned, part=f"version {version}")

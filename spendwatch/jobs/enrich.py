@@ -1,19 +1,26 @@
-"""Storing the derived figures, and adding labelled anomalies."""
+"""Storing the derived figures, and adding and removing labelled anomalies."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendwatch import rules
 from spendwatch.jobs.ids import ROW_IDS, reserve_ids
 from spendwatch.operators import injection
+from spendwatch.operators.frames import union_all
 from spendwatch.operators.star import Star
 from spendwatch.operators.zscores import ZSCORE_COLUMNS
-from spendwatch.schema import CATEGORY, RECORDS, VENDORS, ZSCORE
+from spendwatch.schema import CATEGORY, CONTRACTS, FLAGS, RECORDS, VENDORS, ZSCORE
 from spendwatch.sources import scratch
 from spendwatch.sources.store import Change, Store
 
+log = logging.getLogger(__name__)
+
+_ROW_IDS = {RECORDS: "record_id", FLAGS: "flag_id", VENDORS: "vendor_id", CONTRACTS: "contract_id"}
+
 
 def store_frequencies(change: Change) -> None:
     """Rewrite the vendors with their current `vendor_frequency`."""
@@ -25,6 +32,7 @@ def store_zscores(change: Change) -> None:
     change.replace(RECORDS, Star.read(change).records_with_zscores())
 
 
+@scratch.temporary_stages()
 def refresh(store: Store) -> None:
     """Store frequencies and z-scores, unless no records were added since they were last stored."""
     star = Star.read(store)
@@ -71,6 +79,34 @@ def inject_anomalies(
         change.notes.setdefault("injections", []).append(name)
 
 
+def remove_injected(store: Store) -> tuple[DataFrame, DataFrame]:
+    """Take the injected anomalies and their flags out of the store, all tables at once.
+
+    Returns what `injection.removals` listed, and each table's `rows_before` and `rows_after`, as
+    read from the store. Frequencies and z-scores never counted those rows, so they stay current.
+    """
+    before = {table: store.read(table) for table in _ROW_IDS}
+    outcomes = scratch.stage(injection.removals(Star.read(store), before[FLAGS]))
+    gone = outcomes.where("outcome <> 'kept'")
+    changed = {row.table_name for row in gone.select("table_name").distinct().take(len(before))}
+    with store.change() as change:
+        for table, key in _ROW_IDS.items():
+            if table.name in changed:
+                ids = gone.where(F.col("table_name") == table.name).selectExpr(f"row_id AS {key}")
+                change.replace(table, before[table].join(ids, key, "left_anti"))
+
+    counts = union_all(
+        rows.selectExpr(f"'{table.name}' AS table_name", f"count(*) AS {moment}")
+        for table in before
+        for moment, rows in (("rows_before", before[table]), ("rows_after", store.read(table)))
+    )
+    totals = (F.max(moment).alias(moment) for moment in ("rows_before", "rows_after"))
+    report = scratch.checkpoint(counts.groupBy("table_name").agg(*totals))
+    for row in report.take(len(before)):
+        log.info("%s: %d rows before, %d after", *row)
+    return outcomes, report
+
+
 def _append_labelled(change: Change, records: DataFrame) -> None:
     """Labelled records have no z-score and affect no other's, so stored figures stay current."""
     unscored = records.withColumns(dict.fromkeys(ZSCORE_COLUMNS, F.lit(None)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,12 +50,20 @@ def publish(store: Store) -> DataFrame:
 
 
 def register_tables(store: Snapshot) -> dict[str, DataFrame]:
-    """Make the five stored tables queryable by name in this session, and return them."""
+    """Make the five stored tables queryable by name in this session, and return them.
+
+    The names follow every change that the session makes to the store.
+    """
+    store.follow("tables", register_tables)
     return _register({table.name: store.read(table) for table in STORED_TABLES})
 
 
 def register_views(store: Snapshot, version: str = rules.CURRENT_VERSION) -> dict[str, DataFrame]:
-    """Make the three reporting views queryable by name in this session, and return them."""
+    """Make the three reporting views queryable by name in this session, and return them.
+
+    The names follow every change that the session makes to the store.
+    """
+    store.follow("views", partial(register_views, version=version))
     star, flags = Star.read(store), store.read(FLAGS)
     agencies = summaries.agency_summary(star, flags, version)
     rate = feedback.actionability(flags.where(is_real()))

@@ -68,14 +68,26 @@ def export_flags(store: Snapshot, folder: object) -> DataFrame:
 
     An earlier export is never replaced: each needs a folder of its own.
     """
-    target = Location(store.spark, folder)
-    if (target / "flags").exists():
+    return _export(review.flag_report(Star.read(store), store.read(FLAGS)), folder, "flags")
+
+
+def export_cards(
+    store: Snapshot, folder: object, agency: str | None = None, flag_type: str | None = None
+) -> DataFrame:
+    """`export_flags` for the full review cards that pass the filters, to `folder`/cards."""
+    cards = review.review_cards(Star.read(store), store.read(FLAGS), agency, flag_type)
+    return _export(cards, folder, "cards")
+
+
+def _export(rows: DataFrame, folder: object, name: str) -> DataFrame:
+    target = Location(rows.sparkSession, folder)
+    if (target / name).exists():
         raise FileExistsError(f"{target} holds an export already")
     if not (notice := target / "NOTICE.txt").exists():
         notice.write_text(NOTICE)
-    report = scratch.checkpoint(review.flag_report(Star.read(store), store.read(FLAGS)))
+    report = scratch.checkpoint(rows)
     report.write.csv(
-        str(target / "flags"),
+        str(target / name),
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,

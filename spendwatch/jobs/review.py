@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendwatch import rules
+from spendwatch.jobs import versions
 from spendwatch.jobs.ids import LOG_IDS, reserve_shift
 from spendwatch.operators import audit, feedback
+from spendwatch.operators.flags import of_version
 from spendwatch.operators.frames import union_all
 from spendwatch.schema import AUDIT_LOG, FEEDBACK_EVENTS, FLAGS, Table
 from spendwatch.sources.store import Change, Store
@@ -18,15 +21,48 @@ def apply_feedback(store: Store, events: DataFrame) -> None:
     """Give each flag its latest valid verdict among `events`, and audit every valid event.
 
     Events with an invalid verdict are kept in `REFUSED_FEEDBACK` instead. Flags and audit rows
-    are published together, and applying the same events again changes nothing.
+    are published together, and applying the same events again changes nothing. Only the model
+    versions in which a flag changes are rewritten.
     """
-    updated = feedback.with_verdicts(store.read(FLAGS), feedback.latest_verdicts(events))
+    verdicts = feedback.latest_verdicts(events)
+    if not (parts := versions.mixed_parts(store)):
+        changed = feedback.changed_by(store.read(FLAGS), verdicts).select(versions.own_part())
+        parts = [name for (name,) in changed.distinct().take(len(store.parts(FLAGS)))]
     refused = events.where(~feedback.has_valid_verdict()).distinct()
     refused = refused.join(store.read(REFUSED_FEEDBACK), "event_id", "left_anti")
     with store.change() as change:
-        change.replace(FLAGS, updated)
         change.append(REFUSED_FEEDBACK, refused)
+        change.compact(REFUSED_FEEDBACK)
         _append_entries(change, audit.feedback_entries(events))
+        if parts:
+            updated = feedback.with_verdicts(store.read(FLAGS, parts), verdicts)
+            change.regroup(FLAGS, parts, updated, versions.own_part())
+
+
+def reapply_verdicts(store: Store, version: str = rules.CURRENT_VERSION) -> DataFrame:
+    """After a detection run, give each record that is flagged again its last verdict back.
+
+    A verdict given since that run stays, and nothing is audited, so this may be repeated. Returns
+    a row per flag and per kept verdict, with the `status` `restored`, `new`, or `dormant` for a
+    verdict that waits for a later run to flag its record.
+    """
+    kept = of_version(store.read(versions.KEPT_VERDICTS), version)
+    with store.change() as change:
+        if mixed := versions.mixed_parts(change):
+            change.regroup(FLAGS, mixed, store.read(FLAGS), versions.own_part())
+        restored = feedback.with_kept_verdicts(of_version(store.read(FLAGS), version), kept)
+        change.append(FLAGS, restored, versions.part_of(version))
+
+    flagged = of_version(store.read(FLAGS), version).selectExpr("record_id", "struct(*) AS new")
+    shown = ("analyst_feedback", "feedback_timestamp", "reviewed_by_role")
+    return flagged.join(kept, "record_id", "full").selectExpr(
+        "record_id",
+        "CASE WHEN new IS NULL THEN 'dormant' WHEN flag_id IS NULL THEN 'new' ELSE 'restored' END"
+        " AS status",
+        "new.flag_type AS flag_type",
+        "flag_id AS old_flag_id",
+        *(f"IF(new IS NULL, {name}, new.{name}) AS {name}" for name in shown),
+    )
 
 
 def append_audit(store: Store, feedback_events: DataFrame, access_events: DataFrame) -> None:
@@ -42,3 +78,4 @@ def _append_entries(change: Change, entries: DataFrame) -> None:
     numbered = fresh.withColumn("log_id", F.col("position") + shift)
     # An event without a time stays undated: the time of this run would be a false record.
     change.append(AUDIT_LOG, AUDIT_LOG.conform(numbered, fill_defaults=False))
+    change.compact(AUDIT_LOG)

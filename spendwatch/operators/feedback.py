@@ -7,6 +7,18 @@ from pyspark.sql import functions as F
 
 from spendwatch import rules
 from spendwatch.functions.arithmetic import rounded_percent
+from spendwatch.operators.joins import lookup
+from spendwatch.operators.ranking import first_per_group
+
+# The columns of a flag that a verdict sets, and the columns of the event that they come from.
+VERDICT_COLUMNS = {
+    "analyst_feedback": "feedback",
+    "feedback_timestamp": "submitted_at",
+    "reviewed_by_role": "user_role",
+    "feedback_event_id": "event_id",
+}
+_LATER = "(submitted_at AS t, event_id AS n) > (feedback_timestamp AS t, feedback_event_id AS n)"
+_EVENT_WINS = f"event_id IS NOT NULL AND (feedback_event_id IS NULL OR {_LATER})"
 
 
 def has_valid_verdict() -> Column:
@@ -30,21 +42,44 @@ def with_verdicts(flags: DataFrame, verdicts: DataFrame) -> DataFrame:
     A verdict that an event set before yields only to a later event, so it does not matter how
     the events are divided over runs. Any other stored verdict always yields.
     """
-    later = "(submitted_at AS t, event_id AS n) > (feedback_timestamp AS t, feedback_event_id AS n)"
-    wins = f"event_id IS NOT NULL AND (feedback_event_id IS NULL OR {later})"
-    replacements = {
-        "analyst_feedback": "feedback",
-        "feedback_timestamp": "submitted_at",
-        "reviewed_by_role": "user_role",
-        "feedback_event_id": "event_id",
-    }
     columns = (
-        f"IF({wins}, {replacements[name]}, {name}) AS {name}" if name in replacements else name
-        for name in flags.columns
+        f"IF({_EVENT_WINS}, {VERDICT_COLUMNS[c]}, {c}) AS {c}" if c in VERDICT_COLUMNS else c
+        for c in flags.columns
     )
     return flags.join(verdicts, "flag_id", "left").selectExpr(*columns)
 
 
+def changed_by(flags: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The flags that `with_verdicts` would change."""
+    return flags.join(verdicts, "flag_id").where(_EVENT_WINS).select(flags.columns)
+
+
+def is_judged() -> Column:
+    """A reviewer has decided on the flag, or has set it back to pending. Never null."""
+    decided = F.col("analyst_feedback").isin(rules.ACTIONABLE, rules.NOT_ACTIONABLE)
+    return decided.eqNullSafe(True) | F.col("feedback_event_id").isNotNull()
+
+
+def verdicts_by_record(flags: DataFrame, kept: DataFrame) -> DataFrame:
+    """The `kept` verdicts of one version, brought up to date with its judged `flags`.
+
+    Of a record's judged flags the one judged last speaks for it, and then the highest id.
+    """
+    judged = flags.where(is_judged()).selectExpr(*kept.columns, "true AS is_current")
+    both = judged.union(kept.withColumn("is_current", F.lit(False)))
+    order = map(F.desc, ("is_current", "feedback_timestamp", "flag_id"))
+    return first_per_group(both, ["record_id"], *order).drop("is_current")
+
+
+def with_kept_verdicts(flags: DataFrame, kept: DataFrame) -> DataFrame:
+    """One version's flags, of which those not judged yet get their record's `kept` verdict."""
+    verdicts = kept.select("record_id", F.struct(*VERDICT_COLUMNS).alias("kept"))
+    restore = F.col("kept").isNotNull() & ~is_judged()
+    restored = {c: F.when(restore, F.col("kept")[c]).otherwise(F.col(c)) for c in VERDICT_COLUMNS}
+    joined = lookup(flags, verdicts, "record_id", row_id="flag_id", how="left")
+    return joined.withColumns(restored).select(flags.columns)
+
+
 def actionability(
     flags: DataFrame, *by: str, target_pct: float = rules.ACTIONABILITY_TARGET_PCT
 ) -> DataFrame:
@@ -52,12 +87,23 @@ def actionability(
 
     Any verdict but `pending` counts as reviewed. The rate is null until something is reviewed.
     """
+    return actionability_of_counts(flags.withColumn("flags", F.lit(1)), *by, target_pct=target_pct)
+
+
+def actionability_of_counts(
+    counts: DataFrame, *by: str, target_pct: float = rules.ACTIONABILITY_TARGET_PCT
+) -> DataFrame:
+    """`actionability` from rows that each stand for a number of `flags`."""
+
+    def counted(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("flags"))), F.lit(0))
+
     verdict = F.col("analyst_feedback")
-    total, reviewed = F.count("*"), F.count_if(verdict != rules.PENDING)
-    rate = rounded_percent(F.count_if(verdict == rules.ACTIONABLE), reviewed, 1)
-    return flags.groupBy(*by).agg(
+    total, reviewed = counted(F.lit(True)), counted(verdict != rules.PENDING)
+    rate = rounded_percent(counted(verdict == rules.ACTIONABLE), reviewed, 1)
+    return counts.groupBy(*by).agg(
         total.alias("total_flags"),
-        *(F.count_if(verdict == name).alias(name) for name in rules.VERDICTS),
+        *(counted(verdict == name).alias(name) for name in rules.VERDICTS),
         reviewed.alias("reviewed"),
         rate.alias("actionability_rate_pct"),
         F.try_divide(reviewed, total).alias("review_progress"),

@@ -14,10 +14,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendwatch import rules
-from spendwatch.functions.predicates import is_real, is_real_vendor
+from spendwatch.functions.predicates import is_labelled, is_real, is_real_vendor
 from spendwatch.operators.categories import largest_categories
+from spendwatch.operators.frames import union_all
+from spendwatch.operators.joins import lookup, narrow_to
 from spendwatch.operators.ranking import top
-from spendwatch.schema import AMOUNT, CATEGORY, MONEY, TEXT_LENGTH
+from spendwatch.operators.star import Star
+from spendwatch.schema import (
+    AMOUNT,
+    CATEGORY,
+    CONTRACTS,
+    FLAGS,
+    MONEY,
+    RECORDS,
+    TEXT_LENGTH,
+    VENDORS,
+    Table,
+)
 
 # Inflated amounts are log-normal around this multiple of the category's 99th percentile.
 TAIL_FACTOR = 3
@@ -169,6 +182,36 @@ def vendor_duplicates(
     )
 
 
+def removals(star: Star, flags: DataFrame) -> DataFrame:
+    """What undoing the injections takes: `table_name`, `row_id` and `outcome` of each row.
+
+    The outcome is `removed`, `cascaded` for a flag that goes with its record, or `kept` for a
+    synthetic vendor or contract that a real record needs.
+    """
+
+    def listed(rows: DataFrame, table: Table, key: str, outcome: str) -> DataFrame:
+        columns = (f"'{table.name}' AS table_name", f"{key} AS row_id", f"{outcome} AS outcome")
+        return rows.selectExpr(*columns)
+
+    def of_dimension(rows: DataFrame, table: Table, key: str) -> DataFrame:
+        synthetic = rows.where("is_synthetic").select(key)
+        users = narrow_to(star.records.where(is_real()).select(key), key, synthetic, key)
+        marked = synthetic.join(users.distinct().withColumn("needed", F.lit(True)), key, "left")
+        return listed(marked, table, key, "IF(needed, 'kept', 'removed')")
+
+    labelled = star.records.where(is_labelled()).selectExpr("record_id", "true AS goes")
+    marked = lookup(flags, labelled, "record_id", row_id="flag_id", how="left")
+    of_labelled = marked.where(F.col("goes") | is_labelled())
+    return union_all(
+        [
+            listed(labelled, RECORDS, "record_id", "'removed'"),
+            listed(of_labelled, FLAGS, "flag_id", "IF(goes, 'cascaded', 'removed')"),
+            of_dimension(star.vendors, VENDORS, "vendor_id"),
+            of_dimension(star.contracts, CONTRACTS, "contract_id"),
+        ]
+    )
+
+
 def _labels(anomaly_type: str, source: str) -> list[Column]:
     return [
         F.lit(True).alias("is_synthetic_anomaly"),

@@ -62,6 +62,7 @@ _NOT_IN_QUEUE = {
     "period_end",
 }
 QUEUE_COLUMNS = tuple(name for name in DETAIL_COLUMNS if name not in _NOT_IN_QUEUE)
+_SHOWN_INPUTS = ("recipient_name", "awarding_agency", AMOUNT)
 
 
 def flag_details(star: Star, flags: DataFrame, *columns: str) -> DataFrame:
@@ -114,9 +115,22 @@ def review_queue(
     max_score: float | None = None,
     length: int = QUEUE_LENGTH,
 ) -> DataFrame:
-    """The `length` newest flags that pass the filters."""
-    details = filter_flags(flag_details(star, flags, *QUEUE_COLUMNS), agency, flag_type, max_score)
-    return details.orderBy(F.desc("flag_id")).limit(length)
+    """The `length` newest flags that pass the filters.
+
+    They are chosen by their keys and filter columns alone. Details are fetched for just those,
+    with their ids as filters that reach the scans of all four tables.
+    """
+    keys = ("flag_id", "record_id", "vendor_id", "contract_id")
+    passing = filter_flags(flags, flag_type=flag_type, max_score=max_score)
+    complete = flag_details(star, passing, *keys, "awarding_agency")
+    newest = filter_flags(complete, agency).select(*keys).orderBy(F.desc("flag_id")).take(length)
+    among = [f"{key} IN ({', '.join(f'{row[key]}L' for row in newest) or 'NULL'})" for key in keys]
+
+    chosen, records = flags.where(among[0]), star.records.where(" AND ".join(among[1:]))
+    of_record = [name for name in QUEUE_COLUMNS if name not in flags.columns]
+    details = star.details(*of_record, rows=records).selectExpr("record_id", *of_record)
+    queue = F.broadcast(chosen).join(details, "record_id").selectExpr(*QUEUE_COLUMNS)
+    return queue.orderBy(F.desc("flag_id")).limit(length)
 
 
 def queues_by_filter(star: Star, flags: DataFrame, length: int = QUEUE_LENGTH) -> DataFrame:
@@ -164,8 +178,38 @@ def filter_options(contracts: DataFrame, flags: DataFrame) -> DataFrame:
 
 def flag_report(star: Star, flags: DataFrame) -> DataFrame:
     """Every flag in words, with short names, a formatted amount and a severity."""
-    inputs = ("recipient_name", "awarding_agency", AMOUNT)
-    details = flag_details(star, flags, *flags.columns, *inputs)
+    return flag_details(star, flags, *flags.columns, *_SHOWN_INPUTS).select(
+        "flag_id",
+        *(text.alias(name) for name, text in _shown_texts().items()),
+        formatting.or_not_available(_summary()).alias("summary"),
+    )
+
+
+def review_cards(
+    star: Star, flags: DataFrame, agency: str | None = None, flag_type: str | None = None
+) -> DataFrame:
+    """The card of each flag that passes the filters: both scores, two reasons and its review.
+
+    A flag without a first risk factor shows no reasons at all.
+    """
+    details = flag_details(star, flags, *flags.columns, *_SHOWN_INPUTS)
+    shown, has_reasons = _shown_texts(), F.col("risk_factor_1") != ""
+    card = {
+        **{name: shown[name] for name in ("vendor", "agency", "amount_text", "type_label")},
+        "forest_score_text": formatting.fixed(F.col("isolation_forest_score"), 4),
+        "severity": shown["severity"],
+        "zscore_text": F.concat(formatting.fixed(F.col("zscore_deviation"), 2), F.lit("σ")),
+        "z_marker": shown["z_marker"],
+        "risk_factor_1": F.when(has_reasons, F.col("risk_factor_1")),
+        "risk_factor_2": F.when(has_reasons, F.nullif("risk_factor_2", F.lit(""))),
+        "summary": F.when(has_reasons, _summary()),
+        "review_state": formatting.review_state(F.col("analyst_feedback")),
+    }
+    passing = filter_flags(details, agency, flag_type)
+    return passing.select("flag_id", *(value.alias(name) for name, value in card.items()))
+
+
+def _shown_texts() -> dict[str, Column]:
     texts = {
         "vendor": F.substring("recipient_name", 1, 50),
         "agency": F.substring("awarding_agency", 1, 40),
@@ -173,13 +217,12 @@ def flag_report(star: Star, flags: DataFrame) -> DataFrame:
         "severity": formatting.severity(F.col("isolation_forest_score")),
         "type_label": formatting.type_label(F.col("flag_type")),
     }
-    summary = F.substring("risk_factor_explanation", 1, 200)
-    return details.select(
-        "flag_id",
-        *(formatting.or_not_available(text).alias(name) for name, text in texts.items()),
-        is_outlier("zscore_deviation").alias("z_marker"),
-        formatting.or_not_available(summary).alias("summary"),
-    )
+    shown = {name: formatting.or_not_available(text) for name, text in texts.items()}
+    return {**shown, "z_marker": is_outlier("zscore_deviation")}
+
+
+def _summary() -> Column:
+    return F.substring("risk_factor_explanation", 1, 200)
 
 
 def _matching_filters(column: str, everything: str) -> Column:

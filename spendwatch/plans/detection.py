@@ -145,9 +145,7 @@ def explain_flags(spark: SparkSession, folder: str) -> DataFrame:
 def replace_version_flags(spark: SparkSession, folder: str) -> DataFrame:
     """The flag table after storing `classify_flags` as the current version."""
     store = scratch_branch(spark, folder)
-    flagged = scratch.checkpoint(flags.reclassify(Star.read(store), store.read(FLAGS)))
-    with store.change() as change:
-        detect.replace_flags(change, flags.explain(flagged))
+    detect.reclassify(store)
     is_new = f"model_version <=> '{rules.CURRENT_VERSION}'"
     return store.read(FLAGS).selectExpr(
         f"{is_new} AS is_new",

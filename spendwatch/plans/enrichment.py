@@ -10,6 +10,7 @@ from spendwatch.operators import categories, zscores
 from spendwatch.operators.star import Star
 from spendwatch.plans.inputs import read_star, scratch_branch
 from spendwatch.schema import AMOUNT, CATEGORY, RECORDS, VENDORS, ZSCORE
+from spendwatch.sources import scratch
 
 _AMOUNT_AND_ZSCORE = (f"{AMOUNT} AS amount", f"{ZSCORE} AS zscore")
 
@@ -25,7 +26,7 @@ def vendor_frequency(spark: SparkSession, folder: str) -> DataFrame:
 def category_zscores(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return every record's z-score with the mean and deviation of its category."""
     store = scratch_branch(spark, folder)
-    with store.change() as change:
+    with scratch.temporary_stages(), store.change() as change:
         enrich.store_zscores(change)
     return store.read(RECORDS).selectExpr(
         "record_id", CATEGORY, "category_mean", "category_std", f"{ZSCORE} AS zscore"
@@ -106,3 +107,9 @@ def inject_vendor_duplicates(spark: SparkSession, folder: str) -> DataFrame:
         copies = enrich.inject_vendor_duplicates(change, Star.read(store))
     constant = ("is_synthetic", "is_synthetic_anomaly", "dataset_source")
     return copies.drop(CATEGORY, *constant).withColumnRenamed(AMOUNT, "amount")
+
+
+def remove_injected_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the injected anomalies and their flags out of the store, and list what that touched."""
+    outcomes, _ = enrich.remove_injected(scratch_branch(spark, folder))
+    return outcomes

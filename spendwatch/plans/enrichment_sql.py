@@ -82,3 +82,19 @@ FROM busiest b
 JOIN procurement_records USING (record_id)
 JOIN respellings ON contains(b.recipient_name, was)
 """
+
+REMOVE_INJECTED_ANOMALIES = f"""
+WITH gone AS (SELECT record_id FROM procurement_records WHERE is_synthetic_anomaly),
+staying AS (SELECT * FROM procurement_records WHERE {REAL})
+SELECT 'procurement_records' AS table_name, record_id AS row_id, 'removed' AS outcome FROM gone
+UNION ALL
+SELECT 'anomaly_flags', flag_id, if(record_id IN (FROM gone), 'cascaded', 'removed')
+FROM anomaly_flags WHERE is_synthetic_anomaly OR record_id IN (FROM gone)
+UNION ALL
+SELECT 'vendor_dim', vendor_id, if(vendor_id IN (SELECT vendor_id FROM staying), 'kept', 'removed')
+FROM vendor_dim WHERE is_synthetic
+UNION ALL
+SELECT 'contract_dim', contract_id,
+       if(contract_id IN (SELECT contract_id FROM staying), 'kept', 'removed')
+FROM contract_dim WHERE is_synthetic
+"""

@@ -5,13 +5,15 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendwatch import rules
 from spendwatch.functions.formatting import STRONG_SCORE
-from spendwatch.jobs import reports
+from spendwatch.jobs import detect, publish, reports
 from spendwatch.jobs import review as review_jobs
 from spendwatch.operators import audit, feedback, review, summaries
 from spendwatch.operators.flags import of_version
+from spendwatch.operators.frames import side_by_side, union_all
 from spendwatch.plans.inputs import read_flagged, read_table, scratch_branch, scratch_store
 from spendwatch.schema import ACCESS_EVENTS, AUDIT_LOG, FEEDBACK_EVENTS, FLAGS
 from spendwatch.sources import scratch
@@ -37,11 +39,15 @@ def review_queues_by_filter(spark: SparkSession, folder: str) -> DataFrame:
     return review.queues_by_filter(*read_flagged(spark, folder))
 
 
-def review_queue_pages(spark: SparkSession, folder: str) -> DataFrame:
+def review_queue_pages(
+    spark: SparkSession,
+    folder: str,
+    max_score: float = STRONG_SCORE,
+    started: tuple[datetime.date, datetime.date] | None = PAGED_PERIOD,
+) -> DataFrame:
     """The current strong flags on contracts begun in `PAGED_PERIOD`, twenty to a page."""
     star, flags = read_flagged(spark, folder)
-    current = of_version(flags, rules.CURRENT_VERSION)
-    return review.queue_pages(star, current, STRONG_SCORE, PAGED_PERIOD)
+    return review.queue_pages(star, of_version(flags, rules.CURRENT_VERSION), max_score, started)
 
 
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,6 +61,14 @@ def flag_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.export_flags(Store.open(spark, folder), scratch.new_folder(spark, "export"))
 
 
+def review_cards(
+    spark: SparkSession, folder: str, agency: str | None = None, flag_type: str | None = None
+) -> DataFrame:
+    """Export every flag's full card: both scores as numbers, two reasons and its review state."""
+    target = scratch.new_folder(spark, "export")
+    return reports.export_cards(Store.open(spark, folder), target, agency, flag_type)
+
+
 def agency_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per awarding agency: records, current flags, flag rate, mean amount and total spend."""
     return summaries.agency_summary(*read_flagged(spark, folder))
@@ -99,18 +113,39 @@ def dashboard_overview(spark: SparkSession, folder: str) -> DataFrame:
 def apply_feedback(spark: SparkSession, folder: str) -> DataFrame:
     """The flags after merging the feedback events into them, the last verdict winning."""
     store = scratch_branch(spark, folder)
-    review_jobs.apply_feedback(store, store.read(FEEDBACK_EVENTS))
-    return store.read(FLAGS).selectExpr(
+    events = store.read(FEEDBACK_EVENTS)
+    review_jobs.apply_feedback(store, events)
+    flags = store.read(FLAGS).join(feedback.latest_verdicts(events), "flag_id", "left")
+    return flags.selectExpr(
         "flag_id",
         "record_id",
         "model_version",
         "analyst_feedback",
         "feedback_timestamp",
         "reviewed_by_role",
-        "feedback_event_id IS NOT NULL AS updated",
+        "(feedback_event_id = event_id AND feedback_timestamp <=> submitted_at) IS TRUE AS updated",
     )
 
 
+def reapply_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the feedback, replace the current flags, and give records their last verdicts back."""
+    store = scratch_branch(spark, folder)
+    review_jobs.apply_feedback(store, store.read(FEEDBACK_EVENTS))
+    detect.reclassify(store)
+    return review_jobs.reapply_verdicts(store)
+
+
+def live_reporting_views(spark: SparkSession, folder: str) -> DataFrame:
+    """What the views show once published, after the feedback, and after a new detection result."""
+    store = scratch_branch(spark, folder)
+    publish.publish(store)
+    published = _view_figures(spark, "published")
+    review_jobs.apply_feedback(store, store.read(FEEDBACK_EVENTS))
+    reviewed = _view_figures(spark, "reviewed")
+    detect.reclassify(store)
+    return union_all([published, reviewed, _view_figures(spark, "redetected")])
+
+
 def append_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The audit log after appending both event feeds, with the origin of each row."""
     store = scratch_branch(spark, folder)
@@ -129,3 +164,24 @@ def recent_audit(spark: SparkSession, folder: str) -> DataFrame:
 def contamination_history(spark: SparkSession, folder: str) -> DataFrame:
     """Which contamination setting applied when, recovered from the audit log."""
     return audit.contamination_history(read_table(spark, folder, AUDIT_LOG))
+
+
+def _view_figures(spark: SparkSession, stage: str) -> DataFrame:
+    pending = F.count_if(F.col("analyst_feedback") == rules.PENDING)
+    top = "min((-total_flags, isnull(awarding_agency), awarding_agency)).awarding_agency"
+    figures = side_by_side(
+        spark.table("v_flagged_contracts").agg(
+            F.count("*").alias("detail_rows"), pending.alias("detail_pending")
+        ),
+        spark.table("v_actionability_rate").selectExpr(
+            "total_flags AS real_flags",
+            *(f"{verdict}_count AS {verdict}" for verdict in rules.VERDICTS),
+            "actionability_rate_pct",
+        ),
+        spark.table("v_agency_summary").selectExpr(
+            "nvl(sum(total_flags), 0) AS agency_flags",
+            f"{top} AS top_agency",
+            "nvl(max(total_flags), 0) AS top_agency_flags",
+        ),
+    )
+    return scratch.checkpoint(figures.select(F.lit(stage).alias("stage"), "*"))

@@ -8,6 +8,7 @@ from spendwatch.plans.common_sql import (
     rounded_ratio,
     stripped,
 )
+from spendwatch.plans.detection_sql import CLASSIFY_FLAGS
 
 
 def _money(amount: str) -> str:
@@ -112,6 +113,18 @@ SELECT flag_id, coalesce(left(recipient_name, 50), 'N/A') AS vendor,
 FROM details
 """
 
+REVIEW_CARDS = f"""
+SELECT flag_id, vendor, agency, amount_text, type_label,
+       printf('%.4f', isolation_forest_score::DOUBLE) AS forest_score_text, severity,
+       printf('%.2fσ', zscore_deviation::DOUBLE) AS zscore_text, z_marker,
+       nullif(f.risk_factor_1, '') AS risk_factor_1,
+       if(f.risk_factor_1 <> '', nullif(f.risk_factor_2, ''), NULL) AS risk_factor_2,
+       if(f.risk_factor_1 <> '', left(risk_factor_explanation, 200), NULL) AS summary,
+       CASE analyst_feedback WHEN 'pending' THEN 'Pending' WHEN 'actionable' THEN 'Actionable'
+                             WHEN 'not_actionable' THEN 'Not Actionable' END AS review_state
+FROM ({FLAG_REPORT}) JOIN anomaly_flags f USING (flag_id)
+"""
+
 AGENCY_SUMMARY = f"""
 SELECT awarding_agency, count(*) AS total_contracts, sum(flags)::BIGINT AS total_flags,
        {rounded_ratio("100 * total_flags", "total_contracts", 2)} AS flag_rate_pct,
@@ -198,6 +211,61 @@ SELECT flag_id, record_id, model_version, feedback, submitted_at, user_role, tru
 FROM anomaly_flags JOIN winners USING (flag_id)
 """
 
+REAPPLY_VERDICTS = f"""
+WITH speaking AS (
+    SELECT * FROM ({APPLY_FEEDBACK})
+    WHERE model_version = 'v1.0'
+      AND (updated OR analyst_feedback IN ('actionable', 'not_actionable'))
+    QUALIFY row_number() OVER (
+        PARTITION BY record_id ORDER BY feedback_timestamp DESC NULLS LAST, flag_id DESC) = 1
+)
+SELECT record_id,
+       CASE WHEN flag_type IS NULL THEN 'dormant' WHEN flag_id IS NULL THEN 'new'
+            ELSE 'restored' END AS status,
+       flag_type, flag_id AS old_flag_id,
+       if(flag_id IS NULL, 'pending', s.analyst_feedback) AS analyst_feedback, feedback_timestamp,
+       if(flag_id IS NULL, 'analyst', s.reviewed_by_role) AS reviewed_by_role
+FROM ({CLASSIFY_FLAGS}) FULL JOIN speaking s USING (record_id)
+"""
+
+_VIEW_FIGURES = f"""
+SELECT * FROM
+    (SELECT count(*) AS detail_rows,
+            count(*) FILTER (analyst_feedback = 'pending') AS detail_pending
+     FROM anomaly_flags JOIN procurement_records USING (record_id)
+     JOIN vendor_dim USING (vendor_id) JOIN contract_dim USING (contract_id)),
+    (SELECT * EXCLUDE reviewed
+     FROM (SELECT count(*) AS real_flags, {VERDICT_COUNTS} FROM anomaly_flags WHERE {REAL})),
+    (SELECT coalesce(sum(total_flags), 0)::BIGINT AS agency_flags,
+            first(awarding_agency ORDER BY total_flags DESC, awarding_agency) AS top_agency,
+            coalesce(max(total_flags), 0) AS top_agency_flags
+     FROM ({AGENCY_SUMMARY}))
+"""
+
+LIVE_REPORTING_VIEWS = f"""
+WITH {WINNERS},
+published AS (
+    SELECT * REPLACE (coalesce(model_version, 'v1.0') AS model_version,
+                      coalesce(analyst_feedback, 'pending') AS analyst_feedback)
+    FROM anomaly_flags
+),
+reviewed AS (
+    SELECT p.* REPLACE (coalesce(feedback, analyst_feedback) AS analyst_feedback)
+    FROM published p LEFT JOIN winners USING (flag_id)
+),
+redetected AS (
+    SELECT record_id, model_version, analyst_feedback, is_synthetic_anomaly
+    FROM reviewed WHERE model_version <> 'v1.0'
+    UNION ALL
+    SELECT record_id, 'v1.0', 'pending', is_synthetic_anomaly
+    FROM (WITH anomaly_flags AS (FROM reviewed) FROM ({CLASSIFY_FLAGS}))
+    JOIN procurement_records USING (record_id)
+)
+""" + " UNION ALL ".join(
+    f"SELECT '{stage}' AS stage, * FROM (WITH anomaly_flags AS (FROM {stage}) {_VIEW_FIGURES})"
+    for stage in ("published", "reviewed", "redetected")
+)
+
 APPEND_AUDIT = f"""
 SELECT 'log' AS origin, log_id AS source_id, user_role, action_attempted, action_result,
        resource_accessed, record_id_accessed, logged_at

@@ -17,19 +17,25 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import accumulate
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from spendwatch.schema import Table, ddl
 from spendwatch.sources.files import Location, literal_glob
 
 _MANIFESTS = "_manifests"
 _CONCURRENT_WRITES = 6
+MAX_PARTS = 12
+
+# Per session and purpose: the folder of the store that is followed, and what to call on a change.
+_followers: WeakKeyDictionary[SparkSession, dict[str, tuple[str, Callable]]] = WeakKeyDictionary()
 
 
 class Snapshot:
@@ -60,12 +66,13 @@ class Snapshot:
         """The tables that jobs have written to this store."""
         return [Table(name) for name in self._manifest["tables"]]
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows of `table`. A declared table that was never written is empty."""
+    def read(self, table: Table, parts: Iterable[str] | None = None) -> DataFrame:
+        """The rows of `table`, or of some `parts`. A declared table never written is empty."""
         columns = self._columns(table)
         if not columns:
             raise FileNotFoundError(f"{self.folder} has no table {table.name}")
-        paths = [literal_glob(path) for path in self.parts(table).values()]
+        known = self.parts(table)
+        paths = [literal_glob(known[name]) for name in (known if parts is None else parts)]
         if paths:
             return self.spark.read.schema(ddl(columns)).parquet(*paths)
         nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
@@ -76,6 +83,13 @@ class Snapshot:
         oldest = next(iter(self.parts(table).values()), None)
         return self.spark.read.parquet(literal_glob(oldest)).columns if oldest else []
 
+    def follow(self, purpose: str, update: Callable[[Snapshot], object]) -> None:
+        """Call `update` after every change that this session makes to the store.
+
+        A later call with the same `purpose`, for any store, takes the place of this one.
+        """
+        _followers.setdefault(self.spark, {})[purpose] = (str(self.folder), update)
+
     def _columns(self, table: Table) -> dict[str, str]:
         written = self._manifest["tables"].get(table.name, {}).get("columns", {})
         return {**table.columns, **table.lineage, **written}
@@ -101,23 +115,59 @@ class Change(Snapshot):
         Beyond its declared columns a table keeps those that all of its parts have, so appending
         rows without the derived figures withdraws those figures until they are refreshed.
         """
-        parts, columns = self.parts(table), dict(rows.dtypes)
-        if parts:
-            columns = {name: kind for name, kind in self._columns(table).items() if name in columns}
-        folder = f"{self._manifest['version']:06d}-{uuid.uuid4().hex}"
-        path = parts[part or folder] = f"{self.folder}/{table.name}/{folder}"
-        self._manifest["tables"][table.name] = {
-            "columns": columns,
-            "parts": {name: at.removeprefix(f"{self.folder}/") for name, at in parts.items()},
-        }
+        path = self._new_path(table)
+        self._list(table, rows, {**self.parts(table), part or path.rsplit("/", 1)[1]: path})
         write = inheritable_thread_target(rows.sparkSession)(rows.write.parquet)
         self._writes.append((table, self._pool.submit(write, path)))
 
-    def read(self, table: Table) -> DataFrame:
+    def regroup(self, table: Table, parts: Iterable[str], rows: DataFrame, name: Column) -> None:
+        """Put `rows` in the place of `parts`, as one part for each `name` of letters and digits."""
+        path, replaced = self._new_path(table), set(parts)
+        rows.withColumn("part", name).write.partitionBy("part").parquet(path)
+        written = {at.name.removeprefix("part="): at for at in Location(self.spark, path).entries()}
+        others = {part: at for part, at in self.parts(table).items() if part not in replaced}
+        if clashing := others.keys() & written.keys():
+            raise ValueError(f"{table.name} already has the parts {sorted(clashing)}")
+        self._list(table, rows, others | {part: str(at) for part, at in written.items()})
+
+    def compact(self, table: Table) -> None:
+        """Merge the smallest parts of `table` once there are over `MAX_PARTS`.
+
+        A part joins in only if it is no larger than the smaller ones together, so a row is
+        rewritten a logarithmic number of times as the table grows.
+        """
+        parts = self.parts(table)
+        if len(parts) <= MAX_PARTS:
+            return
+        self._await(table)
+        sizes, names = zip(*sorted((Location(self.spark, at).size(), n) for n, at in parts.items()))
+        totals = accumulate(sizes)
+        joining = (n for n, (size, below) in enumerate(zip(sizes[1:], totals), 2) if size <= below)
+        merged = names[: max(joining, default=2)]
+        rows = self.read(table, merged)
+        self._list(table, rows, {name: at for name, at in parts.items() if name not in merged})
+        self.append(table, rows)
+
+    def read(self, table: Table, parts: Iterable[str] | None = None) -> DataFrame:
+        self._await(table)
+        return super().read(table, parts)
+
+    def _await(self, table: Table) -> None:
         for written, write in self._writes:
             if written == table:
                 write.result()
-        return super().read(table)
+
+    def _new_path(self, table: Table) -> str:
+        return f"{self.folder}/{table.name}/{self._manifest['version']:06d}-{uuid.uuid4().hex}"
+
+    def _list(self, table: Table, rows: DataFrame, parts: dict[str, str]) -> None:
+        columns = dict(rows.dtypes)
+        if self.parts(table):
+            columns = {name: kind for name, kind in self._columns(table).items() if name in columns}
+        self._manifest["tables"][table.name] = {
+            "columns": columns,
+            "parts": {name: at.removeprefix(f"{self.folder}/") for name, at in parts.items()},
+        }
 
     def _publish(self) -> dict[str, Any]:
         for _, write in self._writes:
@@ -165,3 +215,6 @@ class Store(Snapshot):
             change = Change(self, pool)
             yield change
             self._manifest = change._publish()
+        for folder, update in list(_followers.get(self.spark, {}).values()):
+            if folder == str(self.folder):
+                update(self)

@@ -23,14 +23,17 @@ STANDALONE = {
     "merge {store} october {files} --into {out}": "contract_dim",
     "quarantine {out} {files}": "rejected_actions",
     "inject {out} trial": "vendor_dim",
+    "remove-injected {out}": "procurement_records",
+    "reapply {out}": "anomaly_flags",
     "retune {store}": "",
     "search {store} marine": "",
     "query top_vendors {store} --save {out}/rows": "rows",
     "dashboard {store} {out}": "review_queue",
     "profile {store} {out}": "key_findings",
     "export {store} {out}": "flags",
+    "cards {store} {out} --agency Navy": "cards",
     "land {out}/landing {files}": "landing",
-    "stream-load {store}/award_actions.parquet {out}": "procurement_records",
+    "stream-load {store}/award_actions.parquet {out} --files-per-batch 1": "procurement_records",
     "stream-categories {store}/award_actions.parquet {out}": "category_moments",
     "stream-alerts {store}/award_actions.parquet {store} {out}": "price_alerts.parquet",
     "stream-scores {store}/award_actions.parquet {store} {out}": "action_scores",

@@ -6,6 +6,7 @@ import importlib
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from pathlib import Path
+from threading import Lock
 
 import pytest
 
@@ -22,6 +23,8 @@ FREE_COLUMNS = {
     "append_audit": ["log_id"],
 }
 ORDERED = {"flagged_contracts", "review_queue"}
+# These take over the session's view names, so they must not run at the same time.
+PUBLISHING = {"publish_store", "live_reporting_views"}
 
 
 def queries_with_sql():
@@ -41,8 +44,11 @@ def results(request, spark):
     tests = (item for item in request.session.items if item.module is request.module)
     names = {test.callspec.params["name"] for test in tests if "results" in test.fixturenames}
 
+    view_names = Lock()
+
     def run(query, sql):
-        return query(spark, folder).toArrow(), run_sql(folder, sql)
+        with view_names if query.__name__ in PUBLISHING else nullcontext():
+            return query(spark, folder).toArrow(), run_sql(folder, sql)
 
     paths = large_table_paths(spark) if request.param == "awkward" else nullcontext()
     with paths, ThreadPoolExecutor(6) as pool:

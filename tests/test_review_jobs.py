@@ -6,21 +6,24 @@ import csv
 
 import pytest
 
-from spendwatch.jobs import publish, reports, review
-from spendwatch.operators import audit
-from spendwatch.operators.quality import constraint_checks
+from spendwatch.jobs import detect, enrich, publish, reports, review, versions
+from spendwatch.operators import audit, flags
+from spendwatch.operators.quality import constraint_checks, orphans
 from spendwatch.operators.review import review_queue
 from spendwatch.operators.star import Star
 from spendwatch.plans import profiling_sql, review_sql
+from spendwatch.plans import review as review_queries
 from spendwatch.schema import (
     ACCESS_EVENTS,
     AUDIT_LOG,
     FEEDBACK_EVENTS,
     FLAGS,
+    RECORDS,
     STORED_TABLES,
     VENDORS,
     Table,
 )
+from spendwatch.sources import scratch
 from spendwatch.sources.store import Store
 from tests.support import assert_same_rows, frame, rows_of, run_sql, write_table
 
@@ -60,6 +63,47 @@ def test_a_late_event_in_a_later_run_does_not_undo_a_newer_verdict(store, awkwar
     assert_same_rows(store.read(FLAGS).select(wanted.column_names).toArrow(), wanted)
 
 
+def test_a_verdict_rewrites_only_its_own_version(spark, store):
+    review.apply_feedback(store, store.read(FEEDBACK_EVENTS))
+    before = store.parts(FLAGS)
+    flag = store.read(FLAGS).where("model_version = 'v1.0' AND feedback_event_id IS NULL").first()
+    verdict = {"event_id": 9000, "flag_id": flag.flag_id, "feedback": "actionable"}
+    review.apply_feedback(store, frame(spark, FEEDBACK_EVENTS, [verdict]))
+    rewritten = dict(store.parts(FLAGS).items() - before.items())
+    assert len(before) > 1 and list(rewritten) == [versions.part_of("v1.0")]
+
+
+def test_updated_describes_this_run_only(spark, store):
+    review.apply_feedback(store, store.read(FEEDBACK_EVENTS))
+    with store.change() as change:
+        change.replace(FEEDBACK_EVENTS, frame(spark, FEEDBACK_EVENTS, []))
+    assert review_queries.apply_feedback(spark, str(store.folder)).where("updated").isEmpty()
+
+
+def test_verdicts_outlast_a_run_that_does_not_flag_their_record(spark, store):
+    review.apply_feedback(store, store.read(FEEDBACK_EVENTS))
+    flagged = flags.explain(scratch.checkpoint(flags.reclassify(Star.read(store), store.read(FLAGS))))
+    audited, outcomes = store.read(AUDIT_LOG).count(), []
+    for result in (flagged, flagged.limit(0), flagged):
+        with store.change() as change:
+            detect.replace_flags(change, result)
+        store = Store.open(spark, store.folder)
+        outcomes.append(rows_of(review.reapply_verdicts(store).drop("old_flag_id")))
+    assert {row[1] for row in outcomes[0]} == {"new", "restored", "dormant"}
+    assert {row[1] for row in outcomes[1]} == {"dormant"}
+    assert outcomes[2] == outcomes[0] == rows_of(review.reapply_verdicts(store).drop("old_flag_id"))
+    assert store.read(AUDIT_LOG).count() == audited
+
+
+def test_removing_injected_anomalies_breaks_no_reference_and_is_final(store):
+    lost = set(rows_of(orphans(Star.read(store), store.read(FLAGS))))
+    outcomes, report = enrich.remove_injected(store)
+    removed = dict(rows_of(outcomes.where("outcome <> 'kept'").groupBy("table_name").count()))
+    assert {name: a - b for name, a, b in rows_of(report) if a != b} == removed != {}
+    assert set(rows_of(orphans(Star.read(store), store.read(FLAGS)))) <= lost
+    assert enrich.remove_injected(store)[0].where("outcome <> 'kept'").isEmpty()
+
+
 def test_a_stop_before_the_audit_leaves_the_flags_as_they_were(spark, store, monkeypatch):
     review.apply_feedback(store, frame(spark, FEEDBACK_EVENTS, []))
     before = rows_of(store.read(FLAGS))
@@ -98,6 +142,15 @@ def test_queue_filters(store, awkward, filters, condition):
     assert_same_rows(queue.toArrow(), run_sql(awkward, newest), ordered=True)
 
 
+def test_the_queue_is_full_even_if_the_newest_flags_are_orphans(spark, store):
+    star = Star.read(store)
+    shown = star.details().first().record_id
+    absent = store.read(RECORDS).selectExpr("max(record_id) + 1").first()[0]
+    rows = [{"flag_id": n, "record_id": shown if n < 150 else absent} for n in range(400)]
+    queue = review_queue(star, frame(spark, FLAGS, rows))
+    assert [row.flag_id for row in queue.collect()] == list(range(149, 49, -1))
+
+
 def test_publishing_again_fills_and_duplicates_nothing(spark, store):
     first = rows_of(publish.publish(store))
     assert rows_of(publish.publish(store)) == [(*row[:3], 0) for row in first]
@@ -116,6 +169,14 @@ def test_the_views_answer_sql(spark, store, awkward):
         assert_same_rows(answer, run_sql(awkward, sql).select(answer.column_names))
 
 
+def test_published_names_follow_changes_made_through_any_handle(spark, store):
+    publish.publish(store)
+    before = spark.table("v_actionability_rate").first()
+    review.apply_feedback(Store.open(spark, store.folder), store.read(FEEDBACK_EVENTS))
+    assert spark.table("v_actionability_rate").first() != before
+    assert not spark.table(FLAGS.name).where("feedback_event_id IS NOT NULL").isEmpty()
+
+
 def test_publishing_sets_up_an_empty_store(output):
     publish.publish(output)
     for table in STORED_TABLES:
