@@ -329,17 +329,18 @@ def _land(spark: SparkSession, args: Arguments) -> None:
     land_files(spark, args.paths, args.landing)
 
 
-@command("stream-load", "landing", "store")
+@command("stream-load", "landing", "store", "--files-per-batch", "--date-formats")
 def _stream_load(spark: SparkSession, args: Arguments) -> None:
     """Load the award actions that have arrived since the last run."""
-    awards.load_stream(arrivals(spark, args.landing, AWARD_ACTIONS), Store(spark, args.store))
+    actions = _arrivals(spark, args, AWARD_ACTIONS)
+    awards.load_stream(actions, Store(spark, args.store), args.date_formats)
 
 
-@command("stream-categories", "landing", "output")
+@command("stream-categories", "landing", "output", "--files-per-batch")
 def _stream_categories(spark: SparkSession, args: Arguments) -> None:
     """Update the running amount statistics per category."""
     output = Store(spark, args.output)
-    awards.track_categories(arrivals(spark, args.landing, AWARD_ACTIONS), output)
+    awards.track_categories(_arrivals(spark, args, AWARD_ACTIONS), output)
     _show(awards.category_statistics(output).orderBy("awards", ascending=False))
 
 

@@ -27,8 +27,14 @@ def new_vendors(
     """One vendor for each name that is not stored yet, from the first action with that name."""
     firsts = first_per_group(clean, ["recipient_name"], *order)
     known = vendors.select("recipient_name").distinct()
-    return firsts.join(known, "recipient_name", "left_anti").selectExpr(
-        f"row_seq + {id_shift} AS vendor_id",
+    unseen = firsts.join(known, "recipient_name", "left_anti")
+    return as_vendors(unseen.withColumn("vendor_id", F.expr(f"row_seq + {id_shift}")))
+
+
+def as_vendors(keyed: DataFrame) -> DataFrame:
+    """The vendor that each clean action with a `vendor_id` describes."""
+    return keyed.selectExpr(
+        "vendor_id",
         "recipient_name",
         f"left(recipient_name_raw, {TEXT_LENGTH}) AS recipient_name_raw",
         "nullif(recipient_state_code, '') AS state",

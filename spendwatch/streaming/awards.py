@@ -1,27 +1,45 @@
 """Streams of award actions that keep tables current: the star schema and category statistics.
 
-Actions arrive as whole source files, in the order of their names. What has been seen is kept in
-tables, not in a state store: it never expires, and a repeat may come months late.
+Actions count in the order of their source files and rows, however they are cut into micro-batches
+and whenever they arrive. Each winner is kept with its place in that order, and yields to an earlier
+action that comes later. That state is in tables, not in a state store: it never expires, and a
+repeat may come months late.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendwatch.jobs import enrich, load
-from spendwatch.operators import cleaning
+from spendwatch.operators import cleaning, inserts
 from spendwatch.operators.inserts import FILE_ORDER
 from spendwatch.operators.joins import narrow_to
 from spendwatch.operators.ranking import first_per_group
-from spendwatch.schema import AMOUNT, CATEGORY, MONEY, MONEY_TOTAL, RECORDS, Table
+from spendwatch.schema import (
+    AMOUNT,
+    CATEGORY,
+    CONTRACTS,
+    MONEY,
+    MONEY_TOTAL,
+    RECORDS,
+    VENDORS,
+    Table,
+)
 from spendwatch.sources import scratch
 from spendwatch.sources.store import Change, Snapshot, Store
 from spendwatch.streaming.batches import drain_into, unseen
 
-COUNTED_AWARDS = Table("counted_awards", {"award_id": "string"})
+STREAM_BATCH = "stream"
+
+COUNTED_AWARDS = Table(
+    "counted_awards",
+    {"award_id": "string", CATEGORY: "string", "amount": MONEY},
+    lineage=RECORDS.lineage,
+)
 
 # `squares` is the sum of the squared distances from the mean.
 CATEGORY_MOMENTS = Table(
@@ -37,16 +55,26 @@ CATEGORY_MOMENTS = Table(
 )
 
 
-def load_stream(actions: DataFrame, store: Store) -> None:
+def load_stream(actions: DataFrame, store: Store, date_formats: Sequence[str] = ()) -> None:
     """Load arriving files, each as a batch of its own, then refresh the derived figures.
 
-    A micro-batch only appends. A file that is delivered again adds nothing.
+    Actions that arrive in order are only appended. A file that is delivered again adds nothing.
     """
 
     def append(change: Change, batch: DataFrame) -> None:
-        added = load.new_rows(change, batch, "stream", per_file=True)
-        records = unseen(added.records, change, RECORDS, "source_file", "contract_id")
-        load.append_rows(change, replace(added, records=records))
+        added = load.new_rows(change, batch, STREAM_BATCH, per_file=True, date_formats=date_formats)
+        first, last = added.records.agg(F.min("source_file"), F.max("source_file")).first()
+        reached = change.notes.get("last_streamed_file")
+        if first is None or reached is None or first > reached:
+            records = unseen(added.records, change, RECORDS, "source_file", "contract_id")
+            load.append_rows(change, replace(added, records=records))
+        else:
+            clean = cleaning.clean_actions(batch, ["source_file"], date_formats)
+            _merge_overlapping(change, clean, added.records.drop(*RECORDS.derived))
+        if last is not None:
+            change.notes["last_streamed_file"] = max(last, reached or "")
+        for table in (VENDORS, CONTRACTS, RECORDS):
+            change.compact(table)
 
     drain_into(actions, store, "load", append)
     enrich.refresh(store)
@@ -58,12 +86,15 @@ def track_categories(actions: DataFrame, store: Store) -> None:
     needed = typed.selectExpr("award_id", *FILE_ORDER, CATEGORY, f"{AMOUNT} AS amount")
 
     def update(change: Change, batch: DataFrame) -> None:
-        firsts = first_per_group(batch, ["award_id"], *FILE_ORDER).drop(*FILE_ORDER)
-        counted = narrow_to(change.read(COUNTED_AWARDS), "award_id", batch, "award_id")
-        fresh = scratch.checkpoint(firsts.join(counted, "award_id", "left_anti"))
-        moments = change.read(CATEGORY_MOMENTS).union(_moments(fresh))
-        change.append(COUNTED_AWARDS, fresh.select("award_id"))
-        change.replace(CATEGORY_MOMENTS, _merge_moments(moments))
+        firsts = first_per_group(batch, ["award_id"], *FILE_ORDER)
+        fresh, displaced = _keep_earliest(change, COUNTED_AWARDS, firsts, "award_id")
+        if displaced:
+            # An extreme cannot be taken back, so count again.
+            change.replace(CATEGORY_MOMENTS, _moments(change.read(COUNTED_AWARDS)))
+        else:
+            moments = change.read(CATEGORY_MOMENTS).union(_moments(fresh))
+            change.replace(CATEGORY_MOMENTS, _merge_moments(moments))
+        change.compact(COUNTED_AWARDS)
 
     drain_into(needed, store, "categories", update)
 
@@ -80,6 +111,47 @@ def category_statistics(store: Snapshot) -> DataFrame:
     )
 
 
+def _merge_overlapping(change: Change, clean: DataFrame, records: DataFrame) -> None:
+    """Load actions of files that the stream has already reached or passed."""
+    winners, displaced = _keep_earliest(change, RECORDS, records, "source_file", "contract_id")
+    ids = winners.select(*FILE_ORDER, "vendor_id", "contract_id")
+    keyed = scratch.checkpoint(clean.join(ids, list(FILE_ORDER)))
+    openers = first_per_group(keyed, ["contract_id"], *FILE_ORDER)
+    contracts = inserts.new_contracts(openers.withColumn("opens_contract", F.lit(True)))
+    _keep_earliest(change, CONTRACTS, contracts, "contract_id")
+    vendors = inserts.as_vendors(first_per_group(keyed, ["vendor_id"], *FILE_ORDER))
+    _keep_earliest(change, VENDORS, vendors, "vendor_id")
+    if displaced:
+        used = change.read(RECORDS).selectExpr("vendor_id", "true AS used").distinct()
+        marked = change.read(VENDORS).join(used, "vendor_id", "left")
+        needed = marked.where(f"used OR load_batch IS DISTINCT FROM '{STREAM_BATCH}'")
+        change.replace(VENDORS, needed.drop("used"))
+
+
+def _keep_earliest(
+    change: Change, table: Table, offered: DataFrame, *key: str
+) -> tuple[DataFrame, bool]:
+    """Store the `offered` rows whose `key` is new, or was streamed before from a later action.
+
+    Returns those rows, and whether any took another's place, which alone rewrites the table.
+    """
+    stored, offered = change.read(table), load.in_batch(table, offered, STREAM_BATCH)
+    rivals = narrow_to(stored, key[-1], offered, key[-1]).groupBy(*key)
+    rivals = rivals.agg(
+        F.min(F.struct(*FILE_ORDER)).alias("rival"),
+        F.bool_and(F.col("load_batch").eqNullSafe(STREAM_BATCH)).alias("may_yield"),
+    )
+    wins = F.isnull("rival") | (F.col("may_yield") & (F.struct(*FILE_ORDER) < F.col("rival")))
+    compared = scratch.checkpoint(offered.join(rivals, list(key), "left").where(wins))
+    winners, displacing = compared.select(offered.columns), compared.where("rival IS NOT NULL")
+    if displacing.isEmpty():
+        change.append(table, winners)
+        return winners, False
+    staying = stored.join(displacing.select(*key), list(key), "left_anti")
+    change.replace(table, staying.select(offered.columns).union(winners))
+    return winners, True
+
+
 def _moments(awards: DataFrame) -> DataFrame:
     return CATEGORY_MOMENTS.conform(
         awards.groupBy(CATEGORY).agg(

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from spendwatch.functions.predicates import is_real
 from spendwatch.operators import feedback
 from spendwatch.operators.audit import FAILED_LOGIN, REFUSED_PAGE
+from spendwatch.operators.joins import narrow_to
 from spendwatch.schema import FEEDBACK_EVENTS, Table
 from spendwatch.sources import scratch
 from spendwatch.sources.store import Change, Store
 from spendwatch.streaming.batches import drain_into, unseen
 
-LATEST_VERDICTS = Table("latest_verdicts", FEEDBACK_EVENTS.columns)
+# Every event that was its flag's latest when it arrived, and how many flags stand at each verdict.
+DECIDING_EVENTS = Table("deciding_events", FEEDBACK_EVENTS.columns)
+VERDICT_COUNTS = Table("verdict_counts")
 LIVE_ACTIONABILITY = Table("live_actionability")
 
 COUNTED_DENIALS = Table("counted_denials", {"event_id": "bigint"})
@@ -28,23 +31,39 @@ HOURLY_DENIALS = Table(
 
 
 def track_actionability(events: DataFrame, flags: DataFrame, output: Store) -> None:
-    """Keep each flag's latest verdict, and the actionability of each version's real flags."""
-    real_flags = flags.where(is_real())
+    """Keep the actionability of each version's real flags as verdicts arrive.
 
-    def store_rates(change: Change, verdicts: DataFrame) -> None:
-        judged = feedback.with_verdicts(real_flags, verdicts)
-        change.replace(LIVE_ACTIONABILITY, feedback.actionability(judged, "model_version"))
+    A micro-batch moves only the flags that it names from one count to another. All flags are
+    counted once at the start of a run, since they may have changed since the last.
+    """
+    real_flags, cell = flags.where(is_real()), ["model_version", "analyst_feedback"]
+
+    def tally(some: DataFrame, verdicts: DataFrame, sign: int) -> DataFrame:
+        return feedback.with_verdicts(some, verdicts).select(*cell, F.lit(sign).alias("flags"))
+
+    def store_rates(change: Change, tallies: DataFrame) -> None:
+        counts = scratch.checkpoint(tallies.groupBy(*cell).agg(F.sum("flags").alias("flags")))
+        rates = feedback.actionability_of_counts(counts, "model_version")
+        change.replace(VERDICT_COUNTS, counts)
+        change.replace(LIVE_ACTIONABILITY, rates)
 
     def update(change: Change, batch: DataFrame) -> None:
-        verdicts = feedback.latest_verdicts(change.read(LATEST_VERDICTS).unionByName(batch))
-        verdicts = scratch.checkpoint(verdicts)
-        change.replace(LATEST_VERDICTS, verdicts)
-        store_rates(change, verdicts)
+        named = scratch.checkpoint(batch.select("flag_id").distinct())
+        touched, history = (
+            scratch.checkpoint(narrow_to(rows, "flag_id", named, "flag_id").join(named, "flag_id"))
+            for rows in (real_flags, change.read(DECIDING_EVENTS))
+        )
+        before = feedback.latest_verdicts(history)
+        after = feedback.latest_verdicts(history.unionByName(batch))
+        moves = tally(touched, before, -1).union(tally(touched, after, 1))
+        store_rates(change, change.read(VERDICT_COUNTS).union(moves))
+        change.append(DECIDING_EVENTS, after.subtract(before))
+        change.compact(DECIDING_EVENTS)
 
+    with output.change() as change:
+        so_far = feedback.latest_verdicts(output.read(DECIDING_EVENTS))
+        store_rates(change, tally(real_flags, so_far, 1))
     drain_into(events, output, "actionability", update)
-    if not output.parts(LIVE_ACTIONABILITY):
-        with output.change() as change:
-            store_rates(change, output.read(LATEST_VERDICTS))
 
 
 def track_denials(events: DataFrame, output: Store) -> None:
@@ -63,6 +82,7 @@ def track_denials(events: DataFrame, output: Store) -> None:
         hours = change.read(HOURLY_DENIALS).unionByName(fresh.drop("event_id"))
         totals = (F.sum(name).alias(name) for name in ("failed_logins", "refused_pages"))
         change.append(COUNTED_DENIALS, fresh.select("event_id"))
+        change.compact(COUNTED_DENIALS)
         change.replace(HOURLY_DENIALS, hours.groupBy("hour_start").agg(*totals))
 
     drain_into(denials, output, "denials", update)

@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendwatch.operators.inserts import FILE_ORDER
 from spendwatch.schema import AWARD_ACTIONS, Table, ddl
 from spendwatch.sources import award_csv, scratch
 from spendwatch.sources.csv_files import find_files, not_listed
@@ -34,7 +35,8 @@ def land_files(spark: SparkSession, paths: Iterable[object], landing: object) ->
     """Add the award CSV files that are not there yet to the folder that the award streams watch.
 
     Their `row_seq` continues after that of the files landed before. They appear all at once, by
-    the renaming of a hidden subfolder, so that a stream never sees half a file.
+    the renaming of a hidden subfolder, so that a stream never sees half a file. Their parts are
+    dated in order, so that a stream which takes a few at a time has nothing to correct.
     """
     folder, files, last = Location(spark, landing), find_files(spark, paths), 0
     if folder.exists():
@@ -44,5 +46,9 @@ def land_files(spark: SparkSession, paths: Iterable[object], landing: object) ->
         last = landed.agg(F.max("row_seq")).first()[0] or 0
     if files:
         actions, name = award_csv.read_actions(spark, files), uuid.uuid4().hex
-        actions.withColumn("row_seq", F.col("row_seq") + last).write.parquet(f"{folder}/_{name}")
-        (folder / f"_{name}").rename(folder / name)
+        draft = folder / f"_{name}"
+        continued = actions.withColumn("row_seq", F.col("row_seq") + last)
+        continued.orderBy(*FILE_ORDER).write.parquet(str(draft))
+        for time, part in enumerate(draft.entries(), start=draft.modified()):
+            part.set_modified(time)
+        draft.rename(folder / name)

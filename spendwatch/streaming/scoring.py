@@ -82,6 +82,7 @@ def score_arrivals(
         rows = lookup(rows, known, "recipient_name", row_id="row_seq", how="left")
         rows = zscores.score_against(rows, baselines, "row_seq")
         change.append(ACTION_SCORES, ACTION_SCORES.conform(flag_below(model.score(rows), cutoff)))
+        change.compact(ACTION_SCORES)
 
     typed = cleaning.typed_actions(cleaning.valid_actions(actions))
     needed = typed.selectExpr("row_seq", "recipient_name", CATEGORY, AMOUNT, "award_day_of_year")

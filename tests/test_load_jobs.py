@@ -26,7 +26,16 @@ from spendwatch.schema import (
 )
 from spendwatch.sources import award_csv
 from spendwatch.sources.store import Store
-from tests.support import action, assert_same_rows, frame, rows_of, run_sql, settings, write_csv
+from tests.support import (
+    action,
+    assert_same_rows,
+    frame,
+    rows_of,
+    run_sql,
+    settings,
+    write_csv,
+    write_table,
+)
 
 
 @pytest.fixture

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from spendwatch.schema import VENDORS, Table
 from spendwatch.sources import scratch
 from spendwatch.sources.files import Location
-from spendwatch.sources.store import Store
+from spendwatch.sources.store import MAX_PARTS, Store
 from tests.support import rows_of, write_table
 
 NUMBERS, OTHERS = Table("numbers", {"id": "bigint"}), Table("others", {"id": "bigint"})
@@ -120,3 +120,13 @@ def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_fifty_appends_leave_a_bounded_number_of_parts(spark, tmp_path):
+    store, log = Store(spark, tmp_path), Table("log")
+    for number in range(50):
+        with store.change() as change:
+            change.append(log, spark.range(number, number + 1, numPartitions=1))
+            change.compact(log)
+        assert len(store.parts(log)) <= MAX_PARTS
+    assert rows_of(store.read(log)) == [(number,) for number in range(50)]

@@ -12,11 +12,27 @@ from pyspark.errors import StreamingQueryException
 
 from spendwatch.operators.star import Star
 from spendwatch.plans import loading, streams_sql
-from spendwatch.schema import ACCESS_EVENTS, AMOUNT, AWARD_ACTIONS, FEEDBACK_EVENTS, FLAGS, RECORDS
+from spendwatch.schema import (
+    ACCESS_EVENTS,
+    AMOUNT,
+    AWARD_ACTIONS,
+    FEEDBACK_EVENTS,
+    FLAGS,
+    RECORDS,
+    VENDORS,
+)
 from spendwatch.sources.store import Change, Store
 from spendwatch.streaming import awards, events, scoring
 from spendwatch.streaming.landing import arrivals, land_files
-from tests.support import action, assert_same_rows, rows_of, run_sql, write_csv, write_table
+from tests.support import (
+    action,
+    assert_same_rows,
+    rows_of,
+    run_sql,
+    settings,
+    write_csv,
+    write_table,
+)
 
 
 class Feed:
@@ -51,12 +67,19 @@ def run_with_stops(feed: Feed, job, monkeypatch) -> Store:
     """Stop once just after a batch is published and once just before; then redeliver a piece."""
     publish = Change._publish
 
+    def in_micro_batch():
+        return feed.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
     def stop_after(change):
-        publish(change)
-        raise ConnectionError("stopped")
+        manifest = publish(change)
+        if in_micro_batch():
+            raise ConnectionError("stopped")
+        return manifest
 
     def stop_before(change):
-        raise ConnectionError("stopped")
+        if in_micro_batch():
+            raise ConnectionError("stopped")
+        return publish(change)
 
     feed.deliver(0, 1)
     for stop in (stop_after, stop_before):
@@ -85,6 +108,36 @@ def test_category_statistics(spark, awkward, tmp_path, monkeypatch):
     assert_same_rows(awards.category_statistics(store).toArrow(), wanted)
 
 
+def test_award_streams_do_not_depend_on_how_files_are_cut_or_ordered(spark, awkward, tmp_path):
+    feed = Feed(spark, awkward, AWARD_ACTIONS, tmp_path)
+    rows = pq.read_table(f"{awkward}/{AWARD_ACTIONS.name}.parquet")
+    feed.pieces = [rows.take(list(range(at, len(rows), 2))) for at in range(2)]
+    feed.deliver(1, 0)
+    awards.load_stream(feed.stream(), feed.output())
+    awards.track_categories(feed.stream(), feed.output())
+
+    store = feed.output()
+    wanted = run_sql(awkward, streams_sql.STREAM_LOAD_AWARDS).drop_columns("source_file")
+    loaded = loading.loaded_awards(spark, str(store.folder)).select(wanted.column_names)
+    assert_same_rows(loaded.toArrow(), wanted)
+    assert store.read(VENDORS).where("vendor_frequency = 0").isEmpty()
+    statistics = awards.category_statistics(store).toArrow()
+    assert_same_rows(statistics, run_sql(awkward, streams_sql.STREAM_CATEGORY_STATS))
+
+
+def test_a_small_landed_file_does_not_overtake_a_large_one(spark, tmp_path):
+    keys = [*(f"K{n}" for n in range(40_000)), "A"]
+    write_csv(tmp_path / "in" / "1.csv", [action(0, key, naics_code="111111") for key in keys])
+    write_csv(tmp_path / "in" / "2.csv", [action(0, "A", naics_code="222222")])
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "40001"}):
+        land_files(spark, [tmp_path / "in"], tmp_path / "landing")
+    stream = arrivals(spark, tmp_path / "landing", AWARD_ACTIONS, files_per_batch=1)
+    awards.track_categories(stream, store := Store(spark, tmp_path / "store"))
+    assert store.notes["streams"]["categories"][1] > 0
+    statistics = awards.category_statistics(store)
+    assert rows_of(statistics, "naics_code", "awards") == [("111111", len(keys))]
+
+
 def test_actionability(spark, awkward, tmp_path, monkeypatch):
     def job(stream, output):
         events.track_actionability(stream, Store.open(spark, awkward).read(FLAGS), output)
