@@ -2,11 +2,11 @@
 
 Blocks. Cut a text into `SEGMENTS` segments. Two edits touch at most two of them, so two close
 texts agree once the right two segments are blanked out. Each way of blanking names a block, and
-texts are compared only within a block of at most `MAX_BLOCK` members.
+texts are compared only within a block.
 
 Crowded blocks. Texts that share most of their characters can fill a block without being close.
-The members of such a block are not compared. Each instead spells out the patterns that result
-from putting up to two wildcards where the members differ. Texts that share a pattern are
+Where it is cheaper than comparing them, each member instead spells out the patterns that result
+from putting up to two wildcards where the members can differ. Texts that share a pattern are
 certain to be close, so this work grows with the number of texts and of true matches only.
 """
 
@@ -24,6 +24,8 @@ from spendwatch.sources import scratch
 MAX_DISTANCE = 2
 SEGMENTS = 6
 MAX_BLOCK = 32
+# The members of a large block are compared in groups of this many, each in a task of its own.
+SHARD_MEMBERS = 256
 
 # For a text longer than its partner by 0, 1 or 2 characters: how far the stretch between two
 # edited segments can have moved.
@@ -37,7 +39,9 @@ _PATTERN = """concat_ws(chr(0),
                         substr(text, 1 + (nvl(b, a) + 1) DIV 2))"""
 
 
-def close_texts(texts: DataFrame, every_pair: bool = True, max_block: int = MAX_BLOCK) -> DataFrame:
+def close_texts(
+    texts: DataFrame, every_pair: bool = True, max_block: int = MAX_BLOCK, pattern_cost: float = 1
+) -> DataFrame:
     """Pairs of texts at a Levenshtein distance of 1 or 2, counted in code points.
 
     Args:
@@ -46,17 +50,21 @@ def close_texts(texts: DataFrame, every_pair: bool = True, max_block: int = MAX_
         every_pair: If false, a crowd of mutually close texts is linked through its longest
             member only. That keeps the connected components and each text's greatest
             similarity, while the number of pairs stays linear.
-        max_block: The size beyond which a block counts as crowded.
+        max_block: The size up to which a block's members are always compared.
+        pattern_cost: What spelling one pattern costs, in comparisons.
 
     Returns:
         `id_a` below `id_b`, `distance`, and `similarity`: 1 - distance / the longer length.
     """
     texts = texts.select("id", "text")
     members = _members(_block_entries(spread(texts)), texts)
-    candidates = _block_pairs(members.where(f"size <= {max_block}"))
-    crowded = members.where(f"size > {max_block}").drop("size")
+    compared, crowded = members.where(f"size <= {max_block}"), members.where(f"size > {max_block}")
+    candidates = _block_pairs(compared)
     if not crowded.isEmpty():
-        sharing = _members(_pattern_entries(crowded), texts)
+        crowded = _with_slots(crowded)
+        spell = F.expr(f"{pattern_cost} * pow(slot_count, 2) / 2 < size")
+        candidates = candidates.union(_block_pairs(crowded.where(~spell)))
+        sharing = _members(_pattern_entries(crowded.where(spell)), texts)
         patterns = sharing.selectExpr(f"{_PATTERN} AS pattern", "id", "text")
         pair_up = _matching_pairs if every_pair else _pairs_with_longest
         candidates = candidates.unionByName(pair_up(patterns).select(candidates.columns))
@@ -88,16 +96,11 @@ def _block_entries(texts: DataFrame) -> DataFrame:
         .selectExpr("*", f"inline(array({blankings})) AS (first, second, surplus, shift)")
         .withColumn("size", F.expr("length - surplus"))
         .where("size > 0")
-        .selectExpr(
-            "*",
-            f"int(size * first DIV {SEGMENTS}) AS head_end",
-            f"int(size * (first + 1) DIV {SEGMENTS}) AS middle_start",
-            f"int(size * second DIV {SEGMENTS}) AS middle_end",
-            f"int(size * (second + 1) DIV {SEGMENTS}) AS tail_start",
-        )
+        .selectExpr("*", *_segment_bounds("size", "first", "second"))
         .selectExpr(
             "id",
             "surplus = 0 AND shift = 0 AS home",
+            f"(size * {SEGMENTS} + first) * {SEGMENTS} + second AS blanking",
             """xxhash64(size, first, second,
                         substr(text, 1, head_end),
                         substr(text, 1 + middle_start + shift, middle_end - middle_start),
@@ -106,31 +109,59 @@ def _block_entries(texts: DataFrame) -> DataFrame:
     )
 
 
-def _pattern_entries(crowded: DataFrame) -> DataFrame:
-    """Each member of a crowded block in one new block for each of its patterns.
+def _segment_bounds(size: str, first: str, second: str) -> list[str]:
+    return [
+        f"int({size} * {first} DIV {SEGMENTS}) AS head_end",
+        f"int({size} * ({first} + 1) DIV {SEGMENTS}) AS middle_start",
+        f"int({size} * {second} DIV {SEGMENTS}) AS middle_end",
+        f"int({size} * ({second} + 1) DIV {SEGMENTS}) AS tail_start",
+    ]
+
+
+def _with_slots(crowded: DataFrame) -> DataFrame:
+    """Add the `slots` where a member may need a wildcard, and about how many its block has.
 
-    Edits are never needed in the head and tail that a whole block shares, so those get no
-    wildcards.
+    Edits are never needed outside the two blanked segments, nor in the head and tail that the
+    whole block shares. Either bound holds alone, and a block takes the tighter one.
     """
-    margins = scratch.checkpoint(
+    blanking = (
+        f"(blanking DIV {SEGMENTS**2})",
+        f"(blanking DIV {SEGMENTS} % {SEGMENTS})",
+        f"(blanking % {SEGMENTS})",
+    )
+    shapes = scratch.checkpoint(
         crowded.groupBy("block")
         .agg(
             F.count("*").alias("size"),
+            F.min("blanking").alias("blanking"),
             _shared_head(F.col("text")).alias("head"),
             _shared_head(F.reverse("text")).alias("tail"),
             F.min(F.length("text")).alias("shortest"),
         )
-        .selectExpr("block", "size", "head", "least(tail, shortest - head) AS tail")
+        .withColumn("tail", F.expr("least(tail, shortest - head)"))
+        .selectExpr("*", *_segment_bounds(*blanking), "2 * (shortest - head - tail) + 5 AS unshared")
+        .withColumn("blank", F.expr("2 * (middle_start - head_end + tail_start - middle_end) + 12"))
     )
-    spans = scratch.checkpoint(
-        lookup(crowded, margins, "block", row_id="id", measure=True, frequency="size")
-        .groupBy("id", "text")
-        .agg(F.expr("2 * min(head) AS first"), F.expr("2 * (length(text) - min(tail)) AS last"))
+    # A member is up to two characters longer than its block, and its middle may have moved by one.
+    slots = """IF(unshared <= blank,
+        sequence(2 * head, 2 * (length(text) - tail)),
+        filter(array_union(sequence(2 * head_end, 2 * middle_start + 4),
+                           sequence(2 * middle_end - 2, 2 * tail_start + 4)),
+               slot -> slot >= 0 AND slot <= 2 * length(text)))"""
+    members = crowded.drop("size", "blanking")
+    shaped = lookup(members, shapes, "block", row_id="id", measure=True, frequency="size")
+    return scratch.checkpoint(shaped).selectExpr(
+        *members.columns, "size", f"{slots} AS slots", "least(unshared, blank) AS slot_count"
     )
+
+
+def _pattern_entries(crowded: DataFrame) -> DataFrame:
+    """Each member of a crowded block in one new block for each of its patterns."""
+    slots = F.expr("array_distinct(flatten(collect_list(slots))) AS slots")
     return (
-        spread(spans)
-        .withColumn("a", F.expr("explode(sequence(first, last))"))
-        .withColumn("b", F.expr("explode(array_append(sequence(a + a % 2, last), NULL))"))
+        spread(scratch.checkpoint(crowded.groupBy("id", "text").agg(slots)))
+        .withColumn("a", F.explode("slots"))
+        .withColumn("b", F.expr("explode(array_append(filter(slots, b -> b >= a + a % 2), NULL))"))
         .selectExpr("id", "a", "b", "true AS home", f"xxhash64({_PATTERN}) AS block")
     )
 
@@ -158,8 +189,15 @@ def _members(entries: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _block_pairs(members: DataFrame) -> DataFrame:
-    hosts = members.where("home").selectExpr("block", "id AS other_id", "text AS other_text")
-    once = members.join(hosts, "block").where("NOT home OR id < other_id")
+    shards = f"ceil(size / {SHARD_MEMBERS})"
+    guests = members.withColumn("shard", F.expr(f"pmod(xxhash64(id), {shards})"))
+    hosts = members.where("home").selectExpr(
+        "block",
+        "id AS other_id",
+        "text AS other_text",
+        f"explode(sequence(0L, {shards} - 1)) AS shard",
+    )
+    once = guests.join(hosts, ["block", "shard"]).where("NOT home OR id < other_id")
     return once.select("id", "text", "other_id", "other_text")
 
 

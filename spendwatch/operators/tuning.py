@@ -6,6 +6,7 @@ the same pass over its scores.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import product
 
@@ -26,6 +27,8 @@ MAX_FLAG_RATE = 0.10
 STRICTER_CONTAMINATIONS = (0.05, 0.04, 0.03, 0.02, 0.01)
 STRICTER_THRESHOLDS = (3.0, 3.5, 4.0, 4.5, 5.0, 6.0, 8.0, 10.0)
 MIN_REVIEWED = 30
+# A gain counts as real if chance would give one as large less than once in a hundred times.
+SIGNIFICANT_Z = 2.33
 
 _BY_FOREST = "forest > notches[0]"
 _BY_ZSCORE = "zscore > notches[1]"
@@ -67,32 +70,39 @@ def tune_on_verdicts(
     flags: DataFrame,
     target_pct: float = rules.ACTIONABILITY_TARGET_PCT,
     min_reviewed: int = MIN_REVIEWED,
+    contaminations: Sequence[float] = STRICTER_CONTAMINATIONS,
+    thresholds: Sequence[float] = STRICTER_THRESHOLDS,
 ) -> DataFrame:
     """Tighten the detectors step by step until analysts would find enough flags actionable.
 
-    A record's verdict is the latest one given on any of its `flags`. Starting from the default
-    settings, each step tightens by a notch the detector with the greater share of false positives
-    among its reviewed flags. Once that one can go no further, the other is tightened for as long
-    as it helps. No step may leave fewer than `min_reviewed` verdicts to judge by.
+    A record's verdict is the latest one given on any of its `flags`. Half of the verdicts steer
+    the search. From the first of `contaminations` and `thresholds`, each step tightens by a notch
+    the detector with the greater share of false positives. Once that one can go no further, the
+    other is tightened for as long as it helps. No step may leave under `min_reviewed` verdicts.
 
-    Returns one row per step. `is_chosen` marks the one with the best rate, and
-    `actionable_kept_pct` shows what it costs: the share of step 0's actionable flags that remain.
-    The rates describe past verdicts, so they are a little optimistic about future ones.
-    """
-    real = scored.where("NOT labelled")
-    outcomes = scratch.checkpoint(_outcomes_by_setting(real, _record_verdicts(flags), target_pct))
-    count = len(STRICTER_CONTAMINATIONS) * len(STRICTER_THRESHOLDS)
-    path = _tighten({tuple(row.notches): row for row in outcomes.take(count)}, min_reviewed)
-    chosen = path.index(max(path, key=lambda row: row.actionability_rate_pct or 0))
+    The other half is held out. The best step `is_chosen` only if there the flags that it drops
+    are significantly less actionable than those that it keeps; otherwise step 0 is.
 
+    Returns one row per step, with figures over all verdicts, the fair `held_out_rate_pct`, and
+    the cost `actionable_kept_pct`: the share of step 0's actionable flags that remain.
+    """
+    real, verdicts = scored.where("NOT labelled"), _record_verdicts(flags)
+    outcomes = _outcomes_by_setting(real, verdicts, target_pct, contaminations, thresholds)
+    outcomes = scratch.checkpoint(outcomes)
+    rows = outcomes.take(len(contaminations) * len(thresholds))
+    path = _tighten({tuple(row.notches): row for row in rows}, target_pct / 100, min_reviewed)
+    best = max(path, key=lambda row: _rate(row.steering))
+    chosen = path.index(best) if _is_real_gain(path[0].held_out, best.held_out) else 0
+
+    held_out_rate = rounded_percent(F.col("held_out.actionable"), F.col("held_out.reviewed"), 1)
     visited = F.array(*(F.lit(row.notches) for row in path))
     step = (F.array_position(visited, F.col("notches")) - 1).cast("int")
     kept = percent(F.col("actionable"), F.lit(path[0].actionable))
     return (
         outcomes.select(step.alias("step"), "*", kept.alias("actionable_kept_pct"))
         .where("step >= 0")
-        .withColumn("is_chosen", F.col("step") == chosen)
-        .drop("notches")
+        .withColumns({"held_out_rate_pct": held_out_rate, "is_chosen": F.col("step") == chosen})
+        .drop("notches", "steering", "held_out")
         .orderBy("step")
     )
 
@@ -104,20 +114,26 @@ def _record_verdicts(flags: DataFrame) -> DataFrame:
     return decided.groupBy("record_id").agg(latest.alias("is_actionable"))
 
 
-def _outcomes_by_setting(real: DataFrame, verdicts: DataFrame, target_pct: float) -> DataFrame:
+def _outcomes_by_setting(
+    real: DataFrame,
+    verdicts: DataFrame,
+    target_pct: float,
+    contaminations: Sequence[float],
+    thresholds: Sequence[float],
+) -> DataFrame:
     """Flags and verdicts under every pair of notches.
 
     Records are first counted by how many notches of each detector they survive. That small table
     answers for all settings.
     """
-    ranked = exact_quantiles(real, "if_score", STRICTER_CONTAMINATIONS)
-    cutoffs = [ranked.quantile(value) for value in STRICTER_CONTAMINATIONS]
+    ranked = exact_quantiles(real, "if_score", contaminations)
+    cutoffs = [ranked.quantile(value) for value in contaminations]
     forest_survived = " + ".join(f"int(if_score < {cutoff!r}d)" for cutoff in cutoffs)
-    zscore_survived = " + ".join(f"int(abs({ZSCORE}) > {limit})" for limit in STRICTER_THRESHOLDS)
+    zscore_survived = " + ".join(f"int(abs({ZSCORE}) > {limit})" for limit in thresholds)
     settings = ", ".join(
-        f"(array({forest}, {zscore}), CAST({STRICTER_CONTAMINATIONS[forest]} AS decimal(5,3)),"
-        f" {cutoffs[forest]!r}d, {STRICTER_THRESHOLDS[zscore]}d)"
-        for forest, zscore in product(range(len(cutoffs)), range(len(STRICTER_THRESHOLDS)))
+        f"(array({forest}, {zscore}), CAST({contaminations[forest]} AS decimal(5,3)),"
+        f" {cutoffs[forest]!r}d, {thresholds[zscore]}d)"
+        for forest, zscore in product(range(len(cutoffs)), range(len(thresholds)))
     )
     setting = ["notches", "contamination", "cutoff", "zscore_threshold"]
     reviewed, actionable = _flagged(_REVIEWED), _flagged("is_actionable")
@@ -125,7 +141,7 @@ def _outcomes_by_setting(real: DataFrame, verdicts: DataFrame, target_pct: float
     return (
         real.selectExpr("record_id", f"{forest_survived} AS forest", f"{zscore_survived} AS zscore")
         .join(verdicts, "record_id", "left")
-        .groupBy("forest", "zscore", "is_actionable")
+        .groupBy("forest", "zscore", "is_actionable", F.expr("xxhash64(record_id) < 0 AS steers"))
         .count()
         .selectExpr("*", f"inline(array({settings})) AS ({', '.join(setting)})")
         .groupBy(*setting)
@@ -138,6 +154,8 @@ def _outcomes_by_setting(real: DataFrame, verdicts: DataFrame, target_pct: float
             _false_positive_pct(_BY_ZSCORE).alias("zscore_false_pct"),
             rate.alias("actionability_rate_pct"),
             (rate >= target_pct).eqNullSafe(True).alias("target_met"),
+            _verdict_counts("steers").alias("steering"),
+            _verdict_counts("NOT steers").alias("held_out"),
         )
     )
 
@@ -146,22 +164,52 @@ def _flagged(condition: str, by: str = f"{_BY_FOREST} OR {_BY_ZSCORE}") -> Colum
     return F.expr(f"sum(IF(({by}) AND {condition}, count, 0))")
 
 
-def _false_positive_pct(by: str) -> Column:
-    return percent(_flagged("NOT is_actionable", by), _flagged(_REVIEWED, by))
+def _false_positive_pct(by: str, among: str = "true") -> Column:
+    wrong, reviewed = (_flagged(f"{among} AND {x}", by) for x in ("NOT is_actionable", _REVIEWED))
+    return percent(wrong, reviewed)
+
+
+def _verdict_counts(among: str) -> Column:
+    by_forest, by_zscore = (_false_positive_pct(by, among) for by in (_BY_FOREST, _BY_ZSCORE))
+    return F.struct(
+        _flagged(f"{among} AND {_REVIEWED}").alias("reviewed"),
+        _flagged(f"{among} AND is_actionable").alias("actionable"),
+        (F.coalesce(by_zscore, F.lit(0)) > F.coalesce(by_forest, F.lit(0))).alias("zscore_worse"),
+    )
 
 
-def _tighten(outcomes: dict[tuple[int, int], Row], min_reviewed: int) -> list[Row]:
+def _tighten(outcomes: dict[tuple[int, int], Row], target: float, min_reviewed: int) -> list[Row]:
     backed = {at: row for at, row in outcomes.items() if row.reviewed >= max(min_reviewed, 1)}
     path = [outcomes[0, 0]]
-    while not (now := path[-1]).target_met:
+    while not _clears(target, (now := path[-1]).steering):
         forest, zscore = now.notches
         for_worse, for_other = backed.get((forest + 1, zscore)), backed.get((forest, zscore + 1))
-        if (now.zscore_false_pct or 0) > (now.forest_false_pct or 0):
+        if now.steering.zscore_worse:
             for_worse, for_other = for_other, for_worse
         if for_worse:
             path.append(for_worse)
-        elif for_other and for_other.actionability_rate_pct > now.actionability_rate_pct:
+        elif for_other and _rate(for_other.steering) > _rate(now.steering):
             path.append(for_other)
         else:
             break
     return path
+
+
+def _rate(counts: Row) -> float:
+    return counts.actionable / max(counts.reviewed, 1)
+
+
+def _clears(target: float, counts: Row) -> bool:
+    """Whether the rate is a standard error above `target`, so that new verdicts should meet it."""
+    rate = _rate(counts)
+    return rate - math.sqrt(rate * (1 - rate) / max(counts.reviewed, 1)) >= target
+
+
+def _is_real_gain(before: Row, after: Row) -> bool:
+    """A one-sided test of the kept flags' actionable share against the dropped flags'."""
+    dropped, pooled = before.reviewed - after.reviewed, _rate(before)
+    if not (dropped and after.reviewed):
+        return False
+    gap = _rate(after) - (before.actionable - after.actionable) / dropped
+    error = math.sqrt(pooled * (1 - pooled) * (1 / dropped + 1 / after.reviewed))
+    return gap > SIGNIFICANT_Z * error

@@ -21,7 +21,7 @@ from spendwatch.plans.inputs import (
     scratch_branch,
     scratch_store,
 )
-from spendwatch.schema import AMOUNT, AWARD_ACTIONS, FEEDBACK_EVENTS, FLAGS, ZSCORE
+from spendwatch.schema import AMOUNT, AWARD_ACTIONS, FEEDBACK_EVENTS, FLAGS, REVIEW_VERDICTS, ZSCORE
 from spendwatch.sources import scratch
 from spendwatch.sources.store import Store
 
@@ -78,6 +78,12 @@ def tune_on_false_positives(spark: SparkSession, folder: str) -> DataFrame:
     return detect.retune(store, store.read(FEEDBACK_EVENTS))
 
 
+def tune_on_review_drive(spark: SparkSession, folder: str) -> DataFrame:
+    """The same retuning on the verdicts of a review drive, which cover most current flags."""
+    store = Store.open(spark, folder)
+    return detect.retune(store, store.read(REVIEW_VERDICTS))
+
+
 def run_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole detection job; return both verdicts per record, with type and explanation."""
     verdicts = detect.detect(scratch_branch(spark, folder)).verdicts

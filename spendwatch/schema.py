@@ -229,6 +229,9 @@ FEEDBACK_EVENTS = Table(
     },
 )
 
+# The verdicts of a review drive, in which nearly all current flags were judged.
+REVIEW_VERDICTS = Table("review_verdicts", FEEDBACK_EVENTS.columns)
+
 ACCESS_EVENTS = Table(
     "access_events",
     {

@@ -5,8 +5,10 @@ from __future__ import annotations
 import csv
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from decimal import Decimal
 from pathlib import Path
 from unittest import mock
@@ -129,6 +131,39 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@dataclass
+class Work:
+    """The final plans of the queries that ran, and the rows that they wrote to shuffles."""
+
+    plans: list[str] = field(default_factory=list)
+    shuffled_rows: int = 0
+
+
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Work]:
+    """What Spark runs within a block, filled in at its end."""
+    events = spark.sparkContext._jsc.sc().listenerBus()
+    queries = spark._jsparkSession.sharedState().statusStore()
+
+    def last_query() -> int:
+        events.waitUntilEmpty()
+        count = queries.executionsCount()
+        return queries.executionsList(count - 1, 1).head().executionId() if count else -1
+
+    def each(sequence) -> list:
+        return [sequence.apply(at) for at in range(sequence.size())]
+
+    work, first = Work(), last_query() + 1
+    yield work
+    for query in range(first, last_query() + 1):
+        nodes, values = each(queries.planGraph(query).allNodes()), queries.executionMetrics(query)
+        work.plans.append("\n".join(node.desc() for node in nodes))
+        written = dict(re.findall(r"(\d+) -> ([\d,]+);", values.mkString("", ";", ";")))
+        for node in (node for node in nodes if node.name() == "Exchange"):
+            rows = next(m for m in each(node.metrics()) if m.name() == "shuffle records written")
+            work.shuffled_rows += int(written.get(str(rows.accumulatorId()), "0").replace(",", ""))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
@@ -305,6 +306,15 @@ class TestTuningRules:
             (0.05, 3.5, 10, True, True),
         ]
 
+    def test_verdicts_that_ignore_the_scores_keep_the_default_settings(self, spark):
+        steps = self.retune(spark, lambda n: random.Random(n).random() < 0.8)
+        assert len(steps) > 1 and [chosen for *_, chosen in steps].index(True) == 0
+
+    def test_retuning_follows_the_ladders_it_is_given(self, spark):
+        ladders = {"contaminations": (0.05, 0.025), "thresholds": (3.0,)}
+        steps = self.retune(spark, lambda n: n < 300 or n >= 1000, **ladders)
+        assert steps == [(0.05, 3.0, 200, False, False), (0.025, 3.0, 0, True, True)]
+
     def test_retuning_stops_where_too_few_verdicts_would_remain(self, spark):
         assert self.retune(spark, lambda n: None) == [(0.05, 3.0, 0, False, True)]
         assert self.retune(spark, lambda n: n < 300, min_reviewed=650) == [

@@ -12,7 +12,7 @@ from spendwatch.operators import vendor_names
 from spendwatch.operators.edit_distance import close_texts
 from spendwatch.schema import VENDORS
 from spendwatch.sources import scratch
-from tests.support import frame, rows_of, tuples
+from tests.support import frame, rows_of, tuples, work_done
 
 
 def levenshtein(left: str, right: str) -> int:
@@ -63,13 +63,13 @@ def components_and_best_matches(pairs):
 
 @pytest.mark.parametrize("max_block", [1, 4, 10_000], ids=["patterns", "mixed", "blocks"])
 def test_no_pair_is_missed_or_invented(spark, max_block):
-    found = close_texts(as_texts(spark, sample_texts()), max_block=max_block)
+    found = close_texts(as_texts(spark, sample_texts()), max_block=max_block, pattern_cost=0)
     assert rows_of(found) == all_close_pairs()
 
 
 @pytest.mark.parametrize("max_block", [1, 4])
 def test_links_keep_the_components_and_the_best_matches(spark, max_block):
-    links = rows_of(close_texts(as_texts(spark, sample_texts()), False, max_block))
+    links = rows_of(close_texts(as_texts(spark, sample_texts()), False, max_block, pattern_cost=0))
     assert set(links) < set(all_close_pairs())
     assert components_and_best_matches(links) == components_and_best_matches(all_close_pairs())
 
@@ -79,6 +79,15 @@ def test_a_crowd_of_mutually_close_texts_needs_only_linearly_many_links(spark):
     assert close_texts(as_texts(spark, crowd), every_pair=False).count() == len(crowd) - 1
 
 
+def test_a_small_crowd_of_long_texts_is_compared_and_not_spelled_out(spark):
+    middle = "".join(random.Random(0).choices("ABCDEFGH", k=494))
+    ends = [chr(0x4E00 + n) * 3 for n in range(40)]
+    texts = as_texts(spark, [end + middle + end for end in ends])
+    with work_done(spark) as work:
+        assert close_texts(texts).isEmpty()
+    assert 0 < work.shuffled_rows < 100_000
+
+
 def test_many_copies_of_one_name_form_one_cluster(spark):
     copies = [{"vendor_id": n, "recipient_name": "Acme, L.L.C."} for n in range(10, 20_000)]
     others = ["ACNE LLC", "?!", "!?", "ZENITH"]
