@@ -53,7 +53,9 @@ class Ftrl:
         shrunk = linear - linear.clip(-self.l1, self.l1)
         return -shrunk / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
-    def learn(self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int) -> None:
+    def learn(
+        self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int
+    ) -> None:
         """Update `state`, the two arguments of `weights`, with one example."""
         linear, squares = state[:, features]
         weights = self.weights(linear, squares)
@@ -175,7 +177,8 @@ def _sample(rows: DataFrame, counts: Mapping[str, int], per_language: int) -> Da
     number = F.array_position(F.lit(list(counts)), F.col("label")).cast("int") - 1
     size = F.lit([float(count) for count in counts.values()])[F.col("number")]
     # A language with too few examples to spare one is only trained on.
-    set_aside = (uniform(F.lit("aside"), "key") < CALIBRATION_SHARE) & (size * CALIBRATION_SHARE > 2)
+    can_spare = size * CALIBRATION_SHARE > 2
+    set_aside = can_spare & (uniform(F.lit("aside"), "key") < CALIBRATION_SHARE)
     drawn = (
         rows.select("text", F.xxhash64("text").alias("key"), number.alias("number"))
         .withColumns({"rate": F.least(per_language / size, F.lit(1.0)), "set_aside": set_aside})
@@ -217,7 +220,8 @@ def _temperature(examples: DataFrame, model: LanguageModel) -> float:
     def compute(texts: pa.Array) -> list:
         return [[_logits(text, *shared.value) for text in texts.to_pylist()]]
 
-    scored = annotate(examples, [F.col("text")], compute, "logits array<double>", ["number", "rate"])
+    carry = ["number", "rate"]
+    scored = annotate(examples, [F.col("text")], compute, "logits array<double>", carry)
     table, classes = scored.toArrow(), len(model.languages)
     if not len(table):
         return 1.0

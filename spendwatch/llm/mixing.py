@@ -201,7 +201,7 @@ def _demand_curves(
 
 
 def _positions(curriculum: Curriculum, all_rates: np.ndarray, all_demand: np.ndarray) -> Column:
-    """For each epoch that takes a row: the demand of all sources when that of its own gets there."""
+    """For each epoch that takes a row: all sources' demand when that of its own gets there."""
     rates, demand = F.col("rates"), F.col("demand")
     total_rates, total_demand = F.lit(all_rates.tolist()), F.lit(all_demand.tolist())
     durations = F.lit(np.diff(curriculum.knots).astype(float).tolist())

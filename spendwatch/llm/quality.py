@@ -172,11 +172,12 @@ def _scales(good: DataFrame) -> dict[str, tuple[float, float]]:
 
 def _worst(scales: Mapping[str, tuple[float, float]]) -> Column:
     """The `severity` of a row, and the `rule` that causes it."""
-    excesses = (
-        F.struct(((F.expr(RULES[rule]) - mean) / spread).alias("severity"), F.lit(rule).alias("rule"))
-        for rule, (mean, spread) in scales.items()
-    )
-    return F.greatest(*excesses)
+
+    def excess(rule: str, mean: float, spread: float) -> Column:
+        severity = (F.expr(RULES[rule]) - mean) / spread
+        return F.struct(severity.alias("severity"), F.lit(rule).alias("rule"))
+
+    return F.greatest(*(excess(rule, *scale) for rule, scale in scales.items()))
 
 
 def _choose_cutoff(cells: pa.Table, risk: float, error: float) -> pa.Table:

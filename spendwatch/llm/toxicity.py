@@ -145,7 +145,8 @@ def select_terms(labelled: DataFrame) -> list[str]:
         own_terms = _term_counts(texts, vocabulary.get())
         return [[ranks[:TERMS_PER_EXAMPLE] for ranks, _ in own_terms]]
 
-    named = annotate(labelled.where("label = 1"), [F.col("text")], name_best, "ranks array<int>", [])
+    toxic_rows = labelled.where("label = 1")
+    named = annotate(toxic_rows, [F.col("text")], name_best, "ranks array<int>", [])
     return [ranked[rank] for (rank,) in named.select(F.explode("ranks")).distinct().collect()]
 
 

@@ -97,7 +97,7 @@ class Transducer:
         return b""
 
     def _stay_apart(self, pair: bytes) -> bool:
-        """Whether the merges rebuild just these two tokens from their bytes, or a lone first one."""
+        """Whether merging rebuilds just these two tokens, or a lone first one, from the bytes."""
         left, right = self._tokens[pair[:-ID_BYTES]], self._tokens[pair[-ID_BYTES:]]
         both, rank = left + right, self._ranks.get
         cuts = list(range(len(both) + 1))
@@ -154,7 +154,8 @@ class StreamDecoder:
         self._tokens = np.full(max(ranks.values()) + 2, REPLACEMENT, object)
         for token, rank in ranks.items():
             self._tokens[rank] = token
-        self._is_fragment = np.array([t.decode(errors="ignore").encode() != t for t in self._tokens])
+        well_formed = [token.decode(errors="ignore").encode() == token for token in self._tokens]
+        self._is_fragment = ~np.array(well_formed)
         self._machine = Utf8Machine()
 
     def feed(self, ids: Sequence[int] | np.ndarray) -> str:

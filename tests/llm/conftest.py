@@ -15,5 +15,5 @@ def vocabulary():
 
 @pytest.fixture(scope="session")
 def independent_encoder(vocabulary):
-    ranks = dict(vocabulary.ranks)
-    return tiktoken.Encoding("", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+    ranks, pattern = dict(vocabulary.ranks), vocabulary.pattern
+    return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})

@@ -49,7 +49,7 @@ ODD_TEXTS = [
     "",
     " \t\n\x0b\x0c\r",
     "One",
-    "\N{ZERO WIDTH NO-BREAK SPACE}İstanbul ÉTÉ 𠮷野家 👩‍👩‍👧 a\xa0b\x1cc\x85d\0e",
+    "\N{ZERO WIDTH NO-BREAK SPACE}İstanbul É 𠮷 👩‍👩‍👧 a\xa0b\x1cc\x85d\0e",
     "it's  a\r\n\r\nb \n a\nb \n",
     LONG_TEXT,
 ]

@@ -17,6 +17,7 @@ from tests.llm import corpus
 from tests.support import rows_of
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
+BORDERLINE_BYTES = b"a\x80\x8f\x90\xa0\xbf\xc0\xc2\xe0\xe4\xed\xf0\xf4\xff"
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +53,7 @@ def test_made_up_vocabularies_with_tiny_tables(monkeypatch, seed):
 
 
 @settings(max_examples=500, deadline=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x8f\x90\xa0\xbf\xc0\xc2\xe0\xe4\xed\xf0\xf4\xff"))))
+@given(st.lists(st.lists(st.sampled_from(BORDERLINE_BYTES))))
 def test_streamed_bytes_decode_like_python_however_they_are_cut(chunks):
     decoder = transducer.StreamDecoder(BYTES)
     text = "".join(map(decoder.feed, chunks)) + decoder.finish()

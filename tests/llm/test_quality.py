@@ -1,4 +1,4 @@
-"""Quality counts against plain Python, and the guarantee behind the cutoffs. The junk is made up."""
+"""Quality counts against plain Python, and the cutoffs' guarantee. The junk is made up."""
 
 from __future__ import annotations
 
@@ -68,7 +68,8 @@ def test_the_limit_on_false_rejections_holds_where_junk_overlaps_good_text(spark
     symbols = random_numbers.normal(np.where(good, 100, 130), 20).astype(int)
     counts = dict.fromkeys(quality.COUNTS, 0) | {"n_words": 200, "word_chars": 1000}
     rows = [(n, str(n % 8), *(counts | {"n_symbols": x}).values()) for n, x in enumerate(symbols)]
-    measured = tuples(spark, rows, doc_id="bigint", lang="string", **dict.fromkeys(counts, "bigint"))
+    kinds = dict.fromkeys(counts, "bigint")
+    measured = tuples(spark, rows, doc_id="bigint", lang="string", **kinds)
     thresholds = quality.calibrate(measured, labels(spark, enumerate(good[:16_000].astype(int))))
     kept = np.array(rows_of(quality.judge(measured, thresholds), "doc_id", "kept"))[:, 1]
     for stratum in range(8):

@@ -38,7 +38,8 @@ def test_simhash_groups(spark, given, texts):
 def test_token_counts_agree_by_document_and_by_line(spark, given, texts, independent_encoder):
     wanted = [(n, len(independent_encoder.encode_ordinary(text))) for n, text in texts.items()]
     assert rows_of(queries.bpe_round_trip(spark, given), "doc_id", "n_tokens") == wanted
-    assert rows_of(queries.tokens_per_line(spark, given).groupBy("doc_id").sum("n_tokens")) == wanted
+    lines = queries.tokens_per_line(spark, given)
+    assert rows_of(lines.groupBy("doc_id").sum("n_tokens")) == wanted
 
 
 def test_personal_data_spans(spark, given, texts):
@@ -61,7 +62,8 @@ def test_secret_spans(spark, given, texts):
 
 def test_quality_verdicts(spark, given, texts):
     verdicts = queries.quality_verdicts(spark, given)
-    assert [row[:6] for row in rows_of(verdicts)] == [(n, *plain_counts(t)) for n, t in texts.items()]
+    wanted = [(doc_id, *plain_counts(text)) for doc_id, text in texts.items()]
+    assert [row[:6] for row in rows_of(verdicts)] == wanted
     rejected = verdicts.where("NOT (kept OR base_failed)")
     marks = Counter(rows_of(rejected.join(queries.read_labels(spark, given), "doc_id"), "quality"))
     assert marks[0,] >= 10 and marks[1,] <= 2
@@ -93,14 +95,16 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, given, texts):
     firsts = set(corpus.smallest_reachable(ids, close_pairs(prints, 4)))
     assert distinct == [(n, texts[n]) for n in sorted(firsts)]
     for (doc_id, before), after in zip(distinct, redacted, strict=True):
-        assert (after != (doc_id, before)) == bool(plain_spans(before)) and not plain_spans(after[1])
+        assert (after != (doc_id, before)) == bool(plain_spans(before))
+        assert not plain_spans(after[1])
     assert set(mixed) <= set(redacted) and set(Counter(mixed).values()) == {1, 2}
     assert rows_of(results[-1], "doc_id", "decoded_sha256") == [(n, sha256(t)) for n, t in mixed]
 
 
 @pytest.mark.parametrize("rows", [[], corpus.odd_rows()], ids=["empty", "odd"])
 def test_the_pipeline_on_odd_tables(spark, tmp_path, rows):
-    corpus.with_clashes(corpus.documents(spark, rows)).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = corpus.with_clashes(corpus.documents(spark, rows))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     tuples(spark, [], doc_id="bigint", quality="int").write.parquet(f"{tmp_path}/labels.parquet")
     encoded = corpus_pipeline.run(spark, str(tmp_path))
     proper = {(n, sha256(text)) for n, text in rows if re.fullmatch("[a-z ]{99,}", text or "")}

@@ -21,7 +21,8 @@ def plain_counts(encoder, text: str, sections: list[tuple], rule: str) -> list[f
         covered, owner = set(owner[: len(token)]), owner[len(token) :]
         overlap = [len(covered & set(range(start, end))) for _, start, end in sections]
         if touched := [at for at, size in enumerate(overlap) if size]:
-            one = {"first": touched[0], "last": touched[-1], "majority": overlap.index(max(overlap))}
+            largest = overlap.index(max(overlap))
+            one = {"first": touched[0], "last": touched[-1], "majority": largest}
             for at in touched:
                 counts[at] += at == one[rule] if rule in one else overlap[at] / sum(overlap)
     return counts
@@ -47,12 +48,13 @@ def test_crossing_tokens_are_allocated_by_the_rule(spark, vocabulary, independen
 def test_the_lines_of_odd_rows_add_up_to_their_documents(spark, vocabulary, independent_encoder):
     rows = corpus.odd_rows(["\n\n", "a\n" * 3000])
     docs = corpus.with_clashes(corpus.documents(spark, rows))
-    counted = token_counts.attribute_tokens(docs, vocabulary, token_counts.line_sections())
+    lines = token_counts.line_sections()
+    counted = token_counts.attribute_tokens(docs, vocabulary, lines)
     total = "aggregate(sections.tokens, 0d, (a, b) -> a + b)"
     sizes = [(n, len(independent_encoder.encode_ordinary(text or ""))) for n, text in rows]
     wanted = corpus.in_order((n, size, size, 0) for n, size in sizes)
     assert rows_of(counted.selectExpr("doc_id", "n_tokens", total, "outside_tokens")) == wanted
-    assert token_counts.attribute_tokens(docs.limit(0), vocabulary, token_counts.line_sections()).isEmpty()
+    assert token_counts.attribute_tokens(docs.limit(0), vocabulary, lines).isEmpty()
 
 
 def test_odd_sections_are_sorted_and_cut(spark, vocabulary):
