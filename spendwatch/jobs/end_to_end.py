@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.sql import DataFrame
+
 from spendwatch import rules
+from spendwatch.functions.predicates import is_yearend
 from spendwatch.jobs import load, publish
 from spendwatch.jobs.detect import Detection, detect
 from spendwatch.operators.flags import of_version
 from spendwatch.operators.review import flag_details
 from spendwatch.operators.star import Star
-from spendwatch.schema import FLAGS
+from spendwatch.schema import AMOUNT, FLAGS, ZSCORE
 from spendwatch.sources.store import Store
 
 
@@ -20,9 +23,10 @@ def files_to_flags(
     version: str = rules.CURRENT_VERSION,
     contamination: float = rules.DEFAULT_CONTAMINATION,
     date_formats: Sequence[str] = (),
+    numbered: bool = False,
 ) -> Detection:
     """Load and inject, then `flag_and_publish`. After a stop, a finished load is not repeated."""
-    load.load_full(store, paths, date_formats=date_formats)
+    load.load_full(store, paths, numbered=numbered, date_formats=date_formats)
     return flag_and_publish(store, version, contamination)
 
 
@@ -38,3 +42,20 @@ def flag_and_publish(
         raise RuntimeError(f"{lost} flags do not reach their record, vendor and contract")
     publish.register_views(store, version)
     return detection
+
+
+def award_verdicts(store: Store, detection: Detection) -> DataFrame:
+    """Both detectors' verdicts on each real record, under its award key and vendor name."""
+    real = detection.verdicts.where("NOT labelled")
+    named = Star.read(store).details("award_id", "recipient_name", rows=real)
+    return named.withColumn("yearend", is_yearend()).selectExpr(
+        "award_id",
+        "recipient_name",
+        f"{AMOUNT} AS amount",
+        f"{ZSCORE} AS zscore",
+        "zscore_flagged",
+        "yearend",
+        "if_score",
+        "if_flagged",
+        "flag_type",
+    )

@@ -67,9 +67,9 @@ def load_full(
 def load_sample_file(
     store: Store, path: object, rows: int = SAMPLE_ROWS, date_formats: Sequence[str] = ()
 ) -> DataFrame:
-    """`load_sample` for one CSV file, which must exist but may lack the optional columns."""
+    """`load_sample` for one CSV file, or a folder of its parts. Optional columns may be absent."""
     location = Location(store.spark, path)
-    if not location.exists() or location.is_folder():
+    if not location.exists():
         raise FileNotFoundError(f"no such file: {location}")
     file = CsvFile.inspect(location)
     if lacking := file.lacks(REQUIRED_AWARD_FIELDS):

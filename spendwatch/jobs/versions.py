@@ -1,4 +1,4 @@
-"""How the flag table is laid out: one part per model version, and the verdicts of replaced flags."""
+"""The flag table's layout, one part per model version, and the verdicts of replaced flags."""
 
 from __future__ import annotations
 

@@ -139,7 +139,8 @@ def _with_slots(crowded: DataFrame) -> DataFrame:
             F.min(F.length("text")).alias("shortest"),
         )
         .withColumn("tail", F.expr("least(tail, shortest - head)"))
-        .selectExpr("*", *_segment_bounds(*blanking), "2 * (shortest - head - tail) + 5 AS unshared")
+        .selectExpr("*", *_segment_bounds(*blanking))
+        .withColumn("unshared", F.expr("2 * (shortest - head - tail) + 5"))
         .withColumn("blank", F.expr("2 * (middle_start - head_end + tail_start - middle_end) + 12"))
     )
     # A member is up to two characters longer than its block, and its middle may have moved by one.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendwatch import rules
-from spendwatch.functions.predicates import is_outlier, is_yearend
+from spendwatch.functions.predicates import is_outlier
 from spendwatch.jobs import detect, end_to_end, load
 from spendwatch.operators import evaluation, flags, tuning
 from spendwatch.operators.features import FEATURES, Scaler, median_day, model_input, with_features
@@ -115,19 +115,7 @@ def awards_to_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Load the delivery into an empty store and run detection; return each award's verdicts."""
     store = scratch_store(spark)
     load.load_delivery(store, read_table(spark, folder, AWARD_ACTIONS), "delivery")
-    verdicts = end_to_end.flag_and_publish(store).verdicts.where("NOT labelled")
-    named = Star.read(store).details("award_id", "recipient_name", rows=verdicts)
-    return named.withColumn("yearend", is_yearend()).selectExpr(
-        "award_id",
-        "recipient_name",
-        f"{AMOUNT} AS amount",
-        f"{ZSCORE} AS zscore",
-        "zscore_flagged",
-        "yearend",
-        "if_score",
-        "if_flagged",
-        "flag_type",
-    )
+    return end_to_end.award_verdicts(store, end_to_end.flag_and_publish(store))
 
 
 def classify_flags(spark: SparkSession, folder: str) -> DataFrame:

@@ -127,13 +127,14 @@ def _place_splits(splits: DataFrame, files: Sequence[CsvFile]) -> DataFrame:
     part, offset = F.element_at("path", -2), F.element_at("path", -1).cast("bigint")
     in_file = Window.partitionBy("file_name").orderBy(part, offset)
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    file_start = F.col("file_no") * _LINE_NUMBERS_PER_FILE
     lines_before = F.sum("lines").over(in_file) - F.col("lines")
     own_from = F.expr("IF(inside, nvl(first_close + 1, first_line + lines), first_line)")
     owner = F.expr("IF(own_from < first_line + lines, first_line + shift, NULL)")
     is_last = F.lead("split").over(in_file).isNull()
     return (
         _with_inside(splits.join(numbers, "file_name"), in_file)
-        .withColumn("shift", lines_before + F.expr(f"file_no * {_LINE_NUMBERS_PER_FILE} - first_line"))
+        .withColumn("shift", file_start + lines_before - F.col("first_line"))
         .withColumn("own_from", own_from)
         .select(
             *("split", "file_name", "first_line", "lines", "shift", "own_from"),
@@ -163,5 +164,6 @@ def _join_lines(placed: DataFrame) -> DataFrame:
         .withColumn("start", F.max(F.expr("IF(inside, NULL, line_no)")).over(so_far))
         .groupBy("owner", "file_name", "start")
         .agg(F.expr("array_join(sort_array(collect_list((line_no, text))).text, '') AS text"))
-        .selectExpr("file_name", "start AS line_no", r"trim(TRAILING '\r\n' FROM text) AS line_text")
+        .withColumn("line_text", F.rtrim("text", F.lit("\r\n")))
+        .selectExpr("file_name", "start AS line_no", "line_text")
     )

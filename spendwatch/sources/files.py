@@ -39,7 +39,8 @@ class Location:
 
     def modified(self) -> int:
         """When this file, or the newest entry of this folder, was written, in milliseconds."""
-        return max((e.getModificationTime() for e in self._system.listStatus(self._path)), default=0)
+        entries = self._system.listStatus(self._path)
+        return max((entry.getModificationTime() for entry in entries), default=0)
 
     def set_modified(self, milliseconds: int) -> None:
         """Date this file, where the file system allows that."""

@@ -104,7 +104,8 @@ def test_neither_a_record_nor_a_header_is_cut_for_its_length(spark, tmp_path):
     (tmp_path / "a.csv").write_text(text)
     assert find_files(spark, [tmp_path])[0].lacks(["naics_code"]) == []
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
-        assert rows_of(award_csv.read_award_files(spark, [tmp_path])) == expected_rows("a.csv", text)
+        rows = rows_of(award_csv.read_award_files(spark, [tmp_path]))
+    assert rows == expected_rows("a.csv", text)
 
 
 def test_files_keep_the_given_order_and_absent_ones_are_skipped(spark, tmp_path, caplog):

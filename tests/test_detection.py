@@ -25,7 +25,7 @@ from spendwatch.plans import (
 from spendwatch.schema import FEEDBACK_EVENTS, FLAGS, ZSCORE
 from spendwatch.sources.store import Store
 from tests.plain_forest import assert_like_a_plain_forest
-from tests.support import assert_same_rows, frame, rows_of, run_sql, settings, tuples
+from tests.support import assert_same_rows, frame, given_tables, rows_of, run_sql, settings, tuples
 
 COLUMNS = list(FEATURES)
 FOREST_QUERIES = (
@@ -196,9 +196,14 @@ def test_each_retuning_step_counts_the_verdicts_on_its_flags(result, folder, fea
         said = flagged.analyst_feedback
         counts = (len(flagged), said.count(), (said == "not_actionable").sum())
         assert (step.flags, step.reviewed, step.false_positives) == counts
-    assert not any(step.target_met for step in steps[:-1])
+    # These verdicts do not depend on the scores, so no step can be a real gain.
+    assert [step.step for step in steps if step.is_chosen] == [0]
+
+
+def test_verdicts_that_depend_on_the_scores_reach_the_target_when_held_out(spark):
+    steps = detection.tune_on_review_drive(spark, given_tables("sf0.1")).collect()
     (chosen,) = (step for step in steps if step.is_chosen)
-    assert chosen.actionability_rate_pct == max(step.actionability_rate_pct for step in steps)
+    assert steps[0].held_out_rate_pct < 85 <= chosen.held_out_rate_pct
 
 
 class TestDetectionJob:

@@ -82,7 +82,8 @@ def test_updated_describes_this_run_only(spark, store):
 
 def test_verdicts_outlast_a_run_that_does_not_flag_their_record(spark, store):
     review.apply_feedback(store, store.read(FEEDBACK_EVENTS))
-    flagged = flags.explain(scratch.checkpoint(flags.reclassify(Star.read(store), store.read(FLAGS))))
+    classified = flags.reclassify(Star.read(store), store.read(FLAGS))
+    flagged = flags.explain(scratch.checkpoint(classified))
     audited, outcomes = store.read(AUDIT_LOG).count(), []
     for result in (flagged, flagged.limit(0), flagged):
         with store.change() as change:
