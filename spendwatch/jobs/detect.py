@@ -106,15 +106,25 @@ def detect(
 
 
 @scratch.temporary_stages()
-def retune(store: Snapshot, events: DataFrame | None = None) -> DataFrame:
+def retune(
+    store: Snapshot, events: DataFrame | None = None, stored_version: str | None = None
+) -> DataFrame:
     """Search for settings that reach the actionability target; see `tuning.tune_on_verdicts`.
 
     Uses the verdicts stored with the flags, and those in any feedback `events` not applied yet.
+
+    Args:
+        stored_version: Tune on the scores that this version's flags were stored and reviewed
+            with, instead of fitting a forest to today's records.
     """
     judged = store.read(FLAGS)
     if events is not None:
         judged = feedback.with_verdicts(judged, feedback.latest_verdicts(events))
-    _, scored = fit_and_score(model_input(Star.read(store)).where("NOT labelled"))
+    if stored_version is None:
+        _, scored = fit_and_score(model_input(Star.read(store)).where("NOT labelled"))
+    else:
+        judged = flags.of_version(judged, stored_version)
+        scored = scratch.stage(tuning.with_stored_scores(Star.read(store).real_spending(), judged))
     return tuning.tune_on_verdicts(scored, judged)
 
 

@@ -107,6 +107,15 @@ def tune_on_verdicts(
     )
 
 
+def with_stored_scores(usable: DataFrame, flags: DataFrame) -> DataFrame:
+    """Each record with the oddest scores among its `flags`, or with 0 for both if it has none."""
+    oddest = flags.groupBy("record_id").agg(
+        F.min("isolation_forest_score").cast("double").alias("if_score"),
+        F.max(F.abs("zscore_deviation")).cast("double").alias(ZSCORE),
+    )
+    return usable.select("record_id", "labelled").join(oddest, "record_id", "left").fillna(0.0)
+
+
 def _record_verdicts(flags: DataFrame) -> DataFrame:
     verdict = F.col("analyst_feedback")
     latest = F.max_by(verdict == rules.ACTIONABLE, F.struct("feedback_timestamp", "flag_id"))

@@ -79,9 +79,9 @@ def tune_on_false_positives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tune_on_review_drive(spark: SparkSession, folder: str) -> DataFrame:
-    """The same retuning on the verdicts of a review drive, which cover most current flags."""
+    """Retune on the verdicts of a review drive and on the stored scores that its reviewers saw."""
     store = Store.open(spark, folder)
-    return detect.retune(store, store.read(REVIEW_VERDICTS))
+    return detect.retune(store, store.read(REVIEW_VERDICTS), rules.CURRENT_VERSION)
 
 
 def run_detection(spark: SparkSession, folder: str) -> DataFrame:
