@@ -15,12 +15,14 @@ from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendwatch.llm.frames import column, pack, uniform, unpack
 from spendwatch.llm.spans import let
 from spendwatch.llm.words import word_count
+from spendwatch.operators.joins import lookup
 from spendwatch.sources import scratch
 
 # Every source has a schedule of its own, so their number is a matter of configuration.
@@ -136,7 +138,7 @@ def mix(
 ) -> DataFrame:
     """The rows that `plan_mix` takes, once per `epoch`, range-sorted by their `position`.
 
-    Written out, the files in name order are the training order. Ties go by source and id.
+    Ties go by source and id. Written out, the files in name order are the training order.
     """
     wrapped = docs.select(
         pack(docs.columns).alias("document"),
@@ -150,6 +152,25 @@ def mix(
     return unpack(ordered, {"epoch": F.col("epoch"), "position": F.col("position")})
 
 
+def with_stored_order(docs: DataFrame) -> DataFrame:
+    """Add `sequence`: each row's place from 0 in the Parquet files of `docs`, taken in name order.
+
+    Spark reads files in any order, so this is how a written mix keeps its curriculum. Rows that do
+    not come straight from files have no such place, and get null.
+    """
+    try:
+        origin = docs.metadataColumn("_metadata")
+        rows = docs.select(pack(docs.columns), origin["file_path"], origin["row_index"])
+    except AnalysisException:
+        return docs.withColumn("sequence", F.lit(None).cast("bigint"))
+    rows = rows.toDF("row", "file", "index")
+    # This window sees one row per file.
+    earlier = F.sum("count").over(Window.orderBy("file")) - F.col("count")
+    files = scratch.checkpoint(rows.groupBy("file").count().withColumn("first", earlier))
+    placed = lookup(rows, files, "file", row_id="index", measure=True, frequency="count")
+    return unpack(placed, {"sequence": F.col("first") + F.col("index")})
+
+
 def share_budget(budget: float, weights: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """Shares of `budget` in proportion to `weights`, with any excess over `limits` reshared."""
     shares, free = np.zeros(len(weights)), weights > 0

@@ -79,11 +79,12 @@ def fit(
     marks = scratch.stage(present)
     counts = Counter(dict(marks.groupBy("label").count().collect()))
     rate = F.lit([min(examples_per_label / max(counts[mark], 1), 1.0) for mark in (0, 1)])
-    labelled = attach(rows, marks, "id", row_id="text").withColumn("rate", rate[F.col("label")])
+    labelled = scratch.stage(attach(rows, marks, "id", row_id="text"))
 
     terms = sorted(set(select_terms(labelled) if terms is None else terms))
     idf = _inverse_document_frequencies(rows, terms)
-    sample = scratch.stage(labelled.where(uniform("id") < F.col("rate")))
+    rated = labelled.withColumn("rate", rate[F.col("label")])
+    sample = scratch.stage(rated.where(uniform("id") < F.col("rate")))
     examples = _vectorised(sample, terms, idf)
     model = ToxicityModel(
         terms,

@@ -19,7 +19,8 @@ def test_an_excess_is_reshared_until_no_source_is_over_its_limit():
 
 
 def test_odd_rows_come_near_their_targets_under_any_partitioning(spark, monkeypatch):
-    rows = [(n, "w " * (1 + n % 17), None, "hot" if n % 3 else "Zé"[n % 2]) for n in range(20, 900)]
+    sources = {n: "hot" if n % 3 else "Zé"[n % 2] for n in range(20, 900)}
+    rows = [(n, "w " * (1 + n % 17), None, source) for n, source in sources.items()]
     rows += [*corpus.odd_rows(), (901, None, None, "silent")]
     docs = corpus.with_clashes(corpus.documents(spark, rows))
     weights = mixing.in_rotation(docs, [(7, 3), (0.01, 0.01), (0, 0.1)])
@@ -56,6 +57,13 @@ def test_the_order_follows_the_schedule(spark):
     assert Counter(row.epoch for row in mixed) == {0: 1400, 1: 200}
 
 
+def test_the_order_survives_being_written_and_read(spark, tmp_path):
+    spark.range(0, 500, numPartitions=7).write.parquet(f"{tmp_path}/mix")
+    stored = mixing.with_stored_order(spark.read.parquet(f"{tmp_path}/mix"))
+    assert rows_of(stored) == [(n, n) for n in range(500)]
+    assert rows_of(mixing.with_stored_order(spark.range(1))) == [(0, None)]
+
+
 def test_an_empty_table_and_a_faulty_curriculum(spark):
     assert mixing.mix(corpus.documents(spark, []), mixing.Curriculum({})).isEmpty()
     with pytest.raises(ValueError, match="per knot"):
