@@ -6,6 +6,8 @@ last return the columns that they were given. Empty input gives empty output.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,8 +52,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text with its token ids, their count, and checksums of the round trip."""
-    return bpe.round_trip(docs, queries.multilingual_vocabulary(), keep=["doc_id"])
+    """Replace each text with its token ids, their count, and checksums of the round trip.
+
+    `sequence` is the row's place in the training order. A null text has no tokens.
+    """
+    ordered = mixing.with_stored_order(docs)
+    return bpe.round_trip(ordered, queries.multilingual_vocabulary(), keep=["doc_id", "sequence"])
 
 
 STAGES = [
@@ -66,6 +72,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply STAGES to the folder's documents, through Parquet in the shared scratch folder."""
     docs = queries.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = scratch.stage(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as intermediate_results:
+        for stage in earlier:
+            docs = intermediate_results.enter_context(scratch.staged(stage(spark, docs, sf_dir)))
+        return scratch.stage(last(spark, docs, sf_dir))
