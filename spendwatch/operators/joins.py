@@ -6,7 +6,7 @@ import math
 import re
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key that is not among the MAX_HOT_KEYS most frequent holds under 1/MAX_HOT_KEYS of the rows.
@@ -34,9 +34,8 @@ class HotKeys:
         sample = self._rows.select(*self._keys).sample(SAMPLE_FRACTION, seed=0)
         hashes = sample.select(F.posexplode(F.array(*map(F.xxhash64, self._keys))))
         counts = hashes.groupBy("pos", "col").agg((F.count("*") / SAMPLE_FRACTION).alias("rows"))
-        rank = F.row_number().over(Window.partitionBy("pos").orderBy(F.desc("rows")))
-        hot = counts.where(_is_frequent()).withColumn("rank", rank)
-        hot = hot.where(f"rank <= {MAX_HOT_KEYS}").collect()
+        frequent = counts.where(_is_frequent()).orderBy(F.desc("rows"))
+        hot = frequent.take(MAX_HOT_KEYS * len(self._keys))
         return [{x.col: x.rows for x in hot if x.pos == at} for at in range(len(self._keys))]
 
 
