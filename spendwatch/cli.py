@@ -136,7 +136,7 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 @command("check-files", "paths")
 def _check_files(spark: SparkSession, args: Arguments) -> None:
     """Check the headers and record shapes of award files."""
-    records = read_records(spark, find_files(spark, args.paths))
+    records = scratch.stage(read_records(spark, find_files(spark, args.paths)))
     _show(award_csv.check_files(records).orderBy("file_name"))
 
 

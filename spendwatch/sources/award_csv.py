@@ -22,7 +22,7 @@ from spendwatch.operators.ranking import number_rows
 from spendwatch.schema import AWARD_ACTIONS, AWARD_FIELDS, REQUIRED_AWARD_FIELDS
 from spendwatch.sources import scratch
 from spendwatch.sources.csv_files import CsvFile, UnreadableFile, find_files
-from spendwatch.sources.csv_records import OPENED_FIELD, read_records
+from spendwatch.sources.csv_records import LINE_NUMBERS_PER_FILE, OPENED_FIELD, read_records
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +60,7 @@ def read_actions(
             log.warning("%s lacks the columns %s", file.name, lacking)
     if not files:
         return AWARD_ACTIONS.conform(spark.range(0))
-    return _as_actions(_bound_fields(read_records(spark, files)), files, numbered)
+    return _as_actions(_bound_fields(read_records(spark, files), files), files, numbered)
 
 
 def check_files(records: DataFrame) -> DataFrame:
@@ -88,11 +88,20 @@ def check_files(records: DataFrame) -> DataFrame:
     )
 
 
-def _bound_fields(records: DataFrame) -> DataFrame:
+def _bound_fields(records: DataFrame, files: Sequence[CsvFile]) -> DataFrame:
     """`file_name`, `line_no` and the bound fields of the data records."""
     picked = (f"get(fields, positions[{at}]) AS {name}" for at, name in enumerate(_BOUND))
+    positions = [[f.header.index(x) if x in f.header else -1 for x in _BOUND] for f in files]
+    headers = pa.table(
+        {
+            "file_name": [file.name for file in files],
+            "header_line": [number * LINE_NUMBERS_PER_FILE for number in range(len(files))],
+            "positions": pa.array(positions, pa.list_(pa.int32())),
+        }
+    )
+    headers = records.sparkSession.createDataFrame(headers)
     return (
-        _with_header(records)
+        lookup(records, headers, "file_name", row_id="line_no")
         .where(_IS_DATA)
         .withColumn("fields", _split("line_text"))
         .selectExpr("file_name", "line_no", *picked)
@@ -123,7 +132,7 @@ def _line_shifts(rows: DataFrame, files: Sequence[CsvFile]) -> DataFrame:
 
 
 def _with_header(records: DataFrame) -> DataFrame:
-    """`records` with what their file's header says: where each column is, and which it lacks."""
+    """`records` with what their file's header says: how wide it is, and which columns it lacks."""
     header = F.regexp_replace(F.min_by("line_text", "line_no"), f"^{_BYTE_ORDER_MARK}", "")
     headers = scratch.checkpoint(
         records.groupBy("file_name")
@@ -133,7 +142,6 @@ def _with_header(records: DataFrame) -> DataFrame:
             "file_name",
             "header_line",
             "size(names) AS header_fields",
-            f"transform(array{_BOUND}, name -> int(array_position(names, name)) - 1) AS positions",
             f"sort_array(array_except(array{AWARD_FIELDS}, names)) AS absent_columns",
         )
     )

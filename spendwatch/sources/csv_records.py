@@ -4,6 +4,7 @@ Quoted fields may hold line breaks, and for such files Spark's CSV reader uses o
 Here the files are read as plain lines, which splits freely. Each split reports what it does to
 the state "inside a quoted field", which tells the state at the start of every split. Lines that
 finish a record of an earlier split move to that split, and then each split is joined up alone.
+A split whose records are all single lines is not shuffled at all.
 
 A record may end in CR LF, LF or CR, in any mix, and may have any number of lines.
 """
@@ -27,17 +28,18 @@ from spendwatch.sources import scratch
 from spendwatch.sources.csv_files import CsvFile, UnreadableFile
 from spendwatch.sources.files import literal_glob
 
+LINE_NUMBERS_PER_FILE = 1 << 40
+
 # A quote is special only at the start of a field. After it, doubled quotes are text.
 OPENED_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
 _ENDS_INSIDE = rf'^(?:(?:{OPENED_FIELD}"|(?!"))[^,]*+,)*+{OPENED_FIELD}\z'
 _LINE = r"[^\r\n]*+(?:\r\n?|\n)"
-_LINE_NUMBERS_PER_FILE = 1 << 40
 
 
 def read_records(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
     """One row per record of `files`, headers included.
 
-    Returns `file_name`, `line_no`, which rises through all files in the order given, and
+    Returns `file_name`, `line_no`, which starts at n x LINE_NUMBERS_PER_FILE in file n, and
     `line_text`, the record without its final line break.
 
     Raises:
@@ -50,7 +52,8 @@ def read_records(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
     if unclosed := [row.file_name for row in splits.where("unclosed").take(len(files))]:
         raise UnreadableFile(f"cannot read {sorted(unclosed)}: a quote is never closed")
     placed = lookup(lines, splits, "split", row_id="line", measure=True, frequency="lines")
-    placed = placed.selectExpr(
+    single = placed.where("is_plain").selectExpr("file_name", "line + shift AS line_no", "text")
+    others = placed.where("NOT is_plain").selectExpr(
         "IF(line < own_from, earlier_owner, first_line + shift) AS owner",
         "file_name",
         "line + shift AS line_no",
@@ -58,7 +61,8 @@ def read_records(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
         "opens",
         "stays",
     )
-    return scratch.stage(_join_lines(placed))
+    line_text = F.rtrim("text", F.lit("\r\n")).alias("line_text")
+    return single.union(_join_lines(others)).select("file_name", "line_no", line_text)
 
 
 def _stage_lines(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
@@ -106,6 +110,7 @@ def _summarize_splits(lines: DataFrame) -> DataFrame:
         .agg(
             F.expr("min(line) AS first_line"),
             F.expr("count(*) AS lines"),
+            F.expr("bool_or(opens) AS any_opens"),
             F.expr("min(IF(stays, NULL, line)) AS first_close"),
             F.expr("max(IF(opens = stays, struct(line, opens), NULL)) AS reset"),
             F.expr("collect_list(IF(opens AND NOT stays, line, NULL)) AS flips"),
@@ -127,7 +132,7 @@ def _place_splits(splits: DataFrame, files: Sequence[CsvFile]) -> DataFrame:
     part, offset = F.element_at("path", -2), F.element_at("path", -1).cast("bigint")
     in_file = Window.partitionBy("file_name").orderBy(part, offset)
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    file_start = F.col("file_no") * _LINE_NUMBERS_PER_FILE
+    file_start = F.col("file_no") * LINE_NUMBERS_PER_FILE
     lines_before = F.sum("lines").over(in_file) - F.col("lines")
     own_from = F.expr("IF(inside, nvl(first_close + 1, first_line + lines), first_line)")
     owner = F.expr("IF(own_from < first_line + lines, first_line + shift, NULL)")
@@ -138,6 +143,7 @@ def _place_splits(splits: DataFrame, files: Sequence[CsvFile]) -> DataFrame:
         .withColumn("own_from", own_from)
         .select(
             *("split", "file_name", "first_line", "lines", "shift", "own_from"),
+            F.expr("NOT (inside OR any_opens) AS is_plain"),
             F.max(owner).over(earlier).alias("earlier_owner"),
             (is_last & F.expr("IF(inside, stays, opens)")).alias("unclosed"),
         )
@@ -164,6 +170,5 @@ def _join_lines(placed: DataFrame) -> DataFrame:
         .withColumn("start", F.max(F.expr("IF(inside, NULL, line_no)")).over(so_far))
         .groupBy("owner", "file_name", "start")
         .agg(F.expr("array_join(sort_array(collect_list((line_no, text))).text, '') AS text"))
-        .withColumn("line_text", F.rtrim("text", F.lit("\r\n")))
-        .selectExpr("file_name", "start AS line_no", "line_text")
+        .select("file_name", "start", "text")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -18,14 +20,14 @@ _staged: ContextVar[list[Location] | None] = ContextVar("staged", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The session's own folder under `spark.checkpoint.dir`.
 
-    Only a local session may do without the setting; it then gets a temporary folder.
+    Only a local session may do without the setting; it gets a temporary folder until Python exits.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="spendwatch-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 
@@ -78,6 +80,12 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="spendwatch-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def _through_parquet(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
