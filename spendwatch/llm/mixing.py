@@ -164,10 +164,11 @@ def with_stored_order(docs: DataFrame) -> DataFrame:
     except AnalysisException:
         return docs.withColumn("sequence", F.lit(None).cast("bigint"))
     rows = rows.toDF("row", "file", "index")
+    files = rows.groupBy("file").agg(F.expr("max(index) + 1 AS rows"))
     # This window sees one row per file.
-    earlier = F.sum("count").over(Window.orderBy("file")) - F.col("count")
-    files = scratch.checkpoint(rows.groupBy("file").count().withColumn("first", earlier))
-    placed = lookup(rows, files, "file", row_id="index", measure=True, frequency="count")
+    earlier = F.sum("rows").over(Window.orderBy("file")) - F.col("rows")
+    files = scratch.checkpoint(files.withColumn("first", earlier))
+    placed = lookup(rows, files, "file", row_id="index", measure=True, frequency="rows")
     return unpack(placed, {"sequence": F.col("first") + F.col("index")})
 
 
