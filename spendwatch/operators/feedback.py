@@ -55,7 +55,7 @@ def changed_by(flags: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def is_judged() -> Column:
-    """A reviewer has decided on the flag, or has set it back to pending. Never null."""
+    """An analyst has decided on the flag, or has set it back to pending. Never null."""
     decided = F.col("analyst_feedback").isin(rules.ACTIONABLE, rules.NOT_ACTIONABLE)
     return decided.eqNullSafe(True) | F.col("feedback_event_id").isNotNull()
 

@@ -79,7 +79,7 @@ def tune_on_false_positives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tune_on_review_drive(spark: SparkSession, folder: str) -> DataFrame:
-    """Retune on the verdicts of a review drive and on the stored scores that its reviewers saw."""
+    """Retune on the verdicts of a review drive and on the stored scores that its analysts saw."""
     store = Store.open(spark, folder)
     return detect.retune(store, store.read(REVIEW_VERDICTS), rules.CURRENT_VERSION)
 
