@@ -23,7 +23,7 @@ STANDALONE = {
     "merge {store} october {files} --into {out}": "contract_dim",
     "quarantine {out} {files}": "rejected_actions",
     "inject {out} trial": "vendor_dim",
-    "remove-injected {out}": "procurement_records",
+    "remove-injected {out}": "_manifests",
     "reapply {out}": "anomaly_flags",
     "retune {store}": "",
     "search {store} marine": "",
