@@ -48,7 +48,8 @@ class MinHasher:
         """The uint64 hashes of all shingles, and how many, at least one, belong to each text."""
         words = split_words(pc.utf8_lower(texts))
         encoded = words.values.cast(pa.binary()).dictionary_encode()
-        distinct = np.fromiter(map(xxhash.xxh64_intdigest, encoded.dictionary.to_pylist()), "u8")
+        spellings = encoded.dictionary.to_numpy(zero_copy_only=False)
+        distinct = np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64)
         windows = shingles(words.counts, self.shingle_words)
         hashes = hash_shingles(distinct[encoded.indices.to_numpy()], windows, self.shingle_words)
         empty_at = offsets_of(windows.counts)[:-1][windows.counts == 0]
@@ -88,7 +89,9 @@ def fingerprint(
     """
 
     def compute(*columns: pa.Array) -> list:
-        first, *others = signatures = [hasher.signatures(one) for one in columns]
+        encoded = pa.concat_arrays(columns).dictionary_encode()
+        of_distinct = hasher.signatures(encoded.dictionary)
+        first, *others = signatures = np.split(of_distinct[encoded.indices], len(columns))
         packed = ([row.tobytes() for row in signature] for signature in signatures)
         return [*packed, *((other == first).mean(axis=1) for other in others)]
 
