@@ -5,13 +5,14 @@ step every node merges into the neighbour that comes first in a fresh pseudo-ran
 removes a constant share of the nodes in expectation, so even a long chain takes a logarithmic
 number of steps, each on a smaller graph. No step gathers a node's neighbours in one place.
 
-To save steps, all nodes that are connected within one Arrow batch of edges count as neighbours.
+To save steps, all nodes that are connected within one Arrow batch of edges count as neighbours,
+and the last steps, on a graph counted to have at most `LAST_EDGES` edges, are taken in one batch.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ from spendwatch.sources import scratch
 # Tasks receive this module's helpers as code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LAST_EDGES = 100_000
+_CHOICES = "node bigint, choice bigint, rank bigint"
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as two bigint columns.
@@ -32,12 +36,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns `node` and `component` for every node with an edge to another node. `component` is
     one of the component's nodes, the same for all of them.
     """
-    edges = scratch.stage(edges.toDF("a", "b").where("a <> b"))
-    merges = [scratch.checkpoint(_choose_targets(edges, step=0))]
-    while not (edges := scratch.stage(_contract(edges, merges[-1]))).isEmpty():
+    edges, merges = scratch.stage(edges.toDF("a", "b").where("a <> b")), []
+    while edges.count() > LAST_EDGES:
         merges.append(scratch.checkpoint(_choose_targets(edges, step=len(merges))))
+        edges = scratch.stage(_contract(edges, merges[-1]))
 
-    labels = merges.pop()
+    last = _ranked(edges, len(merges)).coalesce(1).mapInArrow(_in_one_batch, _CHOICES)
+    labels = scratch.stage(last.selectExpr("node", "choice AS component"))
     while merges:
         later = labels.toDF("component", "final")
         labels = lookup(merges.pop(), later, "component", row_id="node", how="left")
@@ -56,14 +61,23 @@ def lowest_connected(nodes: int, ends: np.ndarray) -> np.ndarray:
     return root
 
 
-def _choose_targets(edges: DataFrame, step: int) -> DataFrame:
+def _ranked(edges: DataFrame, step: int) -> DataFrame:
     # The hash of one bigint is a permutation, so no two nodes share a rank.
-    ranked = edges.selectExpr("a", "b", f"xxhash64({step}, a)", f"xxhash64({step}, b)")
-    choices = ranked.mapInArrow(_first_connected, "node bigint, choice bigint, rank bigint")
+    ranks = (f"xxhash64({step}, {end}) AS rank_{end}" for end in "ab")
+    return edges.selectExpr("a", "b", *ranks)
+
+
+def _choose_targets(edges: DataFrame, step: int) -> DataFrame:
+    choices = _ranked(edges, step).mapInArrow(_first_connected, _CHOICES)
     return choices.groupBy("node").agg(F.min_by("choice", "rank").alias("component"))
 
 
-def _first_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_one_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if all_batches := list(batches):
+        yield from _first_connected([pa.Table.from_batches(all_batches)])
+
+
+def _first_connected(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[pa.RecordBatch]:
     """For each node of a batch, the lowest-ranked node that the batch's edges connect it to."""
     for batch in batches:
         a, b, rank_a, rank_b = (column.to_numpy() for column in batch.columns)

@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from spendwatch.operators import joins
+from spendwatch.operators import components, joins
 from spendwatch.schema import AWARD_FIELDS, Table
 
 _ARROW_TYPES = {
@@ -188,7 +188,11 @@ def large_table_paths(spark: SparkSession) -> Iterator[None]:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
         "spark.sql.session.timeZone": "America/New_York",
     }
-    with settings(spark, large), mock.patch.object(joins, "SAMPLE_FRACTION", 0.5):
+    with (
+        settings(spark, large),
+        mock.patch.object(joins, "SAMPLE_FRACTION", 0.5),
+        mock.patch.object(components, "LAST_EDGES", 3),
+    ):
         yield
 
 

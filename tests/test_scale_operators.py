@@ -135,7 +135,8 @@ class TestHistogram:
 
 class TestComponents:
     @pytest.mark.parametrize("batch_edges", [1, 7, 10_000])
-    def test_a_long_chain_a_hub_and_pairs(self, spark, batch_edges):
+    def test_a_long_chain_a_hub_and_pairs(self, spark, monkeypatch, batch_edges):
+        monkeypatch.setattr("spendwatch.operators.components.LAST_EDGES", batch_edges)
         chain, hub = range(1000), range(1000, 3000)
         pairs = [(n, n + 1) for n in range(3000, 3100, 2)]
         edges = [*zip(chain, chain[1:]), *((hub[-1], n) for n in hub), *pairs, *pairs, (-5, -5)]
