@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from spendwatch.llm import frames, minhash
+from spendwatch.operators import components
 from tests.llm import corpus
 from tests.support import rows_of, tuples
 
@@ -36,6 +37,7 @@ def test_classes_equal_brute_force_on_odd_rows(spark, monkeypatch, as_if_huge):
     if as_if_huge:
         monkeypatch.setattr(minhash, "BLOCK_TEXTS", 4)
         monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr(components, "LAST_EDGES", 10)
     chain, passage = [corpus.prose("chain", 200)], corpus.prose("stock", 100)
     for step in range(25):
         chain.append(corpus.edited(chain[-1], step, 3 + step % 3))
