@@ -55,16 +55,18 @@ class BlockMaxIndex:
             due = np.zeros(self._blocks, bool)
             due[waiting[:step]] = True
             chosen = due[self._block[cells]]
-            found, products = self._score(cells[chosen], factors[chosen])
-            best, scores = np.concatenate((best, found)), np.concatenate((scores, products))
+            products = self._products(cells[chosen], factors[chosen])
+            found = np.flatnonzero(products >= scores[-1] if len(best) == k else products)
+            best, scores = np.concatenate((best, found)), np.concatenate((scores, products[found]))
             top = np.lexsort((best, -scores))[:k]
             best, scores, waiting, step = best[top], scores[top], waiting[step:], 4 * step
             if len(best) == k:
-                waiting = waiting[bounds[waiting] >= scores[-1]]
+                wins_ties = (bounds[waiting] == scores[-1]) & (waiting * BLOCK_VECTORS < best[-1])
+                waiting = waiting[(bounds[waiting] > scores[-1]) | wins_ties]
         return best, scores
 
-    def _score(self, cells: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _products(self, cells: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        """By vector number, the dot product over the postings of `cells`."""
         postings = ranges(self._first[cells], self._postings[cells])
-        found, place = np.unique(self._vector[postings], return_inverse=True)
-        products = np.repeat(factors, self._postings[cells]) * self._weight[postings]
-        return found, np.bincount(place, products)
+        terms = np.repeat(factors, self._postings[cells]) * self._weight[postings]
+        return np.bincount(self._vector[postings], terms)

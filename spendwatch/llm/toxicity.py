@@ -33,6 +33,8 @@ TERMS_PER_EXAMPLE = 4
 MAX_TERMS = 50_000
 # The G statistic that a term needs to be named; chance reaches it once in 10,000 terms.
 MIN_ASSOCIATION = 15.1
+# With many labels even "to" is significant, so a term must also multiply the odds by this much.
+MIN_ODDS_RATIO = 4
 # A word also counts as its first characters, so that its inflections share a term.
 STEM_LENGTHS = (4, 5)
 # Added to every cosine distance, and to the votes for each label, to keep ratios finite.
@@ -138,7 +140,9 @@ def select_terms(labelled: DataFrame) -> list[str]:
         (total - n - toxic + a, (total - n) * (1 - share)),
     )
     g = 2 * sum(F.when(seen > 0, seen * F.ln(seen / due)).otherwise(0) for seen, due in cells)
-    telling = counts.withColumn("g", g).where((a > n * share) & (F.col("g") >= MIN_ASSOCIATION))
+    toxic_with, clean_with, toxic_without, clean_without = (seen + 0.5 for seen, _ in cells)
+    strong = toxic_with / clean_with >= MIN_ODDS_RATIO * toxic_without / clean_without
+    telling = counts.withColumn("g", g).where(strong & (F.col("g") >= MIN_ASSOCIATION))
     ranked = [row.term for row in telling.orderBy(F.desc("g"), "term").take(MAX_TERMS)]
     vocabulary = PerWorker(labelled.sparkSession, pa.array, ranked, pa.string())
 

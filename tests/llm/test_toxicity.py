@@ -66,6 +66,13 @@ def test_scores_match_how_often_an_ambiguous_word_is_toxic(spark):
     assert [score for (score,) in scores] == pytest.approx([0, 0.3], abs=0.05)
 
 
+def test_a_common_word_with_a_slight_but_significant_lean_is_not_selected(spark):
+    toxic = [("zod to" if n % 10 < 7 else "zod", 1) for n in range(1000)]
+    clean = [("to" if n % 10 < 5 else "be", 0) for n in range(4000)]
+    labelled = tuples(spark, toxic + clean, text="string", label="int").coalesce(2)
+    assert toxicity.select_terms(labelled) == ["zod"]
+
+
 def test_without_labels_every_score_is_zero(spark):
     model = toxicity.fit(empty := corpus.documents(spark, []), labels(spark, []))
     assert toxicity.score(empty, model).isEmpty()
