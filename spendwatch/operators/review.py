@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spendwatch.functions import formatting
 from spendwatch.functions.predicates import is_outlier
 from spendwatch.operators.frames import with_totals
-from spendwatch.operators.joins import lookup
+from spendwatch.operators.joins import is_small, lookup
 from spendwatch.operators.ranking import number_rows, top_per_group
 from spendwatch.operators.star import Star
 from spendwatch.schema import AMOUNT, CATEGORY, ZSCORE
@@ -117,19 +117,15 @@ def review_queue(
 ) -> DataFrame:
     """The `length` newest flags that pass the filters.
 
-    They are chosen by their keys and filter columns alone. Details are fetched for just those,
-    with their ids as filters that reach the scans of all four tables.
+    In a store whose contracts are too many to broadcast, they are chosen by their keys and filter
+    columns alone, and details are fetched for just those.
     """
-    keys = ("flag_id", "record_id", "vendor_id", "contract_id")
-    passing = filter_flags(flags, flag_type=flag_type, max_score=max_score)
-    complete = flag_details(star, passing, *keys, "awarding_agency")
-    newest = filter_flags(complete, agency).select(*keys).orderBy(F.desc("flag_id")).take(length)
-    among = [f"{key} IN ({', '.join(f'{row[key]}L' for row in newest) or 'NULL'})" for key in keys]
-
-    chosen, records = flags.where(among[0]), star.records.where(" AND ".join(among[1:]))
-    of_record = [name for name in QUEUE_COLUMNS if name not in flags.columns]
-    details = star.details(*of_record, rows=records).selectExpr("record_id", *of_record)
-    queue = F.broadcast(chosen).join(details, "record_id").selectExpr(*QUEUE_COLUMNS)
+    if is_small(star.contracts):
+        details = flag_details(star, flags, *QUEUE_COLUMNS)
+        queue = filter_flags(details, agency, flag_type, max_score)
+    else:
+        passing = filter_flags(flags, flag_type=flag_type, max_score=max_score)
+        queue = _details_of_newest(star, passing, agency, length)
     return queue.orderBy(F.desc("flag_id")).limit(length)
 
 
@@ -209,6 +205,19 @@ def review_cards(
     return passing.select("flag_id", *(value.alias(name) for name, value in card.items()))
 
 
+def _details_of_newest(star: Star, flags: DataFrame, agency: str | None, length: int) -> DataFrame:
+    """The chosen flags' ids become filters that reach the scans of all four tables."""
+    keys = ("flag_id", "record_id", "vendor_id", "contract_id")
+    complete = flag_details(star, flags, *keys, "awarding_agency")
+    newest = filter_flags(complete, agency).select(*keys).orderBy(F.desc("flag_id")).take(length)
+    among = [f"{key} IN ({', '.join(f'{row[key]}L' for row in newest) or 'NULL'})" for key in keys]
+
+    chosen, records = flags.where(among[0]), star.records.where(" AND ".join(among[1:]))
+    of_record = [name for name in QUEUE_COLUMNS if name not in flags.columns]
+    details = star.details(*of_record, rows=records).selectExpr("record_id", *of_record)
+    return F.broadcast(chosen).join(details, "record_id").selectExpr(*QUEUE_COLUMNS)
+
+
 def _shown_texts() -> dict[str, Column]:
     texts = {
         "vendor": F.substring("recipient_name", 1, 50),

@@ -136,14 +136,14 @@ def test_an_audited_change_becomes_the_current_contamination(spark, store):
         ({"agency": "x' OR '1' = '1"}, "false"),
     ],
 )
-def test_queue_filters(store, awkward, filters, condition):
+def test_queue_filters(store, awkward, as_if_large, filters, condition):
     queue = review_queue(Star.read(store), store.read(FLAGS), **filters).select("flag_id")
     newest = f"""SELECT flag_id FROM ({review_sql.FLAGGED_CONTRACTS}) WHERE {condition}
                  ORDER BY flag_id DESC LIMIT 100"""
     assert_same_rows(queue.toArrow(), run_sql(awkward, newest), ordered=True)
 
 
-def test_the_queue_is_full_even_if_the_newest_flags_are_orphans(spark, store):
+def test_the_queue_is_full_even_if_the_newest_flags_are_orphans(spark, store, as_if_large):
     star = Star.read(store)
     shown = star.details().first().record_id
     absent = store.read(RECORDS).selectExpr("max(record_id) + 1").first()[0]
