@@ -154,11 +154,10 @@ def _estimated_bytes(frame: DataFrame) -> int:
 
 
 def _fits(frame: DataFrame, limit: int) -> bool:
-    """Whether the rows take at most `limit` bytes. Reading stops once there are too many to fit."""
+    """Whether the rows take at most `limit` bytes. Each partition adds up its own."""
     if limit < 0:
         return False
     fixed = 8 * (len(frame.columns) + 1)
     texts = (f"nvl(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string")
-    widths = frame.selectExpr(f"{' + '.join([str(fixed), *texts])} AS width")
-    counted = widths.coalesce(1).limit(limit // fixed + 1)
-    return counted.selectExpr(f"nvl(sum(width), 0) <= {limit}").collect()[0][0]
+    width = " + ".join([f"{fixed}L", *texts])
+    return frame.selectExpr(f"nvl(sum({width}), 0) <= {limit}").collect()[0][0]
