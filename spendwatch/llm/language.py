@@ -89,18 +89,22 @@ def fit(
 
     Document frequencies cover all those rows. The weights and the temperature are fitted on a
     sample of about `examples_per_language` distinct texts, drawn by their hashes, so the model does
-    not depend on partitioning, and copies cannot outweigh other texts.
+    not depend on partitioning, and copies neither outweigh other texts nor take their places.
     """
     rows = docs.select(column(label).cast("string").alias("label"), text_of(text).alias("text"))
     rows = rows.where("label IS NOT NULL")
-    counts = dict(rows.groupBy("label").count().orderBy("label").take(MAX_LANGUAGES + 1))
-    if len(counts) > MAX_LANGUAGES:
+    by_label = rows.groupBy("label").agg(
+        F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts")
+    )
+    sizes = by_label.orderBy("label").take(MAX_LANGUAGES + 1)
+    if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{label} has over {MAX_LANGUAGES} values")
+    counts = {size.label: size.texts for size in sizes}
     state = np.zeros((2, _FEATURES, len(counts)), np.float32)
     if not counts:
         return LanguageModel((), np.zeros(_FEATURES, np.float32), state[0])
 
-    idf = _inverse_document_frequencies(rows, sum(counts.values()))
+    idf = _inverse_document_frequencies(rows, sum(size.rows for size in sizes))
     examples = scratch.stage(_sample(rows, counts, examples_per_language))
     training = examples.where("NOT set_aside")
     shards = max(math.ceil(training.count() / SHARD_EXAMPLES), 1)
@@ -173,7 +177,10 @@ def _inverse_document_frequencies(rows: DataFrame, total: int) -> np.ndarray:
 
 
 def _sample(rows: DataFrame, counts: Mapping[str, int], per_language: int) -> DataFrame:
-    """Examples with the `number` of their language and the `rate` at which it was sampled."""
+    """Examples with the `number` of their language and the `rate` at which it was sampled.
+
+    `counts` holds the number of distinct texts of each language.
+    """
     number = F.array_position(F.lit(list(counts)), F.col("label")).cast("int") - 1
     size = F.lit([float(count) for count in counts.values()])[F.col("number")]
     # A language with too few examples to spare one is only trained on.

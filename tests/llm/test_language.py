@@ -49,6 +49,14 @@ def test_probabilities_reflect_noisy_labels_and_ignore_partitioning(spark):
     assert predicted.selectExpr("avg(probability)").first()[0] == pytest.approx(0.8, abs=0.07)
 
 
+def test_a_language_that_is_mostly_copies_of_one_text_is_still_learned(spark):
+    copies = [(n, corpus.prose("copied", 8, "bb"), "bb") for n in range(1000, 21_000)]
+    docs = corpus.documents(spark, examples(range(120)) + copies).coalesce(2)
+    model = language.fit(docs, examples_per_language=50)
+    predicted = language.identify(corpus.documents(spark, examples(range(500, 800))), model)
+    assert predicted.where("language = lang").count() == 300
+
+
 def test_without_training_rows_every_text_is_undetermined(spark):
     model = language.fit(empty := corpus.documents(spark, []))
     assert language.identify(empty, model).isEmpty()
