@@ -25,6 +25,7 @@ from spendwatch.llm.batches import CHUNK_LENGTH, PerWorker, annotate, offsets_of
 from spendwatch.llm.block_max import BlockMaxIndex, Vector
 from spendwatch.llm.frames import attach, column, one_label_each, text_of, uniform
 from spendwatch.llm.words import owners, split_words
+from spendwatch.operators.ranking import first_per_group
 from spendwatch.sources import scratch
 
 NEIGHBOURS = 15
@@ -72,16 +73,17 @@ def fit(
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks 1 (toxic) or 0; null labels are ignored.
 
-    Terms are selected on all labelled documents unless `terms` gives them, and their frequencies
+    Terms are selected on all labelled texts unless `terms` gives them, and their frequencies
     cover all of `docs`. The examples, which are broadcast, are a sample of about
-    `examples_per_label` ids of each label. Without a toxic one, every score is 0.
+    `examples_per_label` texts of each label. Without a toxic one, every score is 0.
+
+    Copies of a text, repeated rows included, are one example. It has the smallest of their ids
+    and the label that most of them have; a tie counts as clean.
     """
     rows = docs.select(column(doc_id).alias("id"), text_of(text).alias("text"))
-    present = one_label_each(labels, doc_id, label).join(rows.select("id").distinct(), "id")
-    marks = scratch.stage(present)
-    counts = Counter(dict(marks.groupBy("label").count().collect()))
+    labelled = _labelled_texts(rows, one_label_each(labels, doc_id, label))
+    counts = Counter(dict(labelled.groupBy("label").count().collect()))
     rate = F.lit([min(examples_per_label / max(counts[mark], 1), 1.0) for mark in (0, 1)])
-    labelled = scratch.stage(attach(rows, marks, "id", row_id="text"))
 
     terms = sorted(set(select_terms(labelled) if terms is None else terms))
     idf = _inverse_document_frequencies(rows, terms)
@@ -124,7 +126,7 @@ def score(
 def select_terms(labelled: DataFrame) -> list[str]:
     """The at most MAX_TERMS terms that toxic rows (`text`, `label`) name as most telling.
 
-    Naming keeps out the harmless words of a much-copied toxic text, which counts alone would not.
+    Naming keeps out harmless words that merely accompany abuse, which counts alone would not.
     """
     sizes = Counter(dict(labelled.groupBy("label").count().collect()))
     toxic, total = sizes[1], sizes.total()
@@ -192,6 +194,26 @@ class _Voter:
         return math.log(toxic / clean)
 
 
+def _labelled_texts(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """Each distinct labelled `text` with its `id` and `label`.
+
+    Otherwise the harmless words of a much-copied toxic text would outrank every insult. Copies are
+    settled on hashes, so only the texts of repeated rows are shuffled to find their first.
+    """
+    hashed = rows.withColumn("content", F.xxhash64("text"))
+    copies = hashed.groupBy("id", "content").count().join(marks, "id")
+    texts = copies.groupBy("content").agg(
+        F.min("id").alias("id"),
+        (F.avg("label") > 0.5).cast("int").alias("label"),
+        (F.min_by("count", "id") > 1).alias("repeated"),
+    )
+    key = F.xxhash64("id", "content").alias("key")
+    chosen = scratch.stage(texts.select(key, "label", "repeated"))
+    found = scratch.stage(attach(hashed.select("id", "text", key), chosen, "key", row_id="id"))
+    once = first_per_group(found.where("repeated"), ["key"], "id")
+    return found.where("NOT repeated").unionByName(once).select("id", "text", "label")
+
+
 def _occurrences(texts: pa.Array, vocabulary: pa.Array | None) -> tuple[pa.Array, np.ndarray]:
     """The vocabulary, by default all terms, and each occurrence as text x 2^32 + term number.
 

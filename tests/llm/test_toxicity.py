@@ -57,6 +57,24 @@ def test_unlabelled_and_odd_rows_are_scored_with_evidence(spark):
             assert 0 <= score < 0.1
 
 
+@pytest.mark.parametrize("ids", [range(1000, 1400), [1000] * 400], ids=["copies", "repeated rows"])
+def test_a_much_copied_toxic_text_does_not_crowd_out_the_others(spark, ids):
+    rows = list(enumerate(map(text, range(700))))
+    copies = [(n, f"{corpus.prose('copied', 400)} zod") for n in ids]
+    marks = [(n, int(n % 7 == 0)) for n in range(450)] + [(n, 1) for n in ids]
+    model = toxicity.fit(corpus.documents(spark, rows + copies).coalesce(2), labels(spark, marks))
+    scored = toxicity.score(corpus.documents(spark, rows[450:]), model)
+    assert rows_of(scored.where("toxicity >= 0.5"), "doc_id") == [(n,) for n in range(455, 700, 7)]
+
+
+def test_copies_are_one_example_with_the_label_that_most_of_them_have(spark):
+    given = {"zod a": [0, 1, 1], "zod b": [1, 0, 0], "zod c": [1, 0]}
+    rows = list(enumerate((words, mark) for words, marks in given.items() for mark in marks))
+    docs = corpus.documents(spark, [(n, words) for n, (words, _) in rows]).coalesce(2)
+    model = toxicity.fit(docs, labels(spark, [(n, mark) for n, (_, mark) in rows]), terms=["zod"])
+    assert dict(zip(model.example_ids, model.example_labels)) == {"0": 1, "3": 0, "6": 0}
+
+
 def test_scores_match_how_often_an_ambiguous_word_is_toxic(spark):
     rows = [(n, f"{corpus.prose(n, 9)} {'zod' if n % 4 == 0 else ''}") for n in range(2000)]
     docs = corpus.documents(spark, rows).coalesce(2)
