@@ -1,11 +1,10 @@
 """Toxicity scores from the nearest labelled examples, with those examples as evidence.
 
 A few abusive words make a long text toxic, and over the full vocabulary its nearest neighbours
-would be texts on the same subject. So the vocabulary is selected first: every toxic example names
-those of its terms that the labels tie most strongly to toxicity (Pinheiro et al., "Data-driven
-global-ranking local feature selection methods for text categorization", 2015). Within it, the
-neighbours by TF-IDF cosine are exact. They vote by inverse distance, and Platt scaling turns the
-vote into a probability.
+would be texts on the same subject. So the vocabulary is selected first: it has every term that the
+labels tie to toxicity, with near copies of a text counted as one. Within it, the neighbours by
+TF-IDF cosine are exact. They vote by inverse distance, and Platt scaling turns the vote into a
+probability.
 """
 
 from __future__ import annotations
@@ -24,15 +23,14 @@ from pyspark.sql import functions as F
 from spendwatch.llm.batches import CHUNK_LENGTH, PerWorker, annotate, offsets_of, ranges, slices
 from spendwatch.llm.block_max import BlockMaxIndex, Vector
 from spendwatch.llm.frames import attach, column, one_label_each, text_of, uniform
+from spendwatch.llm.minhash import near_duplicate_classes
 from spendwatch.llm.words import owners, split_words
 from spendwatch.operators.ranking import first_per_group
 from spendwatch.sources import scratch
 
 NEIGHBOURS = 15
 EXAMPLES_PER_LABEL = 10_000
-TERMS_PER_EXAMPLE = 4
-MAX_TERMS = 50_000
-# The G statistic that a term needs to be named; chance reaches it once in 10,000 terms.
+# The G statistic that a term needs to be selected; chance reaches it once in 10,000 terms.
 MIN_ASSOCIATION = 15.1
 # With many labels even "to" is significant, so a term must also multiply the odds by this much.
 MIN_ODDS_RATIO = 4
@@ -43,7 +41,7 @@ DISTANCE_OFFSET = 0.1
 VOTE_OFFSET = 1.0
 EVIDENCE_SIZE = 3
 
-_LABEL_COUNTS = "term string, toxic bigint, texts bigint"
+_LABEL_COUNTS = "term string, toxic double, texts double"
 
 
 @dataclass(frozen=True)
@@ -78,14 +76,15 @@ def fit(
     `examples_per_label` texts of each label. Without a toxic one, every score is 0.
 
     Copies of a text, repeated rows included, are one example. It has the smallest of their ids
-    and the label that most of them have; a tie counts as clean.
+    and the label that most of them have; a tie counts as clean. Near copies stay separate
+    examples, but those of one label count as one text when terms are selected.
     """
     rows = docs.select(column(doc_id).alias("id"), text_of(text).alias("text"))
     labelled = _labelled_texts(rows, one_label_each(labels, doc_id, label))
     counts = Counter(dict(labelled.groupBy("label").count().collect()))
     rate = F.lit([min(examples_per_label / max(counts[mark], 1), 1.0) for mark in (0, 1)])
 
-    terms = sorted(set(select_terms(labelled) if terms is None else terms))
+    terms = sorted(set(select_terms(_weighted(labelled)) if terms is None else terms))
     idf = _inverse_document_frequencies(rows, terms)
     rated = labelled.withColumn("rate", rate[F.col("label")])
     sample = scratch.stage(rated.where(uniform("id") < F.col("rate")))
@@ -124,15 +123,17 @@ def score(
 
 
 def select_terms(labelled: DataFrame) -> list[str]:
-    """The at most MAX_TERMS terms that toxic rows (`text`, `label`) name as most telling.
+    """All terms that the rows (`text`, `label`) tie to toxicity, in alphabetical order.
 
-    Naming keeps out harmless words that merely accompany abuse, which counts alone would not.
+    A row counts as one text, or as much as its `weight` if there is such a column.
     """
-    sizes = Counter(dict(labelled.groupBy("label").count().collect()))
+    weight = F.col("weight") if "weight" in labelled.columns else F.lit(1.0)
+    weighted = labelled.select("text", "label", weight.alias("weight"))
+    sizes = Counter(dict(weighted.groupBy("label").sum("weight").collect()))
     toxic, total = sizes[1], sizes.total()
     if toxic in (0, total):
         return []
-    partial = labelled.select("text", "label").mapInArrow(_count_by_label, _LABEL_COUNTS)
+    partial = weighted.mapInArrow(_count_by_label, _LABEL_COUNTS)
     counts = partial.groupBy("term").agg(F.sum("toxic").alias("a"), F.sum("texts").alias("n"))
     a, n, share = F.col("a"), F.col("n"), toxic / total
     cells = (
@@ -144,17 +145,8 @@ def select_terms(labelled: DataFrame) -> list[str]:
     g = 2 * sum(F.when(seen > 0, seen * F.ln(seen / due)).otherwise(0) for seen, due in cells)
     toxic_with, clean_with, toxic_without, clean_without = (seen + 0.5 for seen, _ in cells)
     strong = toxic_with / clean_with >= MIN_ODDS_RATIO * toxic_without / clean_without
-    telling = counts.withColumn("g", g).where(strong & (F.col("g") >= MIN_ASSOCIATION))
-    ranked = [row.term for row in telling.orderBy(F.desc("g"), "term").take(MAX_TERMS)]
-    vocabulary = PerWorker(labelled.sparkSession, pa.array, ranked, pa.string())
-
-    def name_best(texts: pa.Array) -> list:
-        own_terms = _term_counts(texts, vocabulary.get())
-        return [[ranks[:TERMS_PER_EXAMPLE] for ranks, _ in own_terms]]
-
-    toxic_rows = labelled.where("label = 1")
-    named = annotate(toxic_rows, [F.col("text")], name_best, "ranks array<int>", [])
-    return [ranked[rank] for (rank,) in named.select(F.explode("ranks")).distinct().collect()]
+    telling = counts.where(strong & (g >= MIN_ASSOCIATION))
+    return sorted(term for (term,) in telling.select("term").collect())
 
 
 class _Voter:
@@ -214,6 +206,22 @@ def _labelled_texts(rows: DataFrame, marks: DataFrame) -> DataFrame:
     return found.where("NOT repeated").unionByName(once).select("id", "text", "label")
 
 
+def _weighted(labelled: DataFrame) -> DataFrame:
+    """Add a `weight` with which the near copies that share a label add up to one text.
+
+    Otherwise the harmless words of a much-edited toxic text would pass for insults. The labels are
+    kept apart because an insult may be all that tells a toxic variant from a clean one.
+    """
+    keyed = labelled.withColumn("key", F.xxhash64("text"))
+    classes = near_duplicate_classes(keyed, "key").where("class_size > 1").drop("class_size")
+    marks = keyed.select("key", "label")
+    members = scratch.stage(attach(marks, scratch.stage(classes), "key", row_id="key"))
+    members = members.select("key", F.xxhash64("class_id", "label").alias("group"))
+    shares = members.groupBy("group").agg((1 / F.count("*")).alias("weight"))
+    weights = scratch.stage(attach(members, shares, "group", row_id="key").drop("group"))
+    return attach(keyed, weights, "key", row_id="id", how="left").fillna({"weight": 1.0})
+
+
 def _occurrences(texts: pa.Array, vocabulary: pa.Array | None) -> tuple[pa.Array, np.ndarray]:
     """The vocabulary, by default all terms, and each occurrence as text x 2^32 + term number.
 
@@ -260,8 +268,10 @@ def _count_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for part in slices(pc.binary_length(batch["text"]).to_numpy(), 4 * CHUNK_LENGTH):
             terms, cells = _occurrences(batch["text"][part], None)
             text, term = np.divmod(np.unique(cells, return_counts=True)[0], 1 << 32)
-            is_toxic = batch["label"][part].to_numpy()[text] == 1
-            counts = (np.bincount(some, None, len(terms)) for some in (term[is_toxic], term))
+            weight = batch["weight"][part].to_numpy()
+            of_toxic = weight * (batch["label"][part].to_numpy() == 1)
+            sums = (np.bincount(term, some[text], len(terms)) for some in (of_toxic, weight))
+            counts = (pa.array(values, pa.float64()) for values in sums)
             yield pa.record_batch([terms, *counts], ["term", "toxic", "texts"])
 
 

@@ -67,6 +67,23 @@ def test_a_much_copied_toxic_text_does_not_crowd_out_the_others(spark, ids):
     assert rows_of(scored.where("toxicity >= 0.5"), "doc_id") == [(n,) for n in range(455, 700, 7)]
 
 
+def test_an_insult_that_only_stands_beside_commoner_ones_is_selected(spark):
+    toxic = [("grumbok snarfle zod" if n < 20 else "grumbok snarfle", 1) for n in range(50)]
+    labelled = tuples(spark, toxic + [("be", 0)] * 200, text="string", label="int").coalesce(2)
+    wanted = ["grum*", "grumb*", "grumbok", "snar*", "snarf*", "snarfle", "zod"]
+    assert sorted(toxicity.select_terms(labelled)) == wanted
+
+
+def test_the_harmless_words_of_a_much_edited_toxic_text_are_not_selected(spark):
+    original = f"{corpus.prose('edited', 200, 'cc')} zod"
+    variants = [(n, corpus.edited(original, n)) for n in range(1000, 1100)]
+    docs = corpus.documents(spark, [*enumerate(map(text, range(450))), *variants]).coalesce(2)
+    marks = [(n, int(n % 7 == 0)) for n in range(450)] + [(n, 1) for n, _ in variants]
+    terms = toxicity.fit(docs, labels(spark, marks)).terms
+    assert {"grumbok", "snarfle", "blurghy", "blurgha", "zod"} <= set(terms)
+    assert all(term.isascii() for term in terms)
+
+
 def test_copies_are_one_example_with_the_label_that_most_of_them_have(spark):
     given = {"zod a": [0, 1, 1], "zod b": [1, 0, 0], "zod c": [1, 0]}
     rows = list(enumerate((words, mark) for words, marks in given.items() for mark in marks))
