@@ -110,7 +110,7 @@ def _bound_fields(records: DataFrame, files: Sequence[CsvFile]) -> DataFrame:
 
 
 def _as_actions(rows: DataFrame, files: Sequence[CsvFile], numbered: bool) -> DataFrame:
-    rows = scratch.stage(rows.withColumns({name: field(name) for name in AWARD_FIELDS}))
+    rows = scratch.stage(rows.withColumns({name: field(name) for name in AWARD_FIELDS}), bulky=True)
     if numbered:
         order = "nvl(bigint(row_seq), raise_error(file_name || ' has a record without row_seq'))"
     else:

@@ -4,7 +4,7 @@ Quoted fields may hold line breaks, and for such files Spark's CSV reader uses o
 Here the files are read as plain lines, which splits freely. Each split reports what it does to
 the state "inside a quoted field", which tells the state at the start of every split. Lines that
 finish a record of an earlier split move to that split, and then each split is joined up alone.
-A split whose records are all single lines is not shuffled at all.
+The states are worked out without the text, which is shuffled only for records of several lines.
 
 A record may end in CR LF, LF or CR, in any mix, and may have any number of lines.
 """
@@ -23,6 +23,7 @@ from pyspark.sql.window import WindowSpec
 
 from spendwatch.operators.frames import union_all
 from spendwatch.operators.joins import lookup
+from spendwatch.operators.sieve import sift
 from spendwatch.schema import AWARD_CSV_RECORDS
 from spendwatch.sources import scratch
 from spendwatch.sources.csv_files import CsvFile, UnreadableFile
@@ -52,15 +53,17 @@ def read_records(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
     if unclosed := [row.file_name for row in splits.where("unclosed").take(len(files))]:
         raise UnreadableFile(f"cannot read {sorted(unclosed)}: a quote is never closed")
     placed = lookup(lines, splits, "split", row_id="line", measure=True, frequency="lines")
-    single = placed.where("is_plain").selectExpr("file_name", "line + shift AS line_no", "text")
-    others = placed.where("NOT is_plain").selectExpr(
+    numbered = placed.selectExpr(
         "IF(line < own_from, earlier_owner, first_line + shift) AS owner",
         "file_name",
         "line + shift AS line_no",
         "text",
         "opens",
         "stays",
+        "is_plain",
     )
+    others, single = sift(numbered, _partial_lines(numbered.where("NOT is_plain")), "line_no")
+    single = single.select("file_name", "line_no", "text")
     line_text = F.rtrim("text", F.lit("\r\n")).alias("line_text")
     return single.union(_join_lines(others)).select("file_name", "line_no", line_text)
 
@@ -70,7 +73,8 @@ def _stage_lines(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
     for file in files:
         alike[file.in_parts, file.split_at].append(literal_glob(str(file.location)))
     try:
-        return scratch.stage(union_all(_read_lines(spark, v, *k) for k, v in alike.items()))
+        lines = union_all(_read_lines(spark, v, *k) for k, v in alike.items())
+        return scratch.stage(lines, bulky=True)
     except (Py4JJavaError, PySparkException) as error:
         if "FAILED_READ_FILE" not in str(error):
             raise
@@ -161,6 +165,12 @@ def _with_inside(steps: DataFrame, order: WindowSpec) -> DataFrame:
     )
 
 
+def _partial_lines(placed: DataFrame) -> DataFrame:
+    """The `line_no` of each line that is not a whole record."""
+    states = _with_inside(placed, Window.partitionBy("owner").orderBy("line_no"))
+    return scratch.stage(states.where("inside OR opens").select("line_no"))
+
+
 def _join_lines(placed: DataFrame) -> DataFrame:
     """Join the lines of each record. Every `owner` starts outside quotes and ends a record."""
     lines = Window.partitionBy("owner").orderBy("line_no")

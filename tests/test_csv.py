@@ -7,6 +7,7 @@ import gzip
 import io
 import random
 from itertools import permutations
+from unittest import mock
 
 import pytest
 
@@ -164,3 +165,11 @@ def test_file_checks_on_the_given_tables(spark, given):
         fits = (not absent, set(REQUIRED_AWARD_FIELDS) <= set(header))
         wanted.append((name, len(header), absent, len(widths), records.count([]), *shapes, *fits))
     assert rows_of(loading.check_award_files(spark, given)) == wanted
+
+
+def test_a_few_long_records_do_not_send_all_lines_to_be_joined(spark, tmp_path):
+    records = [f'"two\nlines",{n}' if n % 100 == 0 else f'"a,b",{n}' for n in range(5000)]
+    (tmp_path / "a.csv").write_text("\n".join(records))
+    with mock.patch.object(csv_records, "_join_lines", wraps=csv_records._join_lines) as joining:
+        assert read_texts(spark, [tmp_path]) == [("a.csv", record) for record in records]
+    assert 100 <= joining.call_args.args[0].count() < 300

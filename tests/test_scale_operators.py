@@ -12,7 +12,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies
 from pyspark.sql import functions as F
 
-from spendwatch.operators import quantiles
+from spendwatch.operators import quantiles, sieve
 from spendwatch.operators.components import connected_components
 from spendwatch.operators.histogram import histogram
 from spendwatch.operators.joins import lookup, narrow_to
@@ -147,3 +147,13 @@ class TestComponents:
             members.setdefault(component, []).append(node)
         assert sorted(members.values()) == [list(chain), list(hub), *map(list, pairs)]
         assert all(component in nodes for component, nodes in members.items())
+
+
+@pytest.mark.parametrize(("words", "most"), [(sieve.MAX_WORDS, 1500), (2, 20_000)])
+def test_sifting_loses_no_row_even_with_a_full_filter(spark, monkeypatch, words, most):
+    monkeypatch.setattr(sieve, "MAX_WORDS", words)
+    rows = spark.range(20_000).selectExpr("id", "string(nullif(id, 0)) AS key")
+    table = rows.where("id % 20 = 0")
+    likely, others = map(rows_of, sieve.sift(rows, table, "key"))
+    assert set(rows_of(table)) <= set(likely) and len(likely) <= most
+    assert sorted(likely + others) == rows_of(rows)
