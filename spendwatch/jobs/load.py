@@ -17,7 +17,7 @@ from spendwatch.jobs.enrich import inject_anomalies
 from spendwatch.jobs.ids import ROW_IDS, reserve_and_count
 from spendwatch.operators import cleaning, injection, inserts
 from spendwatch.operators.frames import side_by_side, union_all
-from spendwatch.operators.joins import narrow_to
+from spendwatch.operators.joins import is_small, narrow_to
 from spendwatch.operators.quality import table_counts
 from spendwatch.operators.star import Star
 from spendwatch.schema import (
@@ -237,15 +237,18 @@ def _matched(
     date_formats: Sequence[str],
 ) -> DataFrame:
     """The clean actions, each with the id of its stored or future contract."""
-    clean = cleaning.clean_actions(actions, ["source_file"] if per_file else [], date_formats)
     contracts = narrow_to(change.read(CONTRACTS), "award_id", actions, cleaning.award_id(), rows)
+    # Many stored contracts make the join shuffle every award anyway.
+    sifted = is_small(contracts) and not is_small(actions)
+    scope = ["source_file"] if per_file else []
+    clean = cleaning.clean_actions(actions, scope, date_formats, sifted)
     return inserts.match_contracts(clean, contracts, shift, per_file)
 
 
 def _as_rows(
     change: Change, matched: DataFrame, shift: int, batch: str, source: str, order: Sequence[str]
 ) -> Star:
-    matched = scratch.stage(matched)
+    matched = scratch.stage(matched, bulky=True)
     known = narrow_to(change.read(VENDORS), "recipient_name", matched, "recipient_name")
     vendors = scratch.checkpoint(inserts.new_vendors(matched, known, shift, order))
     keyed = inserts.match_vendors(matched, union_all([known, vendors]))

@@ -7,10 +7,12 @@ import re
 import pytest
 
 from spendwatch.jobs import load
+from spendwatch.operators import cleaning
 from spendwatch.plans import detection, enrichment
-from spendwatch.schema import AWARD_ACTIONS
+from spendwatch.schema import AMOUNT, AWARD_ACTIONS, RECORDS
+from spendwatch.sources import scratch
 from spendwatch.sources.store import Store
-from tests.support import settings, work_done
+from tests.support import rows_of, settings, work_done
 
 LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
 
@@ -31,3 +33,36 @@ def test_a_merge_scans_its_delivery_at_most_three_times(spark, given, tmp_path):
     with settings(spark, LARGE), work_done(spark) as work:
         load.merge_delivery(store, store.read(AWARD_ACTIONS), "october")
     assert 0 < "\n".join(work.plans).count("award_actions.parquet") <= 3
+
+
+@pytest.fixture(scope="module")
+def few_repeats(spark):
+    """5,000 actions, of which the last 100 repeat the awards of the first 100."""
+    actions = spark.range(5000).selectExpr(
+        "id AS row_seq",
+        "'a.csv' AS source_file",
+        f"concat('K', id % 4900) AS {cleaning.AWARD_KEY}",
+        "concat('Vendor ', id % 7) AS recipient_name",
+        f"'10' AS {AMOUNT}",
+    )
+    return scratch.stage(AWARD_ACTIONS.conform(actions))
+
+
+def rows_given_to(monkeypatch, name: str) -> list[int]:
+    """How many rows `cleaning` hands to one of its shuffling steps, filled in at each call."""
+    step, counts = getattr(cleaning, name), []
+
+    def counting(rows, *arguments, **options):
+        counts.append(rows.count())
+        return step(rows, *arguments, **options)
+
+    monkeypatch.setattr(cleaning, name, counting)
+    return counts
+
+
+def test_a_first_load_ranks_only_repeated_awards(spark, few_repeats, monkeypatch, tmp_path):
+    store, ranked = Store(spark, tmp_path), rows_given_to(monkeypatch, "first_per_group")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        load.merge_delivery(store, few_repeats, "october")
+    assert rows_of(store.read(RECORDS), "row_seq") == [(n,) for n in range(4900)]
+    assert 200 <= sum(ranked) < 400
