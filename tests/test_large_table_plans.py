@@ -66,3 +66,12 @@ def test_a_first_load_ranks_only_repeated_awards(spark, few_repeats, monkeypatch
         load.merge_delivery(store, few_repeats, "october")
     assert rows_of(store.read(RECORDS), "row_seq") == [(n,) for n in range(4900)]
     assert 200 <= sum(ranked) < 400
+
+
+def test_a_quarantine_joins_only_repeated_awards(spark, few_repeats, monkeypatch, tmp_path):
+    joined = rows_given_to(monkeypatch, "lookup")
+    with settings(spark, LARGE):
+        rejected = load.quarantine(few_repeats, Store(spark, tmp_path))
+    assert rejected.columns == [*few_repeats.columns, "reason", "kept_row_seq"]
+    assert rows_of(rejected, "row_seq", "kept_row_seq") == [(4900 + n, n) for n in range(100)]
+    assert 200 <= sum(joined) < 400
