@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendwatch.operators.frames import spread
-from spendwatch.operators.joins import lookup
+from spendwatch.operators.joins import deal, lookup
 from spendwatch.sources import scratch
 
 MAX_DISTANCE = 2
@@ -26,10 +26,18 @@ SEGMENTS = 6
 MAX_BLOCK = 32
 # The members of a large block are compared in groups of this many, each in a task of its own.
 SHARD_MEMBERS = 256
+# A text enters dozens of blocks, so the tasks are sized by these entries and not by the texts.
+ENTRIES_PER_TASK = 500_000
 
 # For a text longer than its partner by 0, 1 or 2 characters: how far the stretch between two
 # edited segments can have moved.
 _SHIFTS = {0: (0, -1, 1), 1: (0, 1), 2: (1,)}
+_BLANKINGS = [
+    (first, second, surplus, shift)
+    for first, second in combinations(range(SEGMENTS), 2)
+    for surplus, shifts in _SHIFTS.items()
+    for shift in (shifts if second > first + 1 else shifts[:1])
+]
 
 # `text` with a wildcard, U+0000, in slot `a` and, unless that is null, in the later slot `b`.
 # Slot 2k is the gap after k characters, and slot 2k + 1 the character that follows the gap.
@@ -57,14 +65,15 @@ def close_texts(
         `id_a` below `id_b`, `distance`, and `similarity`: 1 - distance / the longer length.
     """
     texts = texts.select("id", "text")
-    members = _members(_block_entries(spread(texts)), texts)
+    tasks = _tasks(texts, F.lit(len(_BLANKINGS)))
+    members = _members(_block_entries(spread(texts, tasks)), texts, tasks)
     compared, crowded = members.where(f"size <= {max_block}"), members.where(f"size > {max_block}")
     candidates = _block_pairs(compared)
     if not crowded.isEmpty():
         crowded = _with_slots(crowded)
         spell = F.expr(f"{pattern_cost} * pow(slot_count, 2) / 2 < size")
         candidates = candidates.union(_block_pairs(crowded.where(~spell)))
-        sharing = _members(_pattern_entries(crowded.where(spell)), texts)
+        sharing = _pattern_members(crowded.where(spell), texts)
         patterns = sharing.selectExpr(f"{_PATTERN} AS pattern", "id", "text")
         pair_up = _matching_pairs if every_pair else _pairs_with_longest
         candidates = candidates.unionByName(pair_up(patterns).select(candidates.columns))
@@ -83,14 +92,15 @@ def close_texts(
     )
 
 
+def _tasks(rows: DataFrame, entries: Column) -> int:
+    """How many tasks share the block entries, of which each of `rows` makes about `entries`."""
+    needed = rows.agg(F.ceil(F.sum(entries) / ENTRIES_PER_TASK)).first()[0] or 0
+    return max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _block_entries(texts: DataFrame) -> DataFrame:
     """Each text in its `home` blocks and in those of partners of the same or a lesser length."""
-    blankings = ", ".join(
-        f"({first}, {second}, {surplus}, {shift})"
-        for first, second in combinations(range(SEGMENTS), 2)
-        for surplus, shifts in _SHIFTS.items()
-        for shift in (shifts if second > first + 1 else shifts[:1])
-    )
+    blankings = ", ".join(map(str, _BLANKINGS))
     return (
         texts.withColumn("length", F.length("text"))
         .selectExpr("*", f"inline(array({blankings})) AS (first, second, surplus, shift)")
@@ -156,15 +166,18 @@ def _with_slots(crowded: DataFrame) -> DataFrame:
     )
 
 
-def _pattern_entries(crowded: DataFrame) -> DataFrame:
-    """Each member of a crowded block in one new block for each of its patterns."""
+def _pattern_members(crowded: DataFrame, texts: DataFrame) -> DataFrame:
+    """The `_members` of new blocks, one for each pattern of each member of a crowded block."""
     slots = F.expr("array_distinct(flatten(collect_list(slots))) AS slots")
-    return (
-        spread(scratch.checkpoint(crowded.groupBy("id", "text").agg(slots)))
+    slotted = scratch.checkpoint(crowded.groupBy("id", "text").agg(slots))
+    tasks = _tasks(slotted, F.expr("pow(size(slots) + 1, 2) / 2"))
+    entries = (
+        spread(slotted, tasks)
         .withColumn("a", F.explode("slots"))
         .withColumn("b", F.expr("explode(array_append(filter(slots, b -> b >= a + a % 2), NULL))"))
         .selectExpr("id", "a", "b", "true AS home", f"xxhash64({_PATTERN}) AS block")
     )
+    return _members(entries, texts, tasks)
 
 
 def _shared_head(text: Column) -> Column:
@@ -174,14 +187,19 @@ def _shared_head(text: Column) -> Column:
     return F.size(F.filter(lengths, lambda n: F.left(least, n) == F.left(greatest, n)))
 
 
-def _members(entries: DataFrame, texts: DataFrame) -> DataFrame:
+def _members(entries: DataFrame, texts: DataFrame, tasks: int) -> DataFrame:
     """The entries of blocks in which a text at home meets another, with text and block `size`.
 
     Nearly all entries are alone in their block, so they travel without their text.
     """
+    figures = ("count(*) AS n", "bool_or(home) AS home", "min(id) AS low", "max(id) AS high")
     shared = scratch.checkpoint(
-        entries.groupBy("block")
-        .agg(F.expr("count(*) AS size"), F.expr("bool_or(home) AND min(id) < max(id) AS shared"))
+        deal(entries, "block", tasks, row_id="id")
+        .groupBy("block", "_shard", "_shards")
+        .agg(*map(F.expr, figures))
+        .where("low < high OR _shards > 1")
+        .groupBy("block")
+        .agg(F.expr("sum(n) AS size"), F.expr("bool_or(home) AND min(low) < max(high) AS shared"))
         .where("shared")
         .drop("shared")
     )

@@ -32,10 +32,11 @@ def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def spread(frame: DataFrame) -> DataFrame:
+def spread(frame: DataFrame, tasks: int = 1) -> DataFrame:
     """Give every core a share of a stored or checkpointed frame before work that is costly per row.
 
     A frame that already has enough partitions, as any large one does, is not shuffled.
+    Work that multiplies the rows can ask for more `tasks` than there are cores.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
+    tasks = max(tasks, frame.sparkSession.sparkContext.defaultParallelism)
+    return frame.repartition(tasks) if frame.rdd.getNumPartitions() < tasks else frame

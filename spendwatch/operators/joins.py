@@ -89,6 +89,14 @@ def lookup(
     return _join(dealt, copied, [key, "_shard"], how, null_safe).drop("_shard")
 
 
+def deal(rows: DataFrame, key: str, tasks: int, *, row_id: str) -> DataFrame:
+    """`rows` in `tasks` partitions by `key` and `_shard`. Only a hot key has several `_shards`."""
+    hot = HotKeys(rows, key).of(key)
+    shards = _shards(key, hot, tasks * SHARDS_PER_PARTITION) if hot else F.lit(1)
+    sharded = rows.withColumns({"_shards": shards, "_shard": F.pmod(F.hash(row_id), shards)})
+    return sharded.repartition(tasks, key, "_shard")
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether the optimizer's estimate of `table` is within the session's broadcast threshold."""
     return _estimated_bytes(table) <= _broadcast_limit(table)

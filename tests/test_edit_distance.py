@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 from functools import cache
 from itertools import combinations, product
+from unittest import mock
 
 import pytest
 
-from spendwatch.operators import vendor_names
+from spendwatch.operators import edit_distance, vendor_names
 from spendwatch.operators.edit_distance import close_texts
 from spendwatch.schema import VENDORS
 from spendwatch.sources import scratch
@@ -94,3 +96,18 @@ def test_many_copies_of_one_name_form_one_cluster(spark):
     rows = copies + [{"vendor_id": n, "recipient_name": name} for n, name in enumerate(others, 1)]
     clusters = vendor_names.name_clusters(frame(spark, VENDORS, rows))
     assert rows_of(clusters.groupBy("cluster_id").count()) == [(1, len(copies) + 1)]
+
+
+def test_more_texts_make_more_tasks_instead_of_larger_ones(spark):
+    texts = as_texts(spark, sample_texts())
+    with mock.patch.object(edit_distance, "ENTRIES_PER_TASK", 400), work_done(spark) as work:
+        assert rows_of(close_texts(texts, max_block=10_000)) == all_close_pairs()
+    needed = edit_distance._block_entries(texts).count() / 400
+    for exchange in (r"RoundRobinPartitioning\((\d+)\)", r"hashpartitioning\(block.*, (\d+)\)"):
+        assert max(map(int, re.findall(exchange, "\n".join(work.plans)))) >= needed
+
+
+def test_a_block_that_is_counted_in_several_tasks_loses_no_member(spark, as_if_large):
+    crowd = [f"NORTHERNHOLDINGS{chr(0x4E00 + n)}LLC" for n in range(60)]
+    found = rows_of(close_texts(as_texts(spark, crowd)), "id_a", "id_b")
+    assert found == list(combinations(range(len(crowd)), 2))
