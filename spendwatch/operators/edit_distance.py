@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from spendwatch.operators.frames import spread
 from spendwatch.operators.joins import deal, lookup
+from spendwatch.operators.sieve import sift
 from spendwatch.sources import scratch
 
 MAX_DISTANCE = 2
@@ -190,7 +191,7 @@ def _shared_head(text: Column) -> Column:
 def _members(entries: DataFrame, texts: DataFrame, tasks: int) -> DataFrame:
     """The entries of blocks in which a text at home meets another, with text and block `size`.
 
-    Nearly all entries are alone in their block, so they travel without their text.
+    Nearly all entries are alone in their block, so they travel once, and without their text.
     """
     figures = ("count(*) AS n", "bool_or(home) AS home", "min(id) AS low", "max(id) AS high")
     shared = scratch.checkpoint(
@@ -203,7 +204,8 @@ def _members(entries: DataFrame, texts: DataFrame, tasks: int) -> DataFrame:
         .where("shared")
         .drop("shared")
     )
-    members = lookup(entries, shared, "block", row_id="id", measure=True, frequency="size")
+    likely, _ = sift(entries, shared, "block")
+    members = lookup(likely, shared, "block", row_id="id", measure=True, frequency="size")
     return scratch.checkpoint(members.join(texts, "id"))
 
 

@@ -14,7 +14,7 @@ from spendwatch.operators import edit_distance, vendor_names
 from spendwatch.operators.edit_distance import close_texts
 from spendwatch.schema import VENDORS
 from spendwatch.sources import scratch
-from tests.support import frame, rows_of, tuples, work_done
+from tests.support import frame, rows_of, settings, tuples, work_done
 
 
 def levenshtein(left: str, right: str) -> int:
@@ -111,3 +111,14 @@ def test_a_block_that_is_counted_in_several_tasks_loses_no_member(spark, as_if_l
     crowd = [f"NORTHERNHOLDINGS{chr(0x4E00 + n)}LLC" for n in range(60)]
     found = rows_of(close_texts(as_texts(spark, crowd)), "id_a", "id_b")
     assert found == list(combinations(range(len(crowd)), 2))
+
+
+def test_names_without_a_partner_stay_out_of_the_join(spark):
+    draw = random.Random(0)
+    names = ["".join(draw.choices("ABCDEFGHIJKLMNOP", k=24)) for _ in range(1000)]
+    names.append(names[0] + "X")
+    rows = [{"vendor_id": n, "recipient_name": name} for n, name in enumerate(names)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), work_done(spark) as work:
+        pairs = vendor_names.similar_pairs(frame(spark, VENDORS, rows))
+        assert rows_of(pairs, "vendor_id_a", "vendor_id_b") == [(0, 1000)]
+    assert work.shuffled_rows < 1.5 * edit_distance._block_entries(as_texts(spark, names)).count()
