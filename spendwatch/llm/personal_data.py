@@ -23,6 +23,7 @@ from spendwatch.llm import spans
 from spendwatch.llm.frames import carried, pack, text_of, unpack
 from spendwatch.llm.spans import let
 from spendwatch.operators.joins import HotKeys, lookup
+from spendwatch.operators.sieve import sift
 from spendwatch.sources import scratch
 
 # Look-behinds and possessive repeats change no match. They keep the search linear, and off the
@@ -68,7 +69,7 @@ def sanitise(
 
     The spans are those of `find_entities`, followed by the kinds `generalised` and `removed`.
     A term that reveals an entity is replaced throughout every text that has the entity. A text
-    without an entity is left as it is, and is never shuffled; a null one becomes empty.
+    with nothing to replace is left as it is, and is seldom shuffled; a null one becomes empty.
 
     Args:
         protected: Further entities, such as names or diagnoses, matched as words in either case.
@@ -79,9 +80,10 @@ def sanitise(
             safer, but also alters texts that have a rare word by chance.
     """
     names = carried(docs, keep, ["personal_data", "sanitised"])
-    rows = docs.select(pack(names), text_of(text).alias("text"))
-    rows = rows.withColumn("entities", let(F.col("text"), lambda t: find_entities(t, protected)))
-    holders = scratch.stage(rows.where("size(entities) > 0").withColumn("key", F.md5("text")))
+    keyed = docs.select(pack(names), text_of(text).alias("text")).withColumn("key", F.md5("text"))
+    entities = let(F.col("text"), lambda t: find_entities(t, protected))
+    rows = keyed.withColumn("entities", entities)
+    holders = scratch.stage(rows.where("size(entities) > 0"))
     total = docs.count()
 
     def reveals(together: Column) -> Column:
@@ -96,10 +98,14 @@ def sanitise(
 
     exposed = _exposed_terms(contexts, scratch.stage(proven.select("pair")))
     if everywhere:
-        keyed = rows.withColumn("key", F.md5("text"))
-        return _rewritten(keyed, _all_occurrences(keyed, exposed))
+        decisions = _decisions(_all_occurrences(rows, exposed))
+        affected, others = sift(keyed, decisions.select("key").union(holders.select("key")), "key")
+        affected = affected.withColumn("entities", entities)
+    else:
+        decisions = _decisions(exposed)
+        affected, others = holders, rows.where("size(entities) = 0")
     as_given = {"personal_data": spans.no_spans(), "sanitised": F.col("text")}
-    return _rewritten(holders, exposed).union(unpack(rows.where("size(entities) = 0"), as_given))
+    return _rewritten(affected, decisions).union(unpack(others, as_given))
 
 
 def _distinct_texts(holders: DataFrame) -> DataFrame:
@@ -164,16 +170,22 @@ def _exposed_terms(contexts: DataFrame, revealing: DataFrame) -> DataFrame:
 def _all_occurrences(rows: DataFrame, exposed: DataFrame) -> DataFrame:
     """`exposed` extended to every text that has one of its terms."""
     terms = scratch.stage(exposed.groupBy("feature").agg(F.bool_or("bare").alias("bare")))
-    return lookup(rows.select("key", _each_feature()), terms, "feature", row_id="key")
+    suspects, _ = sift(rows.select("key", F.explode(_terms()).alias("feature")), terms, "feature")
+    return lookup(scratch.stage(suspects.distinct()), terms, "feature", row_id="key")
 
 
-def _rewritten(rows: DataFrame, exposed: DataFrame) -> DataFrame:
+def _decisions(exposed: DataFrame) -> DataFrame:
+    """Per text (`key`), its `revealing` terms and those of them `to_remove` altogether."""
     decisions = exposed.groupBy("key").agg(
         F.collect_set("feature").alias("revealing"),
         F.collect_set(F.when(F.col("bare"), F.col("feature"))).alias("to_remove"),
     )
+    return scratch.stage(decisions)
+
+
+def _rewritten(rows: DataFrame, decisions: DataFrame) -> DataFrame:
     salted = rows.withColumn("salt", F.xxhash64(F.col("row").cast("string")))
-    decided = lookup(salted, scratch.stage(decisions), "key", row_id="salt", how="left")
+    decided = lookup(salted, decisions, "key", row_id="salt", how="left")
     found = decided.withColumn("found", F.concat("entities", _term_spans()))
     replaced = spans.replace(F.col("text"), F.col("found"), _substitute)
     return unpack(found, {"personal_data": F.col("found"), "sanitised": replaced})
@@ -204,9 +216,12 @@ def _each_feature() -> Column:
 
 def _features() -> Column:
     """The distinct terms outside a text's entities in lower case, and their stems."""
+    return let(_terms(), lambda bound: F.array_union(bound, F.transform(bound, _stem)))
+
+
+def _terms() -> Column:
     terms = F.regexp_extract_all(_without_entities(), F.lit(TERM), 0)
-    lowered = F.transform(F.array_distinct(terms), lambda term: F.lower(term))
-    return let(lowered, lambda bound: F.array_union(bound, F.transform(bound, _stem)))
+    return F.transform(F.array_distinct(terms), lambda term: F.lower(term))
 
 
 def _stem(term: Column) -> Column:

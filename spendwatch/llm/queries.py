@@ -90,8 +90,8 @@ def tokens_per_line(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document holds personal data, or terms that would give it away."""
-    found = personal_data.sanitise(read_documents(spark, folder), keep=["doc_id"])
+    """Where each document holds personal data, or terms that give away that of any document."""
+    found = personal_data.sanitise(read_documents(spark, folder), everywhere=True, keep=["doc_id"])
     return found.select("doc_id", *_span_report("personal_data", personal_data.PATTERN_KINDS))
 
 

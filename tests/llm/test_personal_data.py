@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from itertools import product
 
+import regex
 from pyspark.sql import functions as F
 
 from spendwatch.llm import personal_data, spans
@@ -41,6 +42,29 @@ def plain_listing(text: str) -> str:
     )
 
 
+def plain_revealing_places(texts: list[str]) -> list[set[str]]:
+    """Per text, `start:end` of each term that reveals an entity of any of the texts."""
+    parts, places = [], []
+    for text in texts:
+        entities, rest = set(), text
+        for kind, *bounds in (span.split(":") for span in plain_listing(text).split(",") if span):
+            start, end = map(int, bounds)
+            value = text[start:end].lower()
+            entities.add((kind, tuple(digits(value)) if kind in ("card", "phone") else value))
+            rest = rest[:start] + " " * (end - start) + rest[end:]
+        terms = regex.finditer(r"[\p{L}\p{M}\p{N}]+", rest)
+        places.append({"{}:{}".format(*term.span()): term[0].lower() for term in terms})
+        parts.append((entities, set(places[-1].values())))
+    having = Counter(item for entities, terms in parts for item in (*entities, *terms))
+    together = Counter(pair for part in parts for pair in product(*part))
+    revealing = {
+        term
+        for (entity, term), both in together.items()
+        if 1 + math.log(both / having[term]) / math.log(len(texts) / having[entity]) > 0.9
+    }
+    return [{place for place, term in found.items() if term in revealing} for found in places]
+
+
 def listings(spark, texts: list[str]) -> list[str]:
     found = spans.listing(personal_data.find_entities(F.col("text")))
     rows = rows_of(corpus.documents(spark, enumerate(texts)).select("doc_id", found.alias("found")))

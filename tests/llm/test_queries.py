@@ -12,7 +12,7 @@ import corpus_pipeline
 from spendwatch.llm import queries
 from spendwatch.sources import scratch
 from tests.llm import corpus
-from tests.llm.test_personal_data import plain_listing
+from tests.llm.test_personal_data import plain_listing, plain_revealing_places
 from tests.llm.test_quality import plain_counts
 from tests.llm.test_secret_scan import plain_spans
 from tests.llm.test_simhash import close_pairs, plain_fingerprint
@@ -45,10 +45,22 @@ def test_token_counts_agree_by_document_and_by_line(spark, given, texts, indepen
 def test_personal_data_spans(spark, given, texts):
     rows = queries.personal_data_spans(spark, given).collect()
     assert len(rows) == len(texts) and any("generalised" in row.spans for row in rows)
+    revealing = dict(zip(texts, plain_revealing_places(list(texts.values()))))
     for row in rows:
         wanted = plain_listing(texts[row.doc_id])
         assert (row.n_email, row.base_sha256) == (wanted.count("email"), sha256(wanted))
-        assert row.spans.startswith(wanted) and bool(row.spans) == bool(wanted)
+        added = revealing[row.doc_id]
+        assert row.spans.startswith(wanted) and bool(row.spans) == bool(wanted or added)
+        assert set(re.findall("(?:generalised|removed):([0-9:]+)", row.spans)) == added
+
+
+def test_a_revealing_name_is_found_in_a_document_without_its_address(spark, tmp_path):
+    # The name and the address are made up for the test.
+    written = [f"Qwertz at 10.0.0.1 said {n}" for n in range(9)] + ["so said Qwertz"]
+    written += [f"at {n} it said so" for n in range(90)]
+    corpus.documents(spark, enumerate(written)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = rows_of(queries.personal_data_spans(spark, str(tmp_path)), "doc_id", "spans")
+    assert found == list(enumerate(["ip:10:18,removed:0:6"] * 9 + ["removed:8:14"] + [""] * 90))
 
 
 def test_secret_spans(spark, given, texts):
