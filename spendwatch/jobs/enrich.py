@@ -47,9 +47,10 @@ def inject_value_outliers(
     change: Change, star: Star, profile: injection.Profile = injection.FULL, seed: int = rules.SEED
 ) -> DataFrame:
     """Append labelled records with inflated amounts, and return them."""
-    categorized = star.records if CATEGORY in star.records.columns else star.with_contract(CATEGORY)
+    stored = CATEGORY in star.records.columns
+    categorized = star.records if stored else star.with_contract(CATEGORY)
     first_id = reserve_ids(change, ROW_IDS, profile.max_outliers)
-    outliers = injection.value_outliers(categorized, first_id, profile, seed)
+    outliers = injection.value_outliers(categorized, first_id, profile, seed, stored)
     _append_labelled(change, outliers)
     return outliers
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,10 @@ from spendwatch import rules
 from spendwatch.jobs.enrich import inject_anomalies
 from spendwatch.jobs.ids import ROW_IDS, reserve_and_count
 from spendwatch.operators import cleaning, injection, inserts
-from spendwatch.operators.frames import side_by_side, union_all
+from spendwatch.operators.frames import union_all
 from spendwatch.operators.joins import is_small, narrow_to
 from spendwatch.operators.quality import table_counts
-from spendwatch.operators.star import Star
+from spendwatch.operators.star import Additions, Star
 from spendwatch.schema import (
     AWARD_FIELDS,
     CONTRACTS,
@@ -133,15 +134,11 @@ def merge_delivery(
     with store.change() as change:
         shift, rows_read = reserve_and_count(change, ROW_IDS, actions, "row_seq")
         matched = _matched(change, actions, rows_read, shift, False, date_formats)
-        added = _as_rows(change, matched, shift, batch, source, inserts.DELIVERY_ORDER)
-        merged = Star(
-            union_all([stored.records, added.records]),
-            union_all([stored.vendors, added.vendors]),
-            union_all([stored.contracts, added.contracts]),
-        )
+        added = _as_rows(change, matched, rows_read, shift, batch, source, inserts.DELIVERY_ORDER)
+        all_vendors = replace(stored, vendors=union_all([stored.vendors, added.vendors]))
         change.append(CONTRACTS, added.contracts)
-        change.replace(VENDORS, merged.vendors_with_frequency())
-        change.replace(RECORDS, stored.records_with_zscores(added.records))
+        change.replace(VENDORS, all_vendors.vendors_with_frequency(added.vendor_counts))
+        change.replace(RECORDS, stored.records_with_zscores(added))
         change.notes.setdefault("batches", {})[batch] = {"rows_read": rows_read}
 
 
@@ -152,7 +149,7 @@ def new_rows(
     source: str = rules.FEED_SOURCE,
     per_file: bool = False,
     date_formats: Sequence[str] = (),
-) -> Star:
+) -> Additions:
     """The rows that raw `actions` add to each table, with their ids reserved but not yet written.
 
     With `per_file`, the result is that of loading the files one after another by name: an award
@@ -161,10 +158,11 @@ def new_rows(
     shift, rows_read = reserve_and_count(change, ROW_IDS, actions, "row_seq")
     matched = _matched(change, actions, rows_read, shift, per_file, date_formats)
     order = inserts.FILE_ORDER if per_file else inserts.DELIVERY_ORDER
-    return _as_rows(change, matched, shift, batch, source, order)
+    added = _as_rows(change, matched, rows_read, shift, batch, source, order)
+    return replace(added, records=scratch.stage(added.records))
 
 
-def append_rows(change: Change, added: Star) -> None:
+def append_rows(change: Change, added: Additions) -> None:
     """Append `new_rows` without rewriting stored ones. Derived figures lapse until a refresh."""
     change.append(VENDORS, added.vendors)
     change.append(CONTRACTS, added.contracts)
@@ -177,8 +175,8 @@ def insert_vendors(store: Store, actions: DataFrame, batch: str) -> None:
         shift, rows = reserve_and_count(change, ROW_IDS, actions, "row_seq")
         name = cleaning.vendor_name()
         known = narrow_to(change.read(VENDORS), "recipient_name", actions, name, rows)
-        vendors = inserts.new_vendors(cleaning.clean_actions(actions), known, shift)
-        change.append(VENDORS, in_batch(VENDORS, vendors, batch))
+        names = inserts.match_names(cleaning.clean_actions(actions), known, shift)
+        change.append(VENDORS, in_batch(VENDORS, inserts.new_vendors(names), batch))
 
 
 def insert_contracts(
@@ -215,16 +213,16 @@ def _inject_and_report(
     store: Store, batch: str, profile: injection.Profile, skipped: bool
 ) -> DataFrame:
     inject_anomalies(store, batch, profile)
-    star = Star.read(store)
     read = F.lit(0 if skipped else store.notes["batches"][batch]["rows_read"]).cast("bigint")
     loaded = F.count_if((F.col("load_batch") == batch) & F.lit(not skipped))
-    of_batch = star.records.agg(
-        F.lit("already_loaded" if skipped else "loaded").alias("status"),
-        read.alias("rows_read"),
-        loaded.alias("rows_loaded"),
-        (read - loaded).alias("rows_skipped"),
-    )
-    report = scratch.checkpoint(side_by_side(of_batch, table_counts(star)))
+    of_batch = {
+        "status": F.lit("already_loaded" if skipped else "loaded"),
+        "rows_read": read,
+        "rows_loaded": loaded,
+        "rows_skipped": read - loaded,
+    }
+    counts = table_counts(Star.read(store), *(x.alias(name) for name, x in of_batch.items()))
+    report = scratch.checkpoint(counts.select(*of_batch, *counts.drop(*of_batch).columns))
     log.info("Batch %s: %s", batch, report.first().asDict())
     return report
 
@@ -247,16 +245,24 @@ def _matched(
 
 
 def _as_rows(
-    change: Change, matched: DataFrame, shift: int, batch: str, source: str, order: Sequence[str]
-) -> Star:
+    change: Change,
+    matched: DataFrame,
+    rows: int,
+    shift: int,
+    batch: str,
+    source: str,
+    order: Sequence[str],
+) -> Additions:
     matched = scratch.stage(matched, bulky=True)
-    known = narrow_to(change.read(VENDORS), "recipient_name", matched, "recipient_name")
-    vendors = scratch.checkpoint(inserts.new_vendors(matched, known, shift, order))
-    keyed = inserts.match_vendors(matched, union_all([known, vendors]))
-    return Star(
-        in_batch(RECORDS, scratch.stage(inserts.new_records(keyed, shift, source)), batch),
-        in_batch(VENDORS, vendors, batch),
-        in_batch(CONTRACTS, inserts.new_contracts(matched), batch),
+    known = narrow_to(change.read(VENDORS), "recipient_name", matched, "recipient_name", rows)
+    names = scratch.checkpoint(inserts.match_names(matched, known, shift, order))
+    keyed = inserts.match_vendors(matched, names, counted=True)
+    return Additions(
+        records=in_batch(RECORDS, inserts.new_records(keyed, shift, source), batch),
+        vendors=in_batch(VENDORS, inserts.new_vendors(names), batch),
+        contracts=in_batch(CONTRACTS, inserts.new_contracts(matched), batch),
+        actions=matched,
+        vendor_counts=names.selectExpr("vendor_id", "actions AS count"),
     )
 
 

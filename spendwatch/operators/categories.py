@@ -21,15 +21,16 @@ TAIL = 0.99
 
 @scratch.temporary_stages()
 def largest_categories(
-    categorized: DataFrame, limit: int = 10, min_records: int = MIN_RECORDS
+    categorized: DataFrame, limit: int = 10, min_records: int = MIN_RECORDS, stored: bool = False
 ) -> DataFrame:
     """The `limit` largest categories with count, mean, deviation and exact 99th percentile.
 
-    `vendor_id` and `contract_id` are those of the category's first record.
+    `vendor_id` and `contract_id` are those of the category's first record. The records are
+    read several times, so they are staged unless they come straight from a `stored` table.
     """
-    rows = scratch.stage(
-        _priced(categorized).selectExpr(CATEGORY, "amount", "record_id", "vendor_id", "contract_id")
-    )
+    rows = _priced(categorized).select(CATEGORY, "amount", "record_id", "vendor_id", "contract_id")
+    if not stored:
+        rows = scratch.stage(rows)
     sizes = rows.groupBy(CATEGORY).agg(
         F.count("*").alias("record_count"),
         F.avg("amount").alias("mean_value"),

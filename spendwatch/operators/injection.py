@@ -112,19 +112,24 @@ SAMPLE = Profile(
 
 
 def value_outliers(
-    categorized: DataFrame, first_id: int, profile: Profile = FULL, seed: int = rules.SEED
+    categorized: DataFrame,
+    first_id: int,
+    profile: Profile = FULL,
+    seed: int = rules.SEED,
+    stored: bool = False,
 ) -> DataFrame:
     """Records with inflated amounts, on the vendor and contract of each category's first record.
 
     Uses ids from `first_id`, at most `profile.max_outliers` of them. Besides record columns the
-    result has the `draw` from 1, the category's `p99` and the `multiplier`.
+    result has the `draw` from 1, the category's `p99` and the `multiplier`. Records that come
+    straight from a `stored` table are not staged.
     """
     coded = categorized.where(f"{CATEGORY} IS NOT NULL")
     multipliers = np.random.default_rng(seed).lognormal(0, SIGMA, profile.max_outliers).tolist()
     serial = F.expr(f"(position - 1) * {profile.draws} + draw")
     multiplier = F.element_at(F.lit(multipliers), F.col("draw") if profile.shared_draws else serial)
     return (
-        largest_categories(coded, profile.categories, profile.min_records)
+        largest_categories(coded, profile.categories, profile.min_records, stored)
         .withColumn("draw", F.expr(f"explode(sequence(1, {profile.draws}))"))
         .select(
             CATEGORY,

@@ -21,14 +21,30 @@ DELIVERY_ORDER = ("row_seq",)
 FILE_ORDER = ("source_file", "row_seq")
 
 
-def new_vendors(
+def match_names(
     clean: DataFrame, vendors: DataFrame, id_shift: int, order: Sequence[str] = DELIVERY_ORDER
 ) -> DataFrame:
-    """One vendor for each name that is not stored yet, from the first action with that name."""
-    firsts = first_per_group(clean, ["recipient_name"], *order)
-    known = vendors.select("recipient_name").distinct()
-    unseen = firsts.join(known, "recipient_name", "left_anti")
-    return as_vendors(unseen.withColumn("vendor_id", F.expr(f"row_seq + {id_shift}")))
+    """Each name's first action and number of `actions`, with its stored or future `vendor_id`.
+
+    `is_stored` tells which it is. A hot name is reduced before the shuffle.
+    """
+    described = F.struct(*FILE_ORDER, "recipient_name_raw", "recipient_state_code")
+    names = clean.groupBy("recipient_name").agg(
+        F.count("*").alias("actions"), F.min_by(described, F.struct(*order)).alias("first")
+    )
+    stored = _lowest_ids(vendors).withColumn("is_stored", F.lit(True))
+    return names.join(stored, "recipient_name", "left").selectExpr(
+        "recipient_name",
+        "first.*",
+        "actions",
+        f"IF(is_stored, vendor_id, first.row_seq + {id_shift}) AS vendor_id",
+        "is_stored IS TRUE AS is_stored",
+    )
+
+
+def new_vendors(names: DataFrame) -> DataFrame:
+    """The vendors that the result of `match_names` calls for."""
+    return as_vendors(names.where("NOT is_stored"))
 
 
 def as_vendors(keyed: DataFrame) -> DataFrame:
@@ -43,10 +59,20 @@ def as_vendors(keyed: DataFrame) -> DataFrame:
     )
 
 
-def match_vendors(clean: DataFrame, vendors: DataFrame) -> DataFrame:
-    """The actions whose name is stored, with its `vendor_id`."""
-    ids = vendors.groupBy("recipient_name").agg(F.min("vendor_id").alias("vendor_id"))
-    return lookup(clean, ids, "recipient_name", row_id="row_seq")
+def match_vendors(clean: DataFrame, vendors: DataFrame, counted: bool = False) -> DataFrame:
+    """The actions whose name is among the `vendors`, with its `vendor_id`.
+
+    Args:
+        counted: `vendors` is a checkpoint of `match_names`. Its counts tell which names are hot,
+            so the actions need not be sampled.
+    """
+    if not counted:
+        return lookup(clean, _lowest_ids(vendors), "recipient_name", row_id="row_seq")
+    ids = vendors.select("recipient_name", "vendor_id", "actions")
+    keyed = lookup(
+        clean, ids, "recipient_name", row_id="row_seq", measure=True, frequency="actions"
+    )
+    return keyed.drop("actions")
 
 
 def match_contracts(
@@ -120,3 +146,7 @@ def new_records(
         "row_seq",
         CATEGORY,
     ).withColumn("dataset_source", F.lit(source))
+
+
+def _lowest_ids(vendors: DataFrame) -> DataFrame:
+    return vendors.groupBy("recipient_name").agg(F.min("vendor_id").alias("vendor_id"))

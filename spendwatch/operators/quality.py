@@ -214,8 +214,11 @@ def coverage(star: Star, flags: DataFrame) -> DataFrame:
     )
 
 
-def table_counts(star: Star) -> DataFrame:
-    """One row of counts that describe a loaded store: its size, labels and z-scores."""
+def table_counts(star: Star, *of_records: Column) -> DataFrame:
+    """One row of counts that describe a loaded store: its size, labels and z-scores.
+
+    `of_records` are further aggregates to take in the same pass over the records.
+    """
     kind = F.when(is_labelled(), F.col("synthetic_anomaly_type"))
     records = star.records if ZSCORE in star.records.columns else star.records_with_zscores()
     return side_by_side(
@@ -230,6 +233,7 @@ def table_counts(star: Star) -> DataFrame:
             F.count_if(kind == rules.VENDOR_DUPLICATE).alias("vendor_duplicates"),
             F.count(ZSCORE).alias("scored_records"),
             F.count_if(F.col(ZSCORE) > rules.ZSCORE_THRESHOLD).alias("price_outliers"),
+            *of_records,
         ),
     )
 

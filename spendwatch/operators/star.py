@@ -21,6 +21,23 @@ from spendwatch.sources.store import Snapshot
 _SCORED = f"is_synthetic_anomaly IS NOT TRUE AND {AMOUNT} IS NOT NULL"
 
 
+@dataclass(frozen=True)
+class Additions:
+    """The rows that a load adds to each table.
+
+    Attributes:
+        records: A join that runs on every use. Take figures from the two frames below instead.
+        actions: The staged clean action of each record, with its contract's id and category.
+        vendor_counts: The `count` of records by `vendor_id`.
+    """
+
+    records: DataFrame
+    vendors: DataFrame
+    contracts: DataFrame
+    actions: DataFrame
+    vendor_counts: DataFrame
+
+
 @dataclass(frozen=True)
 class Star:
     """The fact table and its two dimensions.
@@ -79,30 +96,41 @@ class Star:
         """Category statistics of the real records, zero and negative amounts included."""
         return zscores.category_baselines(self._categorized().where("is_scored"))
 
-    def vendors_with_frequency(self) -> DataFrame:
-        """Every vendor with a freshly counted `vendor_frequency`: its number of real records."""
-        counts = self.records.where(is_real()).groupBy("vendor_id").count()
+    def vendors_with_frequency(self, added: DataFrame | None = None) -> DataFrame:
+        """Every vendor with a freshly counted `vendor_frequency`: its number of real records.
+
+        Args:
+            added: The `count` of further real records by `vendor_id`.
+        """
+        real = self.records.where(is_real())
+        if added is None:
+            counts = real.groupBy("vendor_id").count()
+        else:
+            both = real.selectExpr("vendor_id", "1L AS count").unionByName(added)
+            counts = both.groupBy("vendor_id").agg(F.sum("count").alias("count"))
         return (
             self.vendors.join(counts, "vendor_id", "left")
             .withColumn("vendor_frequency", F.expr("nvl(count, 0)"))
             .drop("count")
         )
 
-    def records_with_zscores(self, added: DataFrame | None = None) -> DataFrame:
+    def records_with_zscores(self, added: Additions | None = None) -> DataFrame:
         """Every record with its category and freshly computed z-score columns.
 
         Labelled records and those without an amount or a contract get nulls.
 
         Args:
-            added: Further records to score along. They carry their category already, which
-                spares a load any join with the contracts.
+            added: A load whose records are scored along. They carry their category already,
+                which spares them any join with the contracts.
         """
         rows = self._categorized()
         if ZSCORE not in self.records.columns:
             rows = self._joined_once(rows)
+        amounts = rows.where("is_scored").select(CATEGORY, AMOUNT)
         if added is not None:
-            rows = rows.unionByName(added.withColumn("is_scored", F.expr(_SCORED)))
-        baselines = zscores.category_baselines(rows.where("is_scored"))
+            rows = rows.unionByName(added.records.withColumn("is_scored", F.expr(_SCORED)))
+            amounts = amounts.unionByName(added.actions.select(CATEGORY, AMOUNT))
+        baselines = zscores.category_baselines(amounts)
         own = (name for name in self.records.columns if name not in RECORDS.derived)
         return zscores.score_where(rows, "is_scored", baselines).selectExpr(*own, *RECORDS.derived)
 

@@ -12,9 +12,23 @@ from spendwatch.plans import detection, enrichment
 from spendwatch.schema import AMOUNT, AWARD_ACTIONS, RECORDS
 from spendwatch.sources import scratch
 from spendwatch.sources.store import Store
-from tests.support import rows_of, settings, work_done
+from tests.support import Work, rows_of, settings, work_done
 
 LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
+# Only the tables of an empty store count as small.
+LARGE_OR_EMPTY = {**LARGE, "spark.sql.autoBroadcastJoinThreshold": "1"}
+
+
+def scans(work: Work, path: str) -> list[str]:
+    """The file scans that ran on a location with `path` in it."""
+    steps = "\n".join(work.plans).splitlines()
+    return [step for step in steps if step.startswith("FileScan") and path in step]
+
+
+def staged_actions(work: Work) -> str:
+    """The scratch folder that holds a load's clean actions."""
+    scan = next(scan for scan in scans(work, "/stage-") if "opens_contract" in scan)
+    return re.search(r"/stage-\w+", scan)[0]
 
 
 @pytest.mark.parametrize(
@@ -68,6 +82,16 @@ def test_a_first_load_ranks_only_repeated_awards(spark, few_repeats, monkeypatch
     assert 200 <= sum(ranked) < 400
 
 
+def test_a_load_makes_no_scratch_copy_of_its_records(spark, few_repeats, tmp_path):
+    with settings(spark, LARGE_OR_EMPTY), work_done(spark) as work:
+        load.load_delivery(Store(spark, tmp_path), few_repeats, "october")
+    assert not [scan for scan in scans(work, "/stage-") if "record_id" in scan]
+    # One pass each for the names, the baselines, the contracts and the records.
+    assert len(scans(work, staged_actions(work))) == 4
+    report = next(plan for plan in work.plans if "value_outliers" in plan)
+    assert sum(f"/{RECORDS.name}/" in step for step in report.splitlines()) == 1
+
+
 def test_a_quarantine_joins_only_repeated_awards(spark, few_repeats, monkeypatch, tmp_path):
     joined = rows_given_to(monkeypatch, "lookup")
     with settings(spark, LARGE):

@@ -259,6 +259,34 @@ class TestMerge:
             narrowed = merge(tmp_path / "narrowed")
         assert narrowed == merge(tmp_path / "whole")
 
+    @pytest.mark.parametrize("threshold", ["-1", "10m"])
+    def test_frequencies_add_up_over_odd_names_and_repeated_rows(self, spark, tmp_path, threshold):
+        names = {7: "ACME LLC", 3: "ACME LLC", 9: None}
+        vendors = [{"vendor_id": at, "recipient_name": name} for at, name in names.items()]
+        records = [{"record_id": n, "vendor_id": at} for n, at in enumerate([3, 7, 9, 9, None])]
+        labelled = {"record_id": 5, "vendor_id": 3, "is_synthetic_anomaly": True}
+        write_table(tmp_path, VENDORS, vendors)
+        write_table(tmp_path, RECORDS, [*records, labelled])
+        actions = [
+            action(1, "A"),
+            action(2, "B", recipient_name=None),
+            action(3, "C", recipient_name=" "),
+            action(5, "E", recipient_name="Zenith", recipient_state_code="tx"),
+            action(4, "D", recipient_name="zenith", source_file="b.csv"),
+        ]
+        store = Store(spark, tmp_path)
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            load.merge_delivery(store, frame(spark, AWARD_ACTIONS, actions * 2), "twice")
+            load.merge_delivery(store, frame(spark, AWARD_ACTIONS, []), "empty")
+        columns = ("vendor_id", "recipient_name", "state", "row_seq", "vendor_frequency")
+        assert rows_of(store.read(VENDORS), *columns) == [
+            (3, "ACME LLC", None, None, 2),
+            (7, "ACME LLC", None, None, 1),
+            (9, None, None, None, 2),
+            (12, "", None, 3, 1),
+            (13, "ZENITH", None, 4, 2),
+        ]
+
     def test_orphans_do_not_adopt_new_rows(self, stocked):
         orphans = rows_of(quality.orphans(Star.read(stocked), stocked.read(FLAGS)))
         load.load_delivery(stocked, stocked.read(AWARD_ACTIONS), "october")
