stream_load_awards: score appended records without re-reading contracts

Symptom: Each micro-batch staged its records and copied them to the store without their category, so the refresh joined all of them to the contracts and staged them again.
Evidence: At 10 times sf0.1 it read 19.9 million rows in 29 scans and 45 stages; the join shuffled 45 MB and each of the two copies wrote 31 MB.
Fix: Records go straight to the store with their category, and the refresh scores them from there; a store that was already scored, or a late file, still takes the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1808 -> 1245 s, shuffle 4.15 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 4.35 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 287 -> 287 MB; at 6 GB of input CPU 7825 -> 5358 s, shuffle 30.05 -> 27.81 GB, spill 0.00 -> 0.00 GB, read 32.01 -> 26.95 GB, longest task 35 -> 27 s, peak JVM execution memory of a task 403 -> 372 MB; with hot keys, at 1 GB of input CPU 1862 -> 1257 s, shuffle 4.07 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 4.26 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -23,10 +23,12 @@ from spendwatch.operators.quality import table_counts
 from spendwatch.operators.star import Additions, Star
 from spendwatch.schema import (
     AWARD_FIELDS,
+    CATEGORY,
     CONTRACTS,
     RECORDS,
     REQUIRED_AWARD_FIELDS,
     VENDORS,
+    ZSCORE,
     Table,
 )
 from spendwatch.sources import award_csv, scratch
@@ -158,15 +160,19 @@ def new_rows(
     shift, rows_read = reserve_and_count(change, ROW_IDS, actions, "row_seq")
     matched = _matched(change, actions, rows_read, shift, per_file, date_formats)
     order = inserts.FILE_ORDER if per_file else inserts.DELIVERY_ORDER
-    added = _as_rows(change, matched, rows_read, shift, batch, source, order)
-    return replace(added, records=scratch.stage(added.records))
+    return _as_rows(change, matched, rows_read, shift, batch, source, order)
 
 
 def append_rows(change: Change, added: Additions) -> None:
-    """Append `new_rows` without rewriting stored ones. Derived figures lapse until a refresh."""
+    """Append `new_rows` without rewriting stored ones. Derived figures lapse until a refresh.
+
+    Records keep their category, which spares the refresh a join with the contracts. In a scored
+    table it lapses too: there, only the z-score tells a null code from a missing contract.
+    """
+    scored = ZSCORE in change.read(RECORDS).columns
     change.append(VENDORS, added.vendors)
     change.append(CONTRACTS, added.contracts)
-    change.append(RECORDS, added.records.drop(*RECORDS.derived))
+    change.append(RECORDS, added.records.drop(CATEGORY) if scored else added.records)
 
 
 def insert_vendors(store: Store, actions: DataFrame, batch: str) -> None:

@@ -92,7 +92,7 @@ def _load_together(store: Store, files: Sequence[CsvFile], date_formats: Sequenc
         load.append_rows(change, added)
         counted = {
             "rows_read": actions,
-            "records_loaded": added.records,
+            "records_loaded": added.actions,
             "new_contracts": added.contracts,
             "new_vendors": added.vendors,
         }

@@ -124,7 +124,7 @@ class Star:
                 which spares them any join with the contracts.
         """
         rows = self._categorized()
-        if ZSCORE not in self.records.columns:
+        if CATEGORY not in self.records.columns:
             rows = self._joined_once(rows)
         amounts = rows.where("is_scored").select(CATEGORY, AMOUNT)
         if added is not None:
@@ -139,6 +139,9 @@ class Star:
         if ZSCORE in self.records.columns:
             marked = self.records.withColumn("is_scored", F.col(ZSCORE).isNotNull())
             return marked.drop(*ZSCORE_COLUMNS)
+        if CATEGORY in self.records.columns:
+            # Only loads store a category without a z-score, and their records all have a contract.
+            return self.records.withColumn("is_scored", F.expr(_SCORED))
         categories = self.contracts.selectExpr("contract_id", CATEGORY, "true AS is_scored")
         joined = self._join(self.records, categories, "contract_id", how="left")
         return joined.withColumn("is_scored", F.expr(f"is_scored AND {_SCORED}"))

@@ -34,6 +34,7 @@ from spendwatch.sources.store import Change, Snapshot, Store
 from spendwatch.streaming.batches import drain_into, unseen
 
 STREAM_BATCH = "stream"
+_RECORD_KEY = ("source_file", "contract_id")
 
 COUNTED_AWARDS = Table(
     "counted_awards",
@@ -63,14 +64,14 @@ def load_stream(actions: DataFrame, store: Store, date_formats: Sequence[str] =
 
     def append(change: Change, batch: DataFrame) -> None:
         added = load.new_rows(change, batch, STREAM_BATCH, per_file=True, date_formats=date_formats)
-        first, last = added.records.agg(F.min("source_file"), F.max("source_file")).first()
+        first, last = files = added.actions.agg(F.min("source_file"), F.max("source_file")).first()
         reached = change.notes.get("last_streamed_file")
         if first is None or reached is None or first > reached:
-            records = unseen(added.records, change, RECORDS, "source_file", "contract_id")
+            records = unseen(added.records, change, RECORDS, *_RECORD_KEY, bounds=files)
             load.append_rows(change, replace(added, records=records))
         else:
             clean = cleaning.clean_actions(batch, ["source_file"], date_formats)
-            _merge_overlapping(change, clean, added.records.drop(*RECORDS.derived))
+            _merge_overlapping(change, clean, scratch.stage(added.records.drop(*RECORDS.derived)))
         if last is not None:
             change.notes["last_streamed_file"] = max(last, reached or "")
         for table in (VENDORS, CONTRACTS, RECORDS):
@@ -113,7 +114,7 @@ def category_statistics(store: Snapshot) -> DataFrame:
 
 def _merge_overlapping(change: Change, clean: DataFrame, records: DataFrame) -> None:
     """Load actions of files that the stream has already reached or passed."""
-    winners, displaced = _keep_earliest(change, RECORDS, records, "source_file", "contract_id")
+    winners, displaced = _keep_earliest(change, RECORDS, records, *_RECORD_KEY)
     ids = winners.select(*FILE_ORDER, "vendor_id", "contract_id")
     keyed = scratch.checkpoint(clean.join(ids, list(FILE_ORDER)))
     openers = first_per_group(keyed, ["contract_id"], *FILE_ORDER)

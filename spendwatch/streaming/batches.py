@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,14 +40,17 @@ def drain_into(
     drain(stream.writeStream.foreachBatch(apply_once), store, name)
 
 
-def unseen(batch: DataFrame, change: Change, table: Table, *key: str) -> DataFrame:
+def unseen(
+    batch: DataFrame, change: Change, table: Table, *key: str, bounds: Sequence | None = None
+) -> DataFrame:
     """The rows of `batch` whose `key` is not in `table`. The key must be unique in `batch`.
 
     Only the batch's range of the first key column is read from the table, so with keys that rise
-    over time Parquet statistics skip most of the history.
+    over time Parquet statistics skip most of the history. Passing that range as `bounds` spares
+    the batch a pass.
     """
     if not change.parts(table):
         return batch
-    low, high = batch.agg(F.min(key[0]), F.max(key[0])).first()
+    low, high = bounds or batch.agg(F.min(key[0]), F.max(key[0])).first()
     seen = change.read(table).where(F.col(key[0]).between(low, high))
     return batch.join(seen, list(key), "left_anti")

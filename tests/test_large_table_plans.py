@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import pytest
@@ -9,10 +10,12 @@ import pytest
 from spendwatch.jobs import load
 from spendwatch.operators import cleaning
 from spendwatch.plans import detection, enrichment
-from spendwatch.schema import AMOUNT, AWARD_ACTIONS, RECORDS
+from spendwatch.schema import AMOUNT, AWARD_ACTIONS, CATEGORY, CONTRACTS, RECORDS, ZSCORE
 from spendwatch.sources import scratch
 from spendwatch.sources.store import Store
-from tests.support import Work, rows_of, settings, work_done
+from spendwatch.streaming.awards import load_stream
+from spendwatch.streaming.landing import arrivals
+from tests.support import Work, action, rows_of, settings, work_done, write_table
 
 LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
 # Only the tables of an empty store count as small.
@@ -92,6 +95,19 @@ def test_a_load_makes_no_scratch_copy_of_its_records(spark, few_repeats, tmp_pat
     assert sum(f"/{RECORDS.name}/" in step for step in report.splitlines()) == 1
 
 
+def test_a_stream_scores_its_records_without_copying_or_rejoining_them(spark, tmp_path):
+    for at, name in enumerate(("a.csv", "b.csv")):
+        actions = [action(10 * at + n, f"K{at + n}", source_file=name) for n in range(3)]
+        os.utime(write_table(tmp_path / "in", AWARD_ACTIONS, actions, name), (at + 1, at + 1))
+    store = Store(spark, tmp_path / "store")
+    with settings(spark, LARGE_OR_EMPTY), work_done(spark) as work:
+        load_stream(arrivals(spark, tmp_path / "in", AWARD_ACTIONS, files_per_batch=1), store)
+    assert rows_of(store.read(RECORDS), CATEGORY, ZSCORE) == [("541330", 0)] * 6
+    assert not [scan for scan in scans(work, "/stage-") if "record_id" in scan]
+    # The second batch looks up its awards; nothing else needs the contracts.
+    assert len(scans(work, f"/{CONTRACTS.name}/")) == 1
+
+
 def test_a_quarantine_joins_only_repeated_awards(spark, few_repeats, monkeypatch, tmp_path):
     joined = rows_given_to(monkeypatch, "lookup")
     with settings(spark, LARGE):

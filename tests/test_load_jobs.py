@@ -309,6 +309,23 @@ class TestMerge:
         assert after[: len(stored)] == stored
         assert {batch for _, batch in after[len(stored) :]} == {"first"}
 
+    @pytest.mark.parametrize("before", ["empty", "plain", "scored"])
+    def test_appended_null_codes_are_scored_but_orphans_are_not(self, spark, tmp_path, before):
+        orphans = [] if before == "empty" else [{"record_id": 1, "contract_id": 1, AMOUNT: 900}]
+        if orphans:
+            write_table(tmp_path, RECORDS, orphans)
+        store = Store(spark, tmp_path)
+        if before == "scored":
+            enrich.refresh(store)
+        actions = [action(1, "A", naics_code=None), action(2, "B", "300", naics_code="NA")]
+        with store.change() as change:
+            added = load.new_rows(change, frame(spark, AWARD_ACTIONS, actions * 2), "twice")
+            load.append_rows(change, added)
+        enrich.refresh(store)
+        unscored = [(900, None)] * len(orphans)
+        scores = rows_of(store.read(RECORDS), AMOUNT, ZSCORE)
+        assert scores == [(100, -0.7071), (300, 0.7071), *unscored]
+
     def test_stale_figures_are_never_read(self, spark, store):
         load.merge_delivery(store, frame(spark, AWARD_ACTIONS, [action(1, "A")]), "first")
         with store.change() as change:
