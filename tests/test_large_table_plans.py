@@ -9,7 +9,7 @@ import pytest
 
 from spendwatch.jobs import load
 from spendwatch.operators import cleaning
-from spendwatch.plans import detection, enrichment
+from spendwatch.plans import detection, enrichment, loading
 from spendwatch.schema import AMOUNT, AWARD_ACTIONS, CATEGORY, CONTRACTS, RECORDS, ZSCORE
 from spendwatch.sources import scratch
 from spendwatch.sources.store import Store
@@ -52,6 +52,13 @@ def test_a_merge_scans_its_delivery_at_most_three_times(spark, given, tmp_path):
     assert 0 < "\n".join(work.plans).count("award_actions.parquet") <= 3
 
 
+def test_merged_records_are_sampled_once_for_both_joins(spark, given):
+    with settings(spark, LARGE), work_done(spark) as work:
+        loading.merge_awards_into_store(spark, given).toArrow()
+    sample, joined = scans(work, f"/{RECORDS.name}/")
+    assert "vendor_id" in sample and "contract_id" in sample and ZSCORE in joined
+
+
 @pytest.fixture(scope="module")
 def few_repeats(spark):
     """5,000 actions, of which the last 100 repeat the awards of the first 100."""
